@@ -1,4 +1,7 @@
-"""Write landed messages and snapshots in the forms that analysts and other systems read."""
+"""Rewrite all landed messages or snapshots in the forms that analysts and other systems read.
+
+Nothing here is pseudonymised, so it all goes to the store's restricted folder.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +12,19 @@ from snowtrawl.operators import messages, snapshots
 from snowtrawl.operators.scheduling import due_channels
 from snowtrawl.sources.store import Store
 from snowtrawl.sources.table import Table
-from snowtrawl.tables import FETCHES, FLAT_CHANNELS, FLAT_MESSAGES, NESTED_CHANNELS, NESTED_MESSAGES
+from snowtrawl.tables import FETCHES, FLAT_CHANNELS, MESSAGE_TABLES, NESTED_CHANNELS, RESTRICTED
+
+_FOLDER = f"{RESTRICTED}/archive"
 
+ARCHIVED_MESSAGES = MESSAGE_TABLES.under(_FOLDER)
+ARCHIVED_SNAPSHOTS = NESTED_CHANNELS.under(_FOLDER)
+ARCHIVED_METADATA = FLAT_CHANNELS.under(_FOLDER)
+SNAPSHOTS_WITH_MEMBERS = Table("snapshots_with_members").under(_FOLDER)
+SNAPSHOT_DOCUMENTS = Table("snapshot_documents", FETCHES.columns, file_format="json").under(_FOLDER)
 FAILED_FETCHES = Table(
     "failed_fetches",
     {"channel_id": "bigint", "fetched_at": "timestamp", "data_owner": "string", "status": "string"},
 )
-SNAPSHOT_DOCUMENTS = Table("snapshot_documents", FETCHES.columns, file_format="json")
 
 
 def archive_messages(store: Store, raw: DataFrame) -> DataFrame:
@@ -25,9 +34,21 @@ def archive_messages(store: Store, raw: DataFrame) -> DataFrame:
     """
     ordinary, _ = messages.split_messages(messages.latest_messages(raw))
     with store.begin("archive-messages") as run:
-        run.replace(NESTED_MESSAGES, ordinary)
-        run.replace(FLAT_MESSAGES, flatten(run.written(NESTED_MESSAGES)))
-        return run.written(FLAT_MESSAGES)
+        run.replace(ARCHIVED_MESSAGES.nested, ordinary)
+        run.replace(ARCHIVED_MESSAGES.flat, flatten(run.written(ARCHIVED_MESSAGES.nested)))
+        return run.written(ARCHIVED_MESSAGES.flat)
+
+
+def archive_service_messages(store: Store, raw: DataFrame) -> DataFrame:
+    """Write the current service messages with their whole action, and return them."""
+    _, service = messages.split_messages(messages.latest_where(raw, "is_service"))
+    return store.write(ARCHIVED_MESSAGES.service, service)
+
+
+def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> DataFrame:
+    """Write all snapshots with their visible members nested, and return them."""
+    nested = snapshots.attach_participants(snapshots.snapshots(fetches), members)
+    return store.write(SNAPSHOTS_WITH_MEMBERS, nested)
 
 
 def archive_channels(store: Store, fetches: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -38,11 +59,12 @@ def archive_channels(store: Store, fetches: DataFrame, frontier: DataFrame) -> D
     successful = snapshots.with_query_id(snapshots.snapshots(fetches))
     others = snapshots.distinct_fetches(fetches.where("status <> 'ok'"), "data_owner", "status")
     with store.begin("archive-channels") as run:
-        run.replace(NESTED_CHANNELS, successful)
+        run.replace(ARCHIVED_SNAPSHOTS, successful)
         run.replace(FAILED_FETCHES, others.where("status <> 'private'"))
         markers = snapshots.private_markers(snapshots.with_query_id(others), frontier)
-        run.replace(FLAT_CHANNELS, union_all(snapshots.flat_metadata(run.written(NESTED_CHANNELS)), markers))
-        return run.written(FLAT_CHANNELS)
+        flat = snapshots.flat_metadata(run.written(ARCHIVED_SNAPSHOTS))
+        run.replace(ARCHIVED_METADATA, union_all(flat, markers))
+        return run.written(ARCHIVED_METADATA)
 
 
 def store_snapshot_documents(store: Store, fetches: DataFrame) -> DataFrame:

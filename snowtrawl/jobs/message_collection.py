@@ -25,16 +25,15 @@ from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import (
     DIRECTORY,
     FETCHES,
-    FLAT_MESSAGES,
     FRONTIER,
+    MESSAGE_TABLES,
     MESSAGES,
-    NESTED_MESSAGES,
     QUERY_LOG,
     QUEUE,
-    SERVICE_MESSAGES,
     UPDATED_FORWARD_EDGES,
     UPDATED_URL_EDGES,
     WEB_PAGES,
+    MessageTables,
 )
 
 OUTCOMES = Table(
@@ -51,12 +50,12 @@ OUTCOMES = Table(
 )
 
 
-def write_messages(run: Run, messages: DataFrame) -> None:
+def write_messages(run: Run, messages: DataFrame, tables: MessageTables = MESSAGE_TABLES) -> None:
     """Append ordinary messages both nested and flat, and service messages apart."""
     ordinary, service = split_messages(messages)
-    run.append(NESTED_MESSAGES, ordinary)
-    run.append(FLAT_MESSAGES, flatten(ordinary))
-    run.append(SERVICE_MESSAGES, service)
+    run.append(tables.nested, ordinary)
+    run.append(tables.flat, flatten(ordinary))
+    run.append(tables.service, service)
 
 
 @dataclass(frozen=True)

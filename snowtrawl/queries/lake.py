@@ -37,7 +37,7 @@ def _lake_records(workspace: Workspace) -> DataFrame:
 def lake_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream records into the tables that they name, with a restart; return where each one landed."""
     workspace = Workspace.trial(spark, data_dir)
-    replay(workspace.landed.read(RECORDS), "record_ts", partial(lake_sink, workspace))
+    replay(workspace.landed.read(RECORDS), "record_ts", partial(lake_sink, workspace.store))
     return loading.landed_records(workspace.store)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowtrawl.jobs.archives import archive_messages
+from snowtrawl.jobs.archives import archive_messages, archive_service_messages
 from snowtrawl.operators import messages
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
-from snowtrawl.tables import MESSAGES, OUTBOX, SERVICE_MESSAGES, WEB_PAGES
+from snowtrawl.tables import MESSAGES, OUTBOX, WEB_PAGES
 
 
 def flatten_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ FROM ordinary"""
 def service_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write service messages with their whole action; return each action's kind and field names."""
     workspace = Workspace.trial(spark, data_dir)
-    _, service = messages.split_messages(messages.latest_where(workspace.landed.read(MESSAGES), "is_service"))
-    return messages.describe_actions(workspace.store.write(SERVICE_MESSAGES, service))
+    stored = archive_service_messages(workspace.store, workspace.landed.read(MESSAGES))
+    return messages.describe_actions(stored)
 
 
 SERVICE_MESSAGES_SQL = f"""

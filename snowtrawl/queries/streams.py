@@ -23,7 +23,7 @@ def stream_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep forward and link edges current as messages arrive; return the stored edges."""
     workspace = Workspace.trial(spark, data_dir)
     history = workspace.landed.read(MESSAGES).select(*MESSAGE_HEADER, "fwd_from", "text")
-    replay(history, "fetched_at", partial(messages.link_stats, workspace))
+    replay(history, "fetched_at", partial(messages.link_stats, workspace.store))
     return workspace.store.read(messages.LIVE_EDGES)
 
 
@@ -103,7 +103,7 @@ LEFT JOIN last_snapshots s ON s.channel_id = a.id"""
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each topic delivers per five minutes, and how much of it is unreadable."""
     workspace = Workspace.trial(spark, data_dir)
-    replay(workspace.landed.read(RECORDS), "record_ts", partial(records.topic_throughput, workspace))
+    replay(workspace.landed.read(RECORDS), "record_ts", partial(records.topic_throughput, workspace.store))
     return workspace.store.read(records.THROUGHPUT)
 
 
@@ -149,7 +149,8 @@ def stream_unify_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.trial(spark, data_dir)
 
     def unify(stream: DataFrame) -> StreamJob:
-        return comments.unify(workspace, on_topics(stream, LABELS_TOPIC), on_topics(stream, IMAGES_TOPIC))
+        labels, images = on_topics(stream, LABELS_TOPIC), on_topics(stream, IMAGES_TOPIC)
+        return comments.unify(workspace.store, labels, images)
 
     replay(workspace.landed.read(RECORDS), "record_ts", unify)
     return workspace.store.read(PAIRED_COMMENTS).select("uuid", "video_id", "label", "image_path")

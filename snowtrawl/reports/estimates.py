@@ -84,6 +84,8 @@ def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
         rows.selectExpr(f"{column} AS item", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
         .groupBy("part")
         .agg(*exprs(f"approx_top_k_accumulate(item, {nr_tracked}) AS sketch", "count(*) AS total"))
+        # Unlike a global aggregate, a constant group yields nothing when there are no sketches.
+        .groupBy(F.lit(True))
         .agg(*exprs(f"approx_top_k_combine(sketch, {nr_tracked}) AS sketch", "sum(total) AS total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {nr_reported}))")
         .where(f"count >= total * {min_share}D")

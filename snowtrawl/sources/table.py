@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Spark's CSV defaults trim spaces, escape with a backslash and rewrite line breaks in values.
+# Spark's CSV defaults trim spaces, rewrite line breaks, and treat backslash or NUL as an escape.
 _LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -64,6 +65,10 @@ class Table:
         """The same table with more columns, which readers of the plain table do not see."""
         return replace(self, columns={**self.columns, **columns})
 
+    def under(self, folder: str) -> Table:
+        """A table of the same shape in a subfolder of the store."""
+        return replace(self, name=f"{folder}/{self.name}")
+
     def declared_like(self, rows: DataFrame) -> Table:
         """The same table, taking its columns from ``rows`` if it declares none."""
         return self if self.columns else replace(self, columns=dict(rows.dtypes))

@@ -11,7 +11,7 @@ from snowtrawl.functions.columns import exprs
 from snowtrawl.models.hate_speech import HateSpeechModel
 from snowtrawl.operators import comments
 from snowtrawl.operators.comments import VERSION_KEY
-from snowtrawl.sources.store import Run
+from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import LABELS_TOPIC, UNIFIED_TOPIC, as_records
 from snowtrawl.sources.workspace import Workspace
@@ -55,10 +55,7 @@ def label(workspace: Workspace, fetched: DataFrame) -> StreamJob:
 
 
 def unify(
-    workspace: Workspace,
-    label_records: DataFrame,
-    image_records: DataFrame,
-    holding_time: timedelta = HOLDING_TIME,
+    store: Store, label_records: DataFrame, image_records: DataFrame, holding_time: timedelta = HOLDING_TIME
 ) -> StreamJob:
     """Publish a comment once, as soon as two of its halves lie within the holding time.
 
@@ -103,4 +100,4 @@ def unify(
         run.append(PAIRED_COMMENTS, fresh.select("uuid", "pair.label.half.*", "pair.image.half.*"))
         run.append(OUTBOX, as_records(run.written(PAIRED_COMMENTS), UNIFIED_TOPIC))
 
-    return StreamJob("unify-comments", workspace.store, pairs, write, "update")
+    return StreamJob("unify-comments", store, pairs, write, "update")

@@ -12,7 +12,7 @@ from snowtrawl.operators import privacy
 from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.messages import MESSAGE_KEY
 from snowtrawl.operators.resolution import open_channels
-from snowtrawl.sources.store import Run
+from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import DISCOVERY_TOPIC, as_records
 from snowtrawl.sources.vault import Vault
@@ -21,13 +21,14 @@ from snowtrawl.streaming.job import StreamJob
 from snowtrawl.tables import (
     DIRECTORY,
     EDGE_STATISTICS,
-    FLAT_MESSAGES,
     FRONTIER,
-    NESTED_MESSAGES,
+    MESSAGE_TABLES,
     OUTBOX,
-    SERVICE_MESSAGES,
+    RESTRICTED,
+    MessageTables,
 )
 
+CLEAR_MESSAGE_TABLES = MESSAGE_TABLES.under(RESTRICTED)
 LIVE_EDGES = Table(
     "live_edges",
     {"linking_channel_id": "bigint", "kind": "string", "target": "string", **EDGE_STATISTICS},
@@ -52,7 +53,7 @@ _SHOWN_EDGES = """inline(
     transform(coalesce(linked_usernames, array()), name -> struct('link' AS kind, name AS target)))"""
 
 
-def link_stats(workspace: Workspace, messages: DataFrame, link_host: str = LINK_HOST) -> StreamJob:
+def link_stats(store: Store, messages: DataFrame, link_host: str = LINK_HOST) -> StreamJob:
     """Keep forward and link edges current in ``live_edges``.
 
     A message counts once per edge however often it is fetched, and an edit can add an edge but
@@ -80,7 +81,7 @@ def link_stats(workspace: Workspace, messages: DataFrame, link_host: str = LINK_
     def write(run: Run, changed: DataFrame) -> None:
         run.upsert(LIVE_EDGES, changed)
 
-    return StreamJob("link-stats", workspace.store, edges, write, "update")
+    return StreamJob("link-stats", store, edges, write, "update")
 
 
 def first_seen_channels(workspace: Workspace, messages: DataFrame, owner: str) -> StreamJob:
@@ -110,15 +111,18 @@ def first_seen_channels(workspace: Workspace, messages: DataFrame, owner: str) -
 def fan_out(workspace: Workspace, messages: DataFrame, vault: Vault | None = None) -> StreamJob:
     """Append every fetched version once to the nested and flat tables or to the service table.
 
-    Cursors advance in the same commit. With a ``vault`` the messages are pseudonymised.
+    Cursors advance in the same commit. With a ``vault`` the messages are pseudonymised; without one
+    they go to the store's restricted folder.
     """
 
     def write(run: Run, batch: DataFrame) -> None:
         arrived = run.scratch.keep(batch)
-        write_messages(run, privacy.pseudonymise_messages(arrived, vault.key) if vault else arrived)
-        run.upsert(CURSORS, _advanced_cursors(workspace, arrived))
-        if vault:
+        if vault is None:
+            write_messages(run, arrived, CLEAR_MESSAGE_TABLES)
+        else:
+            write_messages(run, privacy.pseudonymise_messages(arrived, vault.key))
             vault.extend(privacy.message_originals(arrived))
+        run.upsert(CURSORS, _advanced_cursors(workspace, arrived))
 
     distinct = messages.dropDuplicates([*MESSAGE_KEY, "fetched_at"])
     return StreamJob("fan-out", workspace.store, distinct, write)
@@ -133,9 +137,9 @@ def _advanced_cursors(workspace: Workspace, arrived: DataFrame) -> DataFrame:
     return joined.selectExpr("channel_id", cursor)
 
 
-def fan_out_summary(workspace: Workspace) -> DataFrame:
+def fan_out_summary(workspace: Workspace, written: MessageTables = CLEAR_MESSAGE_TABLES) -> DataFrame:
     """Each channel's number of rows in the three message tables, and its saved cursor."""
-    tables = {"nr_nested": NESTED_MESSAGES, "nr_flat": FLAT_MESSAGES, "nr_service": SERVICE_MESSAGES}
+    tables = {"nr_nested": written.nested, "nr_flat": written.flat, "nr_service": written.service}
     rows = (
         workspace.store.read(table.extended(channel_id="bigint")).selectExpr("channel_id", f"1 AS {name}")
         for name, table in tables.items()

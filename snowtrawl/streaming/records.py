@@ -13,10 +13,9 @@ from snowtrawl.functions.json import with_document
 from snowtrawl.lake.loading import load_records
 from snowtrawl.lake.routing import ROUTE_FIELD
 from snowtrawl.operators.records import distinct_records
-from snowtrawl.sources.store import Run
+from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import LAKE_TOPICS, on_topics
-from snowtrawl.sources.workspace import Workspace
 from snowtrawl.streaming.job import COMMIT_INTERVAL_SECONDS, StreamJob
 
 THROUGHPUT = Table(
@@ -33,7 +32,7 @@ THROUGHPUT = Table(
 
 
 def lake_sink(
-    workspace: Workspace,
+    store: Store,
     records: DataFrame,
     topics: Sequence[str] = LAKE_TOPICS,
     route_field: str = ROUTE_FIELD,
@@ -41,11 +40,11 @@ def lake_sink(
     """Land every record of the topics once, in the lake table that it names."""
     distinct = distinct_records(on_topics(records, *topics))
     write = partial(load_records, route_field=route_field)
-    return StreamJob("lake-sink", workspace.store, distinct, write)
+    return StreamJob("lake-sink", store, distinct, write)
 
 
 def topic_throughput(
-    workspace: Workspace, records: DataFrame, window_seconds: int = COMMIT_INTERVAL_SECONDS
+    store: Store, records: DataFrame, window_seconds: int = COMMIT_INTERVAL_SECONDS
 ) -> StreamJob:
     """Keep each topic's records, bytes and unreadable payloads per time window current.
 
@@ -72,4 +71,4 @@ def topic_throughput(
     def write(run: Run, changed: DataFrame) -> None:
         run.upsert(THROUGHPUT, changed)
 
-    return StreamJob("throughput", workspace.store, windows, write, "update")
+    return StreamJob("throughput", store, windows, write, "update")

@@ -1,7 +1,14 @@
 """Declared schemas of the landed tables and of the outputs that several jobs share."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from snowtrawl.sources.table import Table
 
+# Messages and snapshots that are not pseudonymised go in this folder of a store.
+RESTRICTED = "restricted"
+
 # What the platforms and the broker delivered.
 
 KEYWORDS = Table(
@@ -213,10 +220,18 @@ QUERY_LOG = Table(
     },
 )
 
+
+class MessageTables(NamedTuple):
+    nested: Table
+    flat: Table
+    service: Table
+
+    def under(self, folder: str) -> MessageTables:
+        return MessageTables(*(table.under(folder) for table in self))
+
+
 # Pseudonymisation turns ids into text, so these tables take their columns from what is written.
-NESTED_MESSAGES = Table("nested_messages")
-FLAT_MESSAGES = Table("flat_messages")
-SERVICE_MESSAGES = Table("service_messages")
+MESSAGE_TABLES = MessageTables(Table("nested_messages"), Table("flat_messages"), Table("service_messages"))
 NESTED_CHANNELS = Table("nested_channel_metadata")
 
 FLAT_CHANNELS = Table(
