@@ -13,7 +13,10 @@ def stable_uuid(namespace: str, *values: str) -> Column:
     """
     parts = [f"coalesce(length(string({value})) || ':' || string({value}), '-')" for value in values]
     digest = F.md5(F.concat(F.lit(namespace), F.expr(f"concat_ws('|', '', {', '.join(parts)})")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-a$4-$5")
+    # Fixed digits for version and variant take the place of two hashed ones.
+    for text, position, replaced in (("-", 21, 0), ("-a", 17, 1), ("-3", 13, 1), ("-", 9, 0)):
+        digest = F.overlay(digest, F.lit(text), position, replaced)
+    return digest
 
 
 def result_path(channel_id: str) -> Column:

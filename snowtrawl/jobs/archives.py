@@ -47,8 +47,7 @@ def archive_service_messages(store: Store, raw: DataFrame) -> DataFrame:
 
 def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> DataFrame:
     """Write all snapshots with their visible members nested, and return them."""
-    nested = snapshots.attach_participants(snapshots.snapshots(fetches), members)
-    return store.write(SNAPSHOTS_WITH_MEMBERS, nested)
+    return store.write(SNAPSHOTS_WITH_MEMBERS, snapshots.attach_participants(fetches, members))
 
 
 def archive_channels(store: Store, fetches: DataFrame, frontier: DataFrame) -> DataFrame:

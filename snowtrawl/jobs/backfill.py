@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from snowtrawl.functions.columns import exprs, union_all
 from snowtrawl.functions.time import in_utc
 from snowtrawl.operators import edges, incremental
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.workspace import Workspace
-from snowtrawl.tables import FORWARD_EDGES, FRONTIER, MESSAGES
+from snowtrawl.tables import FORWARD_EDGES, FRONTIER, MESSAGES, RESTRICTED
 
-HISTORY = Table("history_messages", {**MESSAGES.columns, "bin_nr": "int", "query_id": "string"})
+HISTORY = Table("history_messages", {**MESSAGES.columns, "bin_nr": "int", "query_id": "string"}).under(RESTRICTED)
 HISTORY_EDGES = Table("history_forward_links", FORWARD_EDGES.columns)
 HISTORY_CURSORS = Table("history_cursors", {"channel_id": "bigint", "last_queried_message_id": "bigint"})
 PROGRESS = "history_progress"
@@ -28,8 +29,7 @@ class Backfill:
 
     Months are counted from each channel's resume point in the landed frontier, which stays fixed:
     moving it between steps would shift the months, and moving the id cursor would skip a late
-    message that has a low id. Messages are stored as landed, so the store needs the same
-    protection as the input.
+    message that has a low id. Messages are stored as landed, in the restricted folder.
     """
 
     workspace: Workspace
@@ -37,12 +37,23 @@ class Backfill:
 
     def run(self, months_per_step: int | None = 1) -> None:
         """Go on from the saved progress until all months are done; ``None`` takes all at once."""
-        nr_months = self._nr_months()
-        while (first := self.next_month()) < nr_months:
-            months = range(first, first + months_per_step if months_per_step else nr_months)
-            with self.workspace.store.begin(f"backfill-{first}") as run:
-                self.write_months(run, months)
-                self.save_progress(run, months)
+        remaining = range(self.next_month(), self._nr_months())
+        if not remaining:
+            return
+        step = months_per_step or len(remaining)
+        with Scratch(self.workspace.spark, "backfill") as scratch:
+            due = self.due_messages().where(f"bin_nr >= {remaining.start}")
+            if step < len(remaining):
+                # Sorted into months once, so that a step does not go through all history again.
+                due = scratch.keep(due, partition_by=["bin_nr"])
+            for first in remaining[::step]:
+                with self.workspace.store.begin(f"backfill-{first}") as run:
+                    self.write_months(run, due, range(first, first + step))
+                    self.save_progress(run, next_month=first + step)
+
+    def due_messages(self) -> DataFrame:
+        """All messages that the backfill covers, with their month as ``bin_nr``."""
+        return incremental.due_messages(self.workspace.landed.read(MESSAGES), self._points(), self.as_of)
 
     def next_month(self) -> int:
         """The first month number that no finished step has covered."""
@@ -53,20 +64,19 @@ class Backfill:
             raise ValueError(f"this store holds a backfill up to {progress['as_of']}")
         return progress["next_month"]
 
-    def write_months(self, run: Run, months: range) -> None:
+    def write_months(self, run: Run, due: DataFrame, months: range) -> None:
         """Write every channel's messages of these months, and the forward edges with them added."""
-        due = incremental.due_messages(self.workspace.landed.read(MESSAGES), self._points(), self.as_of)
         run.append(HISTORY, due.where(f"bin_nr >= {months.start} AND bin_nr < {months.stop}"))
         targets = edges.message_targets(run.written(HISTORY))
         run.replace(HISTORY_EDGES, edges.merge_forward_edges(run.store.read(HISTORY_EDGES), targets))
 
-    def save_progress(self, run: Run, months: range) -> None:
+    def save_progress(self, run: Run, next_month: int) -> None:
         """Write the cursors and the month to go on from."""
         read = run.written(HISTORY).selectExpr("channel_id", "id AS last_queried_message_id")
         cursors = read.union(run.store.read(HISTORY_CURSORS)).groupBy("channel_id")
         greatest = F.expr("max(last_queried_message_id) AS last_queried_message_id")
         run.replace(HISTORY_CURSORS, cursors.agg(greatest))
-        run.put_document(PROGRESS, {"as_of": in_utc(self.as_of).isoformat(), "next_month": months.stop})
+        run.put_document(PROGRESS, {"as_of": in_utc(self.as_of).isoformat(), "next_month": next_month})
 
     def summary(self) -> DataFrame:
         """What is stored for each channel: messages, cursor, forward edges and forwards."""

@@ -16,10 +16,11 @@ from snowtrawl.functions.time import instant, run_name
 from snowtrawl.jobs.graph_updates import recommendation_offers, write_frontier
 from snowtrawl.jobs.quarantine import quarantine
 from snowtrawl.models.language import CHANNEL_TEXT, LanguageModel, channel_examples
-from snowtrawl.operators import privacy, snapshots
+from snowtrawl.operators import privacy, snapshots, work_list
 from snowtrawl.operators.frontier import admit_announced, apply_offers, rescore
 from snowtrawl.operators.records import announcements, read_events
-from snowtrawl.operators.snapshots import LINKED_CHATS, OWN_CHAT
+from snowtrawl.operators.snapshots import IS_USABLE, OWN_CHAT
+from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.vault import Vault
@@ -42,8 +43,6 @@ ATTEMPTS = Table(
 
 PROFILE_COLUMNS = ("username", "created_at", "nr_participants", "nr_messages", "language_code")
 
-_IS_USABLE = f"status = 'ok' AND {OWN_CHAT} IS NOT NULL"
-
 
 @dataclass(frozen=True)
 class ChannelProfiler:
@@ -52,6 +51,10 @@ class ChannelProfiler:
     A channel's outcome is ``profiled`` if its latest answer is a snapshot with its own chat,
     ``private`` if that answer says so, and ``failed`` otherwise. All three count as queried, but
     only the first changes the stored profile and priority.
+
+    Attributes:
+        follow: Also profile, in the same run, the new channels that the profiled ones recommend,
+            and so on until none is new. Otherwise they wait for the next run.
     """
 
     workspace: Workspace
@@ -59,6 +62,7 @@ class ChannelProfiler:
     owner: str
     as_of: datetime
     priority: Column | None = None
+    follow: bool = False
 
     def run(self, step: str = "profile") -> DataFrame:
         """Profile what is waiting, and return those channels' frontier rows with their outcome."""
@@ -69,9 +73,14 @@ class ChannelProfiler:
 
     def waiting(self) -> DataFrame:
         """The channels that have been announced since the last attempt to profile them."""
-        records = union_all(self.workspace.landed.read(RECORDS), self.workspace.store.read(OUTBOX))
+        records = union_all(self._landed_records(), self.workspace.store.read(OUTBOX))
         return self._not_yet_attempted(announcements(read_events(records)))
 
+    def _landed_records(self) -> DataFrame:
+        """The broker's records, which only the first run for an ``as_of`` has to go through."""
+        is_read = self.workspace.store.has_run(run_name("profile", self.as_of))
+        return RECORDS.empty(self.workspace.spark) if is_read else self.workspace.landed.read(RECORDS)
+
     def _not_yet_attempted(self, channels: DataFrame) -> DataFrame:
         # Events from the outbox have no time. There is one per channel, so any attempt covers it.
         attempts = self.workspace.store.read(ATTEMPTS).withColumnRenamed("id", "attempted_id")
@@ -80,7 +89,7 @@ class ChannelProfiler:
         return channels.join(attempts, F.expr(covered), "left_anti")
 
     def _profile(self, run: Run) -> None:
-        quarantine(run, read_events(self.workspace.landed.read(RECORDS)))
+        quarantine(run, read_events(self._landed_records()))
         answers = run.scratch.keep(self._answers(self._work_list(run)))
         attempts = with_exprs(answers, announced_at="event.announced_at", attempted_at=instant(self.as_of))
         run.append(ATTEMPTS, attempts)
@@ -89,47 +98,26 @@ class ChannelProfiler:
             self._update_frontier(run, answers)
 
     def _work_list(self, run: Run) -> DataFrame:
-        """Waiting channels and, one level down, their linked chats at the parent's distance."""
-        stored = self.workspace.state(FRONTIER).select("id", "distance_from_core")
-        announced = run.scratch.keep(
-            self.waiting()
-            .join(stored, "id", "left")
-            .selectExpr(
-                "id",
-                "event.announced_at",
-                "coalesce(distance_from_core, event.distance) AS distance",
-                "event.access_hash",
-            )
-        )
-        parents = self._latest_fetches(announced, f"if({_IS_USABLE}, {LINKED_CHATS}, NULL) AS linked")
-        linked = (
-            announced.join(parents, F.expr("id = channel_id"))
-            .selectExpr("announced_at", "distance", "inline(linked)")
-            .select(*announced.columns)
-        )
-        event = """struct(max(announced_at) AS announced_at, min(distance) AS distance,
-                          min(access_hash) AS access_hash) AS event"""
-        listed = announced.union(linked).groupBy("id").agg(F.expr(event))
-        return run.scratch.keep(self._not_yet_attempted(listed))
-
-    def _latest_fetches(self, channels: DataFrame, *columns: str) -> DataFrame:
-        fetches = snapshots.fetches_of(self.workspace.landed.read(FETCHES), channels)
-        return snapshots.latest_fetches(fetches, *columns)
+        expand = work_list.with_all_they_lead_to if self.follow else work_list.with_linked_chats
+        frontier, fetches = self.workspace.state(FRONTIER), self.workspace.landed.read(FETCHES)
+        return run.scratch.keep(self._not_yet_attempted(expand(self.waiting(), frontier, fetches, run.scratch)))
 
     def _answers(self, work: DataFrame) -> DataFrame:
         """Each listed channel with its latest fetch, its outcome and the id of this query."""
+        fetched = snapshots.latest_fetches(snapshots.fetches_of(self.workspace.landed.read(FETCHES), work))
         return with_exprs(
-            work.join(self._latest_fetches(work), F.expr("id = channel_id"), "left"),
-            outcome=f"""CASE WHEN {_IS_USABLE} THEN 'profiled'
+            work.join(fetched, F.expr("id = channel_id"), "left"),
+            outcome=f"""CASE WHEN {IS_USABLE} THEN 'profiled'
                              WHEN status = 'private' THEN 'private'
                              ELSE 'failed' END""",
-            query_id=stable_uuid("profile", "id", instant(self.as_of)),
+            query_id=stable_uuid(run_name("profile", self.as_of), "id"),
         )
 
     def _write_metadata(self, run: Run, answers: DataFrame) -> DataFrame:
         """Write snapshots nested and flat, and log them. Returns the values that were replaced."""
-        key, members = self.vault.key, self.workspace.landed.read(MEMBERS)
+        key = self.vault.key
         profiled = answers.where("outcome = 'profiled'").select(*FETCHES.columns, "query_id")
+        members = prune_to_keys(self.workspace.landed.read(MEMBERS), "channel_id", profiled)
         nested = privacy.pseudonymise_snapshots(snapshots.attach_participants(profiled, members), key)
         run.append(NESTED_CHANNELS, privacy.pseudonymise_descriptions(nested, key))
 
@@ -156,7 +144,7 @@ class ChannelProfiler:
         if saved := LanguageModel.load(run.store):
             return saved
         examples = channel_examples(self.workspace.landed.read(FETCHES), test_from=self.as_of)
-        return LanguageModel.train(examples).save(run)
+        return LanguageModel.train(run, examples)
 
     def _update_frontier(self, run: Run, answers: DataFrame) -> None:
         profiled = answers.where("outcome = 'profiled'")
@@ -182,4 +170,5 @@ class ChannelProfiler:
             default_priority() if self.priority is None else self.priority
         )
         updated = apply_offers(frontier, offers, self.owner, priority)
+        updated = with_exprs(updated, is_new="is_new OR event.is_discovery IS TRUE")
         write_frontier(run, rescore(updated, "outcome = 'profiled'", priority))

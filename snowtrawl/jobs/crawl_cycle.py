@@ -32,17 +32,17 @@ def crawl(
     """
     search_keywords(workspace, owner, as_of)
     schedule_requeries(workspace, as_of)
-    profiler = ChannelProfiler(workspace, vault, owner, as_of, priority)
+    profiler = ChannelProfiler(workspace, vault, owner, as_of, priority, follow=True)
     collector = MessageCollector(workspace, vault, owner, as_of, priority, link_host)
+    profiler.run()
     while True:
-        step = len(workspace.store.runs())
-        # Collection scans the largest table, so it waits until profiling has run dry.
+        number = len(workspace.store.runs())
         if not profiler.waiting().isEmpty():
-            profiler.run(f"profile-{step}")
-        elif not collector.plan().where("reject_reason IS NULL").isEmpty():
-            collector.run(f"collect-{step}")
-        else:
+            profiler.run(f"profile-{number}")
+        # Profiling has left nothing waiting, so only collection can still find channels.
+        if collector.plan().where("reject_reason IS NULL").isEmpty():
             return
+        collector.run(f"collect-{number}")
 
 
 def crawl_status(workspace: Workspace) -> DataFrame:

@@ -34,7 +34,7 @@ def detect_languages(workspace: Workspace, test_from: datetime) -> DataFrame:
 
     def learn(run: Run) -> None:
         examples = run.scratch.keep(language.channel_examples(workspace.landed.read(FETCHES), test_from))
-        model = language.LanguageModel.train(examples).save(run)
+        model = language.LanguageModel.train(run, examples)
         run.replace(CHANNEL_LANGUAGES, model.detect(examples))
         run.put_document(LANGUAGE_REPORT, language.held_out_accuracy(run.written(CHANNEL_LANGUAGES)))
 

@@ -123,6 +123,24 @@ def unify(halves: DataFrame) -> DataFrame:
     return complete.select("uuid", "label_half.*", "image_half.*", "unified_at")
 
 
+def unpaired(halves: DataFrame) -> DataFrame:
+    """The UUIDs that have records on only one of the two topics, and since when they are waiting."""
+    seen = (
+        halves.where("uuid IS NOT NULL")
+        .groupBy("uuid")
+        .agg(
+            *exprs(
+                f"count_if(topic = '{LABELS_TOPIC}') AS nr_labels",
+                "count(*) AS nr_records",
+                "min(record_ts) AS waiting_since",
+            )
+        )
+    )
+    return seen.where("nr_labels IN (0, nr_records)").selectExpr(
+        "uuid", "if(nr_labels = 0, 'label', 'image') AS missing_half", "waiting_since"
+    )
+
+
 def count_hate_speech(labelled: DataFrame) -> DataFrame:
     """One row: the number of comments, and of those labelled exactly as hate speech."""
     return labelled.selectExpr(

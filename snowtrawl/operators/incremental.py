@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.functions.identifiers import stable_uuid
-from snowtrawl.functions.time import instant, plus_months, whole_months
+from snowtrawl.functions.time import instant, plus_months, run_name, whole_months
 from snowtrawl.operators.messages import latest_messages
+from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.plans.skew import skew_join
 
 _CURSOR = "coalesce(last_queried_message_id, 0) AS cursor_id"
@@ -46,7 +47,7 @@ def unread_messages(raw: DataFrame, frontier: DataFrame) -> DataFrame:
 
 
 def _query_id(as_of: datetime) -> Column:
-    return stable_uuid("month", "channel_id", "resume_at", "bin_nr", instant(as_of))
+    return stable_uuid(run_name("month", as_of), "channel_id", "unix_micros(resume_at)", "bin_nr")
 
 
 def due_messages(raw: DataFrame, points: DataFrame, as_of: datetime) -> DataFrame:
@@ -54,7 +55,7 @@ def due_messages(raw: DataFrame, points: DataFrame, as_of: datetime) -> DataFram
 
     A message's month is computed from its date, so there is no range join with the months.
     """
-    due = _past_cursor(raw, points, "inner").where(
+    due = _past_cursor(prune_to_keys(raw, "channel_id", points), points, "inner").where(
         f"message_date >= resume_at AND message_date < {instant(as_of)}"
     )
     binned = due.withColumn("bin_nr", whole_months("resume_at", "message_date"))

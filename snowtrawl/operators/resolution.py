@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs
 from snowtrawl.operators.edges import named_url_edges
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import skew_join
 from snowtrawl.tables import URL_EDGES
 
@@ -39,7 +40,7 @@ def username_index(frontier: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def with_link_targets(edges: DataFrame, index: DataFrame) -> DataFrame:
+def with_link_targets(edges: DataFrame, index: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Fill in ``linked_channel_id`` of edges with lower-case names; null if a name is unknown."""
     return skew_join(
         edges.drop("linked_channel_id"),
@@ -47,6 +48,7 @@ def with_link_targets(edges: DataFrame, index: DataFrame) -> DataFrame:
         "linked_channel_username",
         "left",
         spread_by=["linking_channel_id"],
+        scratch=scratch,
     )
 
 

@@ -11,6 +11,7 @@ from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.functions.scoring import default_priority
 from snowtrawl.functions.time import in_utc, instant
 from snowtrawl.plans.ordering import number_rows, top
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import skew_join
 
 REQUERY_AFTER = timedelta(days=1)
@@ -53,7 +54,8 @@ def top_channels(frontier: DataFrame, k: int) -> DataFrame:
 
 def next_channels(frontier: DataFrame, queue: DataFrame, k: int) -> DataFrame:
     """The first ``k`` rows of ``collection_order``, found without sorting the rest."""
-    return top(due_channels(frontier, queue), _by_tier_and_priority(), k, "position")
+    first = top(due_channels(frontier, queue), _by_tier_and_priority(), k, "position")
+    return with_exprs(first, position="bigint(position)")
 
 
 def collection_order(frontier: DataFrame, queue: DataFrame) -> DataFrame:
@@ -69,8 +71,9 @@ def rank_by_forwards(frontier: DataFrame, pairs: DataFrame, k: int) -> DataFrame
         pairs: Distinct (source, target) rows.
     """
     sources = frontier.selectExpr("id AS source", "distance_from_core + 1 AS offered")
+    scratch = Scratch(pairs.sparkSession, "forward-pairs")
     inbound = (
-        skew_join(pairs, sources, "source", "left", spread_by=["target"])
+        skew_join(pairs, sources, "source", "left", spread_by=["target"], scratch=scratch)
         .groupBy(F.expr("target AS id"))
         .agg(*exprs("count(*) AS inbound", "min(offered) AS offered"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snowtrawl.functions.columns import exprs, union_all, with_exprs
 from snowtrawl.functions.identifiers import result_path, stable_uuid
 from snowtrawl.plans.ordering import number_within
+from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.plans.skew import hot_keys, skew_join
 from snowtrawl.plans.versions import latest
 
@@ -15,7 +16,7 @@ FETCH_KEY = ("channel_id", "fetched_at")
 
 # A snapshot lists the channel's own chat and any linked ones, in any order.
 OWN_CHAT = "get(filter(chats, chat -> chat.id = channel_id), 0)"
-LINKED_CHATS = "filter(chats, chat -> chat.id <> channel_id)"
+IS_USABLE = f"status = 'ok' AND {OWN_CHAT} IS NOT NULL"
 RECOMMENDED_IDS = "coalesce(array_distinct(array_compact(recommended.id)), array())"
 
 PARTICIPANTS_PER_ROW = 10_000
@@ -48,7 +49,8 @@ def latest_snapshots(fetches: DataFrame, *columns: str | Column) -> DataFrame:
 def fetches_of(fetches: DataFrame, channels: DataFrame) -> DataFrame:
     """The fetches of the channels whose ``id`` is listed."""
     wanted = channels.selectExpr("id AS channel_id")
-    return skew_join(fetches, wanted, "channel_id", "left_semi", spread_by=["fetched_at"])
+    candidates = prune_to_keys(fetches, "channel_id", wanted)
+    return skew_join(candidates, wanted, "channel_id", "left_semi", spread_by=["fetched_at"])
 
 
 def visible_members(fetches: DataFrame, members: DataFrame) -> DataFrame:
@@ -59,18 +61,17 @@ def visible_members(fetches: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def attach_participants(
-    snapshot_rows: DataFrame, members: DataFrame, per_row: int = PARTICIPANTS_PER_ROW
+    fetches: DataFrame, members: DataFrame, per_row: int = PARTICIPANTS_PER_ROW
 ) -> DataFrame:
-    """Nest each snapshot's visible members in ``participants``, by ascending user id.
+    """Every snapshot with its visible members nested in ``participants``, by ascending user id.
 
     The list is empty where members are hidden. A list longer than ``per_row`` continues in further
     rows of the same snapshot; ``participants_offset`` is the position of a row's first member.
     """
     details = [name for name in members.columns if name not in (*FETCH_KEY, "user_id")]
     person = f"if(user_id IS NULL, NULL, struct(user_id, {', '.join(details)}))"
-    # A blank row at position 0 of every snapshot gives those without members their empty list.
-    people = union_all(visible_members(snapshot_rows, members), snapshot_rows.select(*FETCH_KEY))
-    people = people.dropDuplicates([*FETCH_KEY, "user_id"])
+    # A blank row at position 0 of every fetch gives those without members their empty list.
+    people = union_all(members, fetches.select(*FETCH_KEY)).dropDuplicates([*FETCH_KEY, "user_id"])
     huge = hot_keys(members, FETCH_KEY)
     lists = (
         number_within(people, FETCH_KEY, ["user_id"], "position", hot=huge)
@@ -78,7 +79,12 @@ def attach_participants(
         .groupBy(*FETCH_KEY, "participants_offset")
         .agg(F.expr(f"sort_array(collect_list({person})) AS participants"))
     )
-    return skew_join(lists, snapshot_rows, FETCH_KEY, spread_by=["participants_offset"], hot=huge)
+    attached = skew_join(lists, snapshots(fetches), FETCH_KEY, spread_by=["participants_offset"], hot=huge)
+    return attached.where("participants_offset = 0 OR full_chat.can_view_participants").selectExpr(
+        *fetches.columns,
+        "participants_offset",
+        "if(full_chat.can_view_participants, participants, array()) AS participants",
+    )
 
 
 def participant_counts(nested: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def participant_counts(nested: DataFrame) -> DataFrame:
 
 def with_query_id(fetches: DataFrame) -> DataFrame:
     """Stamp each fetch with the id that ``chat_queries`` gives to its first chat."""
-    return fetches.withColumn("query_id", stable_uuid("chat", *FETCH_KEY, "0"))
+    return fetches.withColumn("query_id", stable_uuid("chat", "channel_id", "unix_micros(fetched_at)", "0"))
 
 
 def flat_metadata(snapshot_rows: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def chat_queries(fetches: DataFrame) -> DataFrame:
     return with_exprs(
         chats,
         result_path=result_path("channel_id"),
-        query_id=stable_uuid("chat", "parent_id", "query_date", "position"),
+        query_id=stable_uuid("chat", "parent_id", "unix_micros(query_date)", "position"),
     )
 
 
@@ -160,3 +166,15 @@ def access_hashes(fetches: DataFrame) -> DataFrame:
             "count(*) AS nr_hashes",
         )
     )
+
+
+def retry_options(fetches: DataFrame) -> DataFrame:
+    """For channels whose last fetch failed, the other account owners that hold an access hash.
+
+    A hash works for one account only, so another account may succeed. Private channels are closed
+    to all accounts and are left out.
+    """
+    last_answers = latest_fetches(fetches, "status", "data_owner AS failed_owner")
+    failed = last_answers.where("status NOT IN ('ok', 'private')").withColumnRenamed("fetched_at", "failed_at")
+    options = failed.join(access_hashes(fetches).drop("nr_hashes"), "channel_id")
+    return options.where("data_owner <> failed_owner")

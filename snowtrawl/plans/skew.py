@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowtrawl.plans.scratch import Scratch
+
 # At most this many keys are salted. Any other key holds under 1/200 of the rows and is joined as
 # usual, where adaptive execution still splits an oversized partition.
 MAX_HOT_KEYS = 200
@@ -27,7 +29,8 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether all input of a plan is within the session's broadcast limit."""
     return input_bytes(rows) <= _broadcast_limit(rows)
 
 
@@ -42,7 +45,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     Takes one pass over the key columns with a frequent-items sketch of fixed size. Input that is
     small enough to be broadcast cannot overload a task, and is not examined.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return []
     total, frequent = rows.selectExpr(
         "count(*)", f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 10})"
@@ -63,6 +66,7 @@ def skew_join(
     *,
     spread_by: Sequence[str],
     hot: Sequence[int] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose key may be skewed, to a ``lookup`` with few rows per key.
 
@@ -76,12 +80,14 @@ def skew_join(
         spread_by: Columns that differ among the rows of one key. Their hash is the salt, so a
             repeated task deals its rows the same way.
         hot: The result of ``hot_keys``, for callers that join the same rows many times.
+        scratch: Where to store costly ``rows``, if they have to be searched for hot keys first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     key = [on] if isinstance(on, str) else list(on)
-    if hot is None:
-        hot = [] if _is_small(rows) or _will_be_broadcast(lookup) else hot_keys(rows, key)
+    if hot is None and not is_small(rows) and not _will_be_broadcast(lookup):
+        rows = scratch.keep(rows) if scratch else rows
+        hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
 

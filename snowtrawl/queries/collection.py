@@ -10,6 +10,7 @@ from snowtrawl.jobs.backfill import Backfill
 from snowtrawl.jobs.message_collection import MessageCollector
 from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.operators import edges, incremental, scheduling
+from snowtrawl.plans.scratch import scratch_path
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.edges import current_targets
 from snowtrawl.queries.privacy import example_vault
@@ -67,6 +68,16 @@ FROM channels_to_query LEFT JOIN channels_to_requery q USING (id)
 WHERE q.id IS NOT NULL OR messages_last_queried_at IS NULL"""
 
 
+def next_channels_to_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten due channels that are taken first, with their cursors, found without a full sort."""
+    landed = Landed(spark, data_dir)
+    first = scheduling.next_channels(landed.read(FRONTIER), landed.read(QUEUE), k=10)
+    return first.select("id", "position", "tier", "collection_priority", *_WORK_DETAILS)
+
+
+NEXT_CHANNELS_TO_COLLECT_SQL = f"{COLLECTION_ORDER_SQL} QUALIFY position <= 10"
+
+
 def rank_channels_from_forwards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 channels to collect next, given who forwards whom in the landed messages."""
     landed = Landed(spark, data_dir)
@@ -154,16 +165,19 @@ GROUP BY c.id, is_readable, cursor_id, cursor_time"""
 
 
 def message_collection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a backfill before it saves progress, resume it, and return the totals."""
-    workspace = Workspace.trial(spark, data_dir)
-    with suppress(InterruptedError), workspace.store.begin("backfill-0") as run:
-        Backfill(workspace, AS_OF).write_months(run, range(1))
+    """A recovery drill: stop a backfill before it saves progress, resume it, and return the totals.
+
+    The second attempt finishes the work, and the third finds nothing left to do.
+    """
+    store_root = scratch_path(spark, "store")
+    first, second, third = (Backfill(Workspace(spark, data_dir, store_root), AS_OF) for _ in range(3))
+    with suppress(InterruptedError), first.workspace.store.begin("backfill-0") as run:
+        first.write_months(run, first.due_messages(), range(1))
         run.wait()
         raise InterruptedError("stopped between writing the first month and saving progress")
-
-    restarted = Backfill(Workspace(spark, data_dir, workspace.store.folder.path), AS_OF)
-    restarted.run(months_per_step=None)
-    return restarted.summary()
+    second.run(months_per_step=None)
+    third.run()
+    return third.summary()
 
 
 MESSAGE_COLLECTION_RESTART_SQL = f"""

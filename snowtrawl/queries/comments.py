@@ -87,6 +87,19 @@ SELECT uuid, {sql.field("video_id")} AS video_id, {sql.field("user_id")} AS user
 FROM halves JOIN images USING (uuid) WHERE topic = 'comment_labels'"""
 
 
+def unpaired_comment_halves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that cannot be unified yet, because their label or their image has not come."""
+    return comments.unpaired(comments.read_halves(Landed(spark, data_dir).read(RECORDS)))
+
+
+UNPAIRED_COMMENT_HALVES_SQL = f"""
+WITH {sql.RECORDS}
+SELECT {sql.field("uuid")} AS uuid, if(min(topic) = 'comment_labels', 'image', 'label') AS missing_half,
+       min(record_ts) AS waiting_since
+FROM records WHERE topic IN ('comment_labels', 'comment_images') AND uuid IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT topic) = 1"""
+
+
 def hate_speech_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store unified comments as CSV files, and count the hate speech labels in those files."""
     workspace = Workspace.trial(spark, data_dir)

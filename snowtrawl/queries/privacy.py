@@ -8,7 +8,7 @@ from snowtrawl.functions.columns import union_all
 from snowtrawl.functions.pseudonyms import Pseudonymiser
 from snowtrawl.operators import privacy
 from snowtrawl.operators.messages import MESSAGE_KEY, latest_messages, ordinary_messages
-from snowtrawl.operators.snapshots import FETCH_KEY, attach_participants, snapshots
+from snowtrawl.operators.snapshots import FETCH_KEY, attach_participants
 from snowtrawl.plans.scratch import scratch_path
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.settings import EXAMPLE_KEY
@@ -72,7 +72,7 @@ FROM found"""
 def pseudonymise_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write nested snapshots pseudonymised; return every chat and participant as stored."""
     workspace = Workspace.trial(spark, data_dir)
-    nested = attach_participants(snapshots(workspace.landed.read(FETCHES)), workspace.landed.read(MEMBERS))
+    nested = attach_participants(workspace.landed.read(FETCHES), workspace.landed.read(MEMBERS))
     masked = privacy.pseudonymise_snapshots(nested, Pseudonymiser(spark, EXAMPLE_KEY))
     stored = workspace.store.write(NESTED_CHANNELS, masked)
     chats = (

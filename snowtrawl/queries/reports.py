@@ -133,6 +133,32 @@ LEFT JOIN ordinary o ON o.channel_id = f.fwd_from.channel_id AND o.id = f.fwd_fr
 WHERE origin_channel_id IS NOT NULL AND origin_message_id IS NOT NULL GROUP BY 1, 2"""
 
 
+def message_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that were fetched again: whether their text was edited, and the views they gained."""
+    return content.revisions(Landed(spark, data_dir).read(MESSAGES))
+
+
+MESSAGE_REVISIONS_SQL = """
+SELECT channel_id, id, count(DISTINCT [text]) AS nr_texts, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at,
+       last(view_count ORDER BY fetched_at)::BIGINT - first(view_count ORDER BY fetched_at) AS views_gained
+FROM raw_messages GROUP BY channel_id, id HAVING count(DISTINCT fetched_at) > 1"""
+
+
+def shared_web_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside web sites that channels share, and how widely."""
+    return content.shared_sites(Landed(spark, data_dir).read(MESSAGES))
+
+
+SHARED_WEB_SITES_SQL = rf"""
+WITH {sql.MESSAGES}
+SELECT regexp_extract(lower(media.webpage.url), '^\w+://(?:www\.)?([^/?#:]+)', 1) AS site,
+       count(*) AS nr_messages, count(DISTINCT media.webpage.id) AS nr_pages,
+       count(DISTINCT channel_id) AS nr_channels, min(message_date) AS first_message_date,
+       max(message_date) AS last_message_date
+FROM ordinary WHERE site <> '' GROUP BY site"""
+
+
 def approx_forwarding_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate from them how many channels forward from each channel."""
     workspace = Workspace.trial(spark, data_dir)

@@ -9,6 +9,7 @@ from snowtrawl.functions.columns import exprs
 from snowtrawl.functions.time import calendar_month
 from snowtrawl.operators.keywords import phrase_matches
 from snowtrawl.operators.messages import MESSAGE_KEY, TOTAL_REACTIONS, ordinary_messages
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import skew_join
 from snowtrawl.plans.versions import still_latest
 
@@ -37,9 +38,10 @@ def language_flows(forward_edges: DataFrame, frontier: DataFrame) -> DataFrame:
     origins = frontier.selectExpr("id AS linked_channel_id", "language_code AS origin_language")
     forwarders = frontier.selectExpr("id AS linking_channel_id", "language_code AS forwarding_language")
     edges = forward_edges.where("linking_channel_id <> linked_channel_id")
+    scratch = Scratch(edges.sparkSession, "forward-edges")
     # After this step a channel has one row per language, so the second join cannot be skewed.
     per_channel = (
-        skew_join(edges, origins, "linked_channel_id", "left", spread_by=["linking_channel_id"])
+        skew_join(edges, origins, "linked_channel_id", "left", spread_by=["linking_channel_id"], scratch=scratch)
         .groupBy("linking_channel_id", "origin_language")
         .agg(*exprs("sum(nr_messages) AS nr_messages", "count(*) AS nr_edges"))
     )
@@ -95,3 +97,34 @@ def post_spread(raw: DataFrame) -> DataFrame:
     return spread.join(originals, origin, "left").selectExpr(
         "* EXCEPT (posted_at)", f"({delay} - pmod({delay}, 1000000)) div 1000000 AS seconds_to_first"
     )
+
+
+def revisions(raw: DataFrame) -> DataFrame:
+    """Messages fetched more than once: how many texts they have had, and the views gained meanwhile.
+
+    Texts are compared by hash, so they are never shuffled. A missing text counts as one of them.
+    """
+    summary = raw.groupBy(*MESSAGE_KEY).agg(
+        *exprs(
+            "count(DISTINCT xxhash64(text IS NULL, text)) AS nr_texts",
+            "min(fetched_at) AS first_fetched_at",
+            "max(fetched_at) AS last_fetched_at",
+            "bigint(max_by(view_count, fetched_at)) - min_by(view_count, fetched_at) AS views_gained",
+        )
+    )
+    return summary.where("first_fetched_at < last_fetched_at")
+
+
+def shared_sites(raw: DataFrame) -> DataFrame:
+    """The web sites whose pages channels embed, by lower-case host name without ``www.``."""
+    site = r"regexp_replace(lower(try_parse_url(media.webpage.url, 'HOST')), r'^www\.', '') AS site"
+    messages = ordinary_messages(raw, site, "media.webpage.id AS page_id").where("site IS NOT NULL")
+    return messages.groupBy("site").agg(
+        *exprs(
+            "count(*) AS nr_messages",
+            "count(DISTINCT page_id) AS nr_pages",
+            "count(DISTINCT channel_id) AS nr_channels",
+            "min(message_date) AS first_message_date",
+            "max(message_date) AS last_message_date",
+        )
+    )

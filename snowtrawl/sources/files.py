@@ -33,7 +33,8 @@ class Folder:
         if not self.file_system.exists(parent):
             return []
         # Joined in the JVM, because fetching entries one by one costs several gateway calls each.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(parent))
+        statuses = self.file_system.listStatus(parent)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(filter(None, listing[1:-1].replace(f"{parent}/", "").split(",")))
 

@@ -12,6 +12,7 @@ from snowtrawl.operators import privacy
 from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.messages import MESSAGE_KEY
 from snowtrawl.operators.resolution import open_channels
+from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import DISCOVERY_TOPIC, as_records
@@ -99,7 +100,7 @@ def first_seen_channels(workspace: Workspace, messages: DataFrame, owner: str) -
         known = workspace.state(FRONTIER).select("id").union(run.store.read(FIRST_SEEN).select("id"))
         unknown = (
             sighted.join(open_channels(workspace.landed.read(DIRECTORY)), "id")
-            .join(known.join(sighted, "id", "left_semi"), "id", "left_anti")
+            .join(prune_to_keys(known, "id", sighted), "id", "left_anti")
             .select("id", "access_hash", F.lit(owner).alias("data_owner"), "seen.*")
         )
         run.append(FIRST_SEEN, unknown)
@@ -122,19 +123,22 @@ def fan_out(workspace: Workspace, messages: DataFrame, vault: Vault | None = Non
         else:
             write_messages(run, privacy.pseudonymise_messages(arrived, vault.key))
             vault.extend(privacy.message_originals(arrived))
-        run.upsert(CURSORS, _advanced_cursors(workspace, arrived))
+        last_read = arrived.groupBy("channel_id").agg(F.expr("max(id) AS last_id"))
+        run.upsert(CURSORS, _advanced_cursors(workspace, last_read))
 
     distinct = messages.dropDuplicates([*MESSAGE_KEY, "fetched_at"])
     return StreamJob("fan-out", workspace.store, distinct, write)
 
 
-def _advanced_cursors(workspace: Workspace, arrived: DataFrame) -> DataFrame:
-    read = arrived.groupBy("channel_id").agg(F.expr("max(id) AS last_id"))
+def _advanced_cursors(workspace: Workspace, last_read: DataFrame) -> DataFrame:
+    """For the channels of a batch, the greatest of their new, saved and frontier cursors."""
+    in_frontier = workspace.state(FRONTIER).selectExpr("id AS channel_id", "last_queried_message_id AS first_id")
     saved = workspace.store.read(CURSORS).toDF("channel_id", "saved_id")
-    stored = workspace.state(FRONTIER).selectExpr("id AS channel_id", "last_queried_message_id AS stored_id")
-    cursor = "greatest(last_id, saved_id, coalesce(stored_id, 0)) AS last_queried_message_id"
-    joined = read.join(saved, "channel_id", "left").join(stored, "channel_id", "left")
-    return joined.selectExpr("channel_id", cursor)
+    return (
+        last_read.join(prune_to_keys(saved, "channel_id", last_read), "channel_id", "left")
+        .join(prune_to_keys(in_frontier, "channel_id", last_read), "channel_id", "left")
+        .selectExpr("channel_id", "greatest(last_id, saved_id, nvl(first_id, 0)) AS last_queried_message_id")
+    )
 
 
 def fan_out_summary(workspace: Workspace, written: MessageTables = CLEAR_MESSAGE_TABLES) -> DataFrame:

@@ -51,7 +51,8 @@ def test_queued_channels_go_first_and_unscored_ones_last(spark):
 
 def test_monthly_queries_carry_the_offset_across_empty_months(spark):
     points = incremental.resume_points(frame(spark, FRONTIER, [channel(1, created_at=at("2024-01-31"))]))
-    raw = frame(spark, MESSAGES, [message(1, 1, "2024-02-01"), message(1, 2, "2024-02-28"), message(1, 7, "2024-03-31")])
+    dates = {1: "2024-02-01", 2: "2024-02-28", 7: "2024-03-31"}
+    raw = frame(spark, MESSAGES, [message(1, id, date) for id, date in dates.items()])
     as_of = at("2024-04-15")
     due = incremental.due_messages(raw, points, as_of)
     queries = incremental.monthly_queries(points, due, as_of, "me")

@@ -82,7 +82,8 @@ def test_a_link_to_a_new_name_reaches_the_stored_channel(spark, workspace_with):
     batch = targets_of(spark, message(1, 1, text="msg.example/new_name msg.example/OTHER msg.example/nobody"))
     updated = graph_updates.apply_links(workspace, batch, "june", "me")
 
-    assert tuples(updated.where("id > 1"), "id", "username", "nr_linking_channels") == [(5, "old_name", 1), (6, "other", 1)]
+    targets = tuples(updated.where("id > 1"), "id", "username", "nr_linking_channels")
+    assert targets == [(5, "old_name", 1), (6, "other", 1)]
     stored = dict(tuples(workspace.state(URL_EDGES), "linked_channel_username", "linked_channel_id"))
     assert stored == {"old_name": 5, "new_name": 5, "other": 6, "nobody": None}
     assert workspace.store.read(graph_updates.NAMELESS_URL_EDGES).count() == 1

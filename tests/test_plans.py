@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snowtrawl.plans.ordering import number_rows, number_within, over_earlier_rows
+from snowtrawl.plans.pruning import MAX_LISTED_KEYS, prune_to_keys
 from snowtrawl.plans.scratch import Scratch, scratch_path
 from snowtrawl.plans.skew import hot_keys, skew_join
 from snowtrawl.plans.versions import latest
@@ -50,6 +51,14 @@ def test_joins_that_salting_would_break_are_refused(skewed):
         skew_join(skewed, skewed, "key", "full", spread_by=["id"])
 
 
+@pytest.mark.parametrize("nr_keys", [0, 3, 2000])
+def test_a_few_wanted_keys_become_a_filter_on_the_scan(spark, large_scale, tmp_path, capsys, nr_keys):
+    spark.range(5000).write.parquet(str(tmp_path / "rows"))
+    pruned = prune_to_keys(spark.read.parquet(str(tmp_path / "rows")), "id", spark.range(nr_keys))
+    assert pruned.count() == (nr_keys if nr_keys <= MAX_LISTED_KEYS else 5000)
+    assert ("In(id, [0,1,2])" in explained(pruned, capsys)) == (nr_keys == 3)
+
+
 def test_rows_are_numbered_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

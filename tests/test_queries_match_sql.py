@@ -59,5 +59,7 @@ def test_query_matches_its_sql(name, data, folders, results):
     inexact = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
     order = [(column, "ascending") for column in expected.column_names if column not in inexact]
     actual, expected = actual.sort_by(order).to_pydict(), expected.sort_by(order).to_pydict()
+    for column in inexact:
+        expected[column] = [value and pytest.approx(value, rel=1e-9, abs=0) for value in expected[column]]
     for column, wanted in expected.items():
-        assert actual[column] == (pytest.approx(wanted, rel=1e-9, abs=0) if column in inexact else wanted), column
+        assert actual[column] == wanted, column
