@@ -46,7 +46,8 @@ def detect_languages(workspace: Workspace, test_from: datetime) -> DataFrame:
 def train_hate_speech(workspace: Workspace, before: datetime) -> hate_speech.HateSpeechModel:
     """Save a detector learned from the labelled comments dated before a time, and load it."""
     examples = hate_speech.comment_examples(workspace.landed.read(COMMENTS), before)
-    return hate_speech.train(workspace.store, examples, run_name("train-hate-speech", before))
+    workspace.store.run_once(run_name("train-hate-speech", before), lambda run: hate_speech.train(run, examples))
+    return hate_speech.HateSpeechModel.load(workspace.store)
 
 
 def classify_comments(workspace: Workspace, test_from: datetime) -> DataFrame:
@@ -59,7 +60,7 @@ def classify_comments(workspace: Workspace, test_from: datetime) -> DataFrame:
 
     def classify(run: Run) -> None:
         examples = hate_speech.comment_examples(workspace.landed.read(COMMENTS), test_from)
-        run.replace(COMMENT_SCORES, model.label(examples))
+        run.replace(COMMENT_SCORES, model.label(examples.drop("comment_date")))
         run.put_document(HATE_SPEECH_REPORT, hate_speech.held_out_confusion(run.written(COMMENT_SCORES)))
 
     name = run_name("classify-comments", test_from)

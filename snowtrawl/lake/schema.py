@@ -103,6 +103,10 @@ class Field:
             return F.when(value.isNotNull(), F.struct(*children))
         if earlier.kind in ("object", "array"):
             return F.to_variant_object(value.cast(earlier.data_type(json_names=True)))
+        if earlier.kind == "double":
+            # Whole numbers may have been integers before the column was widened.
+            whole = F.when(value == F.rint(value), value.try_cast("bigint"))
+            return F.coalesce(self.convert(whole), self.convert(value))
         return self.convert(value)
 
     def _child(self, name: str | None) -> Field:

@@ -2,13 +2,18 @@
 
 A comment's evidence is the sum of the log-likelihood ratios of its distinct words, as in naive
 Bayes. Most words say nothing about hate, and their chance imbalances would drown out the few that
-do. So each ratio is shrunk by how plausible it is as chance, judged by a chi-squared statistic.
+do. So a ratio counts only as far as the word's chi-squared statistic exceeds a cutoff.
+
+Copied comments make chance look significant, so no fixed cutoff suits all data. The cutoff and the
+decision threshold are chosen by cross-validation on the training rows. Folds are made of whole
+days, which keeps a burst of copies on one side.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +30,23 @@ from snowtrawl.sources.table import Table
 WEIGHTS = Table("hate_speech_model", {"word": "string", "weight": "decimal(8,5)"})
 SETTINGS = "hate_speech_settings"
 
-# Words closer than two standard deviations to chance get no weight.
-MIN_CHI_SQUARED = 4.0
+# The smallest cutoff is two standard deviations from chance.
+CUTOFFS = tuple(4**power for power in range(1, 8))
+FOLDS = 4
 # Imagined comments that contain each word, shared between the classes by their size.
-SMOOTHING = 2.0
+SMOOTHING = 2
 # The threshold is chosen among this many equal steps of the score.
 SCORE_STEPS = 200
 
+# Statistics are computed once without each fold, and once under this number for all rows.
+_NO_FOLD = FOLDS
+
 
 def comment_examples(fetched: DataFrame, test_from: datetime) -> DataFrame:
-    """Each comment's latest text and label, with its ``role``: train, test or unlabelled."""
+    """Each comment's latest text, date and label, with its ``role``: train, test or unlabelled."""
     return latest_comments(fetched).selectExpr(
         "comment_id",
+        "comment_date",
         "text",
         "hate_label",
         f"""CASE WHEN hate_label IS NULL THEN 'unlabelled'
@@ -60,29 +70,32 @@ class HateSpeechModel:
         return cls(store.read(WEIGHTS), settings["threshold"])
 
     def label(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``score`` and ``label``; the other columns identify a row."""
-        label = f"if(score >= {self.threshold}D, '{HATE_SPEECH}', '{NEUTRAL}')"
-        return with_exprs(_scores(_with_words(texts), self.weights), label=label)
-
-
-def train(store: Store, examples: DataFrame, name: str) -> HateSpeechModel:
-    """Learn from the examples whose role is train, save the model as run ``name``, and load it.
-
-    If that run has finished before, nothing is learned again.
-    """
-
-    def fit(run: Run) -> None:
-        labelled, sizes = run.scratch.measure(
-            _with_words(examples.where("role = 'train'").drop("role")),
-            "count_if(hate_label) AS nr_hateful",
-            "count_if(NOT hate_label) AS nr_neutral",
+        """Replace ``text`` by ``score`` and ``label``; the other columns identify a row.
+
+        The score lies between 0 and 1, and is 0.5 without any evidence.
+        """
+        key = [name for name in texts.columns if name != "text"]
+        words = _with_words(texts).selectExpr(*key, "explode_outer(words) AS word")
+        scored = (
+            skew_join(words, self.weights, "word", "left", spread_by=key)
+            .groupBy(*key)
+            .agg(F.expr(f"{_score('weight')} AS score"))
         )
-        run.replace(WEIGHTS, _word_weights(labelled, **sizes))
-        threshold = _best_threshold(_scores(labelled, run.written(WEIGHTS)), **sizes)
-        run.put_document(SETTINGS, {"threshold": threshold, **sizes})
+        return with_exprs(scored, label=f"if(score >= {self.threshold}D, '{HATE_SPEECH}', '{NEUTRAL}')")
+
 
-    store.run_once(name, fit)
-    return HateSpeechModel.load(store)
+def train(run: Run, examples: DataFrame) -> None:
+    """Learn from the examples whose role is train, and save the model with the run."""
+    folded = with_exprs(examples.where("role = 'train'"), fold=f"pmod(unix_date(date(comment_date)), {FOLDS})")
+    labelled, sizes = run.scratch.measure(
+        _with_words(folded.select("comment_id", "fold", "hate_label", "text")),
+        *(f"{count} AS {name}" for name, count in _class_counts().items()),
+    )
+    statistics = run.scratch.keep(_word_statistics(labelled, sizes))
+    cutoff, threshold = _cross_validate(labelled, statistics)
+    chosen = statistics.where(f"fold = {_NO_FOLD} AND chi_squared > {cutoff}")
+    run.replace(WEIGHTS, with_exprs(chosen, weight=_weight(cutoff)))
+    run.put_document(SETTINGS, {"cutoff": cutoff, "threshold": threshold})
 
 
 def held_out_confusion(labelled: DataFrame) -> dict:
@@ -100,52 +113,76 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.array_distinct(tokens("text"))).drop("text")
 
 
-def _word_weights(labelled: DataFrame, nr_hateful: int, nr_neutral: int) -> DataFrame:
-    if not (nr_hateful and nr_neutral):
-        return WEIGHTS.empty(labelled.sparkSession)
-    total = nr_hateful + nr_neutral
-    rates = (
-        labelled.selectExpr("hate_label", "explode(words) AS word")
-        .groupBy("word")
-        .agg(
-            *exprs(
-                f"count_if(hate_label) / {nr_hateful} AS hateful",
-                f"count_if(NOT hate_label) / {nr_neutral} AS neutral",
-                f"count(*) / {total} AS overall",
-            )
-        )
-    )
-    variance = f"overall * (1 - overall) * {1 / nr_hateful + 1 / nr_neutral}D"
-    tested = with_exprs(rates, chi_squared=f"try_divide(pow(hateful - neutral, 2), {variance})")
-    ratio = f"(hateful + {SMOOTHING / total}D) / (neutral + {SMOOTHING / total}D)"
-    return tested.where(f"chi_squared > {MIN_CHI_SQUARED}D").selectExpr(
-        "word", f"ln({ratio}) * (1 - {MIN_CHI_SQUARED}D / chi_squared) AS weight"
-    )
+def _weight(cutoff: int) -> str:
+    return f"CAST(log_ratio * greatest(1 - {cutoff} / chi_squared, 0) AS {WEIGHTS.columns['weight']})"
+
+
+def _score(weight: str) -> str:
+    return f"1 / (1 + exp(-coalesce(double(sum({weight})), 0D)))"
 
 
-def _scores(worded: DataFrame, weights: DataFrame) -> DataFrame:
-    """Replace ``words`` by a score between 0 and 1, which is 0.5 without any evidence."""
-    key = [name for name in worded.columns if name != "words"]
-    words = worded.selectExpr(*key, "explode_outer(words) AS word")
-    return (
-        skew_join(words, weights, "word", "left", spread_by=key)
-        .groupBy(*key)
-        .agg(F.expr("1 / (1 + exp(-coalesce(double(sum(weight)), 0D))) AS score"))
+def _class_counts() -> dict[str, str]:
+    """Aggregates that count the hateful and the neutral rows outside each fold."""
+    return {
+        f"{name}_{fold}": f"count_if({condition} AND fold <> {fold})"
+        for fold in range(FOLDS + 1)
+        for name, condition in (("hateful", "hate_label"), ("neutral", "NOT hate_label"))
+    }
+
+
+def _word_statistics(labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """For each word and left-out ``fold``: ``log_ratio`` and ``chi_squared``, if that is large enough."""
+    counts = _class_counts()
+    per_fold = ", ".join(
+        f"""struct({fold} AS fold, {counts[f"hateful_{fold}"]} AS hateful, {counts[f"neutral_{fold}"]} AS neutral,
+                   {sizes[f"hateful_{fold}"]}D AS all_hateful, {sizes[f"neutral_{fold}"]}D AS all_neutral)"""
+        for fold in range(FOLDS + 1)
     )
+    rates = with_exprs(
+        labelled.selectExpr("*", "explode(words) AS word")
+        .groupBy("word")
+        .agg(F.expr(f"array({per_fold}) AS folds"))
+        .selectExpr("word", "inline(folds)"),
+        in_hateful="try_divide(hateful, all_hateful)",
+        in_neutral="try_divide(neutral, all_neutral)",
+        in_all="try_divide(hateful + neutral, all_hateful + all_neutral)",
+        noise="try_divide(all_hateful + all_neutral, all_hateful * all_neutral)",
+        prior=f"try_divide({SMOOTHING}, all_hateful + all_neutral)",
+    )
+    return rates.selectExpr(
+        "word",
+        "fold",
+        "ln((in_hateful + prior) / (in_neutral + prior)) AS log_ratio",
+        "try_divide(pow(in_hateful - in_neutral, 2), in_all * (1 - in_all) * noise) AS chi_squared",
+    ).where(f"chi_squared > {CUTOFFS[0]}")
+
 
+def _cross_validate(labelled: DataFrame, statistics: DataFrame) -> tuple[int, float]:
+    """The cutoff and threshold with the best mean recall of the two classes, on left-out folds.
 
-def _best_threshold(scored: DataFrame, nr_hateful: int, nr_neutral: int) -> float:
-    """The threshold with the best mean recall of the two classes, found on a score histogram."""
+    Only a histogram of scores, of fixed size, is collected.
+    """
+    words = labelled.selectExpr("comment_id", "fold", "hate_label", "explode_outer(words) AS word")
+    steps = ", ".join(f"{cutoff}, floor({SCORE_STEPS} * {_score(_weight(cutoff))})" for cutoff in CUTOFFS)
     histogram = (
-        scored.groupBy(F.expr(f"floor(score * {SCORE_STEPS}) AS step"))
+        skew_join(words, statistics, ["word", "fold"], "left", spread_by=["comment_id"])
+        .groupBy("comment_id", "hate_label")
+        .agg(F.expr(f"map({steps}) AS steps"))
+        .selectExpr("hate_label", "explode(steps) AS (cutoff, step)")
+        .groupBy("cutoff", "step")
         .agg(*exprs("count_if(hate_label) AS hateful", "count_if(NOT hate_label) AS neutral"))
         .collect()
     )
-
-    def advantage(lowest_step: int) -> int:
-        flagged = [row for row in histogram if row.step >= lowest_step]
-        return sum(row.hateful * nr_neutral - row.neutral * nr_hateful for row in flagged)
+    all_hateful, all_neutral = sum(row.hateful for row in histogram), sum(row.neutral for row in histogram)
+
+    def advantage(candidate: tuple[int, int]) -> int:
+        """The difference between the flagged shares of the two classes, times a constant."""
+        return sum(
+            hateful * all_neutral - neutral * all_hateful
+            for cutoff, step, hateful, neutral in histogram
+            if cutoff == candidate[0] and step >= candidate[1]
+        )
 
     # A comment without evidence must stay neutral, so only steps above 0.5 are candidates.
-    candidates = range(SCORE_STEPS // 2 + 1, SCORE_STEPS)
-    return max(candidates, key=advantage) / SCORE_STEPS
+    cutoff, step = max(product(CUTOFFS, range(SCORE_STEPS // 2 + 1, SCORE_STEPS)), key=advantage)
+    return cutoff, step / SCORE_STEPS

@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # An object that repeats a name is well-formed JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding would store a variant's integers as decimals wherever a file has both.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # Split an oversized join partition even if the next aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

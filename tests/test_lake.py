@@ -61,6 +61,11 @@ def test_conflicting_types_become_text_whatever_the_batches(store, batch_size):
     assert tuples(typed, "number", "text", "absent") == [(None, None, None), (None, "f", None), (30, None, None)]
 
 
+def test_an_integer_stays_one_when_its_widened_column_turns_mixed(store):
+    assert values(load(store, [{"n": 3}, {"n": 2.5}], [{"n": "4"}]), "n") == ["2.5", "3", "4"]
+    assert values(Lake(store).select("t", n=("n", "bigint")), "n") == [None, None, 3]
+
+
 def test_any_json_name_gets_a_column_of_its_own(store):
     names = ["text", "Text", "a b", "a.b", "`", "", "_record", "${x}"]
     (row,) = dicts(load(store, [{name: place for place, name in enumerate(names)}]))

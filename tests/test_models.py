@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from snowtrawl.functions.columns import with_exprs
 from snowtrawl.jobs import comment_flow, training
+from snowtrawl.models import hate_speech
 from snowtrawl.models.hate_speech import HateSpeechModel
 from snowtrawl.queries.settings import HATE_SPEECH_TEST_FROM, LANGUAGE_TEST_FROM
+from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
+from snowtrawl.tables import COMMENTS
 from tests.support import NOW, at, comment, fetch, published, stopped_before_commit, tuples, values
 
 TRAINING = [
@@ -17,6 +21,12 @@ TRAINING = [
 CUTOFF = at("2024-09-01")
 
 
+def mean_recall(report):
+    hateful = report["true_positives"] / (report["true_positives"] + report["false_negatives"])
+    neutral = report["true_negatives"] / (report["true_negatives"] + report["false_positives"])
+    return (hateful + neutral) / 2
+
+
 def test_held_out_languages_are_recognised(spark, sample_dir):
     workspace = Workspace.trial(spark, sample_dir)
     detected = training.detect_languages(workspace, LANGUAGE_TEST_FROM)
@@ -51,9 +61,16 @@ def test_held_out_hate_speech_is_recognised(spark, sample_dir):
     scored = training.classify_comments(workspace, HATE_SPEECH_TEST_FROM)
     report = workspace.store.read_document(training.HATE_SPEECH_REPORT)
     assert sum(report.values()) == scored.where("role = 'test'").count()
-    hateful = report["true_positives"] / (report["true_positives"] + report["false_negatives"])
-    neutral = report["true_negatives"] / (report["true_negatives"] + report["false_positives"])
-    assert (hateful + neutral) / 2 > 0.8
+    assert mean_recall(report) > 0.8
+
+
+def test_near_copies_do_not_make_chance_words_count(spark, sample_dir, store):
+    originals = hate_speech.comment_examples(Landed(spark, sample_dir).read(COMMENTS), HATE_SPEECH_TEST_FROM)
+    copies = originals.selectExpr("*", "explode(sequence(1, 50)) AS copy")
+    copies = with_exprs(copies, comment_id="comment_id || '/' || copy", text="text || ' ' || copy")
+    with store.begin("train") as run:
+        hate_speech.train(run, copies)
+    assert mean_recall(hate_speech.held_out_confusion(HateSpeechModel.load(store).label(originals))) > 0.8
 
 
 def test_scores_ignore_case_and_test_labels(workspace_with, large_scale):
