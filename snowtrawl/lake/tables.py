@@ -23,9 +23,12 @@ from snowtrawl.sources.table import Table
 CATALOG = "lake_catalog"
 
 # Limits on typed columns, against records that use data as names. What lies beyond them stays
-# in the row, in the original payload or as a variant.
-MAX_FINDINGS_PER_TABLE = 2000
+# in the row, in the original payload or as a variant. Below 1000, Spark applies the first limit
+# before the shuffle.
+MAX_FINDINGS_PER_TABLE = 999
 MAX_DEPTH = 16
+# A batch with more findings than this names so many tables that its route field must be wrong.
+MAX_FINDINGS_PER_BATCH = 200_000
 
 # A number with this many digits may be more precise than a double.
 _LONG_NUMBER = "[0-9.]{16}"
@@ -127,9 +130,11 @@ def _findings_by_table(census: DataFrame) -> dict[str, list[Finding]]:
     """Collect each table's findings, shallow and common ones first, one more than can be kept."""
     rank = "row_number() OVER (PARTITION BY table_name ORDER BY size(path), nr_values DESC, path, kind)"
     ranked = census.where(f"size(path) <= {MAX_DEPTH}").withColumn("rank", F.expr(rank))
-    rows = ranked.where(f"rank <= {MAX_FINDINGS_PER_TABLE + 1}").collect()
+    rows = ranked.where(f"rank <= {MAX_FINDINGS_PER_TABLE + 1}").orderBy("rank").take(MAX_FINDINGS_PER_BATCH + 1)
+    if len(rows) > MAX_FINDINGS_PER_BATCH:
+        raise ValueError("the records name too many tables; check the route field")
     findings = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row.rank):
+    for row in rows:
         findings[row.table_name].append((tuple(row.path), row.kind))
     return findings
 

@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowtrawl.functions.columns import exprs
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest ``order`` columns for each key.
 
-    Spark applies the rank limit before the shuffle too, so a key with very many versions sends
-    one row per input partition.
+    These columns must not be null, and rows that tie must be copies. Being an aggregation, this
+    drops old versions before the shuffle too, however many of them one key has.
     """
-    newest_first = ", ".join(f"{name} DESC" for name in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    version = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    others = [name for name in rows.columns if name not in key]
+    newest = rows.groupBy(*key).agg(*exprs(*(f"max_by({name}, {version}) AS {name}" for name in others)))
+    return newest.selectExpr(*rows.columns)
 
 
 def still_latest(

@@ -88,6 +88,13 @@ def test_fields_beyond_the_limits_are_kept_untyped(store, monkeypatch):
     assert values(landed_records(store), "nr_fields") == [2, 21]
 
 
+def test_a_batch_that_names_too_many_tables_fails_whole(store, monkeypatch):
+    monkeypatch.setattr(lake_tables, "MAX_FINDINGS_PER_BATCH", 3)
+    with pytest.raises(ValueError, match="too many tables"):
+        load(store, [{"table": f"t{number}"} for number in range(4)])
+    assert Lake(store).table_names() == []
+
+
 def test_the_sink_lands_each_record_once_across_a_stop_and_a_redelivery(spark, store, tmp_path):
     feed = Feed(spark, tmp_path, RECORDS, partial(lake_sink, store))
     first = record("sync", 1, {"table": "007", "n": 1})

@@ -83,7 +83,7 @@ def test_aggregates_over_earlier_rows_carry_across_blocks(spark):
 
 
 def test_old_versions_are_dropped_before_the_shuffle(skewed, capsys):
-    assert "1, Partial" in explained(latest(skewed, ["key"], ["id"]), capsys)
+    assert "partial_max_by" in explained(latest(skewed, ["key"], ["id"]), capsys)
 
 
 def test_forward_edges_read_only_the_columns_they_need(spark, sample_dir, capsys):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snowtrawl.functions.pseudonyms import Pseudonymiser, pseudonym
 from snowtrawl.operators import privacy
 from snowtrawl.operators.snapshots import attach_participants, participant_counts
+from snowtrawl.sources.vault import Vault
 from snowtrawl.tables import FETCHES, MEMBERS, MESSAGES
 from tests.support import KEY, at, dicts, fetch, frame, masked, message, tuples, values
 
@@ -64,6 +65,13 @@ def test_the_map_keeps_each_original_once_with_its_first_run(spark, vault):
     assert tuples(vault.read(), "original", "first_run") == [("A", 2), ("a", 1)]
 
 
+def test_a_map_cannot_be_continued_with_another_key(spark, vault, tmp_path):
+    vault.extend(frame(spark, "original string", [("a",)]))
+    assert Vault(spark, str(tmp_path / "vault"), KEY).read().count() == 1
+    with pytest.raises(ValueError, match="another key"):
+        Vault(spark, str(tmp_path / "vault"), "other")
+
+
 def members_of(channel_id, user_ids):
     return [{"channel_id": channel_id, "fetched_at": at("2024-06-01"), "user_id": each} for each in user_ids]
 
