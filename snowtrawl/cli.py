@@ -19,15 +19,14 @@ from snowtrawl.functions.text import LINK_HOST
 from snowtrawl.jobs import comment_flow, crawl_cycle, training
 from snowtrawl.jobs.backfill import Backfill
 from snowtrawl.jobs.channel_profile import ChannelProfiler
-from snowtrawl.jobs.compaction import TARGET_FILE_BYTES, compact_by_name
+from snowtrawl.jobs.compaction import TARGET_FILE_BYTES
 from snowtrawl.jobs.discovery_loop import discover_by_recommendation
 from snowtrawl.jobs.graph_updates import rescore_frontier
 from snowtrawl.jobs.keyword_search import search_keywords
 from snowtrawl.jobs.message_collection import MessageCollector
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.jobs.requery import schedule_requeries
-from snowtrawl.lake.sql import run_sql
-from snowtrawl.lake.tables import Lake
+from snowtrawl.outputs import compact_by_name, query_store
 from snowtrawl.queries.catalog import all_queries
 from snowtrawl.session import build_session
 from snowtrawl.sources.jdbc import DatabaseTable
@@ -65,7 +64,7 @@ OPTIONS = {
     "name": {"required": True, "help": "a name for this run; repeat it to resume"},
     "region": {"default": "IT", "help": "country code of the videos (default: %(default)s)"},
     "nr_videos": {"type": int, "default": 50, "help": "how many videos to take (default: %(default)s)"},
-    "table": {"required": True, "help": "a lake table, or a message, metadata or log table of the store"},
+    "table": {"required": True, "help": "a lake table, or a table that a job has written"},
     "target_bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size (default: %(default)s)"},
     "statement": {"required": True, "help": "SQL text; table names with a hyphen go in backticks"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
@@ -204,9 +203,8 @@ def compact(spark: SparkSession, store: str, table: str, target_bytes: int) -> N
 
 @command
 def sql(spark: SparkSession, store: str, statement: str, output: str | None) -> None:
-    """Run SQL text on the lake tables."""
-    lake = Lake(Store(spark, store))
-    _deliver(run_sql(spark, {name: lake.read(name) for name in lake.table_names()}, statement), output)
+    """Run SQL text on the lake tables and on what jobs have written."""
+    _deliver(query_store(Store(spark, store), statement), output)
 
 
 @command

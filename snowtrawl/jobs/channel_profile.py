@@ -53,8 +53,8 @@ class ChannelProfiler:
     only the first changes the stored profile and priority.
 
     Attributes:
-        follow: Also profile, in the same run, the new channels that the profiled ones recommend,
-            and so on until none is new. Otherwise they wait for the next run.
+        exhaustive: Leave no channel unqueried. The run also takes stored channels whose announcement
+            was lost, and the new channels that the profiled ones recommend, until none is new.
     """
 
     workspace: Workspace
@@ -62,7 +62,7 @@ class ChannelProfiler:
     owner: str
     as_of: datetime
     priority: Column | None = None
-    follow: bool = False
+    exhaustive: bool = False
 
     def run(self, step: str = "profile") -> DataFrame:
         """Profile what is waiting, and return those channels' frontier rows with their outcome."""
@@ -73,8 +73,11 @@ class ChannelProfiler:
 
     def waiting(self) -> DataFrame:
         """The channels that have been announced since the last attempt to profile them."""
-        records = union_all(self._landed_records(), self.workspace.store.read(OUTBOX))
-        return self._not_yet_attempted(announcements(read_events(records)))
+        events = read_events(union_all(self._landed_records(), self.workspace.store.read(OUTBOX)))
+        if self.exhaustive:
+            unqueried = self.workspace.state(FRONTIER).where("channel_last_queried_at IS NULL")
+            events = union_all(events, unqueried.select("id", "distance_from_core"))
+        return self._not_yet_attempted(announcements(events))
 
     def _landed_records(self) -> DataFrame:
         """The broker's records, which only the first run for an ``as_of`` has to go through."""
@@ -98,7 +101,7 @@ class ChannelProfiler:
             self._update_frontier(run, answers)
 
     def _work_list(self, run: Run) -> DataFrame:
-        expand = work_list.with_all_they_lead_to if self.follow else work_list.with_linked_chats
+        expand = work_list.with_all_they_lead_to if self.exhaustive else work_list.with_linked_chats
         frontier, fetches = self.workspace.state(FRONTIER), self.workspace.landed.read(FETCHES)
         return run.scratch.keep(self._not_yet_attempted(expand(self.waiting(), frontier, fetches, run.scratch)))
 

@@ -8,25 +8,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import AtomicType, VariantType
 
-from snowtrawl import tables
 from snowtrawl.functions.columns import quoted
-from snowtrawl.lake.tables import Lake
 from snowtrawl.sources.store import Store
 from snowtrawl.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# The tables outside the lake that every run of the crawl appends to.
-GROWING_TABLES = (
-    *tables.MESSAGE_TABLES,
-    tables.NESTED_CHANNELS,
-    tables.FLAT_CHANNELS,
-    tables.WEB_PAGES,
-    tables.QUERY_LOG,
-    tables.COUNTED_RECOMMENDATIONS,
-    tables.REJECTED_RECORDS,
-)
-
 
 class CompactionError(RuntimeError):
     """The rewritten table does not hold the same rows; the old one stays in place."""
@@ -48,6 +35,8 @@ def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
+    if table.partition_by:
+        raise ValueError(f"{table.name} is partitioned for its consumers and is not compacted")
     before = store.usage(table)
     nr_files = max(1, math.ceil(before.nr_bytes / target_bytes))
     if before.nr_files <= nr_files:
@@ -65,16 +54,6 @@ def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
     return report
 
 
-def compact_by_name(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[CompactionReport]:
-    """Compact every generation of a lake table, or one of the crawl's growing tables."""
-    lake = Lake(store)
-    chosen = lake.generations(name) if name in lake.table_names() else []
-    chosen = chosen or [table for table in GROWING_TABLES if table.name == name]
-    if not chosen:
-        raise ValueError(f"{store.folder.path} has no table {name!r} that can be compacted")
-    return [compact(store, table, target_bytes) for table in chosen]
-
-
 def fingerprint(rows: DataFrame) -> Row:
     """Row count and a checksum that ignores order but not repeats or the place of a null."""
     values = []

@@ -32,7 +32,7 @@ def crawl(
     """
     search_keywords(workspace, owner, as_of)
     schedule_requeries(workspace, as_of)
-    profiler = ChannelProfiler(workspace, vault, owner, as_of, priority, follow=True)
+    profiler = ChannelProfiler(workspace, vault, owner, as_of, priority, exhaustive=True)
     collector = MessageCollector(workspace, vault, owner, as_of, priority, link_host)
     profiler.run()
     while True:

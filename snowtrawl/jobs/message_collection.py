@@ -103,7 +103,7 @@ class MessageCollector:
     def _collect(self, run: Run) -> None:
         plan = run.scratch.keep(self.plan())
         points = incremental.resume_points(plan.where("reject_reason IS NULL"))
-        raw = self.workspace.landed.read(MESSAGES)
+        raw = incremental.without_settled_history(self.workspace.landed.read(MESSAGES), points)
         due = run.scratch.keep(incremental.due_messages(raw, points, self.as_of))
 
         # Links are read before pseudonymisation, because resolving them needs the real names.

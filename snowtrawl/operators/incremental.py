@@ -17,7 +17,7 @@ from snowtrawl.functions.identifiers import stable_uuid
 from snowtrawl.functions.time import instant, plus_months, run_name, whole_months
 from snowtrawl.operators.messages import latest_messages
 from snowtrawl.plans.pruning import prune_to_keys
-from snowtrawl.plans.skew import skew_join
+from snowtrawl.plans.skew import is_small, skew_join
 
 _CURSOR = "coalesce(last_queried_message_id, 0) AS cursor_id"
 
@@ -46,6 +46,26 @@ def unread_messages(raw: DataFrame, frontier: DataFrame) -> DataFrame:
     return _past_cursor(raw, cursors, "left").drop("cursor_id")
 
 
+def without_settled_history(raw: DataFrame, points: DataFrame) -> DataFrame:
+    """Leave out what was fetched before the first day on which a due message may have been fetched.
+
+    That day comes from an aggregate over four narrow columns, and becomes a filter that Parquet
+    checks against its statistics. A daily run thus reads whole rows of recent files only. Dropping
+    older fetches never changes which version of a message is the latest.
+    """
+    if is_small(raw):
+        return raw
+    days = prune_to_keys(raw, "channel_id", points).groupBy("channel_id", F.expr("date(fetched_at) AS day"))
+    (first_day,) = (
+        days.agg(*exprs("max(id) AS last_id", "max(message_date) AS last_date"))
+        .join(points, "channel_id")
+        .where("last_id > cursor_id AND last_date >= resume_at")
+        .selectExpr("min(day)")
+        .first()
+    )
+    return raw.where(f"fetched_at >= TIMESTAMP '{first_day}'" if first_day else "false")
+
+
 def _query_id(as_of: datetime) -> Column:
     return stable_uuid(run_name("month", as_of), "channel_id", "unix_micros(resume_at)", "bin_nr")
 

@@ -77,6 +77,12 @@ def test_streamed_records_can_be_compacted_and_queried(call, capsys):
     assert "17|" in printed
 
 
+def test_job_outputs_can_be_queried_by_name(call, capsys):
+    call("rescore")
+    call("sql", statement="SELECT access_hash + 1 FROM channels_to_query")
+    assert "11|" in capsys.readouterr().out
+
+
 def test_a_ready_made_query_writes_its_result(spark, call, tmp_path):
     call("run", query="top_priority_channel", output=tmp_path / "result")
     assert values(spark.read.parquet(str(tmp_path / "result")), "id") == [1]

@@ -64,6 +64,15 @@ def test_monthly_queries_carry_the_offset_across_empty_months(spark):
     assert tuples(due, "id", "query_id") == [(1, query_ids[0]), (2, query_ids[0]), (7, query_ids[2])]
 
 
+def test_fetches_before_the_first_due_one_are_not_read(spark, large_scale):
+    frontier = [channel(1, messages_last_queried_at=at("2024-06-01"), last_queried_message_id=2)]
+    points = incremental.resume_points(frame(spark, FRONTIER, frontier))
+    settled = [message(1, 1, "2024-06-02"), message(1, 3, "2024-05-01"), message(7, 9, "2024-06-02")]
+    recent = [message(1, 4, "2024-07-01 12:00"), message(1, 2, "2024-08-01")]
+    assert values(incremental.without_settled_history(frame(spark, MESSAGES, settled + recent), points), "id") == [2, 4]
+    assert incremental.without_settled_history(frame(spark, MESSAGES, settled), points).isEmpty()
+
+
 def test_published_messages_hold_every_column_and_their_table(spark):
     row = message(1, 2**53 + 1, "2024-01-01 01:02:03.9", origin=5, text='"é"\n')
     ((topic, payload),) = tuples(message_records(frame(spark, MESSAGES, [row])))

@@ -10,6 +10,7 @@ from snowtrawl.jobs import compaction
 from snowtrawl.lake import tables as lake_tables
 from snowtrawl.lake.loading import LAKE_REJECTS, landed_records, load_records
 from snowtrawl.lake.tables import Lake
+from snowtrawl.outputs import compact_by_name
 from snowtrawl.queries.lake import lake_sql_preview
 from snowtrawl.streaming.records import lake_sink
 from snowtrawl.tables import COMMENTS, RECORDS
@@ -152,8 +153,8 @@ def test_compaction_keeps_the_old_table_if_rows_differ(store, small_files, monke
 
 def test_lake_tables_are_compacted_by_name(store):
     before = dicts(load(store, [{"a": 1}, {"a": [1]}], [{"a": 2}]))
-    (report,) = compaction.compact_by_name(store, "t")
+    (report,) = compact_by_name(store, "t")
     assert report.files_after == 1 < report.files_before
     assert dicts(load(store)) == before
     with pytest.raises(ValueError, match="no table"):
-        compaction.compact_by_name(store, "missing")
+        compact_by_name(store, "missing")

@@ -96,19 +96,25 @@ def test_following_recommendations_in_one_run_equals_several_runs(spark, workspa
     recommends = {1: (2, 9), 2: (3, 1), 3: (2,), 9: (8,)}
     stepwise = workspace_with(
         topic_records=[record("chans_to_query", 0, {"id": 1})],
-        channels_to_query=[channel(1, distance_from_core=0), channel(9)],
+        channels_to_query=[channel(1, distance_from_core=0), channel(9, channel_last_queried_at=at("2024-01-01"))],
         channel_fetches=[fetch(id, recommends=targets) for id, targets in recommends.items()],
     )
     for step in ("profile", "second", "third"):
         ChannelProfiler(stepwise, vault, "me", NOW).run(step)
     at_once = Workspace(spark, stepwise.landed.root, str(tmp_path / "other"))
-    ChannelProfiler(at_once, vault, "me", NOW, follow=True).run()
+    ChannelProfiler(at_once, vault, "me", NOW, exhaustive=True).run()
 
     assert values(at_once.state(tables.FRONTIER), "id") == [1, 2, 3, 9]
     assert tuples(at_once.state(tables.FRONTIER)) == tuples(stepwise.state(tables.FRONTIER))
     assert [event["id"] for event in published(at_once.store, "chans_to_query")] == [2, 3]
 
 
+def test_only_an_exhaustive_run_takes_unannounced_channels(workspace_with, vault):
+    workspace = workspace_with(channels_to_query=[channel(1), channel(2, channel_last_queried_at=at("2024-01-01"))])
+    assert ChannelProfiler(workspace, vault, "me", NOW).waiting().isEmpty()
+    assert values(ChannelProfiler(workspace, vault, "me", NOW, exhaustive=True).waiting(), "id") == [1]
+
+
 def test_archived_snapshots_share_their_query_ids_with_the_log(spark, store, landed):
     fetches = frame(spark, tables.FETCHES, [*landed["channel_fetches"] * 2, fetch(7, status="error")])
     flat = archives.archive_channels(store, fetches, tables.FRONTIER.empty(spark))
