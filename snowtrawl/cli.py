@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -27,7 +28,7 @@ from snowtrawl.jobs.message_collection import MessageCollector
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.outputs import compact_by_name, query_store
-from snowtrawl.queries.catalog import all_queries
+from snowtrawl.queries.catalog import all_queries, describe_queries
 from snowtrawl.session import build_session
 from snowtrawl.sources.jdbc import DatabaseTable
 from snowtrawl.sources.store import Store
@@ -60,6 +61,7 @@ OPTIONS = {
     "as_of": {**_TIME, "help": "the run's ISO time, UTC by default; repeat it to resume a stopped run"},
     "train_before": {**_TIME, "help": "learn from labels before this ISO time, and test on later ones"},
     "link_host": {"default": LINK_HOST, "help": "host name in links to channels (default: %(default)s)"},
+    "budget": {"type": int, "help": "take only this many channels, by priority (default: all that are due)"},
     "months_per_step": {"type": int, "default": 1, "help": "months per commit (default: %(default)s)"},
     "name": {"required": True, "help": "a name for this run; repeat it to resume"},
     "region": {"default": "IT", "help": "country code of the videos (default: %(default)s)"},
@@ -78,7 +80,7 @@ OPTIONS = {
         "default": COMMIT_INTERVAL_SECONDS,
         "help": "seconds between commits; 0 processes what has arrived and exits (default: %(default)s)",
     },
-    "query": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "query": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "see the list below"},
 }
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -110,11 +112,18 @@ def schedule(spark: SparkSession, landed: str, store: str, as_of: datetime) -> N
 
 @command
 def collect(
-    spark: SparkSession, landed: str, store: str, vault: str, owner: str, as_of: datetime, link_host: str
+    spark: SparkSession,
+    landed: str,
+    store: str,
+    vault: str,
+    owner: str,
+    as_of: datetime,
+    link_host: str,
+    budget: int | None,
 ) -> None:
-    """Collect the new messages of all due channels, and extend the graph and the frontier."""
-    workspace = Workspace(spark, landed, store)
-    collector = MessageCollector(workspace, _open_vault(spark, vault), owner, as_of, link_host=link_host)
+    """Collect the new messages of the due channels, and extend the graph and the frontier."""
+    workspace, pseudonyms = Workspace(spark, landed, store), _open_vault(spark, vault)
+    collector = MessageCollector(workspace, pseudonyms, owner, as_of, link_host=link_host, budget=budget)
     collector.run().groupBy("outcome", "reject_reason").count().show()
 
 
@@ -307,7 +316,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snowtrawl", description="Jobs of the channel crawl and its lake.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=function.__doc__,
+            description=function.__doc__,
+            epilog=describe_queries() if function is run else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in list(inspect.signature(function).parameters)[1:]:
             subparser.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     return parser
@@ -316,4 +331,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("snowtrawl").setLevel(logging.INFO)
     COMMANDS[name](build_session(f"snowtrawl {name}"), **options)

@@ -1,4 +1,4 @@
-"""Shortest distances from the core."""
+"""Shortest distances from a set of seeds."""
 
 from __future__ import annotations
 
@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 
 from snowtrawl.functions.columns import exprs
 from snowtrawl.graph.adjacency import Adjacency, simple_edges
-from snowtrawl.operators.edges import forward_pairs, recommendation_pairs
-from snowtrawl.operators.resolution import link_pairs, open_channels
 from snowtrawl.plans.scratch import Scratch
-from snowtrawl.plans.skew import skew_join
 
 
 def breadth_first(seeds: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -39,26 +36,3 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -
             )
             level, size = levels.count(best.where(f"hops = {hops}"))
     return levels.read_all(level)
-
-
-def crawl_edges(
-    frontier: DataFrame,
-    directory: DataFrame,
-    forward_edges: DataFrame,
-    url_edges: DataFrame,
-    fetches: DataFrame,
-) -> DataFrame:
-    """The edges that the crawl can follow.
-
-    These are forwards from known or open channels, links that resolve, and all recommendations.
-    """
-    reachable = frontier.selectExpr("id AS target").union(open_channels(directory).select("id"))
-    forwards = skew_join(
-        forward_pairs(forward_edges), reachable, "target", "left_semi", spread_by=["source"]
-    )
-    links = link_pairs(url_edges, frontier, directory)
-    return forwards.unionByName(links).unionByName(recommendation_pairs(fetches))
-
-
-def core_channels(frontier: DataFrame) -> DataFrame:
-    return frontier.where("distance_from_core = 0")

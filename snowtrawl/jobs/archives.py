@@ -47,7 +47,9 @@ def archive_service_messages(store: Store, raw: DataFrame) -> DataFrame:
 
 def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> DataFrame:
     """Write all snapshots with their visible members nested, and return them."""
-    return store.write(SNAPSHOTS_WITH_MEMBERS, snapshots.attach_participants(fetches, members))
+    with store.begin("archive-members") as run:
+        run.replace(SNAPSHOTS_WITH_MEMBERS, snapshots.attach_participants(fetches, members, run.scratch))
+        return run.written(SNAPSHOTS_WITH_MEMBERS)
 
 
 def archive_channels(store: Store, fetches: DataFrame, frontier: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ class ChannelProfiler:
         key = self.vault.key
         profiled = answers.where("outcome = 'profiled'").select(*FETCHES.columns, "query_id")
         members = prune_to_keys(self.workspace.landed.read(MEMBERS), "channel_id", profiled)
-        nested = privacy.pseudonymise_snapshots(snapshots.attach_participants(profiled, members), key)
+        nested = privacy.pseudonymise_snapshots(snapshots.attach_participants(profiled, members, run.scratch), key)
         run.append(NESTED_CHANNELS, privacy.pseudonymise_descriptions(nested, key))
 
         masked = privacy.pseudonymise_descriptions(privacy.pseudonymise_chats(profiled, key), key)

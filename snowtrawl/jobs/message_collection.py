@@ -16,7 +16,7 @@ from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.frontier import apply_offers, forward_sightings, link_sightings
 from snowtrawl.operators.messages import split_messages, web_pages
 from snowtrawl.operators.resolution import open_channels
-from snowtrawl.operators.scheduling import dequeue, due_channels
+from snowtrawl.operators.scheduling import dequeue, due_channels, within_budget
 from snowtrawl.operators.snapshots import OWN_CHAT, latest_snapshots
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
@@ -64,6 +64,10 @@ class MessageCollector:
 
     A due channel is rejected, and stays due, if it is not open or its start is unknown. Cursors
     and the queue change in the same commit as the messages, so a stop loses and repeats nothing.
+
+    Attributes:
+        budget: If given, a run collects only so many channels, queued ones first and then by
+            priority. The others stay due.
     """
 
     workspace: Workspace
@@ -72,6 +76,7 @@ class MessageCollector:
     as_of: datetime
     priority: Column | None = None
     link_host: str = LINK_HOST
+    budget: int | None = None
 
     def run(self, step: str = "collect") -> DataFrame:
         """Collect what is due, and return each due channel's outcome, counts and cursors."""
@@ -89,7 +94,7 @@ class MessageCollector:
         created = latest_snapshots(landed.read(FETCHES), f"{OWN_CHAT}.created_at AS created_at")
         reachable = open_channels(landed.read(DIRECTORY)).selectExpr("id", "true AS is_open")
         return (
-            due.select("id", "messages_last_queried_at", "last_queried_message_id")
+            due.select("id", "tier", "collection_priority", "messages_last_queried_at", "last_queried_message_id")
             .join(created.selectExpr("channel_id AS id", "created_at"), "id", "left")
             .join(reachable, "id", "left")
             .selectExpr(
@@ -102,6 +107,9 @@ class MessageCollector:
 
     def _collect(self, run: Run) -> None:
         plan = run.scratch.keep(self.plan())
+        if self.budget is not None:
+            taken = within_budget(plan.where("reject_reason IS NULL"), self.budget, run.scratch)
+            plan = taken.unionByName(plan.where("reject_reason IS NOT NULL"))
         points = incremental.resume_points(plan.where("reject_reason IS NULL"))
         raw = incremental.without_settled_history(self.workspace.landed.read(MESSAGES), points)
         due = run.scratch.keep(incremental.due_messages(raw, points, self.as_of))

@@ -25,6 +25,11 @@ COUNTERS = {
 }
 
 
+def core_channels(frontier: DataFrame) -> DataFrame:
+    """The channels that the crawl started from."""
+    return frontier.where("distance_from_core = 0")
+
+
 def forward_sightings(merged_edges: DataFrame) -> DataFrame:
     """The sightings among merged forward edges: those that the batch added to."""
     return merged_edges.where("nr_added > 0").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs
-from snowtrawl.operators.edges import named_url_edges
+from snowtrawl.operators.edges import forward_pairs, named_url_edges, recommendation_pairs
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import skew_join
 from snowtrawl.tables import URL_EDGES
@@ -96,3 +96,22 @@ def resolve_ids(ids: DataFrame, frontier: DataFrame, directory: DataFrame) -> Da
         ),
         *profile,
     )
+
+
+def crawl_edges(
+    frontier: DataFrame,
+    directory: DataFrame,
+    forward_edges: DataFrame,
+    url_edges: DataFrame,
+    fetches: DataFrame,
+) -> DataFrame:
+    """The edges that the crawl can follow.
+
+    These are forwards from known or open channels, links that resolve, and all recommendations.
+    """
+    reachable = frontier.selectExpr("id AS target").union(open_channels(directory).select("id"))
+    forwards = skew_join(
+        forward_pairs(forward_edges), reachable, "target", "left_semi", spread_by=["source"]
+    )
+    links = link_pairs(url_edges, frontier, directory)
+    return forwards.unionByName(links).unionByName(recommendation_pairs(fetches))

@@ -60,10 +60,16 @@ def next_channels(frontier: DataFrame, queue: DataFrame, k: int) -> DataFrame:
 
 def collection_order(frontier: DataFrame, queue: DataFrame) -> DataFrame:
     """All due channels with their ``position`` from 1: queued ones first, then by priority."""
-    numbered = number_rows(due_channels(frontier, queue), _by_tier_and_priority(), "position")
+    scratch = Scratch(frontier.sparkSession, "collection-order")
+    numbered = number_rows(due_channels(frontier, queue), _by_tier_and_priority(), "position", scratch)
     return with_exprs(numbered, position="position + 1")
 
 
+def within_budget(due: DataFrame, budget: int, scratch: Scratch) -> DataFrame:
+    """The first ``budget`` of some due channels. No single task holds them, so it may be large."""
+    return number_rows(due, _by_tier_and_priority(), "place", scratch).where(f"place < {budget}").drop("place")
+
+
 def rank_by_forwards(frontier: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     """The ``k`` best channels when inbound edges and distances come from the given forwards.
 

@@ -9,6 +9,7 @@ from snowtrawl.functions.columns import exprs, union_all, with_exprs
 from snowtrawl.functions.identifiers import result_path, stable_uuid
 from snowtrawl.plans.ordering import number_within
 from snowtrawl.plans.pruning import prune_to_keys
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import hot_keys, skew_join
 from snowtrawl.plans.versions import latest
 
@@ -61,12 +62,13 @@ def visible_members(fetches: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def attach_participants(
-    fetches: DataFrame, members: DataFrame, per_row: int = PARTICIPANTS_PER_ROW
+    fetches: DataFrame, members: DataFrame, scratch: Scratch, per_row: int = PARTICIPANTS_PER_ROW
 ) -> DataFrame:
     """Every snapshot with its visible members nested in ``participants``, by ascending user id.
 
     The list is empty where members are hidden. A list longer than ``per_row`` continues in further
     rows of the same snapshot; ``participants_offset`` is the position of a row's first member.
+    Huge lists are sorted through ``scratch``.
     """
     details = [name for name in members.columns if name not in (*FETCH_KEY, "user_id")]
     person = f"if(user_id IS NULL, NULL, struct(user_id, {', '.join(details)}))"
@@ -74,7 +76,7 @@ def attach_participants(
     people = union_all(members, fetches.select(*FETCH_KEY)).dropDuplicates([*FETCH_KEY, "user_id"])
     huge = hot_keys(members, FETCH_KEY)
     lists = (
-        number_within(people, FETCH_KEY, ["user_id"], "position", hot=huge)
+        number_within(people, FETCH_KEY, ["user_id"], "position", huge, scratch)
         .withColumn("participants_offset", F.expr(f"greatest(position - 1, 0) div {per_row} * {per_row}"))
         .groupBy(*FETCH_KEY, "participants_offset")
         .agg(F.expr(f"sort_array(collect_list({person})) AS participants"))

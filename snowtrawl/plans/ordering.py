@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs, with_exprs
-from snowtrawl.plans.scratch import materialise
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import is_hot, skew_join
 
 _COMBINE = {
@@ -25,16 +25,16 @@ def top(rows: DataFrame, order: Sequence[Column | str], k: int, name: str) -> Da
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch) -> DataFrame:
     """Number all rows from 0 in an order that has no ties.
 
     Rows are sorted in ranges and numbered within each range; one count per range is collected to
-    give the ranges their offsets.
+    give the ranges their offsets. The result reads from ``scratch``.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The low 33 bits of this id count the rows of a partition.
     slot = "monotonically_increasing_id() & (shiftleft(1L, 33) - 1)"
-    placed = materialise(with_exprs(ranges, _range="spark_partition_id()", _slot=slot), "sorted")
+    placed = scratch.keep(with_exprs(ranges, _range="spark_partition_id()", _slot=slot))
     sizes = dict(placed.groupBy("_range").count().collect())
     offsets = accumulate((sizes.get(nr, 0) for nr in range(max(sizes, default=0))), initial=0)
     number = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range] + _slot"
@@ -42,7 +42,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def number_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, hot: Sequence[int]
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, hot: Sequence[int], scratch: Scratch
 ) -> DataFrame:
     """Number the rows of each group from 0.
 
@@ -52,7 +52,7 @@ def number_within(
     if not hot:
         return rows.withColumn(name, number)
 
-    numbered = number_rows(rows.where(is_hot(group, hot)), [*group, *order], name)
+    numbered = number_rows(rows.where(is_hot(group, hot)), [*group, *order], name, scratch)
     starts = numbered.groupBy(*group).agg(F.min(name).alias("_start"))
     large = skew_join(numbered, starts, group, spread_by=[name], hot=hot)
     large = large.withColumn(name, F.expr(f"{name} - _start")).drop("_start")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowtrawl.plans.scratch import Scratch
+from snowtrawl.session import shuffle_partitions
 
 # At most this many keys are salted. Any other key holds under 1/200 of the rows and is joined as
 # usual, where adaptive execution still splits an oversized partition.
@@ -21,10 +22,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -50,7 +47,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     total, frequent = rows.selectExpr(
         "count(*)", f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 10})"
     ).first()
-    fair_share = total / shuffle_partitions(rows)
+    fair_share = total / shuffle_partitions(rows.sparkSession)
     return sorted(entry["item"] for entry in frequent or [] if entry["count"] > fair_share / 2)
 
 
@@ -91,7 +88,7 @@ def skew_join(
     if not hot:
         return rows.join(lookup, key, how)
 
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot_row = is_hot(key, hot)
     one_salt = F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))")
     every_salt = F.sequence(F.lit(0), F.when(hot_row, salts - 1).otherwise(0))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs
+from snowtrawl.functions.columns import exprs, quoted
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -17,9 +17,9 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     drops old versions before the shuffle too, however many of them one key has.
     """
     version = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    others = [name for name in rows.columns if name not in key]
+    others = [quoted(name) for name in rows.columns if name not in key]
     newest = rows.groupBy(*key).agg(*exprs(*(f"max_by({name}, {version}) AS {name}" for name in others)))
-    return newest.selectExpr(*rows.columns)
+    return newest.selectExpr(*map(quoted, rows.columns))
 
 
 def still_latest(

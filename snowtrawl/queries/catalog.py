@@ -30,10 +30,6 @@ class Query(NamedTuple):
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
-    @property
-    def summary(self) -> str:
-        return inspect.getdoc(self.run).splitlines()[0]
-
 
 def all_queries() -> dict[str, Query]:
     """Every function of ``(spark, data_dir)`` in the query modules, with its SQL if it has any."""
@@ -43,3 +39,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and tuple(inspect.signature(function).parameters) == ("spark", "data_dir")
     }
+
+
+def describe_queries() -> str:
+    """One line per query: its name and what it returns."""
+    return "\n".join(f"{name:31} {query.run.__doc__.splitlines()[0]}" for name, query in all_queries().items())

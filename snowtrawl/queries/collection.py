@@ -12,8 +12,7 @@ from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.operators import edges, incremental, scheduling
 from snowtrawl.plans.scratch import scratch_path
 from snowtrawl.queries import sql_parts as sql
-from snowtrawl.queries.edges import current_targets
-from snowtrawl.queries.privacy import example_vault
+from snowtrawl.queries.inputs import current_targets, example_vault
 from snowtrawl.queries.settings import AS_OF, OWNER
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl.jobs import graph_updates
 from snowtrawl.operators import edges, resolution
-from snowtrawl.operators.incremental import due_messages, resume_points, unread_messages
-from snowtrawl.operators.messages import latest_messages
+from snowtrawl.operators.incremental import due_messages, resume_points
 from snowtrawl.queries import sql_parts as sql
+from snowtrawl.queries.inputs import current_targets, unread_targets
 from snowtrawl.queries.settings import AS_OF, BATCH
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.table import Table
@@ -30,16 +30,6 @@ _STORED_STATISTICS = """max(nr_messages) AS n, min(first_message_date) AS first_
        max(last_message_date) AS last_date"""
 
 
-def current_targets(landed: Landed) -> DataFrame:
-    """What the latest version of every landed message forwards from and links to."""
-    return latest_messages(edges.message_targets(landed.read(MESSAGES)))
-
-
-def unread_targets(workspace: Workspace) -> DataFrame:
-    """The same for the messages above their channel's cursor."""
-    return unread_messages(edges.message_targets(workspace.landed.read(MESSAGES)), workspace.state(FRONTIER))
-
-
 def forward_edge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and over what period each channel forwarded from each other channel."""
     return edges.forward_edges(current_targets(Landed(spark, data_dir)))

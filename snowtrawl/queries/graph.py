@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snowtrawl.graph import components, traversal
+from snowtrawl.graph import components
 from snowtrawl.graph.communities import communities
 from snowtrawl.graph.overlap import similar_audiences
 from snowtrawl.graph.pagerank import pagerank
+from snowtrawl.graph.traversal import breadth_first
 from snowtrawl.operators.edges import forward_pairs, recommendation_pairs
+from snowtrawl.operators.frontier import core_channels
+from snowtrawl.operators.resolution import crawl_edges
 from snowtrawl.operators.snapshots import visible_members
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.reports.crawl import in_degrees
@@ -43,8 +46,8 @@ FROM counted c"""
 def snowball_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's shortest distance from the core over forwards, links and recommendations."""
     frontier, *others = map(Landed(spark, data_dir).read, _GRAPH_TABLES)
-    edges = traversal.crawl_edges(frontier, *others)
-    reached = traversal.breadth_first(traversal.core_channels(frontier), edges)
+    edges = crawl_edges(frontier, *others)
+    reached = breadth_first(core_channels(frontier), edges)
     return reached.join(frontier, "id", "left").selectExpr(
         "id", "hops AS distance", "distance_from_core AS stored_distance"
     )
@@ -68,8 +71,8 @@ FROM reached LEFT JOIN channels_to_query USING (id)"""
 def topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels that each search topic's core leads to through forwards, and in how many hops."""
     landed = Landed(spark, data_dir)
-    cores = traversal.core_channels(landed.read(FRONTIER)).where("search_topic IS NOT NULL")
-    reached = traversal.breadth_first(cores, forward_pairs(landed.read(FORWARD_EDGES)), per=["search_topic"])
+    cores = core_channels(landed.read(FRONTIER)).where("search_topic IS NOT NULL")
+    reached = breadth_first(cores, forward_pairs(landed.read(FORWARD_EDGES)), per=["search_topic"])
     return reached.withColumnRenamed("nearest_seed", "nearest_core_id")
 
 

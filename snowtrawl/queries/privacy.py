@@ -9,20 +9,14 @@ from snowtrawl.functions.pseudonyms import Pseudonymiser
 from snowtrawl.operators import privacy
 from snowtrawl.operators.messages import MESSAGE_KEY, latest_messages, ordinary_messages
 from snowtrawl.operators.snapshots import FETCH_KEY, attach_participants
-from snowtrawl.plans.scratch import scratch_path
 from snowtrawl.queries import sql_parts as sql
+from snowtrawl.queries.inputs import example_vault
 from snowtrawl.queries.settings import EXAMPLE_KEY
 from snowtrawl.sources.landed import Landed
-from snowtrawl.sources.vault import Vault
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import FETCHES, MEMBERS, MESSAGES, NESTED_CHANNELS
 
 
-def example_vault(spark: SparkSession) -> Vault:
-    """An empty pseudonym map under the example key, in a new folder of its own."""
-    return Vault(spark, scratch_path(spark, "vault"), EXAMPLE_KEY)
-
-
 def pseudonymise_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the people named in message fields with pseudonyms that still join."""
     messages = latest_messages(Landed(spark, data_dir).read(MESSAGES))
@@ -72,9 +66,14 @@ FROM found"""
 def pseudonymise_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write nested snapshots pseudonymised; return every chat and participant as stored."""
     workspace = Workspace.trial(spark, data_dir)
-    nested = attach_participants(workspace.landed.read(FETCHES), workspace.landed.read(MEMBERS))
-    masked = privacy.pseudonymise_snapshots(nested, Pseudonymiser(spark, EXAMPLE_KEY))
-    stored = workspace.store.write(NESTED_CHANNELS, masked)
+    fetches, members = workspace.landed.read(FETCHES), workspace.landed.read(MEMBERS)
+    with workspace.store.begin("snapshots") as run:
+        nested = attach_participants(fetches, members, run.scratch)
+        run.append(NESTED_CHANNELS, privacy.pseudonymise_snapshots(nested, Pseudonymiser(spark, EXAMPLE_KEY)))
+        return _list_elements(run.written(NESTED_CHANNELS))
+
+
+def _list_elements(stored: DataFrame) -> DataFrame:
     chats = (
         stored.where("participants_offset = 0")
         .selectExpr(*FETCH_KEY, "'chats' AS list_name", "posexplode(chats) AS (position, chat)")

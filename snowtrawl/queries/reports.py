@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl.operators import edges
 from snowtrawl.queries import sql_parts as sql
-from snowtrawl.queries.edges import current_targets
+from snowtrawl.queries.inputs import current_targets
 from snowtrawl.queries.settings import AS_OF
 from snowtrawl.reports import content, crawl, estimates, history
 from snowtrawl.sources.landed import Landed

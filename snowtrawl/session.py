@@ -36,6 +36,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from spark-submit or from ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})

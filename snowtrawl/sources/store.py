@@ -14,6 +14,7 @@ is ever overwritten or deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -30,6 +31,8 @@ from snowtrawl.session import configure
 from snowtrawl.sources.files import Folder, Usage
 from snowtrawl.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 _MARKERS = "_runs"
 _RUN_COLUMN = "run_id"
 _WHOLE, _ADDED, _DOCUMENT = "all", "add", "json"
@@ -77,9 +80,11 @@ class Store:
 
     def run_once(self, name: str, work: Callable[[Run], None]) -> None:
         """Do ``work`` and commit it as the named run, unless that run has finished before."""
-        if not self.has_run(name):
-            with self.begin(name) as run:
-                work(run)
+        if self.has_run(name):
+            logger.info("run %s has finished before and is skipped", name)
+            return
+        with self.begin(name) as run:
+            work(run)
 
     def write(self, table: Table, rows: DataFrame, append: bool = False) -> DataFrame:
         """Replace or append to one table in a run of its own, and read those rows back."""
@@ -216,6 +221,7 @@ class Run:
         if len(self.store.runs()) != self.number - 1:
             raise ConcurrentRunError(f"{self.store.folder.path} changed during run {self._id}")
         self.store.folder.create(f"{_MARKERS}/{self._id}")
+        logger.info("committed run %s with %s", self._id, ", ".join(self._writes) or "no tables")
 
     def _start_write(self, table: Table, rows: DataFrame, kind: str) -> None:
         if table.name in self._writes:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.json import event_json
+from snowtrawl.session import shuffle_partitions
 
 DISCOVERY_TOPIC = "chans_to_query"
 COMMENTS_TOPIC = "comments"
@@ -22,6 +23,8 @@ UNIFIED_TOPIC = "unified_comments"
 METADATA_TOPIC = "collected_metadata"
 LAKE_TOPICS = (METADATA_TOPIC, "collected_comments", "sync")
 
+BATCH_RECORDS_PER_PARTITION = 500_000
+
 
 def as_records(rows: DataFrame, topic: str, payload: Column | None = None) -> DataFrame:
     """One unkeyed outbox record per row; the payload defaults to the whole row as JSON."""
@@ -60,6 +63,7 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str]) -> Da
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_PARTITION * shuffle_partitions(spark),
     }
     return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
 

@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from snowtrawl.session import shuffle_partitions
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 
 COMMIT_INTERVAL_SECONDS = 300
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 # Repeats may come arbitrarily late, so keys are remembered for good. That state outgrows the heap.
 STATE_SETTINGS = {
@@ -23,9 +25,14 @@ STATE_SETTINGS = {
 }
 
 
-def file_stream(spark: SparkSession, table: Table, folder: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, read with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch takes at most, so that a backlog is worked off in steps."""
+    return BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def file_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, oldest first, with the table's declared schema."""
+    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(folder)
 
 
 @dataclass(frozen=True)

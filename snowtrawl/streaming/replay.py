@@ -9,36 +9,37 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from snowtrawl.plans.scratch import Scratch
-from snowtrawl.plans.skew import input_bytes, shuffle_partitions
-from snowtrawl.sources.table import Table
-from snowtrawl.streaming.job import StreamJob, file_stream
+from snowtrawl.plans.skew import input_bytes
+from snowtrawl.session import shuffle_partitions
+from snowtrawl.streaming.job import StreamJob, batch_bytes
 
 # Every state partition is a database with checkpoint files of its own, and adaptive execution does
 # not merge them. So a small history is given fewer than the session's shuffle partitions.
 MIN_BYTES_PER_STATE_PARTITION = 1024 * 1024
+# Beyond this, periods grow instead of becoming more.
+MAX_PERIODS = 1000
 
 
-def replay(
-    history: DataFrame, time_column: str, make_job: Callable[[DataFrame], StreamJob], parts: int = 2
-) -> None:
-    """Deliver all rows unchanged, in consecutive periods of about equal size.
+def replay(history: DataFrame, time_column: str, make_job: Callable[[DataFrame], StreamJob]) -> None:
+    """Deliver all rows of a stored table unchanged, in consecutive periods of about equal size.
 
-    The job is stopped after each period and resumes from its checkpoint for the next.
+    Each period is one micro-batch, and there are at least two. The job is stopped after each and
+    resumes from its checkpoint for the next.
     """
-    needed = math.ceil(input_bytes(history) / MIN_BYTES_PER_STATE_PARTITION)
-    settings = {"spark.sql.shuffle.partitions": str(max(1, min(needed, shuffle_partitions(history))))}
-    spark, table = history.sparkSession, Table("inbox").declared_like(history)
+    spark, size = history.sparkSession, input_bytes(history)
+    partitions = min(size // MIN_BYTES_PER_STATE_PARTITION + 1, shuffle_partitions(spark))
+    nr_periods = min(max(2, math.ceil(size / batch_bytes(spark))), MAX_PERIODS)
     with Scratch(spark, "inbox") as inbox:
-        for period in _periods(history, time_column, parts):
+        for period in _periods(history, time_column, nr_periods):
             inbox.keep(history.where(period))
-            arrivals = file_stream(spark, table, inbox.path, recursiveFileLookup="true")
-            make_job(arrivals).start(None, settings).awaitTermination()
+            arrivals = spark.readStream.schema(history.schema).parquet(inbox.path, recursiveFileLookup=True)
+            make_job(arrivals).start(None, {"spark.sql.shuffle.partitions": str(partitions)}).awaitTermination()
 
 
 def _periods(history: DataFrame, time_column: str, parts: int) -> list[str]:
     """SQL conditions that cut all of time at estimated quantiles."""
     shares = ", ".join(str(part / parts) for part in range(parts))
-    quantiles = f"percentile_approx(unix_micros({time_column}), array({shares}), 100)"
+    quantiles = f"percentile_approx(unix_micros({time_column}), array({shares}), {50 * parts})"
     cuts = (history.selectExpr(quantiles).first()[0] or [])[1:]
     before = ["false", *(f"{time_column} < timestamp_micros({cut})" for cut in cuts), "true"]
     return [f"NOT ({start}) AND {end}" for start, end in pairwise(before)]

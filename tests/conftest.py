@@ -5,12 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.session import build_session
 from snowtrawl.sources.store import Store
 from snowtrawl.sources.vault import Vault
 from snowtrawl.sources.workspace import Workspace
 from tests.support import KEY, write_landed
 
+# Thousands of tiny jobs need little heap, but room for the code that Spark generates.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -Xmn1g "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:+IgnoreUnrecognizedVMOptions"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
         },
     )
@@ -43,6 +50,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark, "test") as folder:
+        yield folder
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -88,6 +88,15 @@ def test_a_ready_made_query_writes_its_result(spark, call, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "result")), "id") == [1]
 
 
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([command, "--help"])
+    printed = capsys.readouterr().out
+    assert cli.COMMANDS[command].__doc__ in printed
+    assert ("top_priority_channel" in printed) == (command == "run")
+
+
 def test_pseudonymising_commands_need_a_key(call, monkeypatch):
     monkeypatch.delenv(cli.KEY_VARIABLE)
     with pytest.raises(SystemExit, match=cli.KEY_VARIABLE):

@@ -124,6 +124,17 @@ def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(work
     assert values(workspace.state(FRONTIER).where("id = 4"), "nr_forwarding_channels") == [1]
 
 
+def test_a_budget_goes_to_the_best_channels_that_can_be_read(workspace_with, vault):
+    workspace = workspace_with(
+        channels_to_query=[channel(id, collection_priority=Decimal(4 - id) / 10) for id in (1, 2, 3)],
+        peer_directory=[peer(1), peer(2), peer(3, status="private")],
+        channel_fetches=[fetch(id) for id in (1, 2, 3)],
+    )
+    collector = MessageCollector(workspace, vault, "me", NOW, budget=1)
+    assert tuples(collector.run(), "id", "outcome") == [(2, "collected"), (3, "rejected")]
+    assert values(collector.plan(), "id") == [1, 3]
+
+
 def test_a_backfill_resumes_and_keeps_late_messages_with_low_ids(workspace_with):
     dates = {5: "2024-10-10", 2: "2024-11-10", 6: "2024-12-10"}
     workspace = workspace_with(

@@ -59,17 +59,17 @@ def test_a_few_wanted_keys_become_a_filter_on_the_scan(spark, large_scale, tmp_p
     assert ("In(id, [0,1,2])" in explained(pruned, capsys)) == (nr_keys == 3)
 
 
-def test_rows_are_numbered_across_ranges(spark):
+def test_rows_are_numbered_across_ranges(spark, scratch):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(500).selectExpr("id", "id % 3 AS tie")
-    numbered = tuples(number_rows(rows, [F.desc("tie"), "id"], "place"), "place", "id")
+    numbered = tuples(number_rows(rows, [F.desc("tie"), "id"], "place", scratch), "place", "id")
     assert numbered == list(enumerate(sorted(range(500), key=lambda id: (-(id % 3), id))))
 
 
-def test_hot_and_ordinary_groups_are_numbered_alike(large_scale, skewed):
+def test_hot_and_ordinary_groups_are_numbered_alike(large_scale, skewed, scratch):
     rows = skewed.dropna()
-    numbered = number_within(rows, ["key"], ["id"], "place", hot=hot_keys(rows, ["key"]))
+    numbered = number_within(rows, ["key"], ["id"], "place", hot_keys(rows, ["key"]), scratch)
     expected = tuples(rows, "id", "row_number() OVER (PARTITION BY key ORDER BY id) - 1")
     assert tuples(numbered, "id", "place") == expected
 

@@ -76,18 +76,18 @@ def members_of(channel_id, user_ids):
     return [{"channel_id": channel_id, "fetched_at": at("2024-06-01"), "user_id": each} for each in user_ids]
 
 
-def test_members_are_listed_only_where_the_channel_allows_it(spark):
+def test_members_are_listed_only_where_the_channel_allows_it(spark, scratch):
     flags = {1: True, 2: False, 3: None}
     fetches = [fetch(id, full_chat={"can_view_participants": flag}) for id, flag in flags.items()]
     members = [member for id in (1, 2, 3, 4) for member in members_of(id, [8, 7, 8])]
-    nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members))
+    nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members), scratch)
     assert tuples(nested, "channel_id", "participants.user_id") == [(1, [7, 8]), (2, []), (3, [])]
 
 
-def test_a_long_member_list_continues_in_further_rows(spark, large_scale):
+def test_a_long_member_list_continues_in_further_rows(spark, large_scale, scratch):
     fetches = [fetch(id, full_chat={"can_view_participants": True}) for id in (1, 2)]
     members = members_of(1, range(99, -1, -1)) + members_of(2, range(4))
-    nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members), per_row=4)
+    nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members), scratch, per_row=4)
     rows = tuples(nested, "channel_id", "participants_offset", "participants.user_id")
     assert rows == [*((1, first, list(range(first, first + 4))) for first in range(0, 100, 4)), (2, 0, [0, 1, 2, 3])]
     assert values(participant_counts(nested), "nr_participants") == [4, 100]
