@@ -70,6 +70,7 @@ def over_earlier_rows(
 
     A group is cut into blocks of ``2 ** block_bits`` consecutive order values. One window runs
     inside each block and another over the blocks' totals, so a hot group is shared by many tasks.
+    Choose the size so that a group spans at most about a million blocks.
 
     Args:
         order: An integer SQL expression that is unique within a group.

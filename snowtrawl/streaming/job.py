@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """How much input a micro-batch takes at most, so that a backlog is worked off in steps."""
@@ -70,7 +73,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.commit_batch)
         )
-        with _temporary_settings(self.store.spark, {**STATE_SETTINGS, **(settings or {})}):
+        with _STARTING, _temporary_settings(self.store.spark, {**STATE_SETTINGS, **(settings or {})}):
             return writer.start()
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
