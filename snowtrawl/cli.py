@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl import tables
 from snowtrawl.functions.text import LINK_HOST
-from snowtrawl.jobs import comment_flow, crawl_cycle, training
+from snowtrawl.jobs import comment_flow, crawl_cycle, database, training
 from snowtrawl.jobs.backfill import Backfill
 from snowtrawl.jobs.channel_profile import ChannelProfiler
 from snowtrawl.jobs.compaction import TARGET_FILE_BYTES
@@ -30,7 +30,7 @@ from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.outputs import compact_by_name, query_store
 from snowtrawl.queries.catalog import all_queries, describe_queries
 from snowtrawl.session import build_session
-from snowtrawl.sources.jdbc import DatabaseTable
+from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.store import Store
 from snowtrawl.sources.topics import (
     DISCOVERY_TOPIC,
@@ -71,6 +71,7 @@ OPTIONS = {
     "statement": {"required": True, "help": "SQL text; table names with a hyphen go in backticks"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
     "url": {"required": True, "help": f"JDBC URL; any password is read from ${PASSWORD_VARIABLE}"},
+    "into": {"required": True, "help": "folder of landed tables that does not hold these tables yet"},
     "servers": {"required": True, "help": "Kafka bootstrap servers"},
     "inbox": {"required": True, "help": "folder in which Parquet files of new rows arrive"},
     "source": {"required": True, "help": "kafka://HOST:PORT, or a folder in which topic records arrive"},
@@ -87,6 +88,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Register a function as the subcommand of the same name."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -156,13 +158,16 @@ def rescore(spark: SparkSession, landed: str, store: str) -> None:
     rescore_frontier(Workspace(spark, landed, store))
 
 
+@command
+def import_state(spark: SparkSession, url: str, into: str) -> None:
+    """Copy keywords, frontier, queue and edges from a relational database into a landed folder."""
+    database.import_state(Landed(spark, into), url, _database_properties())
+
+
 @command
 def export_frontier(spark: SparkSession, landed: str, store: str, url: str) -> None:
     """Append the channels that a relational database lacks to its frontier table."""
-    password = os.environ.get(PASSWORD_VARIABLE)
-    database = DatabaseTable(spark, url, tables.FRONTIER, {"password": password} if password else None)
-    database.create()
-    database.append_new(Workspace(spark, landed, store).state(tables.FRONTIER))
+    database.export_frontier(Workspace(spark, landed, store), url, _database_properties())
 
 
 @command
@@ -295,6 +300,10 @@ def _open_vault(spark: SparkSession, root: str) -> Vault:
     return Vault(spark, root, os.environ[KEY_VARIABLE])
 
 
+def _database_properties() -> dict[str, str]:
+    return {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
+
+
 def _records(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
     if source.startswith("kafka://"):
         return kafka_stream(spark, source.removeprefix("kafka://"), topics)
@@ -313,6 +322,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all registered commands."""
     parser = argparse.ArgumentParser(prog="snowtrawl", description="Jobs of the channel crawl and its lake.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
@@ -329,6 +339,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name; by default those of the process."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(message)s")

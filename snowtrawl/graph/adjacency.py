@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snowtrawl.plans.skew import hot_keys, skew_join
+from snowtrawl.plans.skew import Salting, hot_keys, is_small
+from snowtrawl.session import shuffle_partitions
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -19,17 +20,33 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 class Adjacency:
-    """Stored edges whose hubs are found once, so that every later join can spread them."""
+    """Stored edges that are followed many times, to be used in a ``with`` block.
+
+    A large graph is salted, partitioned and sorted once and then cached, so each later join
+    shuffles the vertices only. Lost parts of the cache are rebuilt from the stored edges.
+    """
 
     def __init__(self, stored_edges: DataFrame):
-        self._edges = stored_edges
-        self._hubs = hot_keys(stored_edges, ["source"])
+        partitions = shuffle_partitions(stored_edges.sparkSession)
+        self._salting = Salting(["source"], hot_keys(stored_edges, ["source"]), partitions)
+        self._edges = self._salting.deal(stored_edges, spread_by=["target"])
+        self.is_cached = not is_small(stored_edges)
+        if self.is_cached:
+            key = self._salting.join_key
+            self._edges = self._edges.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+            # Spark learns how a cache is partitioned only once it has been filled.
+            self._edges.count()
 
     def follow(self, vertices: DataFrame) -> DataFrame:
         """Carry each row of ``vertices`` along every edge that leaves its ``id``.
 
         In the result ``source`` is where a row came from and ``id`` is where it arrived.
         """
-        leaving = vertices.withColumnRenamed("id", "source")
-        arrived = skew_join(self._edges, leaving, "source", spread_by=["target"], hot=self._hubs)
+        arrived = self._salting.join(self._edges, vertices.withColumnRenamed("id", "source"), "inner")
         return arrived.withColumnRenamed("target", "id")
+
+    def __enter__(self) -> Adjacency:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._edges.unpersist()

@@ -7,7 +7,7 @@ sum, which would force a separate action and a join with all vertices in every i
 The iteration is linear, though. Let *wave* ``k`` be what is left of one unit on every vertex after
 ``k`` damped steps. The result is the sum of the waves, each scaled by the amount that was added
 ``k`` iterations before the end, and those amounts follow from the waves' totals. So each step is
-one join and one aggregation, and several steps share a plan.
+one join and one aggregation, and on a small graph several steps share a plan.
 """
 
 from __future__ import annotations
@@ -32,21 +32,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     with Scratch(spark, "edges") as scratch, Scratch(spark, "waves") as waves:
         simple = scratch.keep(simple_edges(edges))
         shares = simple.groupBy("source").agg(F.expr(f"{damping}D / count(*) AS share"))
-        graph = Adjacency(scratch.keep(skew_join(simple, shares, "source", spread_by=["target"])))
-
+        weighted = scratch.keep(skew_join(simple, shares, "source", spread_by=["target"]))
         vertices = simple.selectExpr("explode(array(source, target)) AS id").distinct()
-        wave = waves.keep(vertices.selectExpr("id", "1D AS mass", "0 AS step"))
-        for done in range(0, iterations, STEPS_PER_PLAN):
-            last = min(done + STEPS_PER_PLAN, iterations)
-            steps = []
-            for step in range(done + 1, last + 1):
-                wave = graph.follow(wave).groupBy("id").agg(F.expr("sum(mass * share) AS mass"))
-                # The next join implies this filter. Stating it lets both uses share one shuffle.
-                wave = wave.where("id IS NOT NULL")
-                steps.append(wave.selectExpr("*", f"{step} AS step"))
-            wave = waves.keep(union_all(*steps)).where(f"step = {last}")
-
-        all_waves = waves.read_all(wave)
+        with Adjacency(weighted) as graph:
+            all_waves = _spread(vertices, graph, iterations, waves)
+
         scales = _wave_scales(dict(all_waves.groupBy("step").sum("mass").collect()), iterations)
         scale = f"array({', '.join(f'{each!r}D' for each in scales)})[step]"
         ranks = all_waves.groupBy("id").agg(F.expr(f"sum(mass * {scale}) AS rank"))
@@ -54,6 +44,23 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return materialise(ranks.join(in_degrees, "id", "left").fillna({"in_degree": 0}), "ranks")
 
 
+def _spread(vertices: DataFrame, graph: Adjacency, nr_steps: int, waves: Scratch) -> DataFrame:
+    """(id, mass, step) rows for all waves, starting from one unit on every vertex at step 0."""
+    wave = waves.keep(vertices.selectExpr("id", "1D AS mass", "0 AS step"))
+    # Steps in one plan rely on shared shuffles, which Spark does not share above a cache.
+    stride = 1 if graph.is_cached else STEPS_PER_PLAN
+    for done in range(0, nr_steps, stride):
+        last = min(done + stride, nr_steps)
+        steps = []
+        for step in range(done + 1, last + 1):
+            wave = graph.follow(wave).groupBy("id").agg(F.expr("sum(mass * share) AS mass"))
+            # The next join implies this filter. Stating it lets both uses share one shuffle.
+            wave = wave.where("id IS NOT NULL")
+            steps.append(wave.selectExpr("*", f"{step} AS step"))
+        wave = waves.keep(union_all(*steps)).where(f"step = {last}")
+    return waves.read_all(wave)
+
+
 def _wave_scales(totals: Mapping[int, float], iterations: int) -> list[float]:
     """Each wave's factor. An iteration adds to all vertices what brings the sum back to 1."""
     scales: list[float] = []

@@ -21,8 +21,7 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -
     """
     key = [*per, "id"]
     levels = Scratch(seeds.sparkSession, "levels")
-    with Scratch(seeds.sparkSession, "edges") as scratch:
-        graph = Adjacency(scratch.keep(simple_edges(edges)))
+    with Scratch(seeds.sparkSession, "edges") as scratch, Adjacency(scratch.keep(simple_edges(edges))) as graph:
         level, size = levels.count(seeds.selectExpr(*key, "0 AS hops", "id AS nearest_seed"))
         hops = 0
         while size:

@@ -21,6 +21,8 @@ class CompactionError(RuntimeError):
 
 @dataclass(frozen=True)
 class CompactionReport:
+    """A table's data files before and after compaction."""
+
     files_before: int
     bytes_before: int
     files_after: int

@@ -29,8 +29,8 @@ def discover_by_recommendation(workspace: Workspace, owner: str, name: str) -> D
     """
     store = workspace.store
     if not store.has_run(name):
-        with Scratch(workspace.spark, "recommendations") as scratch:
-            graph = Adjacency(scratch.keep(_recommendations(workspace.landed.read(FETCHES))))
+        edges = _recommendations(workspace.landed.read(FETCHES))
+        with Scratch(workspace.spark, "recommendations") as scratch, Adjacency(scratch.keep(edges)) as graph:
             frontier = workspace.state(FRONTIER)
             waiting = frontier.where("channel_last_queried_at IS NULL").selectExpr(
                 "id", "coalesce(distance_from_core, 0) AS distance_from_core"

@@ -60,6 +60,7 @@ class Field:
 
     @property
     def ddl(self) -> str:
+        """The stored type as SQL text."""
         if self.kind == "array":
             return f"array<{self.element.ddl}>"
         if self.kind == "object":

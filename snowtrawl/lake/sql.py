@@ -17,4 +17,5 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str
 
 
 def preview_statement(name: str, nr_rows: int = 10) -> str:
+    """SQL that shows a few rows of a table."""
     return f"SELECT * FROM {quoted(name)} LIMIT {nr_rows}"

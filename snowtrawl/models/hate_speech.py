@@ -64,6 +64,7 @@ class HateSpeechModel:
 
     @classmethod
     def load(cls, store: Store) -> HateSpeechModel:
+        """The model last saved in a store."""
         settings = store.read_document(SETTINGS)
         if settings is None:
             raise FileNotFoundError(f"no hate speech model has been saved in {store.folder.path}")

@@ -95,6 +95,7 @@ def insert_constant(field: str, constant: object) -> Transform:
 
 
 def drop_field(field: str) -> Transform:
+    """Remove a field from the value."""
     return lambda value: value.dropFields(quoted(field))
 
 

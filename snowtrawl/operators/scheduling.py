@@ -29,6 +29,7 @@ def enqueue(queue: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def dequeue(queue: DataFrame, done: DataFrame) -> DataFrame:
+    """The queue without the channels that are done."""
     return queue.join(done, "id", "left_anti")
 
 

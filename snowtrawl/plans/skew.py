@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,38 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
 
 
 def is_hot(key: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among some hot keys, of which there must be at least one."""
     return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{each}L' for each in hot)})")
 
 
+@dataclass(frozen=True)
+class Salting:
+    """A way to spread the ``hot`` values of a join key. Without any, it changes nothing."""
+
+    key: Sequence[str]
+    hot: Sequence[int]
+    partitions: int
+
+    @property
+    def join_key(self) -> list[str]:
+        return [*self.key, "_salt"] if self.hot else [*self.key]
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row of a hot key one of the salts."""
+        if not self.hot:
+            return rows
+        salt = F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {SALTS_PER_PARTITION * self.partitions}))")
+        return rows.withColumn("_salt", F.when(is_hot(self.key, self.hot), salt).otherwise(0))
+
+    def join(self, dealt: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join dealt rows to a lookup, whose rows of hot keys are repeated for every salt."""
+        if not self.hot:
+            return dealt.join(lookup, self.join_key, how)
+        last_salt = F.when(is_hot(self.key, self.hot), SALTS_PER_PARTITION * self.partitions - 1).otherwise(0)
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return dealt.join(repeated, self.join_key, how).drop("_salt")
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -85,13 +115,5 @@ def skew_join(
     if hot is None and not is_small(rows) and not _will_be_broadcast(lookup):
         rows = scratch.keep(rows) if scratch else rows
         hot = hot_keys(rows, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot_row = is_hot(key, hot)
-    one_salt = F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))")
-    every_salt = F.sequence(F.lit(0), F.when(hot_row, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(hot_row, one_salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    salting = Salting(key, hot or [], shuffle_partitions(rows.sparkSession))
+    return salting.join(salting.deal(rows, spread_by), lookup, how)

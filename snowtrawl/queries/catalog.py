@@ -27,6 +27,8 @@ MODULES = (frontier, channels, collection, messages, privacy, edges, graph, repo
 
 
 class Query(NamedTuple):
+    """A query's function, and the DuckDB SQL that states its result if there is any."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 

@@ -37,6 +37,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -16,8 +16,12 @@ class Landed:
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
 
+    def path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}.parquet"
+
     def has(self, table: Table) -> bool:
         return Folder(self.spark, self.root).exists(f"{table.name}.parquet")
 
     def read(self, table: Table) -> DataFrame:
-        return table.load(self.spark, [f"{self.root}/{table.name}.parquet"])
+        """Read a table with its declared schema."""
+        return table.load(self.spark, [self.path(table)])

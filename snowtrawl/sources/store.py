@@ -70,6 +70,7 @@ class Store:
         return [name for name in self.folder.names(_MARKERS) if not name.startswith(".")]
 
     def has_run(self, name: str) -> bool:
+        """Whether a run of that name has finished."""
         return any(_run_name(run_id) == name for run_id in self.runs())
 
     def begin(self, name: str) -> Run:
@@ -169,6 +170,7 @@ class Run:
         self._writes: dict[str, _Write] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Start adding rows to a table. The write goes on in the background."""
         self._start_write(table, rows, _ADDED)
 
     def append_and_count(self, table: Table, rows: DataFrame) -> int:
@@ -179,20 +181,24 @@ class Run:
         return observation.get["nr_rows"]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Start writing the whole new version of a table. The write goes on in the background."""
         self._start_write(table, rows, _WHOLE)
 
     def upsert(self, table: Table, rows: DataFrame, base: DataFrame | None = None) -> None:
         """Insert or replace rows by key, writing only those rows.
 
-        Now and then the whole table is written instead, so that reading it stays cheap.
+        Now and then the whole table is written instead, so that reading it stays cheap. That is
+        also done at the first upsert on top of ``base``, after which the store holds all rows.
         """
-        if len(self.store.parts(table)) < MAX_PENDING_UPSERTS:
+        nr_parts = len(self.store.parts(table))
+        if nr_parts < MAX_PENDING_UPSERTS and (nr_parts or base is None):
             self.append(table, rows)
         else:
             current = self.store.read(table, base)
             self.replace(table, overlay(current, table.conform(rows), table.key))
 
     def put_document(self, name: str, document: Any) -> None:
+        """Write a new version of a small JSON document."""
         self.store.folder.create(_entry(name, self._id, _DOCUMENT), json.dumps(document))
 
     def written(self, table: Table) -> DataFrame:

@@ -86,6 +86,7 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, with the declared columns."""
         return self.conform(spark.range(0).limit(0).select())
 
     def load(self, spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:

@@ -33,6 +33,7 @@ def as_records(rows: DataFrame, topic: str, payload: Column | None = None) -> Da
 
 
 def on_topics(records: DataFrame, *topics: str) -> DataFrame:
+    """The records of the given topics."""
     return records.where(F.col("topic").isin(*topics))
 
 

@@ -57,7 +57,21 @@ def label(workspace: Workspace, fetched: DataFrame) -> StreamJob:
 def unify(
     store: Store, label_records: DataFrame, image_records: DataFrame, holding_time: timedelta = HOLDING_TIME
 ) -> StreamJob:
-    """Publish a comment once, as soon as two of its halves lie within the holding time.
+    """Publish a comment once, as soon as two of its halves lie within the holding time."""
+    pairs = _pairs_in_time(comments.read_halves(label_records.unionByName(image_records)), holding_time)
+
+    def write(run: Run, batch: DataFrame) -> None:
+        found = run.scratch.keep(batch.groupBy("uuid").agg(F.expr("min(struct(label, image)) AS pair")))
+        published = run.store.read(PAIRED_COMMENTS).join(found, "uuid", "left_semi")
+        fresh = found.join(published, "uuid", "left_anti")
+        run.append(PAIRED_COMMENTS, fresh.select("uuid", "pair.label.half.*", "pair.image.half.*"))
+        run.append(OUTBOX, as_records(run.written(PAIRED_COMMENTS), UNIFIED_TOPIC))
+
+    return StreamJob("unify-comments", store, pairs, write, "update")
+
+
+def _pairs_in_time(halves: DataFrame, holding_time: timedelta) -> DataFrame:
+    """At least one (uuid, label, image) row for every UUID whose halves come close enough in time.
 
     A stream-stream join would pair every repeat of one half with every repeat of the other. Here
     halves are reduced per UUID and sliding window instead. A window spans two holding times, and
@@ -76,9 +90,8 @@ def unify(
         after = f"min(if({half} IS NOT NULL AND NOT {is_early}, {timed}, NULL))"
         return f"array({before}, {after})"
 
-    pairs = (
-        comments.read_halves(label_records.unionByName(image_records))
-        .where("uuid IS NOT NULL")
+    return (
+        halves.where("uuid IS NOT NULL")
         .withWatermark("record_ts", hold)
         .withColumn("window", F.window("record_ts", span, hold))
         .groupBy("uuid", "window")
@@ -92,12 +105,3 @@ def unify(
         .selectExpr("uuid", "label", "explode(images) AS image")
         .where(f"abs(label.at - image.at) <= {micros}")
     )
-
-    def write(run: Run, batch: DataFrame) -> None:
-        found = run.scratch.keep(batch.groupBy("uuid").agg(F.expr("min(struct(label, image)) AS pair")))
-        published = run.store.read(PAIRED_COMMENTS).join(found, "uuid", "left_semi")
-        fresh = found.join(published, "uuid", "left_anti")
-        run.append(PAIRED_COMMENTS, fresh.select("uuid", "pair.label.half.*", "pair.image.half.*"))
-        run.append(OUTBOX, as_records(run.written(PAIRED_COMMENTS), UNIFIED_TOPIC))
-
-    return StreamJob("unify-comments", store, pairs, write, "update")

@@ -222,6 +222,8 @@ QUERY_LOG = Table(
 
 
 class MessageTables(NamedTuple):
+    """The three tables that messages are split into."""
+
     nested: Table
     flat: Table
     service: Table

@@ -6,10 +6,14 @@ import shutil
 import pytest
 
 from snowtrawl import cli
+from snowtrawl.jobs.database import STATE_TABLES
+from snowtrawl.sources.jdbc import DatabaseTable, in_memory_database
+from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.store import Store
-from tests.support import KEY, channel, comment, fetch, message, peer, record, values
+from snowtrawl.tables import FORWARD_EDGES, FRONTIER
+from tests.support import KEY, channel, comment, fetch, frame, message, peer, record, values
 
-NEEDS_A_SERVICE_OR_A_LAKE = ("relay", "export-frontier", "compact", "sql")
+NEEDS_A_SERVICE_OR_A_LAKE = ("relay", "import-state", "export-frontier", "compact", "sql")
 
 
 @pytest.fixture
@@ -83,6 +87,21 @@ def test_job_outputs_can_be_queried_by_name(call, capsys):
     assert "11|" in capsys.readouterr().out
 
 
+def test_state_goes_to_a_database_and_back(spark, call, tmp_path):
+    imported = Landed(spark, str(tmp_path / "imported"))
+    with in_memory_database(spark) as url:
+        for table in STATE_TABLES:
+            DatabaseTable(spark, url, table).create()
+        edges = frame(spark, FORWARD_EDGES, [(1, 2), (1, 2), (1, 3)])
+        DatabaseTable(spark, url, FORWARD_EDGES).append_new(edges)
+        call("export-frontier", url=url)
+        call("import-state", url=url, into=imported.root)
+        with pytest.raises(FileExistsError):
+            call("import-state", url=url, into=imported.root)
+    assert values(imported.read(FRONTIER), "id") == [1]
+    assert values(imported.read(FORWARD_EDGES), "linked_channel_id") == [2, 3]
+
+
 def test_a_ready_made_query_writes_its_result(spark, call, tmp_path):
     call("run", query="top_priority_channel", output=tmp_path / "result")
     assert values(spark.read.parquet(str(tmp_path / "result")), "id") == [1]

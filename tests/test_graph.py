@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from snowtrawl.graph.adjacency import Adjacency
 from snowtrawl.graph.communities import communities
 from snowtrawl.graph.components import channel_components
 from snowtrawl.graph.overlap import similar_audiences
@@ -51,6 +52,17 @@ def checked_communities(result, pairs):
     return found
 
 
+def test_following_a_large_graph_shuffles_only_the_vertices(spark, large_scale, scratch, capsys):
+    edges = scratch.keep(spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS source", "id + 1 AS target"))
+    with Adjacency(edges) as graph:
+        arrived = graph.follow(spark.range(2))
+        arrived.explain()
+        assert arrived.count() == 301
+    above_the_cache = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_cache
+    assert "Exchange" not in above_the_cache
+
+
 def test_search_stops_at_cycles_and_prefers_the_lowest_nearest_seed(spark):
     edges = frame(spark, EDGES, [(1, 2), (2, 3), (3, 1), (3, 3), (7, 3), (7, 2), (8, 9)])
     reached = breadth_first(frame(spark, "id bigint", [(1,), (7,)]), edges)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from snowtrawl.jobs.compaction import compact
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.sources import store as store_module
 from snowtrawl.sources.jdbc import DatabaseTable, in_memory_database
@@ -76,6 +77,15 @@ def test_upserts_replace_rows_by_key_and_are_folded_in_time(spark, store, monkey
     assert len(store.parts(STATE)) == 2
 
 
+def test_a_store_does_not_need_the_landed_rows_once_it_has_upserted(spark, store):
+    base = frame(spark, STATE, [(1, "base")])
+    for id in (2, 3):
+        with store.begin("upsert") as run:
+            run.upsert(STATE, frame(spark, STATE, [(id, "new")]), base)
+    compact(store, STATE)
+    assert values(store.read(STATE, base), "id") == [1, 2, 3]
+
+
 def test_a_crawl_can_start_without_landed_state(spark, tmp_path):
     frontier = Workspace(spark, str(tmp_path), str(tmp_path / "a store, spaced")).state(FRONTIER)
     assert frontier.columns == list(FRONTIER.columns)
