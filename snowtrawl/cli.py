@@ -287,6 +287,13 @@ def stream_labels(spark: SparkSession, inbox: str, landed: str, store: str, inte
     _serve(comments.label(Workspace(spark, landed, store), arriving), interval)
 
 
+@command
+def stream_thumbnails(spark: SparkSession, inbox: str, landed: str, store: str, interval: int) -> None:
+    """Store the thumbnails of arriving comments' videos, and publish each comment's image record."""
+    arriving = file_stream(spark, tables.COMMENTS, inbox)
+    _serve(comments.illustrate(Workspace(spark, landed, store), arriving), interval)
+
+
 @command
 def stream_unify(spark: SparkSession, source: str, store: str, interval: int) -> None:
     """Publish each comment once its label and its image record have both arrived."""

@@ -43,6 +43,7 @@ OUTPUT_TABLES = {
         records.THROUGHPUT,
         comments.ROUTED,
         comments.LABELLED,
+        comments.IMAGES,
     )
 }
 

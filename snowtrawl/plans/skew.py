@@ -80,6 +80,9 @@ class Salting:
         """Join dealt rows to a lookup, whose rows of hot keys are repeated for every salt."""
         if not self.hot:
             return dealt.join(lookup, self.join_key, how)
+        left_types, right_types = dict(dealt.dtypes), dict(lookup.dtypes)
+        if any(left_types[name] != right_types[name] for name in self.key):
+            raise TypeError(f"{self.key} must have the same types on both sides, or equal keys hash differently")
         last_salt = F.when(is_hot(self.key, self.hot), SALTS_PER_PARTITION * self.partitions - 1).otherwise(0)
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return dealt.join(repeated, self.join_key, how).drop("_salt")

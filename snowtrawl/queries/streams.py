@@ -16,7 +16,7 @@ from snowtrawl.streaming import comments, messages, records
 from snowtrawl.streaming.frontier import frontier_updates
 from snowtrawl.streaming.job import StreamJob
 from snowtrawl.streaming.replay import replay
-from snowtrawl.tables import COMMENTS, FRONTIER, MESSAGES, PAIRED_COMMENTS, RECORDS
+from snowtrawl.tables import COMMENTS, FRONTIER, MESSAGES, OUTBOX, PAIRED_COMMENTS, RECORDS
 
 
 def stream_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,21 @@ SELECT DISTINCT comment_id, fetched_at, video_id FROM {sql.flagged("video_commen
 WHERE has_keyword OR is_liked"""
 
 
+def stream_attach_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store thumbnails as their videos' comments arrive; return the image records that were published."""
+    workspace = Workspace.trial(spark, data_dir)
+    history = workspace.landed.read(COMMENTS).select("comment_id", "fetched_at", "video_id")
+    replay(history, "fetched_at", partial(comments.illustrate, workspace))
+    fields = "comment_id string, fetched_at timestamp, video_id string, image_bytes bigint, image_sha256 string"
+    return workspace.store.read(OUTBOX).selectExpr(f"inline(array(from_json(payload, '{fields}')))")
+
+
+STREAM_ATTACH_THUMBNAILS_SQL = """
+SELECT DISTINCT comment_id, fetched_at, video_id, octet_length(thumbnail) AS image_bytes,
+       sha256(thumbnail) AS image_sha256
+FROM video_comments JOIN videos USING (video_id) WHERE image_bytes > 0"""
+
+
 def stream_unify_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold label and image records for up to an hour, and emit each comment that gets both once."""
     workspace = Workspace.trial(spark, data_dir)

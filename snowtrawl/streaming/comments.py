@@ -13,15 +13,20 @@ from snowtrawl.operators import comments
 from snowtrawl.operators.comments import VERSION_KEY
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
-from snowtrawl.sources.topics import LABELS_TOPIC, UNIFIED_TOPIC, as_records
+from snowtrawl.sources.topics import IMAGES_TOPIC, LABELS_TOPIC, UNIFIED_TOPIC, as_records
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.streaming.job import StreamJob
-from snowtrawl.tables import COMMENTS, KEYWORDS, OUTBOX, PAIRED_COMMENTS
+from snowtrawl.tables import COMMENTS, KEYWORDS, OUTBOX, PAIRED_COMMENTS, VIDEOS
 
 HOLDING_TIME = timedelta(hours=1)
 
 ROUTED = Table("routed_comments", {**COMMENTS.columns, "route": "string"}, partition_by=("route",))
 LABELLED = Table("labelled_comments", {**COMMENTS.columns, "score": "double", "label": "string"})
+STREAMED_THUMBNAILS = Table("streamed_thumbnails", {"video_id": "string", "thumbnail": "binary"})
+IMAGES = Table(
+    "thumbnail_details",
+    {"video_id": "string", "image_bytes": "bigint", "image_sha256": "string", "image_path": "string"},
+)
 
 
 def route(workspace: Workspace, fetched: DataFrame) -> StreamJob:
@@ -54,6 +59,22 @@ def label(workspace: Workspace, fetched: DataFrame) -> StreamJob:
     return StreamJob("label-comments", workspace.store, fetched.dropDuplicates([*VERSION_KEY]), write)
 
 
+def illustrate(workspace: Workspace, fetched: DataFrame) -> StreamJob:
+    """Store a video's thumbnail when its first comment arrives, and publish each comment's image half."""
+
+    def write(run: Run, batch: DataFrame) -> None:
+        arrived, known = run.scratch.keep(batch), run.store.read(IMAGES)
+        thumbnails = comments.commented_thumbnails(workspace.landed.read(VIDEOS), arrived)
+        run.append(STREAMED_THUMBNAILS, thumbnails.join(known, "video_id", "left_anti"))
+        run.append(IMAGES, comments.image_details(run.written(STREAMED_THUMBNAILS)))
+        attached = comments.attach_images(arrived, known.union(run.written(IMAGES)))
+        halves = comments.with_uuid(attached.where("has_image").drop("has_image"))
+        run.append(OUTBOX, as_records(halves, IMAGES_TOPIC))
+
+    distinct = fetched.select(*VERSION_KEY, "video_id").dropDuplicates([*VERSION_KEY])
+    return StreamJob("illustrate-comments", workspace.store, distinct, write)
+
+
 def unify(
     store: Store, label_records: DataFrame, image_records: DataFrame, holding_time: timedelta = HOLDING_TIME
 ) -> StreamJob:

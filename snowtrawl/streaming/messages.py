@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs, union_all
+from snowtrawl.functions.columns import exprs, union_all, with_exprs
 from snowtrawl.functions.text import LINK_HOST
 from snowtrawl.jobs.message_collection import write_messages
 from snowtrawl.operators import privacy
@@ -13,6 +13,7 @@ from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.messages import MESSAGE_KEY
 from snowtrawl.operators.resolution import open_channels
 from snowtrawl.plans.pruning import prune_to_keys
+from snowtrawl.plans.skew import skew_join
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import DISCOVERY_TOPIC, as_records
@@ -97,18 +98,26 @@ def first_seen_channels(workspace: Workspace, messages: DataFrame, owner: str) -
 
     def write(run: Run, batch: DataFrame) -> None:
         sighted = run.scratch.keep(batch.groupBy("id").agg(F.expr("min(seen) AS seen")))
-        known = workspace.state(FRONTIER).select("id").union(run.store.read(FIRST_SEEN).select("id"))
+        frontier = workspace.state(FRONTIER)
+        known = frontier.select("id").union(run.store.read(FIRST_SEEN).select("id"))
         unknown = (
             sighted.join(open_channels(workspace.landed.read(DIRECTORY)), "id")
             .join(prune_to_keys(known, "id", sighted), "id", "left_anti")
             .select("id", "access_hash", F.lit(owner).alias("data_owner"), "seen.*")
         )
         run.append(FIRST_SEEN, unknown)
-        run.append(OUTBOX, as_records(run.written(FIRST_SEEN), DISCOVERY_TOPIC))
+        run.append(OUTBOX, as_records(_with_distance(run.written(FIRST_SEEN), frontier), DISCOVERY_TOPIC))
 
     return StreamJob("first-seen", workspace.store, sightings, write)
 
 
+def _with_distance(found: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Put found channels one step beyond their finder; an event without a distance would mean core."""
+    finders = prune_to_keys(frontier.selectExpr("id AS found_by", "distance_from_core"), "found_by", found)
+    joined = skew_join(found, finders, "found_by", "left", spread_by=["id"])
+    return with_exprs(joined, distance_from_core="coalesce(distance_from_core, 0) + 1")
+
+
 def fan_out(workspace: Workspace, messages: DataFrame, vault: Vault | None = None) -> StreamJob:
     """Append every fetched version once to the nested and flat tables or to the service table.
 

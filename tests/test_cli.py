@@ -14,6 +14,7 @@ from snowtrawl.tables import FORWARD_EDGES, FRONTIER
 from tests.support import KEY, channel, comment, fetch, frame, message, peer, record, values
 
 NEEDS_A_SERVICE_OR_A_LAKE = ("relay", "import-state", "export-frontier", "compact", "sql")
+COMMENT_STREAMS = ("stream-routes", "stream-labels", "stream-thumbnails")
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def call(workspace_with, tmp_path, monkeypatch):
             "store": workspace.store.folder.path,
             "vault": tmp_path / "vault",
             "source": inbox("topic_records"),
-            "inbox": inbox("video_comments" if command in ("stream-routes", "stream-labels") else "raw_messages"),
+            "inbox": inbox("video_comments" if command in COMMENT_STREAMS else "raw_messages"),
             "owner": "me",
             "name": "test",
             "as_of": "2025-01-01",

@@ -46,7 +46,9 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, large_scale):
     assert max(sizes) < 9000 / 5
 
 
-def test_joins_that_salting_would_break_are_refused(skewed):
+def test_joins_that_salting_would_break_are_refused(large_scale, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        skew_join(skewed, skewed.selectExpr("int(key) AS key"), "key", spread_by=["id"])
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, skewed, "key", "full", spread_by=["id"])
 

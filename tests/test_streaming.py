@@ -7,10 +7,20 @@ from pathlib import Path
 
 import pytest
 
+from snowtrawl.jobs.comment_flow import unify_records
 from snowtrawl.jobs.training import train_hate_speech
 from snowtrawl.streaming import comments, messages, records
 from snowtrawl.streaming.frontier import frontier_updates
-from snowtrawl.tables import COMMENTS, FRONTIER, MESSAGE_TABLES, MESSAGES, PAIRED_COMMENTS, RECORDS, REJECTED_RECORDS
+from snowtrawl.tables import (
+    COMMENTS,
+    FRONTIER,
+    MESSAGE_TABLES,
+    MESSAGES,
+    OUTBOX,
+    PAIRED_COMMENTS,
+    RECORDS,
+    REJECTED_RECORDS,
+)
 from tests.support import (
     Feed,
     at,
@@ -50,7 +60,8 @@ def test_a_batch_that_spark_repeats_is_not_written_again_but_still_counts(store,
 
 def test_a_channel_is_announced_on_its_first_sighting_only(workspace_with, feed):
     workspace = workspace_with(
-        channels_to_query=[channel(2)], peer_directory=[peer(2), peer(3), peer(4, peer_type="user")]
+        channels_to_query=[channel(1, distance_from_core=2), channel(2)],
+        peer_directory=[peer(2), peer(3), peer(4, peer_type="user")],
     )
     stream = feed(MESSAGES, partial(messages.first_seen_channels, workspace, owner="me"))
     with stopped_before_commit("first-seen"):
@@ -58,6 +69,7 @@ def test_a_channel_is_announced_on_its_first_sighting_only(workspace_with, feed)
     stream.deliver(message(7, 1, "2024-01-01", origin=3))
     (event,) = published(workspace.store, "chans_to_query")
     assert (event["id"], event["found_by"], event["found_at"]) == (3, 1, "2024-06-01T00:00:00.000000Z")
+    assert event["distance_from_core"] == 3
 
 
 def test_fan_out_pseudonymises_and_never_lowers_a_cursor(workspace_with, vault, feed):
@@ -120,6 +132,25 @@ def test_streamed_labels_equal_those_given_in_batch(spark, workspace_with, feed)
     assert streamed == in_batch == [("both", "hate speech"), ("liked", "neutral")]
 
 
+def test_streamed_labels_and_images_can_be_unified(workspace_with, feed):
+    workspace = workspace_with(video_comments=TRAINING, videos=[{"video_id": "v1", "thumbnail": b"\x89PNG"}])
+    store = workspace.store
+    train_hate_speech(workspace, CUTOFF)
+    stream = feed(COMMENTS, partial(comments.illustrate, workspace))
+    stream.deliver(comment("a", "nice", likes=1), comment("no_image", "nice", likes=1, video_id="v2"))
+    stream.deliver(comment("a", "nice", likes=1), comment("not_liked", "nice"))
+    stream.make_job = partial(comments.label, workspace)
+    stream.resume()
+
+    assert tuples(store.read(comments.STREAMED_THUMBNAILS)) == [("v1", b"\x89PNG")]
+    assert len(published(store, "comment_images")) == 2
+    sent = [record(topic, offset, text) for offset, (_, text, topic) in enumerate(tuples(store.read(OUTBOX)))]
+    unified = unify_records(store, frame(store.spark, RECORDS, [*sent, record("comment_images", 9, "{}")]), "all")
+    assert tuples(unified, "comment_date", "label", "image_bytes") == [(at("2024-06-01"), "neutral", 4)]
+    assert len(published(store, "unified_comments")) == 1
+    assert values(store.read(REJECTED_RECORDS), "reject_reason") == ["no_uuid"]
+
+
 def test_halves_pair_within_the_holding_time_once_and_are_then_let_go(store, feed):
     def half(topic, uuid, time):
         return record(f"comment_{topic}", 0, {"uuid": uuid, "label": time, "image_path": time}, time)
