@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.session import shuffle_partitions
 
@@ -45,11 +46,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """
     if is_small(rows):
         return []
-    total, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS}, {MAX_HOT_KEYS * 10})"
-    ).first()
-    fair_share = total / shuffle_partitions(rows.sparkSession)
-    return sorted(entry["item"] for entry in frequent or [] if entry["count"] > fair_share / 2)
+    min_share = 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    frequent = frequent_items(rows, f"xxhash64({', '.join(key)})", min_share)
+    return sorted(row.item for row in frequent.collect())
 
 
 def is_hot(key: Sequence[str], hot: Sequence[int]) -> Column:

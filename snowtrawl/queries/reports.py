@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl.operators import edges
+from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.inputs import current_targets
 from snowtrawl.queries.settings import AS_OF
@@ -180,5 +181,5 @@ def approx_priority_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_linked_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usernames that draw about 0.4% or more of all links, with estimated counts."""
     links = edges.links(current_targets(Landed(spark, data_dir)))
-    frequent = estimates.frequent_items(links, "linked_channel_username", min_share=0.004)
+    frequent = frequent_items(links, "linked_channel_username", min_share=0.004)
     return frequent.toDF("username", "approx_messages")

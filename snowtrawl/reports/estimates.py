@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from snowtrawl.sources.table import Table
 
 # HyperLogLog sketches with 2^14 registers have a standard error below 1%.
 _REGISTER_BITS = 14
-# Frequent-item sketches are merged in this many groups first, not all in one task.
-_MERGE_GROUPS = 256
+# Quantile sketches are off by at most a thousandth of the rows.
+_QUANTILE_ACCURACY = 1000
 
 FORWARDER_SKETCHES = Table(
     "forwarder_sketches", {"linked_channel_id": "bigint", "month": "date", "forwarders": "binary"}
@@ -58,7 +56,8 @@ def monthly_senders(raw: DataFrame, frontier: DataFrame) -> DataFrame:
 def priority_quantiles(frontier: DataFrame) -> DataFrame:
     """The estimated 10th, 50th and 90th percentile of stored priorities in each language."""
     # As whole billionths, priorities pass through the sketch unchanged.
-    quantiles = "percentile_approx(bigint(collection_priority * 1000000000), array(0.1, 0.5, 0.9))"
+    billionths = "bigint(collection_priority * 1000000000)"
+    quantiles = f"percentile_approx({billionths}, array(0.1, 0.5, 0.9), {_QUANTILE_ACCURACY})"
     return (
         frontier.where("collection_priority IS NOT NULL")
         .groupBy(F.expr("coalesce(language_code, 'unknown') AS language_code"))
@@ -70,24 +69,3 @@ def priority_quantiles(frontier: DataFrame) -> DataFrame:
             ),
         )
     )
-
-
-def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values (``item``) whose estimated ``count`` is at least a share of all rows.
-
-    The sketch tracks 20 times as many values as can qualify, which keeps the error of a count
-    below a seventh of ``min_share`` times the number of rows.
-    """
-    nr_reported = math.ceil(2 / min_share)
-    nr_tracked = 10 * nr_reported
-    return (
-        rows.selectExpr(f"{column} AS item", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
-        .groupBy("part")
-        .agg(*exprs(f"approx_top_k_accumulate(item, {nr_tracked}) AS sketch", "count(*) AS total"))
-        # Unlike a global aggregate, a constant group yields nothing when there are no sketches.
-        .groupBy(F.lit(True))
-        .agg(*exprs(f"approx_top_k_combine(sketch, {nr_tracked}) AS sketch", "sum(total) AS total"))
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {nr_reported}))")
-        .where(f"count >= total * {min_share}D")
-        .drop("total")
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.queries import reports
 from snowtrawl.queries.edges import URL_EDGE_STATS_SQL
 from snowtrawl.reports import estimates
@@ -66,10 +67,17 @@ def test_top_linked_usernames(spark, data_dir):
 
 def test_frequent_items_stand_out_from_many_more_values_than_are_tracked(spark):
     rows = spark.range(400_000, numPartitions=7).selectExpr("if(id % 1000 < 50, id % 10, id + 10) AS item")
-    found = dict(tuples(estimates.frequent_items(rows, "item", min_share=0.004)))
+    found = dict(tuples(frequent_items(rows, "item", min_share=0.004)))
     assert found == pytest.approx(dict.fromkeys(range(10), 2000), abs=400_000 * 0.004 / 7)
 
 
+def test_quantiles_of_many_channels_are_close(spark):
+    priority = "CAST(id * 7919 % 200000 / 200000 AS decimal(10, 9)) AS collection_priority"
+    frontier = spark.range(200_000, numPartitions=16).selectExpr("'EN' AS language_code", priority)
+    ((*_, p10, p50, p90),) = tuples(estimates.priority_quantiles(frontier))
+    assert [float(p10), float(p50), float(p90)] == pytest.approx([0.1, 0.5, 0.9], abs=0.002)
+
+
 def test_merged_sketches_count_a_forwarder_of_several_months_once(spark):
     forwards = spark.range(300_000).selectExpr(
         "id % 100000 AS channel_id",
