@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,10 @@ from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import is_hot, skew_join
 
+# A block holds up to 16,384 values, and the top level of a group up to about a million blocks.
+_BLOCK_BITS = 14
+_TOP_LEVEL_BITS = 20
+
 _COMBINE = {
     "max": "greatest({}, {})",
     "min": "least({}, {})",
@@ -59,35 +64,50 @@ def number_within(
     return rows.where(~is_hot(group, hot)).withColumn(name, number).unionByName(large)
 
 
+def block_levels(rows: DataFrame, column: str) -> list[int]:
+    """Block sizes for ``over_earlier_rows`` that bound every window, however sparse an integer column is."""
+    lowest, highest = rows.selectExpr(f"min({column})", f"max({column})").first()
+    excess_bits = ((highest or 0) - (lowest or 0)).bit_length() - _TOP_LEVEL_BITS
+    return [_BLOCK_BITS] * max(1, math.ceil(excess_bits / _BLOCK_BITS))
+
+
 def over_earlier_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: str,
-    block_bits: int,
-    **aggregates: tuple[str, str],
+    rows: DataFrame, group: Sequence[str], order: str, levels: Sequence[int], **aggregates: tuple[str, str]
 ) -> DataFrame:
     """Add aggregates over the rows of the same group that come before each row.
 
-    A group is cut into blocks of ``2 ** block_bits`` consecutive order values. One window runs
-    inside each block and another over the blocks' totals, so a hot group is shared by many tasks.
-    Choose the size so that a group spans at most about a million blocks.
+    A group is cut into blocks of consecutive order values. One window runs inside each block, and
+    the blocks' totals are carried forward in the same way, so a hot group is shared by many tasks.
 
     Args:
         order: An integer SQL expression that is unique within a group.
+        levels: A block spans ``2 ** levels[0]`` order values, a block of blocks ``2 ** levels[1]``
+            blocks, and so on.
         aggregates: New column name to (``max``, ``min`` or ``sum``, SQL expression). Without
-            earlier rows a sum is 0 and the others are null.
+            earlier rows the result is null, or 0 for a sum.
     """
-    keys = ", ".join(group)
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_blocks = f"OVER (PARTITION BY {keys} ORDER BY _block {earlier})"
-    earlier_in_block = f"OVER (PARTITION BY {keys}, _block ORDER BY _order {earlier})"
-    totals, carried, combined = [], [], {}
-    for name, (function, value) in aggregates.items():
-        totals.append(f"{function}({value}) AS {name}")
-        carried.append(f"{function}({name}) {earlier_blocks} AS {name}")
-        combined[name] = _COMBINE[function].format(name, f"{function}({value}) {earlier_in_block}")
-
-    blocks = with_exprs(rows, _order=order, _block=f"shiftright({order}, {block_bits})")
-    carry = blocks.groupBy(*group, "_block").agg(*exprs(*totals))
-    joined = blocks.join(carry.selectExpr(*group, "_block", *carried), [*group, "_block"])
-    return with_exprs(joined, **combined).drop("_order", "_block")
+    if not levels:
+        return _continue_in_window(with_exprs(rows, **dict.fromkeys(aggregates, "NULL")), group, order, aggregates)
+
+    block = f"_block_{len(levels)}"
+    keys = [*group, block]
+    blocks = rows.withColumn(block, F.expr(f"shiftright({order}, {levels[0]})"))
+    totals = blocks.groupBy(*keys).agg(
+        *exprs(*(f"{function}({value}) AS _total_{name}" for name, (function, value) in aggregates.items()))
+    )
+    onward = {name: (function, f"_total_{name}") for name, (function, _) in aggregates.items()}
+    carried = over_earlier_rows(totals, group, block, levels[1:], **onward).select(*keys, *aggregates)
+    return _continue_in_window(blocks.join(carried, keys), keys, order, aggregates).drop(block)
+
+
+def _continue_in_window(
+    rows: DataFrame, keys: Sequence[str], order: str, aggregates: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Combine what each aggregate's column has carried in with the earlier rows of the same keys."""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+    combined = {
+        name: _COMBINE[function].format(name, f"{function}({value}) {earlier}")
+        for name, (function, value) in aggregates.items()
+    }
+    return with_exprs(rows, **combined)

@@ -9,19 +9,18 @@ from snowtrawl.functions.json import with_document
 from snowtrawl.operators.messages import latest_messages
 from snowtrawl.operators.records import RECORD_KEY
 from snowtrawl.operators.snapshots import OWN_CHAT, distinct_fetches
-from snowtrawl.plans.ordering import over_earlier_rows
+from snowtrawl.plans.ordering import block_levels, over_earlier_rows
 from snowtrawl.plans.scratch import materialise
 
-# Block sizes for ``over_earlier_rows``: 16,384 ids or offsets, and about 72 minutes of time.
-_SEQUENCE_BITS = 14
-_TIME_BITS = 32
+# Blocks of about 72 minutes, of which a century has fewer than a million.
+_TIME_LEVELS = [32]
 
 
 def message_id_gaps(raw: DataFrame) -> DataFrame:
     """The runs of ids missing between a channel's landed messages: deleted or lost ones."""
     messages = latest_messages(raw).select("channel_id", "id", "message_date")
     neighbours = over_earlier_rows(
-        messages, ["channel_id"], "id", _SEQUENCE_BITS, previous=("max", "struct(id, message_date)")
+        messages, ["channel_id"], "id", block_levels(raw, "id"), previous=("max", "struct(id, message_date)")
     )
     return neighbours.where("previous.id + 1 < id").selectExpr(
         "channel_id",
@@ -49,9 +48,9 @@ def delivery_audit(records: DataFrame, late_after_seconds: int) -> DataFrame:
             )
         )
     )
-    partition = ["topic", "partition_nr"]
+    partition, levels = ["topic", "partition_nr"], block_levels(records, "record_offset")
     return (
-        over_earlier_rows(deliveries, partition, "record_offset", _SEQUENCE_BITS, newest=("max", "produced"))
+        over_earlier_rows(deliveries, partition, "record_offset", levels, newest=("max", "produced"))
         .groupBy(*partition)
         .agg(
             *exprs(
@@ -79,7 +78,7 @@ def change_history(fetches: DataFrame) -> DataFrame:
         seen.union(ends),
         ["channel_id"],
         "unix_micros(fetched_at)",
-        _TIME_BITS,
+        _TIME_LEVELS,
         previous=("max", "struct(fetched_at, state)"),
         nr_before=("sum", "1"),
     )
@@ -88,7 +87,7 @@ def change_history(fetches: DataFrame) -> DataFrame:
         changes,
         ["channel_id"],
         "-unix_micros(fetched_at)",
-        _TIME_BITS,
+        _TIME_LEVELS,
         later=("min", "struct(fetched_at, state, nr_before)"),
     )
     return periods.where("state IS NOT NULL").selectExpr(

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from snowtrawl.plans.ordering import number_rows, number_within, over_earlier_rows
+from snowtrawl.plans.ordering import block_levels, number_rows, number_within, over_earlier_rows
 from snowtrawl.plans.pruning import MAX_LISTED_KEYS, prune_to_keys
 from snowtrawl.plans.scratch import Scratch, scratch_path
 from snowtrawl.plans.skew import hot_keys, skew_join
@@ -76,12 +76,18 @@ def test_hot_and_ordinary_groups_are_numbered_alike(large_scale, skewed, scratch
     assert tuples(numbered, "id", "place") == expected
 
 
-def test_aggregates_over_earlier_rows_carry_across_blocks(spark):
+@pytest.mark.parametrize(("highest", "nr_levels"), [(5, 1), (2**33, 1), (2**40, 2), (2**63 - 1, 4)])
+def test_sparse_values_get_more_levels_of_blocks(spark, highest, nr_levels):
+    assert len(block_levels(frame(spark, "id bigint", [(-1,), (highest,)]), "id")) == nr_levels
+
+
+@pytest.mark.parametrize("levels", [[], [4], [3, 2, 1]])
+def test_aggregates_over_earlier_rows_carry_across_blocks(spark, levels):
     rows = spark.range(-200, 200, 3).selectExpr("id", "pmod(id, 2) AS key", "nullif(pmod(id * 7, 13), 0) AS v")
     wanted = {"most": ("max", "v"), "least": ("min", "v"), "total": ("sum", "v")}
     earlier = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = tuples(rows, "id", f"max(v) {earlier}", f"min(v) {earlier}", f"nvl(sum(v) {earlier}, 0)")
-    assert tuples(over_earlier_rows(rows, ["key"], "id", 4, **wanted), "id", *wanted) == expected
+    assert tuples(over_earlier_rows(rows, ["key"], "id", levels, **wanted), "id", *wanted) == expected
 
 
 def test_old_versions_are_dropped_before_the_shuffle(skewed, capsys):
