@@ -91,6 +91,14 @@ def comment(comment_id: str, text: str | None, date: str = "2024-06-01", **field
     return {"comment_id": comment_id, "video_id": "v1", "text": text, **times, **fields}
 
 
+# Hand-labelled comments, made up for the tests; "grzk" stands in for a slur.
+TRAINING = [
+    *(comment(f"h{nr}", f"you grzk {nr}", hate_label=True, video_id="old") for nr in range(10)),
+    *(comment(f"n{nr}", f"you nice {nr}", hate_label=False, video_id="old") for nr in range(30)),
+]
+CUTOFF = at("2024-09-01")
+
+
 @cache
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -12,13 +12,7 @@ from snowtrawl.queries.settings import HATE_SPEECH_TEST_FROM, LANGUAGE_TEST_FROM
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import COMMENTS
-from tests.support import NOW, at, comment, fetch, published, stopped_before_commit, tuples, values
-
-TRAINING = [
-    *(comment(f"h{nr}", f"you grzk {nr}", hate_label=True, video_id="old") for nr in range(10)),
-    *(comment(f"n{nr}", f"you nice {nr}", hate_label=False, video_id="old") for nr in range(30)),
-]
-CUTOFF = at("2024-09-01")
+from tests.support import CUTOFF, NOW, TRAINING, comment, fetch, published, stopped_before_commit, tuples, values
 
 
 def mean_recall(report):

@@ -10,7 +10,7 @@ from snowtrawl.jobs.compaction import compact
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.sources import store as store_module
 from snowtrawl.sources.jdbc import DatabaseTable, in_memory_database
-from snowtrawl.sources.store import ConcurrentRunError
+from snowtrawl.sources.store import ConcurrentRunError, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import as_records, from_kafka_columns, to_kafka_columns
 from snowtrawl.sources.workspace import Workspace
@@ -60,6 +60,13 @@ def test_a_run_that_was_overtaken_does_not_commit(spark, store):
     assert values(store.read(LOG), "id") == [7]
 
 
+def test_a_store_may_be_named_by_a_uri_with_spaces_and_commas(spark, tmp_path):
+    store = Store(spark, f"file://{tmp_path}/a store, spaced/")
+    for topic in ("first", "second"):
+        store.write(OUTBOX, as_records(spark.range(1), topic), append=True)
+    assert values(store.read(OUTBOX), "topic") == ["first", "second"]
+
+
 def test_run_names_cannot_leave_the_store(store):
     with pytest.raises(ValueError, match="run name"):
         store.begin("../elsewhere")
@@ -87,7 +94,7 @@ def test_a_store_does_not_need_the_landed_rows_once_it_has_upserted(spark, store
 
 
 def test_a_crawl_can_start_without_landed_state(spark, tmp_path):
-    frontier = Workspace(spark, str(tmp_path), str(tmp_path / "a store, spaced")).state(FRONTIER)
+    frontier = Workspace(spark, str(tmp_path), str(tmp_path / "store")).state(FRONTIER)
     assert frontier.columns == list(FRONTIER.columns)
     assert frontier.isEmpty()
 

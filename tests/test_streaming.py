@@ -11,6 +11,7 @@ from snowtrawl.jobs.comment_flow import unify_records
 from snowtrawl.jobs.training import train_hate_speech
 from snowtrawl.streaming import comments, messages, records
 from snowtrawl.streaming.frontier import frontier_updates
+from snowtrawl.streaming.job import file_stream
 from snowtrawl.tables import (
     COMMENTS,
     FRONTIER,
@@ -22,6 +23,8 @@ from snowtrawl.tables import (
     REJECTED_RECORDS,
 )
 from tests.support import (
+    CUTOFF,
+    TRAINING,
     Feed,
     at,
     channel,
@@ -37,7 +40,6 @@ from tests.support import (
     tuples,
     values,
 )
-from tests.test_models import CUTOFF, TRAINING
 
 
 @pytest.fixture
@@ -108,6 +110,22 @@ def test_a_record_that_is_months_late_counts_in_its_own_window(store, feed):
     assert tuples(store.read(records.THROUGHPUT)) == expected
 
 
+def test_a_running_stream_commits_as_files_arrive_and_leaves_the_session_as_it_was(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = records.topic_throughput(store, file_stream(spark, RECORDS, str(inbox)))
+    query = job.start(commit_interval=1, settings={"spark.sql.shuffle.partitions": "1"})
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        for offset in (1, 2):
+            frame(spark, RECORDS, [record("sync", offset, "{}")]).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert values(store.read(records.THROUGHPUT), "nr_records") == [offset]
+    finally:
+        query.stop()
+
+
 def test_routing_follows_an_edited_keyword_list(workspace_with, feed):
     workspace = workspace_with()
     stream = feed(COMMENTS, partial(comments.route, workspace))
