@@ -17,17 +17,25 @@ from snowtrawl.functions.columns import exprs
 from snowtrawl.sources.files import Folder
 from snowtrawl.sources.table import Table
 
+_PROCESS_FOLDER = f"snowtrawl-{uuid.uuid4().hex}"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+
+    All such paths of a process lie in one folder that it makes, and that is removed when it ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="snowtrawl-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/snowtrawl-{label}-{uuid.uuid4().hex}"
+        root = tempfile.gettempdir()
+    own = Folder(spark, f"{root.rstrip('/')}/{_PROCESS_FOLDER}")
+    path = own.hadoop_path()
+    own.file_system.mkdirs(path)
+    own.file_system.deleteOnExit(path)
+    return f"{own.path}/{label}-{uuid.uuid4().hex}"
 
 
 class Scratch:
@@ -73,5 +81,5 @@ class Scratch:
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a table that stays, for results that the caller reads later."""
+    """Compute ``rows`` once into a table that lasts as long as the process, for results read later."""
     return Scratch(rows.sparkSession, label).keep(rows)

@@ -24,6 +24,10 @@ class Folder:
     def hadoop_path(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self.file_system.exists(self.hadoop_path(name))
 
@@ -42,11 +46,11 @@ class Folder:
         summary = self.file_system.getContentSummary(self.hadoop_path(subfolder))
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Write a new file; fails if it exists."""
         stream = self.file_system.create(self.hadoop_path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
