@@ -7,7 +7,8 @@ places wherever it stands.
 
 On their own, such boundaries would mix the first and last lines of a passage with the text around
 it, and short passages would never match. So a chunk also ends at every seam that occurs only once
-in the corpus, which no repeated chunk can span.
+in the corpus, which no repeated chunk can span. Where the surroundings recur as well, the short
+lines at a passage's ends may still fall into other chunks than elsewhere, and then stay once more.
 
 Hashes only propose chunks. They are then grouped by their bytes, and the first of each group stays.
 Both corpus-wide steps are aggregations with a map-side part that return one row per group, the
@@ -23,7 +24,7 @@ from snowtrawl.functions.columns import exprs
 from snowtrawl.llm.columns import KEY, KEY_SQL, let, text_update
 from snowtrawl.plans.scratch import Scratch, materialise
 
-# A line this long, which is some 35 words, is a passage even without a repeated neighbour.
+# A line this long, which is some 35 words, is also a chunk by itself, whatever its neighbours are.
 LONG_LINE_BYTES = 200
 
 # Blank lines stay attached to the line before them, and are left out when lines are compared.
@@ -122,8 +123,7 @@ def _cut_chunks(hashed: DataFrame) -> DataFrame:
         joints=f"filter(seams, (place, k) -> NOT ({is_boundary}))",
         openings="filter(joints, (place, k) -> NOT get(joints, k - 1) <=> place - 2)",
         closings="filter(joints, (place, k) -> NOT get(joints, k + 1) <=> place + 2)",
-        joined_lines="flatten(transform(joints, place -> array(place - 1, place + 1)))",
-        singles="array_except(filter(shared, place -> place % 2 = 0), joined_lines)",
+        singles="filter(shared, place -> place % 2 = 0)",
     )
     return hashed.selectExpr(*KEY, f"explode(array({chunks})) AS chunks").where("size(chunks) > 0")
 

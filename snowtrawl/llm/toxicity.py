@@ -205,6 +205,10 @@ def _describe(chosen: np.ndarray, texts: pa.Array) -> Columns:
 
 
 def _units(features: np.ndarray, shares: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The scale on which each embedding is trained and penalised.
+
+    It makes one occurrence in a typical text count about 1, and far less where the evidence is weak.
+    """
     uses = np.maximum(np.bincount(features, minlength=len(evidence)), 1)
     typical = np.exp(np.bincount(features, np.log(shares), len(evidence)) / uses)
     return (evidence / (evidence + 25)) ** 2 / np.maximum(typical, np.median(typical) if len(evidence) else 1)
