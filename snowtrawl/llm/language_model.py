@@ -27,12 +27,12 @@ from snowtrawl.llm.arrays import as_binary, flat_bytes, row_sums
 from snowtrawl.llm.attention import Architecture, Evaluation, Windows
 from snowtrawl.llm.columns import with_fields
 from snowtrawl.llm.subwords import byte_level_pieces, encoder_for, id_type, read_tokenizer
-from snowtrawl.llm.tasks import Batches, Columns, per_row, slices, sum_vectors
+from snowtrawl.llm.tasks import Batches, Columns, per_row, sum_vectors
 from snowtrawl.llm.words import split_words
 
-# Each phase's parts of the training documents, and its learning rate.
-PHASES = ((1, 0.02), (3, 0.015), (8, 0.008), (20, 0.003))
-WINDOWS_PER_STEP = 128
+# Each phase's parts of the training documents.
+PHASES = (1, 3, 8, 20)
+MAX_WINDOWS_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,14 @@ class LanguageModel:
     Attributes:
         symbols: The symbol of each id.
         log_shares: The natural logarithm of each id's share of its symbol.
+        nr_steps: The updates that lie behind the parameters, on average over the tasks.
     """
 
     shape: Architecture
     parameters: np.ndarray
     symbols: np.ndarray
     log_shares: np.ndarray
+    nr_steps: int = 0
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``n_subwords`` and ``score``, the log10 probability of the whole text with its end.
@@ -65,8 +67,8 @@ class LanguageModel:
         ids, bounds = _decode(subwords, len(self.symbols))
         windows = self.windows(ids, bounds)
         by_window = np.zeros(len(windows.symbols))
-        for first in range(0, len(by_window), WINDOWS_PER_STEP):
-            rows = slice(first, first + WINDOWS_PER_STEP)
+        for first in range(0, len(by_window), MAX_WINDOWS_PER_BATCH):
+            rows = slice(first, first + MAX_WINDOWS_PER_BATCH)
             logs = Evaluation(self.shape, self.parameters, windows.symbols[rows]).log_probabilities()
             by_window[rows] = (logs * windows.is_target[rows]).sum(axis=1, dtype=np.float64)
         total = row_sums(by_window, windows.bounds) + row_sums(self.log_shares[ids], bounds)
@@ -98,7 +100,7 @@ def train_language_model(
     shape: Architecture = Architecture(),
     *,
     tokenizer_path: str | None = None,
-    phases: Sequence[tuple[int, float]] = PHASES,
+    phases: Sequence[int] = PHASES,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from all rows of ``with_subwords``, which are read once per phase and once to count them.
@@ -118,14 +120,15 @@ def train_language_model(
         shape, shape.initial_parameters(frequencies, seed), symbols, np.log(smoothed / frequencies[symbols])
     )
 
-    part, done = F.pmod(F.xxhash64("doc_id", "subwords"), F.lit(sum(parts for parts, _ in phases))), 0
-    for parts, rate in phases:
+    part, done = F.pmod(F.xxhash64("doc_id", "subwords"), F.lit(sum(phases))), 0
+    for parts in phases:
         rows = encoded.where(part.between(done, done + parts - 1)).select("subwords")
         shared = encoded.sparkSession.sparkContext.broadcast(model)
-        sums = sum_vectors(rows, partial(_train_task, shared, rate, seed + done), len(model.parameters) + 1)
+        sums = sum_vectors(rows, partial(_train_task, shared, seed + done), len(model.parameters) + 2)
         shared.unpersist()
         if sums[-1]:
-            model = replace(model, parameters=(sums[:-1] / sums[-1]).astype(np.float32))
+            means = sums[:-1] / sums[-1]
+            model = replace(model, parameters=means[:-1].astype(np.float32), nr_steps=round(means[-1]))
         done += parts
     return model
 
@@ -150,18 +153,22 @@ def _assign_symbols(counts: np.ndarray, starts_word: np.ndarray, shape: Architec
     return symbols
 
 
-def _train_task(shared: Broadcast, rate: float, seed: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Yield the parameters after this task's documents, times their number of tokens, and that number."""
+def _train_task(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Yield the parameters after this task's documents, the steps so far and 1, all times the tokens read.
+
+    The first steps are small and bold. Later ones take more windows and move less.
+    """
     model: LanguageModel = shared.value
-    parameters, nr_tokens = model.parameters.copy(), 0
+    parameters, nr_steps, nr_tokens = model.parameters.copy(), model.nr_steps, 0
     optimiser, random = Adam(parameters), np.random.default_rng(seed)
     for batch in batches:
-        for part in slices(batch["subwords"]):
-            ids, bounds = _decode(batch["subwords"][part], len(model.symbols))
-            windows = model.windows(ids, bounds)
-            order = random.permutation(len(windows.symbols))
-            for rows in np.array_split(order, math.ceil(len(order) / WINDOWS_PER_STEP)):
-                evaluation = Evaluation(model.shape, parameters, windows.symbols[rows])
-                optimiser.step(evaluation.gradient(windows.is_target[rows]), rate)
-            nr_tokens += len(ids)
-    yield np.append(parameters.astype(np.float64), 1) * nr_tokens
+        ids, bounds = _decode(batch["subwords"], len(model.symbols))
+        windows = model.windows(ids, bounds)
+        waiting = random.permutation(len(windows.symbols))
+        while len(waiting):
+            rows, waiting = np.split(waiting, [min(48 + nr_steps // 2, MAX_WINDOWS_PER_BATCH)])
+            gradient = Evaluation(model.shape, parameters, windows.symbols[rows]).gradient(windows.is_target[rows])
+            optimiser.step(gradient, rate=0.1 / math.sqrt(1 + nr_steps / 15))
+            nr_steps += 1
+        nr_tokens += len(ids)
+    yield np.append(parameters.astype(np.float64), [nr_steps, 1]) * nr_tokens
