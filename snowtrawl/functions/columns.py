@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
 def exprs(*expressions: str | Column) -> list[Column]:
@@ -21,6 +21,17 @@ def with_exprs(rows: DataFrame, /, **expressions: str | Column) -> DataFrame:
     return rows.withColumns(dict(zip(expressions, exprs(*expressions.values()))))
 
 
+def let(body: str, /, **values: str) -> str:
+    """A SQL expression in which each named value is computed once, and may use those before it.
+
+    A column would not do for an array that a lambda reads: the optimiser may copy its definition
+    into the lambda, and the array is then rebuilt for every element.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -31,6 +42,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_type(kind: DataType) -> str:
+    """A type as SQL text, with the names of its struct fields quoted."""
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'{quoted(field.name)}: {sql_type(field.dataType)}' for field in kind)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{sql_type(kind.elementType)}>"
+    if isinstance(kind, MapType):
+        return f"map<{sql_type(kind.keyType)}, {sql_type(kind.valueType)}>"
+    return kind.simpleString()
+
+
 def flatten(rows: DataFrame) -> DataFrame:
     """Turn struct fields at any depth into columns named by their path; lists stay lists."""
     paths = list(_leaf_paths(rows.schema))

@@ -11,6 +11,8 @@ from snowtrawl.functions.columns import exprs
 
 # The sketches of all input partitions are merged in this many groups first, not in one task.
 _MERGE_GROUPS = 256
+# The most that Spark's sketch accepts. Shares below 1 in 50,000 are estimated less closely.
+_MAX_TRACKED = 1_000_000
 
 
 def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -19,8 +21,8 @@ def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     The sketch tracks 20 times as many values as can qualify, which keeps the error of a count
     below a seventh of ``min_share`` times the number of rows.
     """
-    nr_reported = math.ceil(2 / min_share)
-    nr_tracked = 10 * nr_reported
+    nr_reported = min(math.ceil(2 / min_share), _MAX_TRACKED)
+    nr_tracked = min(10 * nr_reported, _MAX_TRACKED)
     return (
         rows.selectExpr(f"{column} AS item", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
         .groupBy("part")

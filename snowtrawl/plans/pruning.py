@@ -22,3 +22,8 @@ def prune_to_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     if len(listed) > MAX_LISTED_KEYS:
         return rows.join(keys, column, "left_semi").select(*rows.columns) if is_small(keys) else rows
     return rows.where(f"{column} IN ({', '.join(f'{key}L' for (key,) in listed)})" if listed else "false")
+
+
+def rows_of(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose integer column has one of the values in the same column of ``keys``."""
+    return prune_to_keys(rows, column, keys).join(keys, column, "left_semi").select(*rows.columns)

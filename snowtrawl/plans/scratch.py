@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,18 +21,18 @@ from snowtrawl.sources.table import Table
 _PROCESS_FOLDER = f"snowtrawl-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset.
-
-    All such paths of a process lie in one folder that it makes, and that is removed when it ends.
-    """
+def scratch_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    own = Folder(spark, f"{root.rstrip('/')}/{_PROCESS_FOLDER}")
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or Path(tempfile.gettempdir()).as_uri()).rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the one folder that this process makes under the root, and that goes when it ends."""
+    own = Folder(spark, f"{scratch_root(spark)}/{_PROCESS_FOLDER}")
     path = own.hadoop_path()
     own.file_system.mkdirs(path)
     own.file_system.deleteOnExit(path)

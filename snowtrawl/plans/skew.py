@@ -12,9 +12,6 @@ from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.session import shuffle_partitions
 
-# At most this many keys are salted. Any other key holds under 1/200 of the rows and is joined as
-# usual, where adaptive execution still splits an oversized partition.
-MAX_HOT_KEYS = 200
 SALTS_PER_PARTITION = 4
 
 
@@ -41,12 +38,12 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill more than half a shuffle partition on their own.
 
-    Takes one pass over the key columns with a frequent-items sketch of fixed size. Input that is
-    small enough to be broadcast cannot overload a task, and is not examined.
+    Takes one pass over the key columns with a frequent-items sketch, whose size follows the number
+    of partitions. Input that is small enough to be broadcast cannot overload a task, and is not examined.
     """
     if is_small(rows):
         return []
-    min_share = 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    min_share = 1 / (2 * shuffle_partitions(rows.sparkSession))
     frequent = frequent_items(rows, f"xxhash64({', '.join(key)})", min_share)
     return sorted(row.item for row in frequent.collect())
 

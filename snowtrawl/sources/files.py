@@ -54,6 +54,11 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry; the new name's parent must exist."""
+        if not self.file_system.rename(self.hadoop_path(name), self.hadoop_path(new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     def read(self, name: str) -> str:
         stream = self.file_system.open(self.hadoop_path(name))
         try:

@@ -110,12 +110,11 @@ class Store:
 
     def read_run(self, table: Table, name: str) -> DataFrame:
         """The rows that the named run wrote to a table."""
-        entries = self._finished(table.name)
-        return self.load(table, [each for each in entries if _run_name(_run_id(each)) == name])
+        return self.load(table, self._finished(table.name, name))
 
-    def read_document(self, name: str) -> Any:
-        """The latest version of a JSON document, or ``None``."""
-        versions = self._finished(name)
+    def read_document(self, name: str, run_name: str | None = None) -> Any:
+        """The latest version of a JSON document, of all runs or of the named one, or ``None``."""
+        versions = self._finished(name, run_name)
         return json.loads(self.folder.read(versions[-1])) if versions else None
 
     def parts(self, table: Table) -> list[str]:
@@ -124,6 +123,10 @@ class Store:
         copies = [index for index, entry in enumerate(entries) if entry.endswith(_WHOLE)]
         return entries[max(copies, default=0) :]
 
+    def additions(self, table: Table, after: str | None) -> list[str]:
+        """The folders that were appended after the given one, whether or not they were compacted since."""
+        return [entry for entry in self._finished(table.name) if entry.endswith(_ADDED) and entry > (after or "")]
+
     def usage(self, table: Table) -> Usage:
         """Number and size of the table's current data files."""
         usages = [self.folder.usage(part) for part in self.parts(table)]
@@ -142,9 +145,9 @@ class Store:
             rows = latest(rows, table.key, [_RUN_COLUMN])
         return rows.drop(_RUN_COLUMN)
 
-    def _finished(self, table_name: str) -> list[str]:
+    def _finished(self, table_name: str, run_name: str | None = None) -> list[str]:
         names = self.folder.names(table_name)
-        finished = set(self.runs()) if names else set()
+        finished = {run_id for run_id in self.runs() if run_name in (None, _run_name(run_id))} if names else set()
         return [f"{table_name}/{name}" for name in names if _run_id(name) in finished]
 
 
@@ -185,17 +188,20 @@ class Run:
         self._start_write(table, rows, _WHOLE)
 
     def upsert(self, table: Table, rows: DataFrame, base: DataFrame | None = None) -> None:
-        """Insert or replace rows by key, writing only those rows.
+        """Insert or replace rows by key, writing only those rows unless ``is_rewrite_due``."""
+        if self.is_rewrite_due(table, has_base=base is not None):
+            self.replace(table, overlay(self.store.read(table, base), table.conform(rows), table.key))
+        else:
+            self.append(table, rows)
 
-        Now and then the whole table is written instead, so that reading it stays cheap. That is
-        also done at the first upsert on top of ``base``, after which the store holds all rows.
+    def is_rewrite_due(self, table: Table, has_base: bool) -> bool:
+        """Whether to write a table with a key whole instead of adding its changed rows.
+
+        That is done now and then, so that reading it stays cheap, and at the first change on top of
+        rows outside the store, after which the store holds them all.
         """
         nr_parts = len(self.store.parts(table))
-        if nr_parts < MAX_PENDING_UPSERTS and (nr_parts or base is None):
-            self.append(table, rows)
-        else:
-            current = self.store.read(table, base)
-            self.replace(table, overlay(current, table.conform(rows), table.key))
+        return nr_parts >= MAX_PENDING_UPSERTS or (has_base and not nr_parts)
 
     def put_document(self, name: str, document: Any) -> None:
         """Write a new version of a small JSON document."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snowtrawl.plans.ordering import block_levels, number_rows, number_within, over_earlier_rows
 from snowtrawl.plans.pruning import MAX_LISTED_KEYS, prune_to_keys
-from snowtrawl.plans.scratch import Scratch, scratch_path
+from snowtrawl.plans.scratch import Scratch, scratch_root
 from snowtrawl.plans.skew import hot_keys, skew_join
 from snowtrawl.plans.versions import latest
 from snowtrawl.queries import collection, edges, frontier, privacy, reports
@@ -46,6 +46,14 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, large_scale):
     assert max(sizes) < 9000 / 5
 
 
+@pytest.mark.parametrize(("partitions", "nr_hot"), [(8, 0), (2000, 1)])
+def test_the_share_that_makes_a_key_hot_follows_the_partitions(spark, partitions, nr_hot):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(hot_keys(session.range(50_000).selectExpr("if(id % 1000 = 0, 0, id) AS key"), ["key"])) == nr_hot
+
+
 def test_joins_that_salting_would_break_are_refused(large_scale, skewed):
     with pytest.raises(TypeError, match="same types"):
         skew_join(skewed, skewed.selectExpr("int(key) AS key"), "key", spread_by=["id"])
@@ -129,6 +137,6 @@ def test_a_cluster_must_name_a_shared_folder():
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     shared = session_on_cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_path(shared, "x").startswith("hdfs:///shared/snowtrawl-x-")
+    assert scratch_root(shared) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(session_on_cluster(), "x")
+        scratch_root(session_on_cluster())
