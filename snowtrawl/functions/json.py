@@ -15,6 +15,9 @@ _FITS = {
     "int": "= 'BIGINT'",
     "bigint": "= 'BIGINT'",
     "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+    "array": "LIKE 'ARRAY%'",
+    "map": "LIKE 'OBJECT%'",
+    "struct": "LIKE 'OBJECT%'",
 }
 
 
@@ -39,13 +42,14 @@ def json_field(path: str, kind: str, document: str = "document") -> Column:
     """The value at a dotted path, or null if it is missing or its JSON type does not fit ``kind``.
 
     Nothing is coerced: "7" and 7.5 are not integers, and 7 is not a string. A timestamp is read
-    from ISO text. An empty path stands for the document itself.
+    from ISO text, and the contents of an array, map or struct are cast. An empty path stands for the
+    document itself.
     """
     at = f"{document}, '$.{path}'" if path else f"{document}, '$'"
     if kind == "timestamp":
         fits = rf"try_variant_get({at}, 'string') RLIKE r'^\d{{4}}-\d\d-\d\d'"
     else:
-        fits = f"schema_of_variant(try_variant_get({at})) {_FITS[kind]}"
+        fits = f"schema_of_variant(try_variant_get({at})) {_FITS[kind.partition('<')[0]]}"
     return F.expr(f"if({fits}, try_variant_get({at}, '{kind}'), NULL)")
 
 

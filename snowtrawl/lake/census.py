@@ -29,14 +29,14 @@ _OPEN_NODE = """inline(
 
 
 def field_census(records: DataFrame, by: Sequence[str], scratch: Scratch) -> DataFrame:
-    """``nr_values`` by group, ``path`` and ``kind``, for payloads that are JSON objects.
+    """``nr_values`` by group, ``path`` and ``kind``, for records whose ``document`` is an object.
 
     A path is a list of names, in which null stands for the elements of an array. The kinds are
     bigint, double, boolean, string, object, array and void (JSON null). Records of the same shape
     are counted together first, so only one of each is taken apart.
     """
-    shapes = records.groupBy(*by, F.expr("xxhash64(schema_of_variant(parse_json(payload)))")).agg(
-        *exprs("count(*) AS nr_values", "parse_json(min(payload)) AS value")
+    shapes = records.groupBy(*by, F.expr("xxhash64(schema_of_variant(document))")).agg(
+        *exprs("count(*) AS nr_values", "first(document) AS value")
     )
     nodes = shapes.selectExpr(
         *by, "nr_values", "CAST(array() AS array<string>) AS path", "'void' AS kind", "value"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,25 @@ FIELD_CENSUS = Table(
 LAKE_REJECTS = Table("lake_rejects", REJECTED_RECORDS.columns)
 
 
-def load_records(run: Run, records: DataFrame, route_field: str = ROUTE_FIELD) -> None:
+def load_records(
+    run: Run, records: DataFrame, route_field: str = ROUTE_FIELD, variant_paths: Sequence[str] = ()
+) -> None:
     """Append each of some distinct records to the table it names, or quarantine it.
 
-    The batch is first split by table on storage, so that each table reads only its own share.
+    The batch is parsed once and split by table on storage, so that each table reads only its share.
+
+    Args:
+        variant_paths: Dotted paths of objects that use data as field names. Each is stored whole in
+            one variant column, and its fields do not become columns.
     """
     routed = run.scratch.keep(route_records(records, route_field), partition_by=["table_name"])
     run.append(LAKE_REJECTS, routed.where("table_name IS NULL"))
     accepted = routed.where("table_name IS NOT NULL")
     census = field_census(accepted, ["table_name"], run.scratch)
     run.append(FIELD_CENSUS, census)
+    for names in (path.split(".") for path in variant_paths):
+        is_inside = F.slice("path", 1, len(names)).eqNullSafe(F.lit(names)) & (F.size("path") > len(names))
+        census = census.where(~is_inside)
     Lake(run.store).append(run, accepted, census)
 
 

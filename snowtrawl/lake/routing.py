@@ -14,13 +14,13 @@ _SAFE_NAME = r"\A[a-z0-9][a-z0-9_-]{0,127}\z"
 
 
 def route_records(records: DataFrame, route_field: str = ROUTE_FIELD) -> DataFrame:
-    """Add ``table_name``, the route field in lower case, or else a ``reject_reason``."""
+    """Add the parsed ``document`` and ``table_name``, the route field in lower case, or a ``reject_reason``."""
     name = F.lower(json_field(route_field, "string"))
     return (
         with_document(records)
         .withColumn("table_name", F.when(name.rlike(_SAFE_NAME), name))
         .selectExpr(
-            "* EXCEPT (document)",
+            "*",
             """CASE WHEN document IS NULL THEN 'malformed'
                     WHEN table_name IS NULL THEN 'bad_table' END AS reject_reason""",
         )

@@ -23,8 +23,11 @@ _SCALAR_TYPES = {
     "boolean": T.BooleanType(),
     "string": T.StringType(),
     "void": T.StringType(),
+    "number": T.VariantType(),
     "mixed": T.VariantType(),
 }
+# What readers are given in place of those variants.
+PLAIN_TYPES = {"number": T.DoubleType(), "mixed": T.StringType()}
 
 
 @dataclass
@@ -35,6 +38,7 @@ class Field:
     kinds: set[str] = field(default_factory=set)
     fields: dict[str, Field] = field(default_factory=dict)
     element: Field | None = None
+    _taken_columns: set[str] = field(default_factory=lambda: {RECORD_COLUMN})
 
     @classmethod
     def tree(cls, findings: Iterable[Finding]) -> Field:
@@ -49,11 +53,15 @@ class Field:
 
     @property
     def kind(self) -> str:
-        """The narrowest kind that holds all values. Mixed values are stored as variants."""
+        """The narrowest kind that holds all values.
+
+        Integers beside fractions are a ``number``, and any other mix is ``mixed``. Both are stored as
+        variants, in which every value keeps its own JSON type and all its digits.
+        """
         if not self.kinds:
             return "void"
         if self.kinds == {"bigint", "double"}:
-            return "double"
+            return "number"
         kind, *others = self.kinds
         lacks_contents = (kind == "object" and not self.fields) or (kind == "array" and not self.element)
         return "mixed" if others or lacks_contents else kind
@@ -68,21 +76,21 @@ class Field:
             return f"struct<{', '.join(children)}>"
         return self.data_type().simpleString()
 
-    def data_type(self, json_names: bool = False, mixed_as_text: bool = False) -> T.DataType:
+    def data_type(self, json_names: bool = False, plain: bool = False) -> T.DataType:
         """The Spark type, with struct fields under their column names or their names in JSON."""
         if self.kind == "array":
-            return T.ArrayType(self.element.data_type(json_names, mixed_as_text))
+            return T.ArrayType(self.element.data_type(json_names, plain))
         if self.kind == "object":
             struct = T.StructType()
             for name, child in self.fields.items():
-                struct.add(name if json_names else child.column, child.data_type(json_names, mixed_as_text))
+                struct.add(name if json_names else child.column, child.data_type(json_names, plain))
             return struct
-        return T.StringType() if self.kind == "mixed" and mixed_as_text else _SCALAR_TYPES[self.kind]
+        return PLAIN_TYPES[self.kind] if plain and self.kind in PLAIN_TYPES else _SCALAR_TYPES[self.kind]
 
-    def has_kind(self, kind: str) -> bool:
-        """Whether this field or any below it is of that kind."""
+    def has_kind(self, *kinds: str) -> bool:
+        """Whether this field or any below it is of one of the kinds."""
         below = [*self.fields.values(), *filter(None, [self.element])]
-        return self.kind == kind or any(child.has_kind(kind) for child in below)
+        return self.kind in kinds or any(child.has_kind(*kinds) for child in below)
 
     def convert(self, value: Column) -> Column:
         """Convert a variant or a scalar to this field's type."""
@@ -104,10 +112,6 @@ class Field:
             return F.when(value.isNotNull(), F.struct(*children))
         if earlier.kind in ("object", "array"):
             return F.to_variant_object(value.cast(earlier.data_type(json_names=True)))
-        if earlier.kind == "double":
-            # Whole numbers may have been integers before the column was widened.
-            whole = F.when(value == F.rint(value), value.try_cast("bigint"))
-            return F.coalesce(self.convert(whole), self.convert(value))
         return self.convert(value)
 
     def _child(self, name: str | None) -> Field:
@@ -120,8 +124,8 @@ class Field:
 
     def _free_column_name(self, name: str) -> str:
         """JSON names may hold anything and differ only in case; column names may not."""
-        taken = {RECORD_COLUMN, *(child.column.casefold() for child in self.fields.values())}
         column = re.sub(r"\W", "_", name) or "_"
-        while column.casefold() in taken:
+        while column.casefold() in self._taken_columns:
             column += "_"
+        self._taken_columns.add(column.casefold())
         return column

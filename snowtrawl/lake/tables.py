@@ -4,32 +4,27 @@ Whenever a table's schema changes, later batches go to a new *generation* of Par
 files are never rewritten; a read converts each generation to the current schema and stacks them.
 
 Next to its fields, every row has the struct ``_record`` that says which record it came from. If
-typed columns might not hold all of a record exactly, ``_record.payload`` keeps the original text.
+a number in it may have more digits than a double, ``_record.payload`` keeps the original text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import quoted, union_all
+from snowtrawl.functions.columns import quoted, sql_type, union_all
 from snowtrawl.functions.json import json_field
-from snowtrawl.lake.schema import RECORD_COLUMN, Field, Finding
+from snowtrawl.lake.schema import PLAIN_TYPES, RECORD_COLUMN, Field, Finding
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 
 CATALOG = "lake_catalog"
 
-# Limits on typed columns, against records that use data as names. What lies beyond them stays
-# in the row, in the original payload or as a variant. Below 1000, Spark applies the first limit
-# before the shuffle.
-MAX_FINDINGS_PER_TABLE = 999
-MAX_DEPTH = 16
-# A batch with more findings than this names so many tables that its route field must be wrong.
-MAX_FINDINGS_PER_BATCH = 200_000
-
 # A number with this many digits may be more precise than a double.
 _LONG_NUMBER = "[0-9.]{16}"
 _RECORD_TYPE = """struct<topic: string, partition_nr: int, record_offset: bigint,
@@ -37,22 +32,22 @@ _RECORD_TYPE = """struct<topic: string, partition_nr: int, record_offset: bigint
 
 
 class Lake:
-    """The lake tables of a store, as of the moment this object was made.
+    """The lake tables of a store. Each is seen as it was when this object first looked at it.
 
-    For each table the catalog lists the (path, kind) findings in order of discovery, and for each
-    generation how many of them were known when it began.
+    The catalog has one document per table. It lists the (path, kind) findings in order of discovery,
+    and for each generation how many of them were known when it began.
     """
 
     def __init__(self, store: Store):
         self.store = store
-        self._catalog: dict[str, dict] = store.read_document(CATALOG) or {}
+        self._entry = cache(lambda name: store.read_document(f"{CATALOG}/{name}"))
 
     def table_names(self) -> list[str]:
-        return sorted(self._catalog)
+        return [name for name in self.store.folder.names(CATALOG) if self._entry(name)]
 
     def schemas(self, name: str) -> list[Field]:
         """The schema of each of a table's generations, oldest first."""
-        entry = self._catalog[name]
+        entry = self._entry(name)
         return [Field.tree(entry["findings"][:known]) for known in entry["generations"]]
 
     def generations(self, name: str) -> list[Table]:
@@ -65,26 +60,22 @@ class Lake:
         Args:
             census: The ``field_census`` of the same records, by ``table_name``.
         """
-        catalog = dict(self._catalog)
-        for name, findings in _findings_by_table(census).items():
-            entry = catalog.get(name, {"findings": [], "generations": []})
+        for name, findings in _findings_by_table(census):
+            entry = self._entry(name) or {"findings": [], "generations": []}
             known = [(tuple(path), kind) for path, kind in entry["findings"]]
             merged = list(dict.fromkeys(known + findings))
-            kept = merged[:MAX_FINDINGS_PER_TABLE]
-            generations = sorted({*entry["generations"], len(kept)})
-            catalog[name] = {"findings": kept, "generations": generations}
-
-            schema = Field.tree(kept)
-            own_records = records.where(F.col("table_name") == name)
-            rows = _typed_rows(own_records, schema, is_complete=len(kept) == len(merged))
+            generations = sorted({*entry["generations"], len(merged)})
+            if merged != known:
+                run.put_document(f"{CATALOG}/{name}", {"findings": merged, "generations": generations})
+            schema = Field.tree(merged)
+            rows = _typed_rows(records.where(F.col("table_name") == name), schema)
             run.append(_generation(name, len(generations) - 1, schema), rows)
-        if catalog != self._catalog:
-            run.put_document(CATALOG, catalog)
 
-    def read(self, name: str, mixed_as_text: bool = True) -> DataFrame:
+    def read(self, name: str, plain: bool = True) -> DataFrame:
         """All rows of a table under its current schema.
 
-        A field whose values have different JSON types is given as text, or else as a variant.
+        A field with both integers and fractions is given as a double, and one with any other mix of
+        JSON types as text. Without ``plain``, both are variants.
         """
         schemas = self.schemas(name)
         fields = schemas[-1].fields
@@ -97,9 +88,9 @@ class Lake:
             }
             parts.append(self.store.read(table).withColumns(changed))
         shown = {
-            field.column: F.col(quoted(field.column)).cast(field.data_type(mixed_as_text=mixed_as_text))
+            field.column: F.col(quoted(field.column)).cast(field.data_type(plain=plain))
             for field in fields.values()
-            if field.has_kind("mixed")
+            if field.has_kind(*PLAIN_TYPES)
         }
         return union_all(*parts).withColumns(shown)
 
@@ -107,11 +98,11 @@ class Lake:
         """``_record`` and chosen fields as fixed types, whatever the schema has grown into.
 
         Args:
-            fields: Column name to (dotted JSON path, scalar type). The column is null where the
-                field is missing or its value does not fit the type.
+            fields: Column name to (dotted JSON path, type). The column is null where the field is
+                missing or its value does not fit the type, as in ``json_field``.
         """
-        if name in self._catalog:
-            rows, schema = self.read(name, mixed_as_text=False), self.schemas(name)[-1]
+        if self._entry(name):
+            rows, schema = self.read(name, plain=False), self.schemas(name)[-1]
         else:
             rows, schema = _generation(name, 0, Field()).empty(self.store.spark), Field()
         columns = (_typed_field(schema, *wanted).alias(alias) for alias, wanted in fields.items())
@@ -126,17 +117,11 @@ def filled_fields(rows: DataFrame) -> Column:
     return F.expr(f"coalesce({in_payload}, size(array_remove(array({filled}), false)))")
 
 
-def _findings_by_table(census: DataFrame) -> dict[str, list[Finding]]:
-    """Collect each table's findings, shallow and common ones first, one more than can be kept."""
-    rank = "row_number() OVER (PARTITION BY table_name ORDER BY size(path), nr_values DESC, path, kind)"
-    ranked = census.where(f"size(path) <= {MAX_DEPTH}").withColumn("rank", F.expr(rank))
-    rows = ranked.where(f"rank <= {MAX_FINDINGS_PER_TABLE + 1}").orderBy("rank").take(MAX_FINDINGS_PER_BATCH + 1)
-    if len(rows) > MAX_FINDINGS_PER_BATCH:
-        raise ValueError("the records name too many tables; check the route field")
-    findings = defaultdict(list)
-    for row in rows:
-        findings[row.table_name].append((tuple(row.path), row.kind))
-    return findings
+def _findings_by_table(census: DataFrame) -> Iterator[tuple[str, list[Finding]]]:
+    """Fetch the findings of one table after the other, shallow and common ones first."""
+    rows = census.orderBy("table_name", F.size("path"), F.desc("nr_values"), "path", "kind").toLocalIterator()
+    for name, found in groupby(rows, attrgetter("table_name")):
+        yield name, [(tuple(row.path), row.kind) for row in found]
 
 
 def _generation(name: str, number: int, schema: Field) -> Table:
@@ -144,15 +129,11 @@ def _generation(name: str, number: int, schema: Field) -> Table:
     return Table(f"lake/{name}/v{number}", {RECORD_COLUMN: _RECORD_TYPE, **columns})
 
 
-def _typed_rows(records: DataFrame, schema: Field, is_complete: bool) -> DataFrame:
-    if not is_complete:
-        original = "payload"
-    elif schema.has_kind("double"):
-        original = f"if(payload RLIKE '{_LONG_NUMBER}', payload, NULL)"
-    else:
-        original = "string(NULL)"
+def _typed_rows(records: DataFrame, schema: Field) -> DataFrame:
+    may_round = f"payload RLIKE '{_LONG_NUMBER}'" if schema.has_kind("double", "number") else "false"
+    original = f"if({may_round}, payload, NULL)"
     origin = f"struct(topic, partition_nr, record_offset, record_ts, record_key, {original})"
-    row = schema.convert(F.parse_json("payload"))
+    row = schema.convert(F.col("document"))
     return records.select(F.expr(f"{origin} AS {RECORD_COLUMN}"), F.inline(F.array(row)))
 
 
@@ -162,10 +143,11 @@ def _typed_field(schema: Field, path: str, kind: str) -> Column:
         field = field.fields[names.pop(0)]
         columns.append(quoted(field.column))
     value = ".".join(columns)
-    if field.kind == "mixed":
+    if field.kind in PLAIN_TYPES:
         return json_field(".".join(names), kind, value)
+    if not names and field.kind in ("object", "array") and "<" in kind:
+        as_written = f"CAST({value} AS {sql_type(field.data_type(json_names=True))})"
+        return json_field("", kind, f"to_variant_object({as_written})")
     if not names and (field.kind == kind or (field.kind, kind) == ("bigint", "double")):
         return F.expr(f"CAST({value} AS {kind})")
-    if not names and (field.kind, kind) == ("double", "bigint"):
-        return F.expr(f"if({value} = rint({value}), try_cast({value} AS bigint), NULL)")
     return F.lit(None).cast(kind)
