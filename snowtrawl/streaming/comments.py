@@ -78,8 +78,11 @@ def illustrate(workspace: Workspace, fetched: DataFrame) -> StreamJob:
 def unify(
     store: Store, label_records: DataFrame, image_records: DataFrame, holding_time: timedelta = HOLDING_TIME
 ) -> StreamJob:
-    """Publish a comment once, as soon as two of its halves lie within the holding time."""
-    pairs = _pairs_in_time(comments.read_halves(label_records.unionByName(image_records)), holding_time)
+    """Publish a comment once, as soon as two of its halves lie within the holding time.
+
+    A half is let go only when both streams have moved past it, so either may lag by any time.
+    """
+    pairs = _pairs_in_time(comments.read_halves(label_records), comments.read_halves(image_records), holding_time)
 
     def write(run: Run, batch: DataFrame) -> None:
         found = run.scratch.keep(batch.groupBy("uuid").agg(F.expr("min(struct(label, image)) AS pair")))
@@ -91,7 +94,7 @@ def unify(
     return StreamJob("unify-comments", store, pairs, write, "update")
 
 
-def _pairs_in_time(halves: DataFrame, holding_time: timedelta) -> DataFrame:
+def _pairs_in_time(labels: DataFrame, images: DataFrame, holding_time: timedelta) -> DataFrame:
     """At least one (uuid, label, image) row for every UUID whose halves come close enough in time.
 
     A stream-stream join would pair every repeat of one half with every repeat of the other. Here
@@ -111,9 +114,10 @@ def _pairs_in_time(halves: DataFrame, holding_time: timedelta) -> DataFrame:
         after = f"min(if({half} IS NOT NULL AND NOT {is_early}, {timed}, NULL))"
         return f"array({before}, {after})"
 
+    # With a watermark of its own on each stream, Spark goes by the one that is further behind.
+    labels, images = (each.where("uuid IS NOT NULL").withWatermark("record_ts", hold) for each in (labels, images))
     return (
-        halves.where("uuid IS NOT NULL")
-        .withWatermark("record_ts", hold)
+        labels.unionByName(images)
         .withColumn("window", F.window("record_ts", span, hold))
         .groupBy("uuid", "window")
         .agg(

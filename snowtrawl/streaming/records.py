@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs
 from snowtrawl.functions.json import with_document
 from snowtrawl.lake.loading import load_records
 from snowtrawl.lake.routing import ROUTE_FIELD
-from snowtrawl.operators.records import distinct_records
+from snowtrawl.operators.records import RECORD_KEY
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import LAKE_TOPICS, on_topics
 from snowtrawl.streaming.job import COMMIT_INTERVAL_SECONDS, StreamJob
+from snowtrawl.streaming.offsets import first_deliveries
 
 THROUGHPUT = Table(
     "topic_throughput",
@@ -36,11 +35,20 @@ def lake_sink(
     records: DataFrame,
     topics: Sequence[str] = LAKE_TOPICS,
     route_field: str = ROUTE_FIELD,
+    variant_paths: Sequence[str] = (),
+    name: str = "lake-sink",
 ) -> StreamJob:
-    """Land every record of the topics once, in the lake table that it names."""
-    distinct = distinct_records(on_topics(records, *topics))
-    write = partial(load_records, route_field=route_field)
-    return StreamJob("lake-sink", store, distinct, write)
+    """Land every record of the topics once, in the lake table that it names.
+
+    Args:
+        variant_paths: See ``load_records``.
+        name: Tells sinks apart that feed one store from different sources.
+    """
+
+    def write(run: Run, batch: DataFrame) -> None:
+        load_records(run, first_deliveries(run, batch, name), route_field, variant_paths)
+
+    return StreamJob(name, store, on_topics(records, *topics), write)
 
 
 def topic_throughput(
@@ -48,27 +56,22 @@ def topic_throughput(
 ) -> StreamJob:
     """Keep each topic's records, bytes and unreadable payloads per time window current.
 
-    There is no watermark, because a record that comes days late still belongs to its own window.
+    Each batch is added to the stored windows, so a record that comes days late counts in its own.
     """
-    measured = distinct_records(
-        with_document(records),
-        "record_ts",
-        "coalesce(octet_length(payload), 0) AS payload_bytes",
-        "document IS NULL AS is_malformed",
-    )
-    windows = (
-        measured.groupBy("topic", F.window("record_ts", f"{window_seconds} seconds"))
-        .agg(
-            *exprs(
-                "count(*) AS nr_records",
-                "sum(payload_bytes) AS payload_bytes",
-                "count_if(is_malformed) AS nr_malformed",
-            )
-        )
-        .withColumn("window_start", F.col("window.start"))
-    )
+    key, figures = list(THROUGHPUT.key), [name for name in THROUGHPUT.columns if name not in THROUGHPUT.key]
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in figures))
 
-    def write(run: Run, changed: DataFrame) -> None:
-        run.upsert(THROUGHPUT, changed)
+    def write(run: Run, batch: DataFrame) -> None:
+        measured = with_document(batch).selectExpr(
+            *RECORD_KEY,
+            f"window(record_ts, '{window_seconds} seconds').start AS window_start",
+            "1L AS nr_records",
+            "coalesce(octet_length(payload), 0) AS payload_bytes",
+            "int(document IS NULL) AS nr_malformed",
+        )
+        added = totals(first_deliveries(run, measured, "throughput"))
+        run.upsert(THROUGHPUT, totals(added.union(store.read(THROUGHPUT).join(added, key, "left_semi"))))
 
-    return StreamJob("throughput", store, windows, write, "update")
+    return StreamJob("throughput", store, records, write)

@@ -1,45 +1,64 @@
-"""Feeding a landed table through a streaming job, to build its output from history."""
+"""Feeding landed tables through a streaming job, to build its output from history."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import input_bytes
 from snowtrawl.session import shuffle_partitions
+from snowtrawl.sources.files import Folder
 from snowtrawl.streaming.job import StreamJob, batch_bytes
 
 # Every state partition is a database with checkpoint files of its own, and adaptive execution does
 # not merge them. So a small history is given fewer than the session's shuffle partitions.
 MIN_BYTES_PER_STATE_PARTITION = 1024 * 1024
-# Beyond this, periods grow instead of becoming more.
-MAX_PERIODS = 1000
 
 
 def replay(history: DataFrame, time_column: str, make_job: Callable[[DataFrame], StreamJob]) -> None:
-    """Deliver all rows of a stored table unchanged, in consecutive periods of about equal size.
+    """Deliver all rows of a stored table unchanged and in order of time, in periods of equally many rows.
 
-    Each period is one micro-batch, and there are at least two. The job is stopped after each and
-    resumes from its checkpoint for the next.
+    There are at least two periods, and as many as keep each within the size of a micro-batch. The job
+    is stopped after each and resumes from its checkpoint for the next.
     """
-    spark, size = history.sparkSession, input_bytes(history)
+    replay_side_by_side([history], time_column, make_job)
+
+
+def replay_side_by_side(histories: Sequence[DataFrame], time_column: str, make_job: Callable[..., StreamJob]) -> None:
+    """Like ``replay``, for a job with one source per table. Each is cut at times of its own."""
+    spark, size = histories[0].sparkSession, sum(map(input_bytes, histories))
     partitions = min(size // MIN_BYTES_PER_STATE_PARTITION + 1, shuffle_partitions(spark))
-    nr_periods = min(max(2, math.ceil(size / batch_bytes(spark))), MAX_PERIODS)
-    with Scratch(spark, "inbox") as inbox:
-        for period in _periods(history, time_column, nr_periods):
-            inbox.keep(history.where(period))
-            arrivals = spark.readStream.schema(history.schema).parquet(inbox.path, recursiveFileLookup=True)
-            make_job(arrivals).start(None, {"spark.sql.shuffle.partitions": str(partitions)}).awaitTermination()
-
-
-def _periods(history: DataFrame, time_column: str, parts: int) -> list[str]:
-    """SQL conditions that cut all of time at estimated quantiles."""
-    shares = ", ".join(str(part / parts) for part in range(parts))
-    quantiles = f"percentile_approx(unix_micros({time_column}), array({shares}), {50 * parts})"
-    cuts = (history.selectExpr(quantiles).first()[0] or [])[1:]
-    before = ["false", *(f"{time_column} < timestamp_micros({cut})" for cut in cuts), "true"]
-    return [f"NOT ({start}) AND {end}" for start, end in pairwise(before)]
+    nr_periods = max(2, math.ceil(size / batch_bytes(spark)))
+    with Scratch(spark, "replay") as scratch:
+        sources = [_Source(Folder(spark, f"{scratch.path}/{nr}"), history) for nr, history in enumerate(histories)]
+        for source in sources:
+            source.stage(time_column, nr_periods, partitions)
+        for period in range(nr_periods):
+            job = make_job(*(source.deliver(period) for source in sources))
+            job.start(None, {"spark.sql.shuffle.partitions": str(partitions)}).awaitTermination()
+
+
+class _Source:
+    """A table that is written once, split by period, and whose periods then move into an inbox."""
+
+    def __init__(self, folder: Folder, history: DataFrame):
+        self._folder, self._history = folder, history
+        folder.create("inbox/_created")
+
+    def stage(self, time_column: str, nr_periods: int, files_per_period: int) -> None:
+        # The hash lets a period end among the rows of one instant, however many they are.
+        order = time_column, F.xxhash64(*self._history.columns)
+        ranges = self._history.repartitionByRange(nr_periods * files_per_period, *order)
+        periods = ranges.withColumn("_period", F.expr(f"spark_partition_id() DIV {files_per_period}"))
+        periods.write.partitionBy("_period").parquet(f"{self._folder.path}/staged")
+
+    def deliver(self, period: int) -> DataFrame:
+        """Let a period arrive, and return the stream of all that has."""
+        if self._folder.exists(f"staged/_period={period}"):
+            self._folder.move(f"staged/_period={period}", f"inbox/{period}")
+        reader = self._history.sparkSession.readStream.schema(self._history.schema)
+        return reader.parquet(f"{self._folder.path}/inbox", recursiveFileLookup=True)

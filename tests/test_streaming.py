@@ -9,9 +9,11 @@ import pytest
 
 from snowtrawl.jobs.comment_flow import unify_records
 from snowtrawl.jobs.training import train_hate_speech
-from snowtrawl.streaming import comments, messages, records
+from snowtrawl.plans.skew import input_bytes
+from snowtrawl.streaming import comments, messages, records, replay
 from snowtrawl.streaming.frontier import frontier_updates
-from snowtrawl.streaming.job import file_stream
+from snowtrawl.streaming.job import StreamJob, file_stream
+from snowtrawl.streaming.offsets import SEEN_OFFSETS, first_deliveries
 from snowtrawl.tables import (
     COMMENTS,
     FRONTIER,
@@ -182,3 +184,49 @@ def test_halves_pair_within_the_holding_time_once_and_are_then_let_go(store, fee
     assert tuples(store.read(PAIRED_COMMENTS), "uuid", "label", "image_path") == [("in_time", start, limit)]
     assert len(published(store, "unified_comments")) == 1
     assert stream.query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_labels_that_lag_by_six_hours_still_find_their_images(spark, store, tmp_path):
+    def arrive(topic, **times):
+        rows = [record(f"comment_{topic}", 0, {"uuid": uuid}, f"2024-06-01 {time}") for uuid, time in times.items()]
+        frame(spark, RECORDS, rows).write.parquet(str(tmp_path / topic), mode="append")
+
+    def held_windows():
+        sources = (file_stream(spark, RECORDS, str(tmp_path / topic)) for topic in ("labels", "images"))
+        query = comments.unify(store, *sources).start(None, {"spark.sql.shuffle.partitions": "1"})
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    (tmp_path / "labels").mkdir()
+    arrive("images", early="10:00", lonely="10:01", late="16:00")
+    assert held_windows() == 6
+    arrive("labels", early="10:05", late="16:05")
+    arrive("images", later="22:00")
+    assert held_windows() == 4
+    assert values(store.read(PAIRED_COMMENTS), "uuid") == ["early", "late"]
+
+
+def test_seen_offsets_take_one_row_per_block(spark, store):
+    def deliver(offsets):
+        with store.begin("batch") as run:
+            batch = frame(spark, RECORDS, [record("sync", offset, None) for offset in offsets])
+            return values(first_deliveries(run, batch, "test"), "record_offset")
+
+    first = [-1, *range(0, 40_000, 2)]
+    assert deliver(first * 2) == first
+    assert deliver([-1, 7, 32_767, 32_768, 2**62]) == [7, 32_767, 2**62]
+    assert deliver([6, 7, 2**62]) == []
+    assert store.read(SEEN_OFFSETS.under("consumers/test")).count() == 4
+
+
+def test_replay_keeps_the_order_of_time_and_splits_a_crowded_instant(spark, store, scratch, monkeypatch):
+    history = scratch.keep(spark.range(600).selectExpr("id", "timestamp_seconds(greatest(id, 400)) AS time"))
+    monkeypatch.setattr(replay, "batch_bytes", lambda _: input_bytes(history) // 3 + 1)
+    batches = []
+
+    def make_job(rows):
+        return StreamJob("test", store, rows, lambda _, batch: batches.append(values(batch, "time")))
+
+    replay.replay(history, "time", make_job)
+    assert [time for batch in batches for time in batch] == values(history, "time")
+    assert len(batches) == 3 and max(map(len, batches)) < 300
