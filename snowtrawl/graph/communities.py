@@ -1,10 +1,11 @@
-"""Communities by parallel greedy modularity agglomeration.
+"""Communities by modularity (Blondel, Guillaume, Lambiotte and Lefebvre, 2008), with all moves in parallel.
 
-Every vertex starts as its own community. At each level, many communities at once join the
-neighbour with which they gain the most modularity, and the graph is contracted. This goes on until
-no two neighbours would gain from merging. Two properties follow:
+Every vertex starts as its own community. Single vertices and whole communities then take turns at
+moving to the neighbour that suits them best, so an early mistake can be undone, until modularity
+stops rising. At the end communities are split into their connected parts, and neighbours are merged
+until no two would gain from it. Two properties follow from that last step:
 
-* a community is connected, because it only ever absorbs neighbours;
+* a community is connected, because a connected part only ever absorbs neighbours;
 * modularity is at least that of the connected components, because merging all communities of a
   component would add up pairwise gains of which none is positive.
 
@@ -14,15 +15,24 @@ merging two communities gains in proportion to ``total * edges between them - vo
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs
-from snowtrawl.graph.adjacency import both_directions
+from snowtrawl.functions.columns import exprs, with_exprs
+from snowtrawl.graph.adjacency import Adjacency, both_directions
+from snowtrawl.graph.components import component_labels
 from snowtrawl.graph.contraction import at_both_ends, final_labels, with_group_totals
 from snowtrawl.plans.scratch import Scratch, materialise
 from snowtrawl.plans.skew import skew_join
 
+# A rise in modularity below this does not count.
+MIN_GAIN = 1e-3
+# If all vertices moved at once, neighbours would keep trading places.
+MOVING_PERCENT = 70
+
 
 def communities(edges: DataFrame) -> DataFrame:
     """Every vertex that has a neighbour, with the lowest id and the size of its community."""
@@ -30,17 +40,88 @@ def communities(edges: DataFrame) -> DataFrame:
         graph, total = scratch.count(both_directions(edges).selectExpr("*", "1L AS weight"))
         degrees = graph.groupBy("source").count()
         labels = scratch.keep(degrees.selectExpr("source AS id", "source AS label", "count AS volume"))
-        levels = [labels]
-        while True:
-            graph, found = scratch.measure(_contract(graph, labels, total), "any(gain > 0) AS gains")
-            if not found["gains"]:
-                break
-            labels = scratch.keep(_choose_merges(graph, seed=len(levels)))
-            levels.append(labels)
+        labels = _Mover(total, scratch).optimise(scratch.keep(_contract(graph, labels, total)), labels)
+        levels = _merge_neighbours(graph, _connected_parts(graph, labels, scratch), total, scratch)
         members = materialise(final_labels(levels, scratch), "members")
     return with_group_totals(members, "min(id) AS community_id", "count(*) AS community_size")
 
 
+class _Mover:
+    """Improves (id, label, volume) rows on graphs as ``_contract`` makes them."""
+
+    def __init__(self, total: int, scratch: Scratch):
+        self._total, self._scratch, self._seeds = total, scratch, count()
+
+    def optimise(self, graph: DataFrame, labels: DataFrame) -> DataFrame:
+        with Adjacency(graph) as between_vertices:
+            labels, _ = self._move(between_vertices, labels)
+            while True:
+                groups = labels.groupBy("label").agg(F.expr("sum(volume) AS volume")).withColumn("id", F.col("label"))
+                with Adjacency(self._scratch.keep(_contract(graph, labels, self._total))) as between_groups:
+                    groups, group_gain = self._move(between_groups, self._scratch.keep(groups))
+                joined = skew_join(labels, groups.selectExpr("id AS label", "label AS host"), "label", spread_by=["id"])
+                labels, gain = self._move(between_vertices, joined.selectExpr("id", "host AS label", "volume"))
+                if group_gain + gain <= MIN_GAIN:
+                    return labels
+
+    def _move(self, graph: Adjacency, labels: DataFrame) -> tuple[DataFrame, float]:
+        """Sweep until modularity has twice failed to rise. Returns the best labels seen, and their gain."""
+        best, scores, nr_failures = labels, [], 0
+        while nr_failures < 2:
+            moved, found = self._scratch.measure(
+                self._sweep(graph, labels), "sum(CAST(fit AS decimal(38, 0))) AS fit", "any(would_move) AS would_move"
+            )
+            score, record = float(found["fit"] or 0) / max(self._total, 1) ** 2, max(scores, default=-math.inf)
+            scores.append(score)
+            best = labels if score > record else best
+            nr_failures = 0 if score > record + MIN_GAIN else nr_failures + 1
+            labels = moved.select("id", "label", "volume")
+            if not found["would_move"]:
+                break
+        return best, max(scores) - scores[0]
+
+    def _sweep(self, graph: Adjacency, labels: DataFrame) -> DataFrame:
+        """New labels, and how well each vertex ``fit`` its old one. Up to a constant, fits add up to modularity."""
+        seed = next(self._seeds)
+        volumes = labels.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
+        own = skew_join(labels, volumes, "label", spread_by=["id"])
+        offered = graph.follow(own.drop("volume")).selectExpr(
+            "id", "target_volume AS volume", "label", "label_volume", "weight", "false AS is_own"
+        )
+        fit = f"double(weight) * {self._total} - double(volume) * (label_volume - if(is_own, volume, 0))"
+        options = (
+            offered.unionByName(with_exprs(own, weight="0L", is_own="true"))
+            .groupBy("id", "volume", "label", "label_volume")
+            .agg(*exprs("sum(weight) AS weight", "any(is_own) AS is_own"))
+            .withColumn("fit", F.expr(fit))
+        )
+        choices = options.groupBy("id", "volume").agg(
+            *exprs(
+                f"max(struct(fit, is_own, xxhash64(id, label, '{seed}'), label)).label AS wanted",
+                "max(if(is_own, label, NULL)) AS label",
+                "max(if(is_own, fit, NULL)) AS fit",
+            )
+        )
+        has_turn = f"pmod(xxhash64(id, '{seed}'), 100) < {MOVING_PERCENT}"
+        return with_exprs(choices, label=f"if({has_turn}, wanted, label)", would_move="wanted <> label")
+
+
+def _connected_parts(graph: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    inner = at_both_ends(graph, labels).where("at_source.label = at_target.label")
+    parts = labels.drop("label").join(component_labels(inner, scratch), "id", "left")
+    return scratch.keep(with_exprs(parts, label="coalesce(label, id)"))
+
+
+def _merge_neighbours(graph: DataFrame, labels: DataFrame, total: int, scratch: Scratch) -> list[DataFrame]:
+    """The given labels, and those of each further level of merges until none gains."""
+    levels = [labels]
+    while True:
+        graph, found = scratch.measure(_contract(graph, levels[-1], total), "any(gain > 0) AS gains")
+        if not found["gains"]:
+            return levels
+        levels.append(scratch.keep(_choose_merges(graph, seed=len(levels))))
+
+
 def _contract(graph: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """The edges between labels, with their weight, the volumes at both ends and the gain."""
     volumes = labels.groupBy("label").agg(F.expr("sum(volume) AS volume"))

@@ -1,12 +1,17 @@
-"""Pairs of chats with similar audiences, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+"""Pairs of chats with similar audiences, by MinHash in bands (Broder, 1997; Indyk and Motwani, 1998).
 
-Order all users from rare to popular. Two audiences with a high Jaccard similarity must then share
-one of their first few users. So only rare users propose pairs, and someone who sits in a third of
-all chats proposes none that cannot reach the threshold. No qualifying pair is lost.
+Each hash picks one member of a chat, and two chats pick the same with a chance equal to their Jaccard
+similarity. Chats that agree on a whole band of hashes are candidates, and are then compared exactly.
+
+Someone who sits in a third of all chats would fill whole bands of many small ones. But two similar
+chats share a known least number of members, so most of their common bands have a pick outside the
+most popular half of that number. Only such bands propose pairs, and there are enough bands to make up.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,29 +23,34 @@ from snowtrawl.plans.skew import skew_join
 TIERS_PER_DOUBLING = 2
 SLICES_PER_TIER = 1024
 
+# A band is as wide as lets a pair on the threshold agree on it with about this chance.
+BAND_CHANCE = 1 / 8
+MAX_BAND_WIDTH = 8
+
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _MARGIN = 1e-9
 
 
-def similar_audiences(memberships: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Pairs ``channel_a < channel_b`` whose Jaccard ``similarity`` reaches the threshold.
+def similar_audiences(memberships: DataFrame, threshold: float = 0.5, miss_rate: float = 0.001) -> DataFrame:
+    """Pairs ``channel_a < channel_b`` whose exact Jaccard ``similarity`` reaches the threshold.
 
     Args:
         memberships: (channel_id, user_id) rows, repeats allowed.
+        miss_rate: The most that the chance of missing a pair on the threshold may be. It falls fast above.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and the miss rate between 0 and 1")
     with Scratch(memberships.sparkSession, "audiences") as scratch:
-        distinct = scratch.keep(memberships.select("channel_id", "user_id").distinct())
-        shared = scratch.keep(_shared_members(distinct))
-        candidates = scratch.keep(_candidates(shared, threshold - _MARGIN))
-        similar = _similarities(candidates, shared).where(f"similarity >= {threshold}D")
+        members = ranked_members(memberships, scratch)
+        candidates = scratch.keep(candidate_pairs(members, threshold, miss_rate, scratch))
+        similar = _similarities(candidates, members.where("nr_chats > 1")).where(f"similarity >= {threshold}D")
         return materialise(similar, "similar-audiences")
 
 
-def _shared_members(members: DataFrame) -> DataFrame:
-    """Memberships of users who are in several chats, with the chat's ``size`` and the number of
-    its members that are in the user's tier or a later one, ``remaining``."""
+def ranked_members(memberships: DataFrame, scratch: Scratch) -> DataFrame:
+    """Distinct memberships with the user's ``nr_chats``, the chat's ``size``, and the number of its
+    members that are in the user's tier or a more popular one, ``rank``."""
+    members = scratch.keep(memberships.select("channel_id", "user_id").distinct())
     popularity = members.groupBy("user_id").agg(F.expr("count(*) AS nr_chats"))
     step = f"floor(log2(nr_chats) * {TIERS_PER_DOUBLING})"
     tier = f"{step} * {SLICES_PER_TIER} + pmod(xxhash64(user_id), {SLICES_PER_TIER}) AS tier"
@@ -52,28 +62,35 @@ def _shared_members(members: DataFrame) -> DataFrame:
             "channel_id",
             "tier",
             "sum(count) OVER (PARTITION BY channel_id) AS size",
-            "sum(count) OVER (PARTITION BY channel_id ORDER BY tier DESC) AS remaining",
+            "sum(count) OVER (PARTITION BY channel_id ORDER BY tier DESC) AS rank",
         )
     )
-    placed = tiered.where("nr_chats > 1").join(places, ["channel_id", "tier"])
-    return placed.select("user_id", "channel_id", "size", "remaining")
+    return scratch.keep(tiered.join(places, ["channel_id", "tier"]).drop("tier"))
 
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """Pairs with a common user from whom on enough members remain to reach the threshold."""
-    needed_share = threshold / (1 + threshold)
-    smaller = shared.where(f"remaining >= {2 * needed_share}D * size").selectExpr(
-        "user_id", "struct(size, channel_id) AS small", "remaining AS small_remaining"
-    )
-    larger = shared.where(f"remaining >= {threshold}D * size").selectExpr(
-        "user_id", "struct(size, channel_id) AS large", "remaining AS large_remaining"
+def candidate_pairs(members: DataFrame, threshold: float, miss_rate: float, scratch: Scratch) -> DataFrame:
+    """The pairs that agree on a band that counts for the smaller chat, which is ``channel_id``."""
+    lenient = threshold - _MARGIN
+    width = min(max(round(math.log(BAND_CHANCE, lenient)), 1), MAX_BAND_WIDTH)
+    nr_bands = math.ceil(math.log(miss_rate, 1 - lenient**width * (1 - 0.5**width)))
+
+    # The lowest bit of a hash says whether its member makes a band count.
+    least_shared = f"ceil({2 * lenient / (1 + lenient)}D * size)"
+    marked = members.selectExpr("channel_id", "size", "user_id", f"bigint(2 * rank > {least_shared}) AS counts")
+    picks = ", ".join(f"min(xxhash64({nr}, user_id) & -2 | counts)" for nr in range(width * nr_bands))
+    signatures = marked.groupBy("channel_id", "size").agg(F.expr(f"array({picks}) AS picks"))
+    bands = f"posexplode(transform(sequence(0, {nr_bands - 1}), nr -> slice(picks, nr * {width} + 1, {width})))"
+    keyed = scratch.keep(
+        signatures.selectExpr("struct(size, channel_id) AS chat", f"{bands} AS (band_nr, band)").selectExpr(
+            "chat",
+            "xxhash64(band_nr, transform(band, pick -> pick | 1)) AS band_key",
+            "exists(band, pick -> pick & 1 = 1) AS counts",
+        )
     )
+    smaller = keyed.where("counts").selectExpr("band_key", "chat AS small")
     return (
-        skew_join(larger, smaller, "user_id", spread_by=["large"])
-        .where("small < large")
-        .where(
-            f"least(small_remaining, large_remaining) >= {needed_share}D * (small.size + large.size)"
-        )
+        skew_join(keyed.selectExpr("band_key", "chat AS large"), smaller, "band_key", spread_by=["large"])
+        .where(f"small < large AND small.size >= {lenient}D * large.size")
         .selectExpr("small.channel_id", "large.channel_id AS other_id", "small.size + large.size AS sizes")
         .distinct()
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from snowtrawl.graph.adjacency import Adjacency
 from snowtrawl.graph.communities import communities
 from snowtrawl.graph.components import channel_components
-from snowtrawl.graph.overlap import similar_audiences
+from snowtrawl.graph.overlap import candidate_pairs, ranked_members, similar_audiences
 from snowtrawl.graph.pagerank import pagerank
 from snowtrawl.graph.traversal import breadth_first
 from snowtrawl.queries.graph import channel_communities
@@ -19,6 +20,7 @@ from snowtrawl.tables import FRONTIER
 from tests.support import channel, duck, frame, tuples
 
 EDGES = "source bigint, target bigint"
+MEMBERSHIPS = "channel_id bigint, user_id bigint"
 
 
 def undirected(pairs):
@@ -115,6 +117,40 @@ def test_communities_fit_the_sample_better_than_languages_do(spark, sample_dir):
     assert modularity(pairs, found.get) > modularity(pairs, languages.get) + 0.2
 
 
+def planted_graph(nr_vertices, nr_edges, nr_groups, inner_share):
+    """A random graph in which a vertex's group is its id modulo the number of groups."""
+    chance, pairs = random.Random(nr_vertices), set()
+    while len(pairs) < nr_edges:
+        one = chance.randrange(nr_vertices)
+        step = nr_groups if chance.random() < inner_share else 1
+        pairs |= undirected([(one, chance.randrange(one % step, nr_vertices, step))])
+    return pairs
+
+
+def test_communities_reach_the_modularity_of_planted_groups(spark):
+    def surplus(shape):
+        pairs = planted_graph(*shape)
+        found = checked_communities(communities(frame(spark, EDGES, list(pairs))), pairs)
+        return modularity(pairs, found.get) - modularity(pairs, lambda id: id % shape[2])
+
+    with ThreadPoolExecutor() as pool:
+        assert min(pool.map(surplus, [(600, 3000, 8, 0.7), (500, 3000, 10, 0.5), (300, 900, 5, 0.8)])) >= 0
+
+
+def test_chats_without_rare_users_or_with_one_common_user_give_few_candidates(spark, scratch):
+    chance = random.Random(0)
+    unrelated = [(chat, user) for chat in range(8000) for user in chance.sample(range(2000), 20)]
+    small = [(-chat, user) for chat in range(1, 3000) for user in (-1, 10_000 + chat, 20_000 + chat)]
+    members = ranked_members(frame(spark, MEMBERSHIPS, unrelated + small), scratch)
+    assert candidate_pairs(members, 0.5, 0.001, scratch).count() < 15_000
+
+
+def test_pairs_exactly_on_the_threshold_are_found(spark):
+    memberships = [(chat, chat // 2 * 100 + chat % 2 * 10 + user) for chat in range(800) for user in range(30)]
+    found = tuples(similar_audiences(frame(spark, MEMBERSHIPS, memberships)))
+    assert set(found) <= {(2 * nr, 2 * nr + 1, 0.5) for nr in range(400)} and len(found) >= 396
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_no_similar_pair_is_missed(spark, threshold):
     chance = random.Random(2)
@@ -126,5 +162,5 @@ def test_no_similar_pair_is_missed(spark, threshold):
         (a, b, len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b]))
         for a, b in combinations(sorted(audiences), 2)
     )
-    found = similar_audiences(frame(spark, "channel_id bigint, user_id bigint", memberships), threshold)
+    found = similar_audiences(frame(spark, MEMBERSHIPS, memberships), threshold)
     assert tuples(found) == [pair for pair in scored if pair[2] >= threshold] != []
