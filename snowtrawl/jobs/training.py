@@ -46,8 +46,9 @@ def detect_languages(workspace: Workspace, test_from: datetime) -> DataFrame:
 def train_hate_speech(workspace: Workspace, before: datetime) -> hate_speech.HateSpeechModel:
     """Save a detector learned from the labelled comments dated before a time, and load it."""
     examples = hate_speech.comment_examples(workspace.landed.read(COMMENTS), before)
-    workspace.store.run_once(run_name("train-hate-speech", before), lambda run: hate_speech.train(run, examples))
-    return hate_speech.HateSpeechModel.load(workspace.store)
+    name = run_name("train-hate-speech", before)
+    workspace.store.run_once(name, lambda run: hate_speech.train(run, examples))
+    return hate_speech.HateSpeechModel.load(workspace.store, name)
 
 
 def classify_comments(workspace: Workspace, test_from: datetime) -> DataFrame:

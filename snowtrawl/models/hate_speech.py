@@ -63,12 +63,12 @@ class HateSpeechModel:
     threshold: float
 
     @classmethod
-    def load(cls, store: Store) -> HateSpeechModel:
-        """The model last saved in a store."""
-        settings = store.read_document(SETTINGS)
+    def load(cls, store: Store, run_name: str | None = None) -> HateSpeechModel:
+        """The model that the named run saved in a store, or else the last one."""
+        settings = store.read_document(SETTINGS, run_name)
         if settings is None:
             raise FileNotFoundError(f"no hate speech model has been saved in {store.folder.path}")
-        return cls(store.read(WEIGHTS), settings["threshold"])
+        return cls(store.read_run(WEIGHTS, run_name) if run_name else store.read(WEIGHTS), settings["threshold"])
 
     def label(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``score`` and ``label``; the other columns identify a row.

@@ -15,6 +15,8 @@ from snowtrawl.plans.versions import still_latest
 
 _IS_FORWARD = "fwd_from.channel_id IS NOT NULL AS is_forward"
 
+SITE_PATTERN = r"^ *[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#: ]+)"
+
 
 def monthly_activity(raw: DataFrame) -> DataFrame:
     """Each channel's posts, forwards, senders, views and reactions per calendar month."""
@@ -117,8 +119,9 @@ def revisions(raw: DataFrame) -> DataFrame:
 
 def shared_sites(raw: DataFrame) -> DataFrame:
     """The web sites whose pages channels embed, by lower-case host name without ``www.``."""
-    site = r"regexp_replace(lower(try_parse_url(media.webpage.url, 'HOST')), r'^www\.', '') AS site"
-    messages = ordinary_messages(raw, site, "media.webpage.id AS page_id").where("site IS NOT NULL")
+    # A strict URL parser would refuse spaces in the path, and hosts with underscores or accents.
+    site = f"regexp_extract(lower(media.webpage.url), r'{SITE_PATTERN}', 1) AS site"
+    messages = ordinary_messages(raw, site, "media.webpage.id AS page_id").where("site <> ''")
     return messages.groupBy("site").agg(
         *exprs(
             "count(*) AS nr_messages",

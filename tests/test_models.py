@@ -12,7 +12,7 @@ from snowtrawl.queries.settings import HATE_SPEECH_TEST_FROM, LANGUAGE_TEST_FROM
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import COMMENTS
-from tests.support import CUTOFF, NOW, TRAINING, comment, fetch, published, stopped_before_commit, tuples, values
+from tests.support import CUTOFF, NOW, TRAINING, at, comment, fetch, published, stopped_before_commit, tuples, values
 
 
 def mean_recall(report):
@@ -86,6 +86,13 @@ def test_without_both_classes_everything_is_neutral(workspace_with):
     assert set(tuples(scored, "score", "label")) == {(0.5, "neutral")}
 
 
+def test_each_cutoff_gets_its_own_model_back(workspace_with):
+    workspace = workspace_with(video_comments=TRAINING)
+    cutoffs = (at("2024-01-01"), CUTOFF, at("2024-01-01"))
+    early, late, early_again = (training.train_hate_speech(workspace, cutoff) for cutoff in cutoffs)
+    assert tuples(early_again.weights) == tuples(early.weights) != tuples(late.weights)
+
+
 def test_loading_a_missing_model_fails(store):
     with pytest.raises(FileNotFoundError):
         HateSpeechModel.load(store)
