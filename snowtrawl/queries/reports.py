@@ -9,7 +9,7 @@ from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.inputs import current_targets
 from snowtrawl.queries.settings import AS_OF
-from snowtrawl.reports import content, crawl, estimates, history
+from snowtrawl.reports import content, crawl, estimates, history, threads
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import FORWARD_EDGES, FRONTIER, KEYWORDS, MESSAGES, QUEUE
@@ -146,14 +146,34 @@ SELECT channel_id, id, count(DISTINCT [text]) AS nr_texts, min(fetched_at) AS fi
 FROM raw_messages GROUP BY channel_id, id HAVING count(DISTINCT fetched_at) > 1"""
 
 
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discussions in collected chats: each message with replies, their number, depth and senders."""
+    return threads.reply_threads(Landed(spark, data_dir).read(MESSAGES))
+
+
+REPLY_THREADS_SQL = f"""
+WITH RECURSIVE {sql.MESSAGES},
+linked AS MATERIALIZED (
+    SELECT m.channel_id, m.id, m.message_date, m.from_id, p.id AS parent
+    FROM ordinary m LEFT JOIN ordinary p ON p.channel_id = m.channel_id AND p.id = m.reply_to.msg_id AND p.id < m.id),
+placed AS (
+    SELECT *, id AS root_id, 0 AS steps FROM linked WHERE parent IS NULL
+    UNION ALL
+    SELECT l.*, root_id, steps + 1 FROM linked l JOIN placed p ON p.channel_id = l.channel_id AND p.id = l.parent)
+SELECT channel_id, root_id, max(message_date) FILTER (steps = 0) AS started_at,
+       max(message_date) FILTER (steps > 0) AS last_reply_at, count(*) - 1 AS nr_replies, max(steps) AS depth,
+       count(DISTINCT from_id) AS nr_senders
+FROM placed GROUP BY ALL HAVING nr_replies > 0"""
+
+
 def shared_web_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside web sites that channels share, and how widely."""
     return content.shared_sites(Landed(spark, data_dir).read(MESSAGES))
 
 
-SHARED_WEB_SITES_SQL = rf"""
+SHARED_WEB_SITES_SQL = f"""
 WITH {sql.MESSAGES}
-SELECT regexp_extract(lower(media.webpage.url), '^\w+://(?:www\.)?([^/?#:]+)', 1) AS site,
+SELECT regexp_extract(lower(media.webpage.url), '{content.SITE_PATTERN}', 1) AS site,
        count(*) AS nr_messages, count(DISTINCT media.webpage.id) AS nr_pages,
        count(DISTINCT channel_id) AS nr_channels, min(message_date) AS first_message_date,
        max(message_date) AS last_message_date

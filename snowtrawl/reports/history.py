@@ -8,9 +8,10 @@ from snowtrawl.functions.columns import exprs
 from snowtrawl.functions.json import with_document
 from snowtrawl.operators.messages import latest_messages
 from snowtrawl.operators.records import RECORD_KEY
-from snowtrawl.operators.snapshots import OWN_CHAT, distinct_fetches
+from snowtrawl.operators.snapshots import FETCH_KEY, OWN_CHAT, distinct_fetches
 from snowtrawl.plans.ordering import block_levels, over_earlier_rows
 from snowtrawl.plans.scratch import materialise
+from snowtrawl.plans.skew import skew_join
 
 # Blocks of about 72 minutes, of which a century has fewer than a million.
 _TIME_LEVELS = [32]
@@ -98,3 +99,28 @@ def change_history(fetches: DataFrame) -> DataFrame:
         "state.username",
         "later.nr_before - nr_before AS nr_fetches",
     )
+
+
+def member_turnover(fetches: DataFrame, members: DataFrame) -> DataFrame:
+    """Each visible member list with its size, and how many joined and left since the channel's list before."""
+    visible = fetches.where("status = 'ok' AND full_chat.can_view_participants").select(*FETCH_KEY).distinct()
+    people = materialise(members.select(*FETCH_KEY, "user_id").distinct(), "members")
+    sizes = visible.join(people.groupBy(*FETCH_KEY).count(), list(FETCH_KEY), "left")
+    lists = over_earlier_rows(
+        sizes.selectExpr(*FETCH_KEY, "coalesce(count, 0) AS nr_members"),
+        ["channel_id"],
+        "unix_micros(fetched_at)",
+        _TIME_LEVELS,
+        previous=("max", "struct(fetched_at, nr_members)"),
+    )
+    lists = materialise(lists, "member-lists")
+    successors = lists.selectExpr("channel_id", "previous.fetched_at", "fetched_at AS next_at").dropna()
+    expected = skew_join(people, successors, FETCH_KEY, spread_by=["user_id"])
+    stayed = expected.selectExpr("channel_id", "next_at AS fetched_at", "user_id").join(people, people.columns, "semi")
+    return lists.join(stayed.groupBy(*FETCH_KEY).count(), list(FETCH_KEY), "left").selectExpr(
+        *FETCH_KEY,
+        "previous.fetched_at AS previous_at",
+        "nr_members",
+        "nvl2(previous, nr_members - coalesce(count, 0), NULL) AS nr_joined",
+        "previous.nr_members - coalesce(count, 0) AS nr_left",
+    )
