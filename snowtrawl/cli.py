@@ -25,6 +25,8 @@ from snowtrawl.jobs.discovery_loop import discover_by_recommendation
 from snowtrawl.jobs.graph_updates import rescore_frontier
 from snowtrawl.jobs.keyword_search import search_keywords
 from snowtrawl.jobs.message_collection import MessageCollector
+from snowtrawl.jobs.profile_writer import ProfileWriter
+from snowtrawl.jobs.publishing import land_collected, publish_collected
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.outputs import compact_by_name, query_store
@@ -44,7 +46,7 @@ from snowtrawl.sources.topics import (
 from snowtrawl.sources.vault import Vault
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.streaming import comments, messages, records
-from snowtrawl.streaming.frontier import frontier_updates
+from snowtrawl.streaming.frontier import frontier_updates, profile_channels
 from snowtrawl.streaming.job import COMMIT_INTERVAL_SECONDS, StreamJob, file_stream
 
 # Secrets come from the environment, because arguments show up in process lists and event logs.
@@ -76,6 +78,7 @@ OPTIONS = {
     "inbox": {"required": True, "help": "folder in which Parquet files of new rows arrive"},
     "source": {"required": True, "help": "kafka://HOST:PORT, or a folder in which topic records arrive"},
     "topics": {"nargs": "+", "default": list(LAKE_TOPICS), "help": "topics to read (default: %(default)s)"},
+    "variant_paths": {"nargs": "*", "default": [], "help": "dotted paths of objects to store whole, as variants"},
     "interval": {
         "type": int,
         "default": COMMIT_INTERVAL_SECONDS,
@@ -172,10 +175,17 @@ def export_frontier(spark: SparkSession, landed: str, store: str, url: str) -> N
 
 @command
 def relay(spark: SparkSession, store: str, servers: str) -> None:
-    """Send the records that jobs have published since the last relay to Kafka."""
+    """Send to Kafka the events, messages, snapshots and log rows that are new since the last relay."""
+    publish_collected(Store(spark, store))
     relay_outbox(Store(spark, store), partial(send_to_kafka, servers=servers))
 
 
+@command
+def land(spark: SparkSession, store: str) -> None:
+    """Publish new messages, snapshots and log rows, and land them in the store's lake without a broker."""
+    land_collected(Store(spark, store))
+
+
 @command
 def detect_languages(spark: SparkSession, landed: str, store: str, train_before: datetime) -> None:
     """Train and save the language model, and report its accuracy."""
@@ -228,9 +238,12 @@ def run(spark: SparkSession, query: str, landed: str, output: str | None) -> Non
 
 
 @command
-def stream_lake(spark: SparkSession, source: str, topics: list[str], store: str, interval: int) -> None:
+def stream_lake(
+    spark: SparkSession, source: str, topics: list[str], variant_paths: list[str], store: str, interval: int
+) -> None:
     """Land JSON records in the lake tables that they name."""
-    _serve(records.lake_sink(Store(spark, store), _records(spark, source, topics), topics), interval)
+    arriving = _records(spark, source, topics)
+    _serve(records.lake_sink(Store(spark, store), arriving, topics, variant_paths=variant_paths), interval)
 
 
 @command
@@ -248,6 +261,15 @@ def stream_frontier(
     _serve(frontier_updates(Workspace(spark, landed, store), events, owner), interval)
 
 
+@command
+def stream_profiles(
+    spark: SparkSession, source: str, landed: str, store: str, vault: str, owner: str, interval: int
+) -> None:
+    """Profile channels in full as discovery events arrive, with the language model saved in the store."""
+    writer = ProfileWriter(Workspace(spark, landed, store), _open_vault(spark, vault), owner)
+    _serve(profile_channels(writer, _records(spark, source, [DISCOVERY_TOPIC])), interval)
+
+
 @command
 def stream_messages(
     spark: SparkSession, inbox: str, landed: str, store: str, vault: str, interval: int

@@ -12,15 +12,13 @@ from snowtrawl.operators import messages, snapshots
 from snowtrawl.operators.scheduling import due_channels
 from snowtrawl.sources.store import Store
 from snowtrawl.sources.table import Table
-from snowtrawl.tables import FETCHES, FLAT_CHANNELS, MESSAGE_TABLES, NESTED_CHANNELS, RESTRICTED
+from snowtrawl.tables import ARCHIVE, ARCHIVED_MESSAGES, FETCHES, FLAT_CHANNELS, NESTED_CHANNELS
 
-_FOLDER = f"{RESTRICTED}/archive"
-
-ARCHIVED_MESSAGES = MESSAGE_TABLES.under(_FOLDER)
-ARCHIVED_SNAPSHOTS = NESTED_CHANNELS.under(_FOLDER)
-ARCHIVED_METADATA = FLAT_CHANNELS.under(_FOLDER)
-SNAPSHOTS_WITH_MEMBERS = Table("snapshots_with_members").under(_FOLDER)
-SNAPSHOT_DOCUMENTS = Table("snapshot_documents", FETCHES.columns, file_format="json").under(_FOLDER)
+ARCHIVED_SNAPSHOTS = Table(NESTED_CHANNELS.name, {**FETCHES.columns, "query_id": "string"}).under(ARCHIVE)
+ARCHIVED_METADATA = FLAT_CHANNELS.under(ARCHIVE)
+SNAPSHOTS_WITH_MEMBERS = Table("snapshots_with_members").under(ARCHIVE)
+FURTHER_MEMBERS = Table("further_members").under(ARCHIVE)
+SNAPSHOT_DOCUMENTS = Table("snapshot_documents", FETCHES.columns, file_format="json").under(ARCHIVE)
 FAILED_FETCHES = Table(
     "failed_fetches",
     {"channel_id": "bigint", "fetched_at": "timestamp", "data_owner": "string", "status": "string"},
@@ -45,11 +43,13 @@ def archive_service_messages(store: Store, raw: DataFrame) -> DataFrame:
     return store.write(ARCHIVED_MESSAGES.service, service)
 
 
-def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> DataFrame:
+def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> snapshots.NestedSnapshots:
     """Write all snapshots with their visible members nested, and return them."""
     with store.begin("archive-members") as run:
-        run.replace(SNAPSHOTS_WITH_MEMBERS, snapshots.attach_participants(fetches, members, run.scratch))
-        return run.written(SNAPSHOTS_WITH_MEMBERS)
+        nested = snapshots.attach_participants(fetches, members, run.scratch)
+        run.replace(SNAPSHOTS_WITH_MEMBERS, nested.rows)
+        run.replace(FURTHER_MEMBERS, nested.further)
+        return snapshots.NestedSnapshots(run.written(SNAPSHOTS_WITH_MEMBERS), run.written(FURTHER_MEMBERS))
 
 
 def archive_channels(store: Store, fetches: DataFrame, frontier: DataFrame) -> DataFrame:

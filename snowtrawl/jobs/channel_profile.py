@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,48 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import union_all, with_exprs
-from snowtrawl.functions.identifiers import result_path, stable_uuid
-from snowtrawl.functions.pseudonyms import pseudonym
-from snowtrawl.functions.scoring import default_priority
+from snowtrawl.functions.identifiers import stable_uuid
 from snowtrawl.functions.time import instant, run_name
-from snowtrawl.jobs.graph_updates import recommendation_offers, write_frontier
+from snowtrawl.jobs.profile_writer import ProfileWriter, profiles_of
 from snowtrawl.jobs.quarantine import quarantine
-from snowtrawl.models.language import CHANNEL_TEXT, LanguageModel, channel_examples
-from snowtrawl.operators import privacy, snapshots, work_list
-from snowtrawl.operators.frontier import admit_announced, apply_offers, rescore
+from snowtrawl.models.language import LanguageModel
+from snowtrawl.operators import work_list
+from snowtrawl.operators.messages import CONTENT_TYPES
 from snowtrawl.operators.records import announcements, read_events
-from snowtrawl.operators.snapshots import IS_USABLE, OWN_CHAT
 from snowtrawl.plans.pruning import prune_to_keys
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.vault import Vault
 from snowtrawl.sources.workspace import Workspace
-from snowtrawl.tables import (
-    FETCHES,
-    FLAT_CHANNELS,
-    FRONTIER,
-    MEMBERS,
-    NESTED_CHANNELS,
-    OUTBOX,
-    QUERY_LOG,
-    RECORDS,
-)
+from snowtrawl.tables import FETCHES, FRONTIER, FRONTIER_CHANGES, OUTBOX, RECORDS
 
 ATTEMPTS = Table(
     "profile_attempts",
     {"id": "bigint", "outcome": "string", "announced_at": "timestamp", "attempted_at": "timestamp"},
 )
 
-PROFILE_COLUMNS = ("username", "created_at", "nr_participants", "nr_messages", "language_code")
+# Names the last part of the outbox whose events have been taken.
+PROGRESS = "profile_progress"
 
 
 @dataclass(frozen=True)
 class ChannelProfiler:
-    """Updates the frontier from fetched profiles, and writes pseudonymised metadata and a log.
-
-    A channel's outcome is ``profiled`` if its latest answer is a snapshot with its own chat,
-    ``private`` if that answer says so, and ``failed`` otherwise. All three count as queried, but
-    only the first changes the stored profile and priority.
+    """Takes the channels that are waiting, and writes their profiles as ``ProfileWriter`` describes.
 
     Attributes:
         exhaustive: Leave no channel unqueried. The run also takes stored channels whose announcement
@@ -63,115 +50,68 @@ class ChannelProfiler:
     as_of: datetime
     priority: Column | None = None
     exhaustive: bool = False
+    content_types: Sequence[str] = CONTENT_TYPES
 
     def run(self, step: str = "profile") -> DataFrame:
         """Profile what is waiting, and return those channels' frontier rows with their outcome."""
         store, name = self.workspace.store, run_name(step, self.as_of)
-        store.run_once(name, self._profile)
+        if not store.has_run(name):
+            self._take_waiting(name, commit_idle=True)
         outcomes = store.read_run(ATTEMPTS, name).select("id", "outcome")
-        return outcomes.join(store.read_run(FRONTIER, name), "id")
+        return outcomes.join(FRONTIER.conform(store.read_run(FRONTIER_CHANGES, name)), "id")
+
+    def run_if_waiting(self, step: str) -> None:
+        """Like ``run``, but commit nothing if no channel is waiting."""
+        self._take_waiting(run_name(step, self.as_of), commit_idle=False)
 
     def waiting(self) -> DataFrame:
         """The channels that have been announced since the last attempt to profile them."""
-        events = read_events(union_all(self._landed_records(), self.workspace.store.read(OUTBOX)))
+        return self._waiting(self._events(self._unread_parts()))
+
+    def _take_waiting(self, name: str, commit_idle: bool) -> None:
+        unread = self._unread_parts()
+        with Scratch(self.workspace.spark, "events") as scratch:
+            events = scratch.keep(self._events(unread))
+            waiting, size = scratch.count(self._waiting(events))
+            if size or commit_idle:
+                with self.workspace.store.begin(name) as run:
+                    quarantine(run, events)
+                    self._profile(run, waiting)
+                    if unread:
+                        run.put_document(PROGRESS, unread[-1])
+
+    def _unread_parts(self) -> list[str]:
+        return self.workspace.store.additions(OUTBOX, after=self.workspace.store.read_document(PROGRESS))
+
+    def _events(self, outbox_parts: list[str]) -> DataFrame:
+        """The events in parts of the outbox and, for the first run of an ``as_of``, among the broker's records."""
+        is_read = self.workspace.store.has_run(run_name("profile", self.as_of))
+        landed = RECORDS.empty(self.workspace.spark) if is_read else self.workspace.landed.read(RECORDS)
+        return read_events(union_all(landed, self.workspace.store.load(OUTBOX, outbox_parts)))
+
+    def _waiting(self, events: DataFrame) -> DataFrame:
         if self.exhaustive:
             unqueried = self.workspace.state(FRONTIER).where("channel_last_queried_at IS NULL")
             events = union_all(events, unqueried.select("id", "distance_from_core"))
         return self._not_yet_attempted(announcements(events))
 
-    def _landed_records(self) -> DataFrame:
-        """The broker's records, which only the first run for an ``as_of`` has to go through."""
-        is_read = self.workspace.store.has_run(run_name("profile", self.as_of))
-        return RECORDS.empty(self.workspace.spark) if is_read else self.workspace.landed.read(RECORDS)
-
     def _not_yet_attempted(self, channels: DataFrame) -> DataFrame:
         # Events from the outbox have no time. There is one per channel, so any attempt covers it.
-        attempts = self.workspace.store.read(ATTEMPTS).withColumnRenamed("id", "attempted_id")
+        attempts = prune_to_keys(self.workspace.store.read(ATTEMPTS), "id", channels)
         covered = f"""id = attempted_id AND (event.announced_at IS NULL
             OR event.announced_at <= announced_at OR attempted_at >= {instant(self.as_of)})"""
-        return channels.join(attempts, F.expr(covered), "left_anti")
-
-    def _profile(self, run: Run) -> None:
-        quarantine(run, read_events(self._landed_records()))
-        answers = run.scratch.keep(self._answers(self._work_list(run)))
-        attempts = with_exprs(answers, announced_at="event.announced_at", attempted_at=instant(self.as_of))
-        run.append(ATTEMPTS, attempts)
-        originals = self._write_metadata(run, answers)
-        with self.vault.extending(originals):
-            self._update_frontier(run, answers)
-
-    def _work_list(self, run: Run) -> DataFrame:
+        return channels.join(attempts.withColumnRenamed("id", "attempted_id"), F.expr(covered), "left_anti")
+
+    def _profile(self, run: Run, waiting: DataFrame) -> None:
+        writer = ProfileWriter(self.workspace, self.vault, self.owner, self.priority, self.content_types)
         expand = work_list.with_all_they_lead_to if self.exhaustive else work_list.with_linked_chats
-        frontier, fetches = self.workspace.state(FRONTIER), self.workspace.landed.read(FETCHES)
-        return run.scratch.keep(self._not_yet_attempted(expand(self.waiting(), frontier, fetches, run.scratch)))
-
-    def _answers(self, work: DataFrame) -> DataFrame:
-        """Each listed channel with its latest fetch, its outcome and the id of this query."""
-        fetched = snapshots.latest_fetches(snapshots.fetches_of(self.workspace.landed.read(FETCHES), work))
-        return with_exprs(
-            work.join(fetched, F.expr("id = channel_id"), "left"),
-            outcome=f"""CASE WHEN {IS_USABLE} THEN 'profiled'
-                             WHEN status = 'private' THEN 'private'
-                             ELSE 'failed' END""",
-            query_id=stable_uuid(run_name("profile", self.as_of), "id"),
-        )
-
-    def _write_metadata(self, run: Run, answers: DataFrame) -> DataFrame:
-        """Write snapshots nested and flat, and log them. Returns the values that were replaced."""
-        key = self.vault.key
-        profiled = answers.where("outcome = 'profiled'").select(*FETCHES.columns, "query_id")
-        members = prune_to_keys(self.workspace.landed.read(MEMBERS), "channel_id", profiled)
-        nested = privacy.pseudonymise_snapshots(snapshots.attach_participants(profiled, members, run.scratch), key)
-        run.append(NESTED_CHANNELS, privacy.pseudonymise_descriptions(nested, key))
-
-        masked = privacy.pseudonymise_descriptions(privacy.pseudonymise_chats(profiled, key), key)
-        markers = snapshots.private_markers(answers, self.workspace.state(FRONTIER))
-        masked_markers = key.with_columns(markers, username=pseudonym(F.col("username")))
-        run.append(FLAT_CHANNELS, union_all(snapshots.flat_metadata(masked), masked_markers))
-
-        queries = with_exprs(
-            profiled,
-            query_date=instant(self.as_of),
-            data_owner=F.lit(self.owner),
-            result_path=result_path("channel_id"),
-        )
-        run.append(QUERY_LOG, queries)
-        return union_all(
-            privacy.chat_originals(profiled),
-            privacy.member_originals(snapshots.visible_members(profiled, members)),
-            markers.selectExpr("username AS original").dropna(),
-        )
-
-    def _language_model(self, run: Run) -> LanguageModel:
-        """The saved model; the first run learns one from the labels fetched so far."""
-        if saved := LanguageModel.load(run.store):
-            return saved
-        examples = channel_examples(self.workspace.landed.read(FETCHES), test_from=self.as_of)
-        return LanguageModel.train(run, examples)
-
-    def _update_frontier(self, run: Run, answers: DataFrame) -> None:
-        profiled = answers.where("outcome = 'profiled'")
-        sources = profiled.selectExpr("id", "event.distance AS distance_from_core", "recommended")
-        offers = recommendation_offers(run, sources)
-
-        languages = self._language_model(run).detect(profiled.selectExpr("id", f"{CHANNEL_TEXT} AS text"))
-        profile = """struct(own.username, own.created_at, own.participants_count AS nr_participants,
-                            message_count AS nr_messages, language_code, own.access_hash) AS profile"""
-        attempts = (
-            answers.withColumn("own", F.expr(OWN_CHAT))
-            .join(languages, "id", "left")
-            .selectExpr("id", "event", "outcome", profile)
-        )
-        frontier = with_exprs(
-            admit_announced(self.workspace.state(FRONTIER), attempts, self.owner),
-            access_hash="coalesce(access_hash, profile.access_hash)",
-            channel_last_queried_at=f"nvl2(outcome, {instant(self.as_of)}, channel_last_queried_at)",
-            **{name: f"if(outcome = 'profiled', profile.{name}, {name})" for name in PROFILE_COLUMNS},
-        )
-        # A channel that could not be fetched keeps its priority along with the rest of its profile.
-        priority = F.when(F.expr("outcome <> 'profiled'"), F.col("collection_priority")).otherwise(
-            default_priority() if self.priority is None else self.priority
-        )
-        updated = apply_offers(frontier, offers, self.owner, priority)
-        updated = with_exprs(updated, is_new="is_new OR event.is_discovery IS TRUE")
-        write_frontier(run, rescore(updated, "outcome = 'profiled'", priority))
+        fetches, now = self.workspace.landed.read(FETCHES), instant(self.as_of)
+        work = expand(waiting, self.workspace.state(FRONTIER), fetches, run.scratch)
+        answers = writer.answers(run, self._not_yet_attempted(work))
+        run.append(ATTEMPTS, with_exprs(answers, announced_at="event.announced_at", attempted_at=now))
+
+        def stamp(rows: DataFrame) -> DataFrame:
+            return with_exprs(rows, query_id=stable_uuid(run_name("profile", self.as_of), "channel_id"), query_date=now)
+
+        model = LanguageModel.saved_or_trained(run, fetches, self.as_of)
+        writer.write(run, answers, profiles_of(answers, model), stamp, queried_at=now)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from snowtrawl.functions.columns import quoted
+from snowtrawl.functions.columns import quoted, sql_type
 from snowtrawl.sources.store import Store
 from snowtrawl.sources.table import Table
 
@@ -32,23 +35,23 @@ class CompactionReport:
 def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
     """Replace a table by at most ``ceil(bytes / target_bytes)`` files with the same rows.
 
-    Readers see the old files until the new ones have been read back and checked. A table that has
-    few enough files is left alone. The report is also stored, as the document ``compactions/<table>``.
+    A partitioned table may take one more file for each further partition. Columns that some files
+    have and the table does not declare are kept as well. Readers see the old files until the new ones
+    have been read back and checked. A table that has few enough files is left alone. The report is
+    also stored, as the document ``compactions/<table>``.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
-    if table.partition_by:
-        raise ValueError(f"{table.name} is partitioned for its consumers and is not compacted")
     before = store.usage(table)
     nr_files = max(1, math.ceil(before.nr_bytes / target_bytes))
-    if before.nr_files <= nr_files:
+    nr_folders = store.read(table).select(*table.partition_by).distinct().count() if table.partition_by else 1
+    if before.nr_files <= nr_files + max(nr_folders - 1, 0):
         return CompactionReport(*before, *before)
 
     with store.begin("compact") as run:
+        table = _with_all_stored_columns(store, table)
         rows = store.read(table)
-        # Packing files together needs no shuffle, but leaves cores idle if there are few to write.
-        is_large = nr_files >= store.spark.sparkContext.defaultParallelism
-        run.replace(table, rows.coalesce(nr_files) if is_large else rows.repartition(nr_files))
+        run.replace(table, _in_files(rows, nr_files, table.partition_by))
         if fingerprint(rows) != fingerprint(run.written(table)):
             raise CompactionError(f"the rewritten rows of {table.name} differ from the stored ones")
         report = CompactionReport(*before, *run.usage(table))
@@ -56,12 +59,37 @@ def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
     return report
 
 
+def _with_all_stored_columns(store: Store, table: Table) -> Table:
+    """The table with every column and struct field that the footer of any of its Parquet files names."""
+    if table.file_format != "parquet":
+        return table
+    reader = store.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+    try:
+        stored = reader.parquet(*(f"{store.folder.path}/{part}" for part in store.parts(table))).schema
+    except Py4JJavaError as error:
+        raise CompactionError(f"the files of {table.name} cannot be read under one schema") from error
+    return replace(table, columns={**table.columns, **{field.name: sql_type(field.dataType) for field in stored}})
+
+
+def _in_files(rows: DataFrame, nr_files: int, partition_by: Sequence[str]) -> DataFrame:
+    if partition_by:
+        # Ranges keep a partition's rows together, and the hash shares a large one between tasks.
+        return rows.repartitionByRange(nr_files, *partition_by, F.expr(_row_hash(rows)))
+    # Packing files together needs no shuffle, but leaves cores idle if there are few to write.
+    is_large = nr_files >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(nr_files) if is_large else rows.repartition(nr_files)
+
+
 def fingerprint(rows: DataFrame) -> Row:
     """Row count and a checksum that ignores order but not repeats or the place of a null."""
+    checksum = f"sum(CAST({_row_hash(rows)} AS decimal(38, 0)))"
+    return rows.selectExpr("count(*) AS nr_rows", f"{checksum} AS checksum").first()
+
+
+def _row_hash(rows: DataFrame) -> str:
     values = []
     for field in rows.schema:
         name, kind = quoted(field.name), field.dataType
         is_hashable = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
         values += [f"{name} IS NULL", name if is_hashable else f"string({name})"]
-    checksum = f"sum(CAST(xxhash64({', '.join(values)}) AS decimal(38, 0)))"
-    return rows.selectExpr("count(*) AS nr_rows", f"{checksum} AS checksum").first()
+    return f"xxhash64({', '.join(values)})"

@@ -37,12 +37,10 @@ def crawl(
     profiler.run()
     while True:
         number = len(workspace.store.runs())
-        if not profiler.waiting().isEmpty():
-            profiler.run(f"profile-{number}")
+        profiler.run_if_waiting(f"profile-{number}")
         # Profiling has left nothing waiting, so only collection can still find channels.
-        if collector.plan().where("reject_reason IS NULL").isEmpty():
+        if not collector.run_if_due(f"collect-{number}"):
             return
-        collector.run(f"collect-{number}")
 
 
 def crawl_status(workspace: Workspace) -> DataFrame:

@@ -16,15 +16,17 @@ from snowtrawl.sources.table import Table
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import COUNTED_RECOMMENDATIONS, FETCHES, FRONTIER, OUTBOX
 
-_WAVE_COLUMNS = {"id": "bigint", "round_nr": "int", "distance_from_core": "int", "access_hash": "bigint"}
+_WAVE_COLUMNS = {"id": "bigint", "round_nr": "int", "access_hash": "bigint", "distance_from_core": "int"}
 DISCOVERED = Table("discovered_channels", {**_WAVE_COLUMNS, "nr_recommending_channels": "int"})
+UNREACHABLE = Table("recommended_without_hash", {"id": "bigint", "nr_recommending_channels": "int"})
 
 
 def discover_by_recommendation(workspace: Workspace, owner: str, name: str) -> DataFrame:
     """Add channels wave after wave until none is new, and return them.
 
     Wave 0 holds the frontier's unqueried channels; each later wave holds the unknown channels that
-    the wave before recommends. Every wave is committed, and a job started again under the same
+    the wave before recommends with an access hash. Those that nobody lists a hash for cannot be
+    fetched, and are stored apart. Every wave is committed, and a job started again under the same
     ``name`` goes on after the last one.
     """
     store = workspace.store
@@ -38,7 +40,7 @@ def discover_by_recommendation(workspace: Workspace, owner: str, name: str) -> D
             found = _expand(workspace, graph, waiting, name)
             followed = graph.follow(waiting.select("id").union(found.select("id")))
             with store.begin(name) as run:
-                _insert(run, frontier, found, followed, owner)
+                _insert(run, workspace, found, followed, owner)
     return store.read_run(DISCOVERED, name)
 
 
@@ -67,6 +69,7 @@ def _expand(workspace: Workspace, graph: Adjacency, waiting: DataFrame, name: st
                     "min(access_hash) AS access_hash",
                 )
             )
+            .where("access_hash IS NOT NULL")
             .join(stored_ids.union(store.read(waves).select("id")), "id", "left_anti")
         )
         with store.begin(f"{name}-{number}") as run:
@@ -75,14 +78,16 @@ def _expand(workspace: Workspace, graph: Adjacency, waiting: DataFrame, name: st
     return store.read(waves)
 
 
-def _insert(run: Run, frontier: DataFrame, found: DataFrame, followed: DataFrame, owner: str) -> None:
+def _insert(run: Run, workspace: Workspace, found: DataFrame, followed: DataFrame, owner: str) -> None:
     """Add the found channels to the frontier with their recommenders counted, and announce them."""
+    frontier = workspace.state(FRONTIER)
     pairs = skew_join(followed, found.select("id"), "id", "left_semi", spread_by=["source"])
     run.append(COUNTED_RECOMMENDATIONS, pairs.withColumnRenamed("source", "source_id"))
     counts = followed.groupBy("id").agg(F.expr("count(*) AS nr_recommending_channels"))
     run.append(DISCOVERED, found.join(counts, "id"))
+    run.append(UNREACHABLE, counts.join(frontier.select("id").union(found.select("id")), "id", "left_anti"))
     # Another job may have inserted some of them between a stop and the restart.
     unknown = run.written(DISCOVERED).join(frontier, "id", "left_anti")
     added = FRONTIER.conform(unknown.withColumn("data_owner", F.lit(owner)))
-    run.replace(FRONTIER, frontier.union(added))
+    run.upsert(FRONTIER, added, base=workspace.initial_state(FRONTIER))
     run.append(OUTBOX, discovery_events(added))

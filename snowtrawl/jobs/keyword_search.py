@@ -44,7 +44,7 @@ def search_keywords(workspace: Workspace, owner: str, as_of: datetime) -> DataFr
         frontier, directory = workspace.state(FRONTIER), workspace.landed.read(DIRECTORY)
         run.append(SEEDS, seed_channels(usable, directory, frontier, owner, as_of))
         seeds = run.written(SEEDS)
-        run.replace(FRONTIER, frontier.union(FRONTIER.conform(seeds)))
+        run.upsert(FRONTIER, seeds, base=workspace.initial_state(FRONTIER))
         run.append(OUTBOX, as_records(seeds, DISCOVERY_TOPIC))
 
     name = run_name("search", as_of)

@@ -8,16 +8,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 
 from snowtrawl.functions.columns import exprs, flatten, with_exprs
+from snowtrawl.functions.pseudonyms import JsonIdentifiers
 from snowtrawl.functions.text import LINK_HOST
 from snowtrawl.functions.time import run_name
 from snowtrawl.jobs import graph_updates
 from snowtrawl.operators import incremental, privacy
 from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.frontier import apply_offers, forward_sightings, link_sightings
-from snowtrawl.operators.messages import split_messages, web_pages
+from snowtrawl.operators.messages import page_sightings, split_messages, web_pages
 from snowtrawl.operators.resolution import open_channels
 from snowtrawl.operators.scheduling import dequeue, due_channels, within_budget
-from snowtrawl.operators.snapshots import OWN_CHAT, latest_snapshots
+from snowtrawl.operators.snapshots import OWN_CHAT, fetches_of, latest_snapshots
+from snowtrawl.plans.pruning import prune_to_keys, rows_of
+from snowtrawl.plans.scratch import Scratch
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.vault import Vault
@@ -28,6 +31,7 @@ from snowtrawl.tables import (
     FRONTIER,
     MESSAGE_TABLES,
     MESSAGES,
+    PAGE_SIGHTINGS,
     QUERY_LOG,
     QUEUE,
     UPDATED_FORWARD_EDGES,
@@ -68,6 +72,7 @@ class MessageCollector:
     Attributes:
         budget: If given, a run collects only so many channels, queued ones first and then by
             priority. The others stay due.
+        action_users: The fields of service actions that hold user ids.
     """
 
     workspace: Workspace
@@ -77,25 +82,35 @@ class MessageCollector:
     priority: Column | None = None
     link_host: str = LINK_HOST
     budget: int | None = None
+    action_users: JsonIdentifiers = privacy.ACTION_USERS
 
     def run(self, step: str = "collect") -> DataFrame:
         """Collect what is due, and return each due channel's outcome, counts and cursors."""
         store, name = self.workspace.store, run_name(step, self.as_of)
-        store.run_once(name, self._collect)
-        cursors = store.read_run(FRONTIER, name).select(
-            "id", "last_queried_message_id", "messages_last_queried_at"
-        )
+        store.run_once(name, lambda run: self._collect(run, run.scratch.keep(self.plan(run.scratch))))
+        cursors = self.workspace.state(FRONTIER).select("id", "last_queried_message_id", "messages_last_queried_at")
         return store.read_run(OUTCOMES, name).drop("last_id").join(cursors, "id")
 
-    def plan(self) -> DataFrame:
+    def run_if_due(self, step: str) -> bool:
+        """Like ``run``, but commit nothing unless a due channel can be read, and say whether one could."""
+        with Scratch(self.workspace.spark, "plan") as scratch:
+            plan, found = scratch.measure(self.plan(scratch), "count_if(reject_reason IS NULL) AS nr_readable")
+            if found["nr_readable"]:
+                self.workspace.store.run_once(run_name(step, self.as_of), lambda run: self._collect(run, plan))
+        return found["nr_readable"] > 0
+
+    def plan(self, scratch: Scratch) -> DataFrame:
         """The due channels with their cursors, and a ``reject_reason`` if they cannot be read."""
         landed = self.workspace.landed
         due = due_channels(self.workspace.state(FRONTIER), self.workspace.state(QUEUE))
-        created = latest_snapshots(landed.read(FETCHES), f"{OWN_CHAT}.created_at AS created_at")
-        reachable = open_channels(landed.read(DIRECTORY)).selectExpr("id", "true AS is_open")
-        return (
+        due = scratch.keep(
             due.select("id", "tier", "collection_priority", "messages_last_queried_at", "last_queried_message_id")
-            .join(created.selectExpr("channel_id AS id", "created_at"), "id", "left")
+        )
+        first_fetches = fetches_of(landed.read(FETCHES), due.where("messages_last_queried_at IS NULL"))
+        created = latest_snapshots(first_fetches, f"{OWN_CHAT}.created_at AS created_at")
+        reachable = open_channels(prune_to_keys(landed.read(DIRECTORY), "id", due)).selectExpr("id", "true AS is_open")
+        return (
+            due.join(created.selectExpr("channel_id AS id", "created_at"), "id", "left")
             .join(reachable, "id", "left")
             .selectExpr(
                 "* EXCEPT (is_open)",
@@ -105,8 +120,7 @@ class MessageCollector:
             )
         )
 
-    def _collect(self, run: Run) -> None:
-        plan = run.scratch.keep(self.plan())
+    def _collect(self, run: Run, plan: DataFrame) -> None:
         if self.budget is not None:
             taken = within_budget(plan.where("reject_reason IS NULL"), self.budget, run.scratch)
             plan = taken.unionByName(plan.where("reject_reason IS NOT NULL"))
@@ -116,25 +130,34 @@ class MessageCollector:
 
         # Links are read before pseudonymisation, because resolving them needs the real names.
         targets = message_targets(due, self.link_host)
-        graph_updates.write_forward_edges(run, self.workspace, targets)
-        graph_updates.write_url_edges(run, self.workspace, targets)
         run.append(OUTCOMES, _outcomes(plan, targets))
+        run.append(PAGE_SIGHTINGS, page_sightings(due.where("NOT is_service")))
+        graph_updates.write_forward_edges(run, self.workspace, targets)
 
-        with self.vault.extending(privacy.message_originals(due)):
-            write_messages(run, privacy.pseudonymise_messages(due.drop("bin_nr"), self.vault.key))
-            run.append(WEB_PAGES, web_pages(due.where("NOT is_service")))
+        with self.vault.extending(privacy.message_originals(due, self.action_users)):
+            write_messages(run, privacy.pseudonymise_messages(due, self.vault.key, self.action_users))
             run.append(QUERY_LOG, incremental.monthly_queries(points, due, self.as_of, self.owner))
+            graph_updates.write_url_edges(run, self.workspace, targets)
+            _update_web_pages(run)
             self._save_progress(run)
 
     def _save_progress(self, run: Run) -> None:
         collected = run.written(OUTCOMES).where("outcome = 'collected'")
         run.replace(QUEUE, dequeue(self.workspace.state(QUEUE), collected))
 
-        frontier = incremental.advance_cursors(self.workspace.state(FRONTIER), collected, self.as_of)
         forwards = forward_sightings(run.written(UPDATED_FORWARD_EDGES))
         links = link_sightings(run.written(UPDATED_URL_EDGES))
-        offers = graph_updates.message_offers(self.workspace, forwards.union(links))
-        graph_updates.write_frontier(run, apply_offers(frontier, offers, self.owner, self.priority))
+        offers = run.scratch.keep(graph_updates.message_offers(self.workspace, forwards.union(links)))
+        touched = graph_updates.touched_channels(self.workspace, collected, offers)
+        advanced = incremental.advance_cursors(touched, collected, self.as_of)
+        graph_updates.write_frontier(run, self.workspace, apply_offers(advanced, offers, self.owner, self.priority))
+
+
+def _update_web_pages(run: Run) -> None:
+    """Write the pages that the run has seen, each with its figures over all runs."""
+    fresh = run.written(PAGE_SIGHTINGS)
+    earlier = rows_of(run.store.read(PAGE_SIGHTINGS), "page_id", fresh.select("page_id").distinct())
+    run.upsert(WEB_PAGES, web_pages(fresh.union(earlier)))
 
 
 def _outcomes(plan: DataFrame, targets: DataFrame) -> DataFrame:

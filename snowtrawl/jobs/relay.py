@@ -6,20 +6,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from snowtrawl.functions.columns import with_exprs
 from snowtrawl.sources.store import Store
-from snowtrawl.tables import OUTBOX
+from snowtrawl.tables import OUTBOX, RECORDS
 
-PROGRESS = "relay_progress"
+# A run is a partition of its topics. An offset is the number of a record's file there, and then its row.
+_FILE_NUMBER = r"bigint(regexp_extract(_metadata.file_name, r'^part-(\d+)-.*c(\d+)\.', {}))"
+_POSITIONS = {
+    "partition_nr": r"int(regexp_extract(_metadata.file_path, r'.*/run_id=(\d+)'))",
+    "record_offset": f"shiftleft({_FILE_NUMBER.format(1)} * 1000 + {_FILE_NUMBER.format(2)}, 32) + _metadata.row_index",
+    "record_ts": "_metadata.file_modification_time",
+}
 
 
-def relay_outbox(store: Store, send: Callable[[DataFrame], None]) -> None:
-    """Pass the records that were published since the last relay to ``send``.
+def relay_outbox(store: Store, send: Callable[[DataFrame], None], name: str = "relay") -> None:
+    """Pass the records that were published since the last relay of that name to ``send``.
 
-    Progress is saved afterwards, so a stop in between repeats records and never loses one.
+    Progress is saved afterwards, so a stop in between repeats records and never loses one. A repeated
+    record has the same partition and offset, since both follow from where it is stored.
     """
-    last_sent = store.read_document(PROGRESS) or ""
-    pending = [part for part in store.parts(OUTBOX) if part > last_sent]
+    pending = store.additions(OUTBOX, after=store.read_document(f"{name}_progress"))
     if pending:
-        send(store.load(OUTBOX, pending))
-        with store.begin("relay") as run:
-            run.put_document(PROGRESS, pending[-1])
+        send(RECORDS.conform(with_exprs(store.load(OUTBOX, pending), **_POSITIONS)))
+        with store.begin(name) as run:
+            run.put_document(f"{name}_progress", pending[-1])

@@ -51,19 +51,24 @@ def without_settled_history(raw: DataFrame, points: DataFrame) -> DataFrame:
 
     That day comes from an aggregate over four narrow columns, and becomes a filter that Parquet
     checks against its statistics. A daily run thus reads whole rows of recent files only. Dropping
-    older fetches never changes which version of a message is the latest.
+    older fetches never changes which version of a message is the latest. Channels that were never
+    read have a day of their own, so their old messages do not hold the others' day back.
     """
     if is_small(raw):
         return raw
     days = prune_to_keys(raw, "channel_id", points).groupBy("channel_id", F.expr("date(fetched_at) AS day"))
-    (first_day,) = (
+    first_day, first_day_of_new = (
         days.agg(*exprs("max(id) AS last_id", "max(message_date) AS last_date"))
         .join(points, "channel_id")
         .where("last_id > cursor_id AND last_date >= resume_at")
-        .selectExpr("min(day)")
+        .selectExpr("min(day) FILTER (WHERE cursor_id > 0)", "min(day) FILTER (WHERE cursor_id <= 0)")
         .first()
     )
-    return raw.where(f"fetched_at >= TIMESTAMP '{first_day}'" if first_day else "false")
+    is_recent = f"fetched_at >= TIMESTAMP '{first_day}'" if first_day else "false"
+    if not first_day_of_new or (first_day and first_day <= first_day_of_new):
+        return raw.where(is_recent)
+    older = raw.where(f"fetched_at >= TIMESTAMP '{first_day_of_new}' AND NOT ({is_recent})")
+    return raw.where(is_recent).union(prune_to_keys(older, "channel_id", points.where("cursor_id <= 0")))
 
 
 def _query_id(as_of: datetime) -> Column:

@@ -70,21 +70,27 @@ def message_records(messages: DataFrame) -> DataFrame:
     return messages.select(topic.alias("topic"), payload.alias("payload"))
 
 
-def web_pages(ordinary: DataFrame) -> DataFrame:
-    """One row per embedded page, described by the latest message that has its URL.
-
-    Previews are reduced per channel first, so a page that everyone shares is no hot group.
-    """
+def page_sightings(ordinary: DataFrame) -> DataFrame:
+    """One row per embedded page and channel, so that a page that everyone shares is no hot group."""
     previews = ordinary.where("media.webpage.id IS NOT NULL").selectExpr(
         "media.webpage.id AS page_id",
         "channel_id",
-        "message_date",
-        "struct(media.webpage.url IS NOT NULL, message_date, channel_id, id, media.webpage) AS seen",
+        "struct(media.webpage.url IS NOT NULL AS has_url, message_date, channel_id, id, media.webpage) AS seen",
+        "1L AS nr_messages",
+        "message_date AS first_date",
     )
-    per_channel = previews.groupBy("page_id", "channel_id").agg(
-        *exprs("max(seen) AS seen", "count(*) AS nr_messages", "min(message_date) AS first_date")
+    return _per_page_and_channel(previews)
+
+
+def _per_page_and_channel(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("page_id", "channel_id").agg(
+        *exprs("max(seen) AS seen", "sum(nr_messages) AS nr_messages", "min(first_date) AS first_date")
     )
-    return per_channel.groupBy("page_id").agg(
+
+
+def web_pages(sightings: DataFrame) -> DataFrame:
+    """One row per page among the sightings of any batches, described by the latest message that has its URL."""
+    return _per_page_and_channel(sightings).groupBy("page_id").agg(
         *exprs(
             "max(seen).webpage.url AS url",
             "max(seen).webpage.site_name AS site_name",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs, union_all, with_exprs
+from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.functions.identifiers import result_path, stable_uuid
 from snowtrawl.plans.ordering import number_within
 from snowtrawl.plans.pruning import prune_to_keys
@@ -61,37 +63,55 @@ def visible_members(fetches: DataFrame, members: DataFrame) -> DataFrame:
     return skew_join(members, allowed, FETCH_KEY, "left_semi", spread_by=["user_id"])
 
 
-def attach_participants(
-    fetches: DataFrame, members: DataFrame, scratch: Scratch, per_row: int = PARTICIPANTS_PER_ROW
-) -> DataFrame:
-    """Every snapshot with its visible members nested in ``participants``, by ascending user id.
+class NestedSnapshots(NamedTuple):
+    """Snapshots with their visible members, by ascending user id.
 
-    The list is empty where members are hidden. A list longer than ``per_row`` continues in further
-    rows of the same snapshot; ``participants_offset`` is the position of a row's first member.
-    Huge lists are sorted through ``scratch``.
+    Attributes:
+        rows: One row per snapshot, with ``nr_participants`` and the list ``participants``.
+        further: The rest of the lists that are too long for one row, in parts that have only the
+            snapshot's key. ``participants_offset`` is the position of a part's first member.
     """
+
+    rows: DataFrame
+    further: DataFrame
+
+    def parts(self) -> DataFrame:
+        """All parts of all lists, in the shape of ``further``."""
+        first = self.rows.withColumn("participants_offset", F.lit(0))
+        return first.select(*self.further.columns).union(self.further)
+
+    def participants(self) -> DataFrame:
+        """One row per member of each list, with its ``position`` there."""
+        key = [name for name in self.further.columns if not name.startswith("participants")]
+        people = self.parts().selectExpr("*", "posexplode(participants) AS (place, person)")
+        return people.selectExpr(*key, "int(participants_offset + place) AS position", "person.*")
+
+
+def attach_participants(
+    fetches: DataFrame, members: DataFrame, scratch: Scratch, per_row: int = PARTICIPANTS_PER_ROW
+) -> NestedSnapshots:
+    """Give every snapshot its members; the list is empty where they are hidden. The result reads from ``scratch``."""
     details = [name for name in members.columns if name not in (*FETCH_KEY, "user_id")]
-    person = f"if(user_id IS NULL, NULL, struct(user_id, {', '.join(details)}))"
-    # A blank row at position 0 of every fetch gives those without members their empty list.
-    people = union_all(members, fetches.select(*FETCH_KEY)).dropDuplicates([*FETCH_KEY, "user_id"])
-    huge = hot_keys(members, FETCH_KEY)
-    lists = (
-        number_within(people, FETCH_KEY, ["user_id"], "position", huge, scratch)
-        .withColumn("participants_offset", F.expr(f"greatest(position - 1, 0) div {per_row} * {per_row}"))
-        .groupBy(*FETCH_KEY, "participants_offset")
-        .agg(F.expr(f"sort_array(collect_list({person})) AS participants"))
+    people = visible_members(fetches, members).dropDuplicates([*FETCH_KEY, "user_id"])
+    parts = scratch.keep(
+        number_within(people, FETCH_KEY, ["user_id"], "position", hot_keys(members, FETCH_KEY), scratch)
+        .groupBy(*FETCH_KEY, F.expr(f"position div {per_row} * {per_row} AS participants_offset"))
+        .agg(F.expr(f"sort_array(collect_list(struct(user_id, {', '.join(details)}))) AS participants"))
+    )
+    lists = parts.groupBy(*FETCH_KEY).agg(
+        *exprs("sum(size(participants)) AS length", "min_by(participants, participants_offset) AS first_part")
     )
-    attached = skew_join(lists, snapshots(fetches), FETCH_KEY, spread_by=["participants_offset"], hot=huge)
-    return attached.where("participants_offset = 0 OR full_chat.can_view_participants").selectExpr(
-        *fetches.columns,
-        "participants_offset",
-        "if(full_chat.can_view_participants, participants, array()) AS participants",
+    rows = (
+        snapshots(fetches)
+        .join(lists, list(FETCH_KEY), "left")
+        .selectExpr(*fetches.columns, "nvl(length, 0) AS nr_participants", "nvl(first_part, array()) AS participants")
     )
+    return NestedSnapshots(rows, parts.where("participants_offset > 0"))
 
 
-def participant_counts(nested: DataFrame) -> DataFrame:
+def participant_counts(nested: NestedSnapshots) -> DataFrame:
     """Size, bots and user id range of each snapshot's participant list."""
-    return nested.groupBy(*FETCH_KEY).agg(
+    return nested.parts().groupBy(*FETCH_KEY).agg(
         *exprs(
             "sum(size(participants)) AS nr_participants",
             "sum(size(filter(participants, person -> person.is_bot))) AS nr_bots",

@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snowtrawl import tables
-from snowtrawl.jobs import channel_profile, comment_flow, keyword_search, message_collection, training
+from snowtrawl.jobs import channel_profile, comment_flow, discovery_loop, keyword_search, message_collection, training
 from snowtrawl.jobs.compaction import TARGET_FILE_BYTES, CompactionReport, compact
 from snowtrawl.lake import loading
 from snowtrawl.lake.sql import run_sql
 from snowtrawl.lake.tables import Lake
+from snowtrawl.operators.snapshots import NestedSnapshots
 from snowtrawl.sources.store import Store
-from snowtrawl.streaming import comments, messages, records
+from snowtrawl.streaming import comments, frontier, messages, records
 
 OUTPUT_TABLES = {
     table.name: table
     for table in (
         tables.FRONTIER,
+        tables.FRONTIER_CHANGES,
         tables.QUEUE,
         tables.FORWARD_EDGES,
         tables.URL_EDGES,
         tables.COUNTED_RECOMMENDATIONS,
         *tables.MESSAGE_TABLES,
         tables.NESTED_CHANNELS,
+        tables.FURTHER_PARTICIPANTS,
         tables.FLAT_CHANNELS,
         tables.WEB_PAGES,
+        tables.PAGE_SIGHTINGS,
         tables.QUERY_LOG,
         tables.OUTBOX,
         tables.REJECTED_RECORDS,
@@ -32,12 +36,14 @@ OUTPUT_TABLES = {
         keyword_search.SEEDS,
         keyword_search.REJECTED_KEYWORDS,
         channel_profile.ATTEMPTS,
+        discovery_loop.UNREACHABLE,
         message_collection.OUTCOMES,
         comment_flow.LABELLED_CSV,
         training.CHANNEL_LANGUAGES,
         training.COMMENT_SCORES,
         loading.FIELD_CENSUS,
         loading.LAKE_REJECTS,
+        frontier.STREAMED_PROFILES,
         messages.LIVE_EDGES,
         messages.FIRST_SEEN,
         records.THROUGHPUT,
@@ -47,12 +53,18 @@ OUTPUT_TABLES = {
     )
 }
 
+# One row per member of each stored snapshot, however long its list, with the member's position.
+PARTICIPANTS_VIEW = "channel_participants"
+
 
 def query_store(store: Store, statement: str) -> DataFrame:
     """Run SQL on a store's job outputs and lake tables. Only tables that it names are opened."""
     lake, text = Lake(store), statement.lower()
     views = {name: lake.read(name) for name in lake.table_names() if name in text}
     views |= {name: store.read(table) for name, table in OUTPUT_TABLES.items() if name in text and store.parts(table)}
+    if PARTICIPANTS_VIEW in text:
+        nested = NestedSnapshots(store.read(tables.NESTED_CHANNELS), store.read(tables.FURTHER_PARTICIPANTS))
+        views[PARTICIPANTS_VIEW] = nested.participants()
     return run_sql(store.spark, views, statement)
 
 

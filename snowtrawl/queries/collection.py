@@ -146,20 +146,13 @@ def message_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MESSAGE_COLLECTION_JOB_SQL = f"""
-WITH {sql.MESSAGES}, {sql.FETCHES}, {sql.PEERS},
-chosen AS (
-    SELECT id, last_queried_message_id AS cursor_id, messages_last_queried_at AS cursor_time,
-           coalesce(messages_last_queried_at, own.created_at) AS start,
-           start IS NOT NULL AND id IN (SELECT id FROM open_peers) AS is_readable
-    FROM channels_to_query LEFT JOIN last_snapshots ON channel_id = id
-    WHERE id IN (FROM channels_to_requery) OR messages_last_queried_at IS NULL)
+WITH {sql.COLLECTED}
 SELECT c.id, if(is_readable, 'collected', 'rejected') AS outcome,
        count(*) FILTER (NOT is_service) AS nr_ordinary, count(*) FILTER (is_service) AS nr_service,
        count(DISTINCT fwd_from.channel_id) FILTER (NOT is_service) AS nr_forward_targets,
        if(is_readable, greatest(coalesce(cursor_id, 0), max(m.id)), cursor_id) AS last_queried_message_id,
        if(is_readable, greatest(cursor_time, {sql.NOW}), cursor_time) AS messages_last_queried_at
-FROM chosen c LEFT JOIN messages m ON m.channel_id = c.id AND is_readable
-    AND m.id > coalesce(cursor_id, 0) AND message_date >= start AND message_date < {sql.NOW}
+FROM chosen c LEFT JOIN collected m ON m.channel_id = c.id
 GROUP BY c.id, is_readable, cursor_id, cursor_time"""
 
 

@@ -6,14 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snowtrawl.functions.columns import union_all, with_exprs
+from snowtrawl.jobs.channel_profile import ChannelProfiler
+from snowtrawl.jobs.message_collection import MessageCollector
+from snowtrawl.jobs.publishing import land_collected
 from snowtrawl.lake import loading
 from snowtrawl.lake.census import describe_fields
 from snowtrawl.lake.routing import route_records
 from snowtrawl.lake.schema import RECORD_COLUMN
 from snowtrawl.lake.sql import preview_statement, run_sql
 from snowtrawl.lake.tables import Lake
+from snowtrawl.operators.messages import CONTENT_TYPES
 from snowtrawl.operators.records import RECORD_KEY, distinct_records
+from snowtrawl.plans.skew import skew_join
 from snowtrawl.queries import sql_parts as sql
+from snowtrawl.queries.inputs import example_vault
+from snowtrawl.queries.settings import AS_OF, OWNER
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.topics import LAKE_TOPICS, on_topics
 from snowtrawl.sources.workspace import Workspace
@@ -23,6 +31,21 @@ from snowtrawl.tables import COMMENTS, RECORDS
 
 COMMENTS_TABLE = "video-comments"
 
+# The paths of a nested message that are read back. A flat message has them with underscores.
+_MESSAGE_FIELDS = {
+    "channel_id": "bigint",
+    "id": "bigint",
+    "message_date": "string",
+    "from_id": "string",
+    "post_author": "string",
+    "fwd_from.user_id": "string",
+    "fwd_from.from_name": "string",
+    "fwd_from.channel_id": "bigint",
+    "media.webpage.id": "bigint",
+    "view_count": "bigint",
+    "query_id": "string",
+}
+
 _ROUTED = f"""{sql.RECORDS},
 routed AS (
     SELECT *, lower({sql.field("table")}) AS name,
@@ -105,6 +128,74 @@ SELECT topic, partition_nr, record_offset, {sql.field("uuid")} AS uuid, {sql.fie
 FROM routed WHERE table_name = '{COMMENTS_TABLE}'"""
 
 
+def messages_to_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect due messages, publish them pseudonymised and land the topics; return the lake's messages."""
+    workspace = Workspace.trial(spark, data_dir)
+    MessageCollector(workspace, example_vault(spark), OWNER, AS_OF).run()
+    land_collected(workspace.store)
+    lake = Lake(workspace.store)
+
+    def landed(name: str, separator: str) -> DataFrame:
+        paths = {path.replace(".", "_"): (path.replace(".", separator), kind) for path, kind in _MESSAGE_FIELDS.items()}
+        return lake.select(name, **paths).selectExpr(f"'{name}' AS table_name", *paths)
+
+    messages = union_all(landed("raw_messages", "."), landed("messages", "_"), landed("raw_service_messages", "."))
+    logged = lake.select("queries", query_id=("query_id", "string")).groupBy("query_id").count()
+    joined = skew_join(messages, logged, "query_id", "left", spread_by=["id"])
+    typed = with_exprs(joined, message_date="timestamp(message_date)", view_count="int(view_count)")
+    return typed.selectExpr(*messages.columns, "coalesce(count, 0) AS nr_log_rows")
+
+
+MESSAGES_TO_LAKE_JOB_SQL = f"""
+WITH {sql.COLLECTED}
+SELECT unnest(if(is_service, ['raw_service_messages'], ['raw_messages', 'messages'])) AS table_name, channel_id, id,
+       date_trunc('second', message_date) AS message_date, {sql.hmac("from_id")} AS from_id,
+       {sql.hmac("post_author")} AS post_author, {sql.hmac("fwd_from.user_id")} AS fwd_from_user_id,
+       {sql.hmac("fwd_from.from_name")} AS fwd_from_from_name, fwd_from.channel_id AS fwd_from_channel_id,
+       media.webpage.id AS media_webpage_id, view_count, 1::BIGINT AS nr_log_rows
+FROM collected"""
+
+
+def snapshots_to_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile announced channels, publish their snapshots and land the topics; return the lake's snapshots."""
+    workspace = Workspace.trial(spark, data_dir)
+    ChannelProfiler(workspace, example_vault(spark), OWNER, AS_OF).run()
+    land_collected(workspace.store)
+    counts = {f"{kind}_count": (f"content_counts.{kind}", "bigint") for kind in CONTENT_TYPES}
+    snapshots = Lake(workspace.store).select(
+        "raw_channel_metadata",
+        id=("channel_id", "bigint"),
+        chats=("chats", "array<struct<id: bigint, title: string>>"),
+        message_count=("message_count", "bigint"),
+        access_hashes=("access_hashes", "map<string, bigint>"),
+        query_id=("query_id", "string"),
+        **counts,
+    )
+    hashes = "transform(sort_array(map_entries(access_hashes)), each -> each.key || ':' || each.value)"
+    return snapshots.selectExpr(
+        "id",
+        "get(filter(chats, chat -> chat.id = id), 0).title AS title",
+        "int(message_count) AS message_count",
+        *counts,
+        f"concat_ws(',', {hashes}) AS access_hashes",
+        "query_id",
+    )
+
+
+SNAPSHOTS_TO_LAKE_JOB_SQL = f"""
+WITH {sql.ANSWERS}, {sql.MESSAGES},
+hashes AS (
+    SELECT channel_id, string_agg(data_owner || ':' || access_hash, ',' ORDER BY data_owner) AS access_hashes
+    FROM (SELECT channel_id, data_owner, arg_max(own.access_hash, fetched_at) AS access_hash
+          FROM snapshots WHERE own.access_hash IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL)
+SELECT channel_id AS id, {sql.hmac("own.title")} AS title, message_count,
+       {", ".join(f"count(*) FILTER (media.kind = '{kind}') AS {kind}_count" for kind in CONTENT_TYPES)},
+       coalesce(access_hashes, '') AS access_hashes
+FROM answers LEFT JOIN hashes USING (channel_id) LEFT JOIN ordinary USING (channel_id)
+WHERE usable AND channel_id IN (SELECT id FROM listed) GROUP BY ALL"""
+
+
 def lake_sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rows of the comments table, selected with SQL text by the table's lake name."""
     tables = {COMMENTS_TABLE: Landed(spark, data_dir).read(COMMENTS)}

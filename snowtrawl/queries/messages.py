@@ -85,7 +85,7 @@ def extract_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.trial(spark, data_dir)
     raw = workspace.landed.read(MESSAGES)
     embedding = messages.latest_where(raw, "NOT is_service AND media.webpage.id IS NOT NULL")
-    return workspace.store.write(WEB_PAGES, messages.web_pages(embedding))
+    return workspace.store.write(WEB_PAGES, messages.web_pages(messages.page_sightings(embedding)))
 
 
 EXTRACT_WEB_PAGES_SQL = f"""

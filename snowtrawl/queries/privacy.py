@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from snowtrawl.functions.columns import union_all
 from snowtrawl.functions.pseudonyms import Pseudonymiser
 from snowtrawl.operators import privacy
-from snowtrawl.operators.messages import MESSAGE_KEY, latest_messages, ordinary_messages
-from snowtrawl.operators.snapshots import FETCH_KEY, attach_participants
+from snowtrawl.operators.messages import MESSAGE_KEY, latest_messages, latest_where, ordinary_messages, split_messages
+from snowtrawl.operators.snapshots import FETCH_KEY, NestedSnapshots, attach_participants
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.inputs import example_vault
 from snowtrawl.queries.settings import EXAMPLE_KEY
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
-from snowtrawl.tables import FETCHES, MEMBERS, MESSAGES, NESTED_CHANNELS
+from snowtrawl.tables import FETCHES, FURTHER_PARTICIPANTS, MEMBERS, MESSAGE_TABLES, MESSAGES, NESTED_CHANNELS
 
 
 def pseudonymise_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,28 +63,61 @@ SELECT channel_id, id,
 FROM found"""
 
 
+def pseudonymise_service_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write service messages with the user ids in their actions replaced; return the stored actions."""
+    workspace, vault = Workspace.trial(spark, data_dir), example_vault(spark)
+    with workspace.store.begin("service-actions") as run:
+        messages = run.scratch.keep(latest_where(workspace.landed.read(MESSAGES), "is_service"))
+        _, service = split_messages(privacy.pseudonymise_messages(messages, vault.key))
+        run.append(MESSAGE_TABLES.service, service)
+        vault.extend(privacy.message_originals(messages))
+        stored = run.written(MESSAGE_TABLES.service)
+    return stored.withColumn("replaced", privacy.ACTION_USERS.find("action_json")).selectExpr(
+        *MESSAGE_KEY,
+        "from_id",
+        "action_json IS NOT NULL AS is_readable",
+        "action_json",
+        "coalesce(array_size(replaced), 0) AS nr_replaced",
+        "concat_ws(',', sort_array(replaced)) AS pseudonyms",
+    )
+
+
+PSEUDONYMISE_SERVICE_ACTIONS_SQL = f"""
+WITH {sql.MESSAGES},
+actions AS (
+    SELECT *, CASE WHEN json_valid(action_json)
+                   THEN if(json_type(action_json) = 'OBJECT', action_json, NULL) END AS doc
+    FROM messages WHERE is_service),
+nodes AS MATERIALIZED (
+    SELECT a.channel_id, a.id, t.id AS node, t.parent, t.type, t.atom ->> '$' AS original,
+           t.key IN {privacy.ACTION_USERS.fields} AS is_named
+    FROM actions a, json_tree(doc) t),
+found AS (
+    SELECT n.channel_id, n.id, {sql.hmac("n.original")} AS pseudonym
+    FROM nodes n JOIN nodes p ON (p.channel_id, p.id, p.node) = (n.channel_id, n.id, n.parent)
+    WHERE n.type IN ('VARCHAR', 'BIGINT', 'UBIGINT') AND (n.is_named OR p.is_named AND p.type = 'ARRAY'))
+SELECT channel_id, id, {sql.hmac("from_id")} AS from_id, doc IS NOT NULL AS is_readable,
+       count(pseudonym)::INT AS nr_replaced, coalesce(string_agg(pseudonym, ',' ORDER BY pseudonym), '') AS pseudonyms
+FROM actions LEFT JOIN found USING (channel_id, id) GROUP BY ALL"""
+
+
 def pseudonymise_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write nested snapshots pseudonymised; return every chat and participant as stored."""
     workspace = Workspace.trial(spark, data_dir)
     fetches, members = workspace.landed.read(FETCHES), workspace.landed.read(MEMBERS)
     with workspace.store.begin("snapshots") as run:
         nested = attach_participants(fetches, members, run.scratch)
-        run.append(NESTED_CHANNELS, privacy.pseudonymise_snapshots(nested, Pseudonymiser(spark, EXAMPLE_KEY)))
-        return _list_elements(run.written(NESTED_CHANNELS))
+        masked = privacy.pseudonymise_snapshots(nested, Pseudonymiser(spark, EXAMPLE_KEY))
+        run.append(NESTED_CHANNELS, masked.rows)
+        run.append(FURTHER_PARTICIPANTS, masked.further)
+        return _list_elements(NestedSnapshots(run.written(NESTED_CHANNELS), run.written(FURTHER_PARTICIPANTS)))
 
 
-def _list_elements(stored: DataFrame) -> DataFrame:
-    chats = (
-        stored.where("participants_offset = 0")
-        .selectExpr(*FETCH_KEY, "'chats' AS list_name", "posexplode(chats) AS (position, chat)")
-        .selectExpr("* EXCEPT (chat)", "string(chat.id) AS element_id", "chat.username", "chat.title")
-    )
-    people = stored.selectExpr("*", "posexplode(participants) AS (place, person)").selectExpr(
-        *FETCH_KEY,
-        "'participants' AS list_name",
-        "int(participants_offset + place) AS position",
-        "person.user_id AS element_id",
-        *(f"person.{name}" for name in ("username", "first_name", "last_name", "phone")),
+def _list_elements(stored: NestedSnapshots) -> DataFrame:
+    chats = stored.rows.selectExpr(*FETCH_KEY, "'chats' AS list_name", "posexplode(chats) AS (position, chat)")
+    chats = chats.selectExpr("* EXCEPT (chat)", "string(chat.id) AS element_id", "chat.username", "chat.title")
+    people = stored.participants().selectExpr(
+        *FETCH_KEY, "'participants' AS list_name", "position", "user_id AS element_id", *privacy.MEMBER_FIELDS[1:]
     )
     return union_all(chats, people)
 

@@ -96,6 +96,29 @@ def field(path: str, kind: str = "VARCHAR") -> str:
     return f"if(json_type(doc, '$.{path}') IN ({_JSON_TYPES[kind]}), {value}, NULL)"
 
 
+ANSWERS = f"""{RECORDS}, {FETCHES},
+answers AS (
+    SELECT *, status = 'ok' AND own IS NOT NULL AS usable,
+           CASE WHEN usable THEN 'profiled' WHEN status = 'private' THEN 'private' END AS outcome
+    FROM fetches QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY channel_id)),
+announced AS (
+    SELECT partition_nr, record_offset, {field("id", "BIGINT")} AS id FROM records WHERE topic = 'chans_to_query'),
+listed AS (
+    SELECT id FROM announced
+    UNION SELECT unnest(chats).id FROM answers WHERE usable AND channel_id IN (SELECT id FROM announced))"""
+
+COLLECTED = f"""{MESSAGES}, {FETCHES}, {PEERS},
+chosen AS (
+    SELECT id, last_queried_message_id AS cursor_id, messages_last_queried_at AS cursor_time,
+           coalesce(messages_last_queried_at, own.created_at) AS start,
+           start IS NOT NULL AND id IN (SELECT id FROM open_peers) AS is_readable
+    FROM channels_to_query LEFT JOIN last_snapshots ON channel_id = id
+    WHERE id IN (FROM channels_to_requery) OR messages_last_queried_at IS NULL),
+collected AS (
+    SELECT m.* FROM chosen c JOIN messages m ON m.channel_id = c.id
+    WHERE is_readable AND m.id > coalesce(cursor_id, 0) AND message_date >= start AND message_date < {NOW})"""
+
+
 def spaced_tokens(text: str) -> str:
     """A text's tokens with one space around each."""
     return rf"(' ' || array_to_string(regexp_extract_all(lower({text}), '[\pL\pN]+'), ' ') || ' ')"

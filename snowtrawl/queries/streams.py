@@ -6,16 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snowtrawl.jobs.training import train_hate_speech
+from snowtrawl.jobs.profile_writer import ProfileWriter
+from snowtrawl.jobs.training import detect_languages, train_hate_speech
 from snowtrawl.operators.messages import MESSAGE_HEADER
 from snowtrawl.queries import sql_parts as sql
-from snowtrawl.queries.settings import HATE_SPEECH_TEST_FROM, OWNER
+from snowtrawl.queries.inputs import example_vault
+from snowtrawl.queries.settings import HATE_SPEECH_TEST_FROM, LANGUAGE_TEST_FROM, OWNER
 from snowtrawl.sources.topics import IMAGES_TOPIC, LABELS_TOPIC, on_topics
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.streaming import comments, messages, records
-from snowtrawl.streaming.frontier import frontier_updates
-from snowtrawl.streaming.job import StreamJob
-from snowtrawl.streaming.replay import replay
+from snowtrawl.streaming.frontier import STREAMED_PROFILES, frontier_updates, profile_channels
+from snowtrawl.streaming.replay import replay, replay_side_by_side
 from snowtrawl.tables import COMMENTS, FRONTIER, MESSAGES, OUTBOX, PAIRED_COMMENTS, RECORDS
 
 
@@ -100,6 +101,25 @@ FROM channels_to_query c FULL JOIN announced a USING (id) FULL JOIN offers USING
 LEFT JOIN last_snapshots s ON s.channel_id = a.id"""
 
 
+def stream_profile_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile channels in full as their events arrive, with a saved language model; return every query."""
+    workspace = Workspace.trial(spark, data_dir)
+    detect_languages(workspace, LANGUAGE_TEST_FROM)
+    writer = ProfileWriter(workspace, example_vault(spark), OWNER)
+    replay(workspace.landed.read(RECORDS), "record_ts", partial(profile_channels, writer))
+    return workspace.store.read(STREAMED_PROFILES).drop("query_date")
+
+
+STREAM_PROFILE_CHANNELS_SQL = f"""
+WITH {sql.ANSWERS},
+asked AS (
+    SELECT partition_nr, record_offset, id FROM announced
+    UNION SELECT partition_nr, record_offset, unnest(chats).id FROM announced JOIN answers ON channel_id = id AND usable)
+SELECT partition_nr, record_offset, id, coalesce(outcome, 'failed') AS outcome,
+       if(usable, own.participants_count, NULL) AS nr_participants, if(usable, message_count, NULL) AS nr_messages
+FROM asked LEFT JOIN answers ON channel_id = id WHERE id IS NOT NULL"""
+
+
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each topic delivers per five minutes, and how much of it is unreadable."""
     workspace = Workspace.trial(spark, data_dir)
@@ -162,12 +182,8 @@ FROM video_comments JOIN videos USING (video_id) WHERE image_bytes > 0"""
 def stream_unify_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold label and image records for up to an hour, and emit each comment that gets both once."""
     workspace = Workspace.trial(spark, data_dir)
-
-    def unify(stream: DataFrame) -> StreamJob:
-        labels, images = on_topics(stream, LABELS_TOPIC), on_topics(stream, IMAGES_TOPIC)
-        return comments.unify(workspace.store, labels, images)
-
-    replay(workspace.landed.read(RECORDS), "record_ts", unify)
+    topics = [on_topics(workspace.landed.read(RECORDS), topic) for topic in (LABELS_TOPIC, IMAGES_TOPIC)]
+    replay_side_by_side(topics, "record_ts", partial(comments.unify, workspace.store))
     return workspace.store.read(PAIRED_COMMENTS).select("uuid", "video_id", "label", "image_path")
 
 

@@ -2,45 +2,108 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import with_exprs
-from snowtrawl.functions.scoring import default_priority
-from snowtrawl.jobs.graph_updates import recommendation_offers
+from snowtrawl.functions.identifiers import stable_uuid
+from snowtrawl.jobs.graph_updates import recommendation_offers, touched_channels, write_frontier
+from snowtrawl.jobs.profile_writer import ProfileWriter, profiles_of
 from snowtrawl.jobs.quarantine import quarantine
-from snowtrawl.operators.frontier import admit_announced, apply_offers, discovery_events, rescore
+from snowtrawl.models.language import CHANNEL_TEXT, LanguageModel
+from snowtrawl.operators.frontier import admit_announced, apply_offers, rescore
 from snowtrawl.operators.records import announcements, read_events
 from snowtrawl.operators.snapshots import OWN_CHAT, fetches_of, latest_snapshots
+from snowtrawl.operators.work_list import with_linked_chats
+from snowtrawl.plans.skew import skew_join
 from snowtrawl.sources.store import Run
+from snowtrawl.sources.table import Table
+from snowtrawl.sources.topics import DISCOVERY_TOPIC, on_topics
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.streaming.job import StreamJob
-from snowtrawl.tables import FETCHES, FRONTIER, OUTBOX
+from snowtrawl.streaming.offsets import first_deliveries
+from snowtrawl.tables import FETCHES, FRONTIER
+
+_POSITION = ["partition_nr", "record_offset"]
+
+# One row per event and chat that it led to.
+STREAMED_PROFILES = Table(
+    "streamed_profiles",
+    {
+        "partition_nr": "int",
+        "record_offset": "bigint",
+        "id": "bigint",
+        "outcome": "string",
+        "nr_participants": "int",
+        "nr_messages": "int",
+        "language_code": "string",
+        "query_id": "string",
+        "query_date": "timestamp",
+    },
+)
+
+
+def profile_channels(writer: ProfileWriter, records: DataFrame) -> StreamJob:
+    """Profile the channel of every event and its linked chats in full, as the profiling job does.
+
+    Each event is a query of its own, dated at the event, with its own snapshots and log rows.
+    Languages come from the model saved in the store.
+    """
+    workspace, model = writer.workspace, LanguageModel.load(writer.workspace.store)
+    if model is None:
+        raise FileNotFoundError(f"no language model has been saved in {workspace.store.folder.path}")
+
+    def write(run: Run, batch: DataFrame) -> None:
+        events = run.scratch.keep(read_events(first_deliveries(run, batch, "profile-channels")))
+        quarantine(run, events)
+        frontier, fetches = workspace.state(FRONTIER), workspace.landed.read(FETCHES)
+        answers = writer.answers(run, with_linked_chats(announcements(events), frontier, fetches, run.scratch))
+        profiles = run.scratch.keep(profiles_of(answers, model))
+        run.append(STREAMED_PROFILES, _queries(events, answers, profiles))
+        queries = run.written(STREAMED_PROFILES).selectExpr("id AS channel_id", "query_id", "query_date")
+
+        def stamp(rows: DataFrame) -> DataFrame:
+            return skew_join(queries, rows, "channel_id", spread_by=["query_id"])
+
+        writer.write(run, answers, profiles, stamp, queried_at="greatest(channel_last_queried_at, event.announced_at)")
+
+    return StreamJob("profile-channels", workspace.store, on_topics(records, DISCOVERY_TOPIC), write)
+
+
+def _queries(events: DataFrame, answers: DataFrame, profiles: DataFrame) -> DataFrame:
+    chat_ids = "array_union(array(id), if(outcome = 'profiled', array_compact(chats.id), array())) AS chat_ids"
+    accepted = events.where("reject_reason IS NULL").select(*_POSITION, "record_ts", "id")
+    asked = skew_join(accepted, answers.selectExpr("id", chat_ids), "id", spread_by=_POSITION)
+    chats = asked.selectExpr(*_POSITION, "record_ts AS query_date", "explode(chat_ids) AS id")
+    answered = skew_join(chats, profiles.select("id", "outcome", "profile.*"), "id", spread_by=_POSITION)
+    return answered.withColumn("query_id", F.when(F.col("outcome") != "failed", stable_uuid("event", *_POSITION, "id")))
 
 
 def frontier_updates(
     workspace: Workspace, records: DataFrame, owner: str, priority: Column | None = None
 ) -> StreamJob:
-    """Stamp and profile each announced channel, and add what it recommends.
+    """Stamp, profile and score each announced channel, and add what it recommends.
 
-    Every update is a minimum, a maximum or a count of distinct pairs, so redelivery, order and
-    batch boundaries do not affect the result. A batch writes only the rows that it touched.
+    Unlike ``profile_channels`` it writes no metadata, and so needs no pseudonym key. Every update is a
+    minimum, a maximum or a count of distinct pairs, so redelivery, order and batch boundaries do not
+    affect the result. Without a saved language model, the first batch learns one from all labels.
     """
-    priority = default_priority() if priority is None else priority
 
     def write(run: Run, batch: DataFrame) -> None:
-        events = run.scratch.keep(batch)
+        events, fetches = run.scratch.keep(batch), workspace.landed.read(FETCHES)
         quarantine(run, events)
-        announced = run.scratch.keep(_with_snapshots(events, workspace.landed.read(FETCHES)))
+        announced = run.scratch.keep(_with_snapshots(events, fetches))
         sources = announced.selectExpr("id", "event.distance AS distance_from_core", "recommended")
         offers = recommendation_offers(run, sources, require_hash=False)
 
-        touched_ids = announced.select("id").union(offers.select("id"))
-        touched = workspace.state(FRONTIER).join(touched_ids, "id", "left_semi")
-        profiled = _apply_events(admit_announced(touched, announced.drop("recommended"), owner))
+        model = LanguageModel.saved_or_trained(run, fetches, before=datetime.max)
+        languages = model.detect(announced.where("own IS NOT NULL").select("id", "text")).toDF("id", "detected")
+        described = announced.drop("recommended", "text").join(languages, "id", "left")
+        profiled = _apply_events(admit_announced(touched_channels(workspace, announced, offers), described, owner))
         offered = apply_offers(profiled, offers, owner, priority, require_hash=False)
-        changed = run.scratch.keep(rescore(offered, "own IS NOT NULL", priority))
-        run.upsert(FRONTIER, changed, base=workspace.initial_state(FRONTIER))
-        run.append(OUTBOX, discovery_events(changed.where("is_new")))
+        write_frontier(run, workspace, rescore(offered, "own IS NOT NULL", priority))
 
     return StreamJob("frontier", workspace.store, read_events(records), write)
 
@@ -48,7 +111,7 @@ def frontier_updates(
 def _with_snapshots(events: DataFrame, fetches: DataFrame) -> DataFrame:
     announced = announcements(events)
     snapshots = latest_snapshots(
-        fetches_of(fetches, announced), "message_count", "recommended", f"{OWN_CHAT} AS own"
+        fetches_of(fetches, announced), "message_count", "recommended", f"{OWN_CHAT} AS own", f"{CHANNEL_TEXT} AS text"
     )
     return announced.join(snapshots.withColumnRenamed("channel_id", "id"), "id", "left")
 
@@ -63,4 +126,5 @@ def _apply_events(channels: DataFrame) -> DataFrame:
         username="nvl2(own, own.username, username)",
         created_at="nvl2(own, own.created_at, created_at)",
         nr_participants="nvl2(own, own.participants_count, nr_participants)",
+        language_code="nvl2(own, detected, language_code)",
     )

@@ -20,17 +20,8 @@ from snowtrawl.sources.topics import DISCOVERY_TOPIC, as_records
 from snowtrawl.sources.vault import Vault
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.streaming.job import StreamJob
-from snowtrawl.tables import (
-    DIRECTORY,
-    EDGE_STATISTICS,
-    FRONTIER,
-    MESSAGE_TABLES,
-    OUTBOX,
-    RESTRICTED,
-    MessageTables,
-)
+from snowtrawl.tables import CLEAR_MESSAGE_TABLES, DIRECTORY, EDGE_STATISTICS, FRONTIER, OUTBOX, MessageTables
 
-CLEAR_MESSAGE_TABLES = MESSAGE_TABLES.under(RESTRICTED)
 LIVE_EDGES = Table(
     "live_edges",
     {"linking_channel_id": "bigint", "kind": "string", "target": "string", **EDGE_STATISTICS},
@@ -153,10 +144,7 @@ def _advanced_cursors(workspace: Workspace, last_read: DataFrame) -> DataFrame:
 def fan_out_summary(workspace: Workspace, written: MessageTables = CLEAR_MESSAGE_TABLES) -> DataFrame:
     """Each channel's number of rows in the three message tables, and its saved cursor."""
     tables = {"nr_nested": written.nested, "nr_flat": written.flat, "nr_service": written.service}
-    rows = (
-        workspace.store.read(table.extended(channel_id="bigint")).selectExpr("channel_id", f"1 AS {name}")
-        for name, table in tables.items()
-    )
+    rows = (workspace.store.read(table).selectExpr("channel_id", f"1 AS {name}") for name, table in tables.items())
     return (
         union_all(*rows, workspace.store.read(CURSORS))
         .groupBy("channel_id")

@@ -8,6 +8,7 @@ from snowtrawl.sources.table import Table
 
 # Messages and snapshots that are not pseudonymised go in this folder of a store.
 RESTRICTED = "restricted"
+ARCHIVE = f"{RESTRICTED}/archive"
 
 # What the platforms and the broker delivered.
 
@@ -192,9 +193,10 @@ URL_EDGES = Table(
 # Recommendations that the frontier's counters already include.
 COUNTED_RECOMMENDATIONS = Table("counted_recommendations", {"source_id": "bigint", "id": "bigint"})
 
-# A stored version of a state table also says what the run that wrote it changed.
+# The frontier rows that each run inserted or changed.
+FRONTIER_CHANGES = Table("frontier_changes", {**FRONTIER.columns, "is_new": "boolean", "rescored": "boolean"})
 
-UPDATED_FRONTIER = FRONTIER.extended(is_new="boolean", rescored="boolean")
+# Stored edges also say what the run that wrote them added.
 UPDATED_FORWARD_EDGES = FORWARD_EDGES.extended(is_new="boolean", nr_added="bigint")
 UPDATED_URL_EDGES = URL_EDGES.extended(is_new="boolean", nr_added="bigint")
 
@@ -232,9 +234,65 @@ class MessageTables(NamedTuple):
         return MessageTables(*(table.under(folder) for table in self))
 
 
-# Pseudonymisation turns ids into text, so these tables take their columns from what is written.
-MESSAGE_TABLES = MessageTables(Table("nested_messages"), Table("flat_messages"), Table("service_messages"))
-NESTED_CHANNELS = Table("nested_channel_metadata")
+def _message_tables(person: str, **stamps: str) -> MessageTables:
+    """The message tables in which a person's id has the given type."""
+    header = {"channel_id": "bigint", "id": "bigint", "fetched_at": "timestamp", "message_date": "timestamp"}
+    text = {"from_id": person, "post_author": "string", "text": "string"}
+    counts = {name: MESSAGES.columns[name] for name in ("reactions", "view_count")}
+    structs = {name: MESSAGES.columns[name] for name in ("fwd_from", "reply_to", "media")}
+    structs["fwd_from"] = structs["fwd_from"].replace("user_id: bigint", f"user_id: {person}")
+    fields = {
+        "fwd_from_channel_id": "bigint",
+        "fwd_from_channel_post": "bigint",
+        "fwd_from_user_id": person,
+        "fwd_from_from_name": "string",
+        "fwd_from_sent_at": "timestamp",
+        "reply_to_msg_id": "bigint",
+        "media_kind": "string",
+        "media_mime_type": "string",
+        "media_size_bytes": "bigint",
+        "media_webpage_id": "bigint",
+        **{f"media_webpage_{name}": "string" for name in ("url", "site_name", "title", "description")},
+    }
+    action = {"action_json": "string", "action": "variant"}
+    return MessageTables(
+        Table("nested_messages", header | text | structs | counts | stamps),
+        Table("flat_messages", header | text | fields | counts | stamps),
+        Table("service_messages", header | text | structs | counts | action | stamps),
+    )
+
+
+# Pseudonyms are text. The query id is null for messages that came by stream and not by a query.
+MESSAGE_TABLES = _message_tables("string", query_id="string")
+CLEAR_MESSAGE_TABLES = _message_tables("bigint").under(RESTRICTED)
+ARCHIVED_MESSAGES = _message_tables("bigint").under(ARCHIVE)
+
+_PARTICIPANTS = """array<struct<user_id: string, username: string, first_name: string, last_name: string,
+    phone: string, is_bot: boolean>>"""
+
+# One row per pseudonymised snapshot. The rest of a very long member list is in FURTHER_PARTICIPANTS.
+NESTED_CHANNELS = Table(
+    "nested_channel_metadata",
+    {
+        **FETCHES.columns,
+        "nr_participants": "bigint",
+        "participants": _PARTICIPANTS,
+        "content_counts": "map<string, bigint>",
+        "access_hashes": "map<string, bigint>",
+        "query_id": "string",
+    },
+)
+
+FURTHER_PARTICIPANTS = Table(
+    "further_participants",
+    {
+        "channel_id": "bigint",
+        "fetched_at": "timestamp",
+        "participants_offset": "bigint",
+        "participants": _PARTICIPANTS,
+        "query_id": "string",
+    },
+)
 
 FLAT_CHANNELS = Table(
     "flat_channel_metadata",
@@ -267,9 +325,23 @@ WEB_PAGES = Table(
         "nr_channels": "bigint",
         "first_message_date": "timestamp",
     },
+    key=("page_id",),
     file_format="json",
 )
 
+# What each collection run saw of a page in a channel, from which the page's row is brought up to date.
+PAGE_SIGHTINGS = Table(
+    "page_sightings",
+    {
+        "page_id": "bigint",
+        "channel_id": "bigint",
+        "seen": """struct<has_url: boolean, message_date: timestamp, channel_id: bigint, id: bigint,
+            webpage: struct<id: bigint, url: string, site_name: string, title: string, description: string>>""",
+        "nr_messages": "bigint",
+        "first_date": "timestamp",
+    },
+)
+
 PAIRED_COMMENTS = Table(
     "paired_comments",
     {

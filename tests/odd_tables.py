@@ -172,6 +172,7 @@ class OddTables:
     def message(self) -> dict:
         page = self.sparse(id=self.pick(*IDS[:9]), url=self.pick("", "https://A.example/x", "?"), title=self.text())
         actions = ("{}", '{"kind": "pin", "é": null, "B": [1]}', '{"kind": 5, "a": 1, "a": 2, "A": {}}')
+        actions += (json.dumps({"users": [self.id(), [5], "x"], "by": [{"inviter_id": "7", "user_id": 1.5}]}),)
         return {
             "channel_id": self.id(),
             "id": self.pick(self.random.randint(-1, 30), self.random.randint(16380, 16390), 2**40),

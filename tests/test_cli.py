@@ -14,6 +14,7 @@ from snowtrawl.tables import FORWARD_EDGES, FRONTIER
 from tests.support import KEY, channel, comment, fetch, frame, message, peer, record, values
 
 NEEDS_A_SERVICE_OR_A_LAKE = ("relay", "import-state", "export-frontier", "compact", "sql")
+NEEDS_AN_EARLIER_RUN = ("stream-labels", "stream-profiles", "land")
 COMMENT_STREAMS = ("stream-routes", "stream-labels", "stream-thumbnails")
 
 
@@ -58,7 +59,7 @@ def call(workspace_with, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "command", sorted(set(cli.COMMANDS) - {*NEEDS_A_SERVICE_OR_A_LAKE, "run", "backfill", "stream-labels"})
+    "command", sorted(set(cli.COMMANDS) - {*NEEDS_A_SERVICE_OR_A_LAKE, *NEEDS_AN_EARLIER_RUN, "run", "backfill"})
 )
 def test_a_job_command_commits_a_run(call, command):
     assert call(command).runs()
@@ -69,6 +70,16 @@ def test_a_saved_detector_labels_the_stream(call):
     assert call("stream-labels").has_run("label-comments-0")
 
 
+def test_a_saved_language_model_profiles_the_stream(call):
+    call("detect-languages")
+    assert call("stream-profiles").has_run("profile-channels-0")
+
+
+def test_streamed_messages_can_be_landed(call):
+    call("stream-messages")
+    assert call("land").has_run("land-collected-0")
+
+
 def test_a_backfill_with_nothing_outstanding_does_nothing(call):
     assert not call("backfill").runs()
 

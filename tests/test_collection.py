@@ -10,7 +10,9 @@ from snowtrawl import tables
 from snowtrawl.jobs.backfill import HISTORY, Backfill
 from snowtrawl.jobs.crawl_cycle import crawl, crawl_status
 from snowtrawl.jobs.message_collection import MessageCollector
+from snowtrawl.jobs.publishing import land_collected
 from snowtrawl.jobs.requery import schedule_requeries
+from snowtrawl.lake.tables import Lake
 from snowtrawl.operators import incremental, scheduling
 from snowtrawl.operators.messages import message_records
 from snowtrawl.tables import FRONTIER, MESSAGE_TABLES, MESSAGES, QUEUE
@@ -73,6 +75,13 @@ def test_fetches_before_the_first_due_one_are_not_read(spark, large_scale):
     assert incremental.without_settled_history(frame(spark, MESSAGES, settled), points).isEmpty()
 
 
+def test_a_new_channel_does_not_make_the_old_fetches_of_others_be_read(spark, large_scale):
+    known = channel(1, messages_last_queried_at=at("2024-06-01"), last_queried_message_id=2)
+    points = incremental.resume_points(frame(spark, FRONTIER, [known, channel(2, created_at=at("2024-01-01"))]))
+    raw = frame(spark, MESSAGES, [message(2, 1, "2024-02-01"), message(1, 2, "2024-03-01"), message(1, 3, "2024-07-01")])
+    assert tuples(incremental.without_settled_history(raw, points), "channel_id", "id") == [(1, 3), (2, 1)]
+
+
 def test_published_messages_hold_every_column_and_their_table(spark):
     row = message(1, 2**53 + 1, "2024-01-01 01:02:03.9", origin=5, text='"é"\n')
     ((topic, payload),) = tuples(message_records(frame(spark, MESSAGES, [row])))
@@ -81,7 +90,7 @@ def test_published_messages_hold_every_column_and_their_table(spark):
     assert json.loads(payload) == dict.fromkeys(MESSAGES.columns) | row | times | {"fwd_from": origin, "table": topic}
 
 
-def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(workspace_with, vault):
+def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(workspace_with, vault, scratch):
     page = {"kind": "webpage", "webpage": {"id": 5, "url": "https://news.example/a"}}
     workspace = workspace_with(
         channels_to_query=[
@@ -96,7 +105,7 @@ def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(work
             *[message(1, 2, "2024-11-20", origin=4, from_id=77, media=page)] * 2,
             message(1, 3, "2024-12-20", text="@someone msg.example/linked"),
             message(1, 4, "2024-12-21", is_service=True, action_json='{"kind": "pin"}'),
-            message(1, 5, "2025-01-01", origin=4),
+            message(1, 5, "2025-01-01", origin=4, media={"webpage": {"id": 5}}),
         ],
     )
     store, collector = workspace.store, MessageCollector(workspace, vault, "me", NOW)
@@ -104,7 +113,7 @@ def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(work
         collector.run()
     result = tuples(collector.run(), "id", "reject_reason", "nr_ordinary", "nr_service", "last_queried_message_id")
     assert result == [(1, None, 2, 1, 4), (2, "not_open", 0, 0, None), (3, "no_start", 0, 0, None)]
-    assert collector.plan().where("reject_reason IS NULL").isEmpty()
+    assert collector.plan(scratch).where("reject_reason IS NULL").isEmpty()
 
     flat = store.read(MESSAGE_TABLES.flat)
     text = f"@{masked('someone')} msg.example/linked"
@@ -122,9 +131,38 @@ def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(work
     assert values(store.read(MESSAGE_TABLES.nested), "id") == [2, 3, 5]
     assert values(workspace.state(tables.FORWARD_EDGES), "nr_messages") == [2]
     assert values(workspace.state(FRONTIER).where("id = 4"), "nr_forwarding_channels") == [1]
+    assert tuples(store.read(tables.WEB_PAGES), "url", "nr_messages", "nr_channels") == [("https://news.example/a", 2, 1)]
+    for table, column, touched in ((FRONTIER, "id", [1, 4]), (tables.URL_EDGES, "linking_channel_id", [])):
+        assert values(store.read_run(table, "collect-20250105T000000"), column) == touched
 
 
-def test_a_budget_goes_to_the_best_channels_that_can_be_read(workspace_with, vault):
+def test_collected_messages_reach_the_lake_once_and_pseudonymised(workspace_with, vault):
+    workspace = workspace_with(
+        channels_to_query=[channel(1, messages_last_queried_at=at("2024-12-15"))],
+        channels_to_requery=[{"id": 1}],
+        peer_directory=[peer(1)],
+        raw_messages=[
+            message(1, 1, "2024-12-20", from_id=77),
+            message(1, 2, "2024-12-21", is_service=True, action_json='{"inviter_id": 77}'),
+        ],
+    )
+    MessageCollector(workspace, vault, "me", NOW).run()
+    for step in ("publish", "deliver", "land-collected"):
+        with stopped_before_commit(step):
+            land_collected(workspace.store)
+    for _ in range(2):
+        land_collected(workspace.store)
+
+    lake = Lake(workspace.store)
+    assert lake.table_names() == ["messages", "queries", "raw_messages", "raw_service_messages"]
+    (query_id,) = values(lake.read("queries"), "query_id")
+    people = {"messages": "from_id", "raw_messages": "from_id", "raw_service_messages": "action.inviter_id"}
+    for name, path in people.items():
+        landed = lake.select(name, person=(path, "string"), query_id=("query_id", "string"))
+        assert tuples(landed, "person", "query_id") == [(masked(77), query_id)]
+
+
+def test_a_budget_goes_to_the_best_channels_that_can_be_read(workspace_with, vault, scratch):
     workspace = workspace_with(
         channels_to_query=[channel(id, collection_priority=Decimal(4 - id) / 10) for id in (1, 2, 3)],
         peer_directory=[peer(1), peer(2), peer(3, status="private")],
@@ -132,7 +170,7 @@ def test_a_budget_goes_to_the_best_channels_that_can_be_read(workspace_with, vau
     )
     collector = MessageCollector(workspace, vault, "me", NOW, budget=1)
     assert tuples(collector.run(), "id", "outcome") == [(2, "collected"), (3, "rejected")]
-    assert values(collector.plan(), "id") == [1, 3]
+    assert values(collector.plan(scratch), "id") == [1, 3]
 
 
 def test_a_backfill_resumes_and_keeps_late_messages_with_low_ids(workspace_with):

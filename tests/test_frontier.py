@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from snowtrawl.jobs import graph_updates
-from snowtrawl.jobs.discovery_loop import discover_by_recommendation
+from snowtrawl.jobs.discovery_loop import UNREACHABLE, discover_by_recommendation
 from snowtrawl.jobs.keyword_search import REJECTED_KEYWORDS, search_keywords
 from snowtrawl.operators import edges
 from snowtrawl.tables import FETCHES, FORWARD_EDGES, FRONTIER, MESSAGES, URL_EDGES
@@ -89,6 +90,31 @@ def test_a_link_to_a_new_name_reaches_the_stored_channel(spark, workspace_with):
     assert workspace.store.read(graph_updates.NAMELESS_URL_EDGES).count() == 1
 
 
+@pytest.mark.parametrize("edges_first", [True, False])
+def test_a_batch_counts_once_whichever_of_its_jobs_runs_first(spark, workspace_with, edges_first):
+    workspace = workspace_with(channels_to_query=[channel(1), channel(2, username="second")])
+    batch = targets_of(spark, message(1, 1, origin=2, text="msg.example/second"))
+    upserts = [graph_updates.upsert_forward_edges, graph_updates.upsert_url_edges]
+    applies = [partial(job, owner="me") for job in (graph_updates.apply_forwards, graph_updates.apply_links)]
+    for job in upserts + applies if edges_first else applies + upserts:
+        job(workspace, batch, "june")
+    assert [tuples(workspace.state(table), "nr_messages") for table in (FORWARD_EDGES, URL_EDGES)] == [[(1,)]] * 2
+    assert tuples(workspace.state(FRONTIER), "id", "nr_forwarding_channels", "nr_linking_channels")[1] == (2, 1, 1)
+
+
+def test_a_later_batch_writes_only_what_it_touches(spark, workspace_with, large_scale):
+    workspace = workspace_with(
+        channels_to_query=[channel(1), channel(5, username="old_name"), channel(6, username="other")],
+        peer_directory=[peer(5, username="new_name")],
+    )
+    for batch, text in (("june", "msg.example/old_name msg.example/other"), ("july", "msg.example/new_name")):
+        updated = graph_updates.apply_links(workspace, targets_of(spark, message(1, 1, text=text)), batch, "me")
+    assert tuples(updated, "id", "nr_linking_channels") == [(1, None), (5, 1), (6, 1)]
+    assert workspace.state(URL_EDGES).count() == 3
+    assert tuples(workspace.store.read_run(URL_EDGES, "links-july"), "linked_channel_id") == [(5,), (5,)]
+    assert tuples(workspace.store.read_run(FRONTIER, "links-july"), "id") == [(5,)]
+
+
 def test_a_recommendation_counts_once_across_batches(spark, workspace_with):
     workspace = workspace_with(channels_to_query=[channel(1)])
     for batch, date in (("june", "2024-06-01"), ("july", "2024-07-01")):
@@ -117,9 +143,10 @@ def test_rescoring_leaves_unqueried_channels_alone(workspace_with):
 
 def test_discovery_resumes_after_its_last_wave(workspace_with):
     recommends = {1: (2, 3), 2: (9,), 3: (4, 3), 4: (5, 3)}
+    without_hash = fetch(5, recommended=[{"id": 6}])
     workspace = workspace_with(
         channels_to_query=[channel(1, distance_from_core=2), channel(2, **QUERIED)],
-        channel_fetches=[fetch(id, recommends=targets) for id, targets in recommends.items()],
+        channel_fetches=[fetch(id, recommends=targets) for id, targets in recommends.items()] + [without_hash],
     )
     with stopped_before_commit("loop-3"):
         discover_by_recommendation(workspace, "me", "loop")
@@ -130,4 +157,5 @@ def test_discovery_resumes_after_its_last_wave(workspace_with):
     assert workspace.store.runs()[:2] == finished_waves
     assert tuples(found, "id", "distance_from_core", "nr_recommending_channels") == [(3, 3, 3), (4, 4, 1), (5, 5, 1)]
     assert workspace.state(FRONTIER).count() == 5
+    assert tuples(workspace.store.read(UNREACHABLE)) == [(6, 1)]
     assert sorted(event["id"] for event in published(workspace.store, "chans_to_query")) == [3, 4, 5]

@@ -7,14 +7,30 @@ from functools import partial
 import pytest
 
 from snowtrawl.jobs import compaction
-from snowtrawl.lake import tables as lake_tables
+from snowtrawl.jobs.message_collection import MessageCollector
 from snowtrawl.lake.loading import LAKE_REJECTS, landed_records, load_records
 from snowtrawl.lake.tables import Lake
 from snowtrawl.outputs import compact_by_name
 from snowtrawl.queries.lake import lake_sql_preview
+from snowtrawl.streaming.comments import ROUTED
+from snowtrawl.streaming.messages import fan_out
 from snowtrawl.streaming.records import lake_sink
-from snowtrawl.tables import COMMENTS, RECORDS
-from tests.support import Feed, comment, dicts, frame, record, stopped_before_commit, tuples, values
+from snowtrawl.tables import COMMENTS, MESSAGE_TABLES, MESSAGES, RECORDS
+from tests.support import (
+    NOW,
+    Feed,
+    channel,
+    comment,
+    dicts,
+    fetch,
+    frame,
+    message,
+    peer,
+    record,
+    stopped_before_commit,
+    tuples,
+    values,
+)
 
 
 def load(store, *batches):
@@ -78,22 +94,30 @@ def test_a_number_too_long_for_a_double_stays_in_the_original_payload(store):
     assert values(Lake(store).read("t"), "_record.payload") == [None, json.dumps({"table": "t", "n": 2**63 - 1})]
 
 
-def test_fields_beyond_the_limits_are_kept_untyped(store, monkeypatch):
-    monkeypatch.setattr(lake_tables, "MAX_FINDINGS_PER_TABLE", 5)
-    monkeypatch.setattr(lake_tables, "MAX_DEPTH", 2)
-    wide = {f"user_{number}": number for number in range(20)}
-    rows = load(store, [{"a": {"b": {"c": 1}}}], [wide])
+def test_integers_beside_fractions_keep_their_digits_and_their_type(store):
+    rows = load(store, [{"n": 2**53 + 1}], [{"n": 1.5}, {"n": 3.0}, {"n": 2**53 + 3}])
+    assert dict(rows.dtypes) == {"n": "double"}
+    typed = Lake(store).select("t", whole=("n", "bigint"), any=("n", "double"))
+    assert values(typed, "whole") == [None, None, 2**53 + 1, 2**53 + 3]
+    assert values(typed, "any")[:2] == [1.5, 3.0]
 
-    assert values(rows, "a.b") == [None, '{"c":1}']
-    assert json.loads(values(Lake(store).read("t"), "_record.payload")[1]) == {"table": "t"} | wide
-    assert values(landed_records(store), "nr_fields") == [2, 21]
 
+def test_fields_after_a_very_wide_record_and_very_deep_ones_are_typed(store):
+    deep = 7
+    for _ in range(20):
+        deep = {"d": deep}
+    rows = load(store, [{"wide": {f"user_{number}": number for number in range(1000)}}], [{"text": "later"} | deep])
+    path = ".".join("d" * 20)
+    assert tuples(rows, "wide.user_999", "text", path) == [(None, "later", 7), (999, None, None)]
+    assert values(Lake(store).select("t", text=("text", "string")), "text") == [None, "later"]
+    assert values(landed_records(store), "nr_fields") == [2, 3]
 
-def test_a_batch_that_names_too_many_tables_fails_whole(store, monkeypatch):
-    monkeypatch.setattr(lake_tables, "MAX_FINDINGS_PER_BATCH", 3)
-    with pytest.raises(ValueError, match="too many tables"):
-        load(store, [{"table": f"t{number}"} for number in range(4)])
-    assert Lake(store).table_names() == []
+
+def test_objects_that_use_data_as_names_can_be_stored_whole(spark, store):
+    payload = {"table": "t", "stats": {"by_user": {"a": 1, "b": {"c": 2}}, "total": 3}}
+    with store.begin("load") as run:
+        load_records(run, frame(spark, RECORDS, [record("sync", 0, payload)]), variant_paths=["stats.by_user"])
+    assert values(Lake(store).read("t"), "stats") == [{"by_user": '{"a":1,"b":{"c":2}}', "total": 3}]
 
 
 def test_the_sink_lands_each_record_once_across_a_stop_and_a_redelivery(spark, store, tmp_path):
@@ -158,3 +182,36 @@ def test_lake_tables_are_compacted_by_name(store):
     assert dicts(load(store)) == before
     with pytest.raises(ValueError, match="no table"):
         compact_by_name(store, "missing")
+
+
+def test_streamed_and_collected_messages_are_compacted_with_their_query_ids(spark, workspace_with, vault, tmp_path):
+    landed = {"channels_to_query": [channel(1)], "peer_directory": [peer(1)], "channel_fetches": [fetch(1)]}
+    workspace = workspace_with(raw_messages=[message(1, 2)], **landed)
+    Feed(spark, tmp_path, MESSAGES, partial(fan_out, workspace, vault=vault)).deliver(message(9, 1))
+    MessageCollector(workspace, vault, "me", NOW).run()
+
+    before = tuples(workspace.store.read(MESSAGE_TABLES.flat), "id", "query_id")
+    assert [query_id is None for _, query_id in before] == [True, False]
+    assert compact_by_name(workspace.store, "flat_messages")[0].files_after == 1
+    assert tuples(workspace.store.read(MESSAGE_TABLES.flat), "id", "query_id") == before
+
+
+def test_compaction_keeps_undeclared_columns_and_refuses_conflicting_ones(spark, store, small_files):
+    row = frame(spark, COMMENTS, [comment("d", "b")]).selectExpr("*", "5 AS extra")
+    store.write(COMMENTS.extended(extra="int"), row, append=True)
+    compaction.compact(store, COMMENTS)
+    assert values(store.read(COMMENTS.extended(extra="int")), "extra") == [None] * len(small_files) + [5]
+
+    store.write(COMMENTS.extended(extra="string"), row, append=True)
+    with pytest.raises(compaction.CompactionError, match="one schema"):
+        compaction.compact(store, COMMENTS)
+
+
+def test_a_partitioned_table_is_compacted_to_a_file_per_partition(spark, store):
+    rows = frame(spark, ROUTED, [comment("c", "a", route=route) for route in ("liked", "keyword")])
+    for _ in range(3):
+        store.write(ROUTED, rows, append=True)
+    before = tuples(store.read(ROUTED))
+    assert compaction.compact(store, ROUTED).files_after == 2
+    assert tuples(store.read(ROUTED)) == before
+    assert compaction.compact(store, ROUTED).files_before == 2 and len(store.runs()) == 4

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.pseudonyms import Pseudonymiser, pseudonym
+from snowtrawl.functions.pseudonyms import JsonIdentifiers, Pseudonymiser, pseudonym
 from snowtrawl.operators import privacy
 from snowtrawl.operators.snapshots import attach_participants, participant_counts
 from snowtrawl.sources.vault import Vault
@@ -59,6 +59,23 @@ def test_people_are_replaced_in_fields_text_and_actions_and_enter_the_map(spark,
     assert tuples(vault.read(), "original", "anonymised") == [(each, masked(each)) for each in originals]
 
 
+def test_user_ids_in_actions_are_found_at_any_depth_and_in_any_spelling(spark, vault):
+    action = r"""{"user_id" : "888", "inviter_id": -7, "User_id": 1, "note": "\"user_id\": 2 ]", "big": 1.50,
+        "users": [3, [4], {"id": 5, "user_id": 6}, null, 8.0, true, "é\"", 99999999999999999999],
+        "log": [{"users": {"user_id": [888]}}, "users", 10], "": 11}"""
+    # The second action is cut off on purpose.
+    rows = frame(spark, MESSAGES, [message(1, 1, action_json=action), message(1, 2, action_json='{"user_id": 12')])
+    unreadable, replaced = values(privacy.pseudonymise_messages(rows, vault.key), "action_json")
+
+    users = [masked(3), [4], {"id": 5, "user_id": masked(6)}, None, 8.0, True, masked('é"'), masked("9" * 20)]
+    log = [{"users": {"user_id": [masked(888)]}}, "users", 10]
+    hidden = {"user_id": masked(888), "inviter_id": masked(-7), "users": users, "log": log}
+    assert json.loads(replaced) == json.loads(action) | hidden
+    assert "1.50" in replaced and unreadable is None
+    assert set(values(privacy.message_originals(rows), "original")) == {"888", "-7", "3", "6", 'é"', "9" * 20}
+    assert values(privacy.message_originals(rows, JsonIdentifiers(["id", "User_id"])), "original") == ["1", "5"]
+
+
 def test_the_map_keeps_each_original_once_with_its_first_run(spark, vault):
     for names in (["a", "a"], ["a", "A"], ["a", "A"]):
         vault.extend(frame(spark, "original string", [(name,) for name in names]))
@@ -81,13 +98,14 @@ def test_members_are_listed_only_where_the_channel_allows_it(spark, scratch):
     fetches = [fetch(id, full_chat={"can_view_participants": flag}) for id, flag in flags.items()]
     members = [member for id in (1, 2, 3, 4) for member in members_of(id, [8, 7, 8])]
     nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members), scratch)
-    assert tuples(nested, "channel_id", "participants.user_id") == [(1, [7, 8]), (2, []), (3, [])]
+    assert tuples(nested.rows, "channel_id", "participants.user_id") == [(1, [7, 8]), (2, []), (3, [])]
 
 
 def test_a_long_member_list_continues_in_further_rows(spark, large_scale, scratch):
     fetches = [fetch(id, full_chat={"can_view_participants": True}) for id in (1, 2)]
     members = members_of(1, range(99, -1, -1)) + members_of(2, range(4))
     nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members), scratch, per_row=4)
-    rows = tuples(nested, "channel_id", "participants_offset", "participants.user_id")
+    assert tuples(nested.rows, "channel_id", "nr_participants") == [(1, 100), (2, 4)]
+    rows = tuples(nested.parts(), "channel_id", "participants_offset", "participants.user_id")
     assert rows == [*((1, first, list(range(first, first + 4))) for first in range(0, 100, 4)), (2, 0, [0, 1, 2, 3])]
     assert values(participant_counts(nested), "nr_participants") == [4, 100]

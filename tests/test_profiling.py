@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from snowtrawl import tables
 from snowtrawl.jobs import archives
 from snowtrawl.jobs.channel_profile import ChannelProfiler
+from snowtrawl.jobs.profile_writer import ProfileWriter
+from snowtrawl.jobs.training import detect_languages
 from snowtrawl.operators.snapshots import chat_queries
+from snowtrawl.outputs import query_store
 from snowtrawl.sources.workspace import Workspace
+from snowtrawl.streaming.frontier import STREAMED_PROFILES, frontier_updates, profile_channels
 from tests.support import (
     NOW,
+    Feed,
     at,
     channel,
     fetch,
     frame,
     masked,
+    message,
     published,
     record,
     stopped_before_commit,
@@ -37,7 +44,7 @@ def landed():
         "topic_records": [record("chans_to_query", offset, each) for offset, each in enumerate(payloads)],
         "channels_to_query": [
             channel(1, distance_from_core=2),
-            channel(3, username="hidden_name", collection_priority=OLD),
+            channel(3, username="hidden_name", created_at=at("2024-01-01"), collection_priority=OLD),
         ],
         "channel_fetches": [
             fetch(1, recommends=(3, 5), chats=[{"id": 2}, own], full_chat=full_chat, language_label="FR"),
@@ -62,7 +69,7 @@ def test_profiling_writes_everything_once_despite_a_stop(workspace_with, landed,
     assert tuples(result, *columns) == [
         (1, "profiled", 10, 2, "FR", Decimal("0.002991027")),
         (2, "profiled", 22, 2, None, Decimal("0.75")),
-        (3, "private", 30, 0, None, OLD),
+        (3, "private", 30, 0, None, Decimal("0.333333333")),
         (4, "failed", None, 0, None, None),
     ]
     assert [(event["id"], event["distance_from_core"]) for event in published(store, "chans_to_query")] == [(5, 3)]
@@ -125,3 +132,43 @@ def test_archived_snapshots_share_their_query_ids_with_the_log(spark, store, lan
     assert len(set(values(flat, "query_id"))) == 4
     assert len(set(values(chat_queries(fetches), "query_id"))) == 5
     assert values(store.read(archives.FAILED_FETCHES), "channel_id") == [7]
+
+
+def test_a_snapshot_with_a_huge_member_list_counts_once_and_is_complete(workspace_with, landed, vault):
+    members = [{"channel_id": 1, "fetched_at": at("2024-06-01"), "user_id": 25_000 - nr} for nr in range(25_000)]
+    other_owner = fetch(1, "2024-02-01", data_owner="other", chats=[{"id": 1, "access_hash": -5}])
+    landed |= {"chat_members": members, "channel_fetches": [*landed["channel_fetches"], other_owner]}
+    workspace = workspace_with(raw_messages=[message(1, 1, media={"kind": "gif"})] * 2, **landed)
+    ChannelProfiler(workspace, vault, "me", NOW, content_types=["gif", "music"]).run()
+
+    snapshots = query_store(workspace.store, "SELECT * FROM nested_channel_metadata WHERE channel_id = 1")
+    details = tuples(snapshots, "nr_participants", "content_counts", "access_hashes")
+    assert details == [(25_000, [("gif", 1), ("music", 0)], [("other", -5)])]
+    people = query_store(workspace.store, "SELECT position, user_id FROM channel_participants")
+    assert tuples(people) == [(position, masked(position + 1)) for position in range(25_000)]
+
+
+def test_streams_give_the_language_and_priority_of_the_batch_job(spark, workspace_with, landed, vault, tmp_path):
+    landed["channels_to_query"][0]["distance_from_core"] = 0
+    in_batch = workspace_with(**landed)
+    columns = ("id", "language_code", "collection_priority")
+    expected = tuples(ChannelProfiler(in_batch, vault, "me", NOW).run().where("id = 1"), *columns)
+
+    light, full = (Workspace(spark, in_batch.landed.root, str(tmp_path / name)) for name in ("light", "full"))
+    stream = Feed(spark, tmp_path, tables.RECORDS, partial(frontier_updates, light, owner="me"))
+    stream.deliver(*landed["topic_records"])
+    detect_languages(full, NOW)
+    stream.make_job = partial(profile_channels, ProfileWriter(full, vault, "me"))
+    with stopped_before_commit("profile-channels"):
+        stream.resume()
+    stream.deliver(landed["topic_records"][0])
+    assert [tuples(each.state(tables.FRONTIER).where("id = 1"), *columns) for each in (light, full)] == [expected] * 2
+
+    store = full.store
+    queries = tuples(store.read(STREAMED_PROFILES).where("outcome = 'profiled'"), "id", "query_id")
+    assert [id for id, _ in queries] == [1, 1, 2, 2] and len(set(queries)) == 4
+    for table in (tables.QUERY_LOG, tables.NESTED_CHANNELS):
+        assert tuples(store.read(table), "channel_id", "query_id") == queries
+    assert values(store.read(tables.FLAT_CHANNELS).where("is_private"), "username") == [masked("hidden_name")]
+    assert [event["id"] for event in published(store, "chans_to_query")] == [5]
+    assert store.read(tables.REJECTED_RECORDS).count() == 2
