@@ -33,14 +33,3 @@ def text_update(documents: DataFrame, text: Column, is_changed: Column, old_leng
         return {"text": text}
     length = F.length(text).cast(documents.schema["n_chars"].dataType)
     return {"text": text, "n_chars": F.when(is_changed, length).otherwise(old_length)}
-
-
-def let(body: str, /, **values: str) -> str:
-    """A SQL expression in which each named value is computed once, and may use those before it.
-
-    A column would not do for an array that a lambda reads: the optimiser may copy its definition
-    into the lambda, and the array is then rebuilt for every element.
-    """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body

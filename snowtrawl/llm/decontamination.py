@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowtrawl.functions.columns import let
 from snowtrawl.llm.arrays import as_lists, ranges, row_numbers, row_sums, runs
-from snowtrawl.llm.columns import let, text_update, unused_name, with_fields
+from snowtrawl.llm.columns import text_update, unused_name, with_fields
 from snowtrawl.llm.fm_index import FMIndex
 from snowtrawl.llm.tasks import Columns, per_row
 from snowtrawl.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, split_words

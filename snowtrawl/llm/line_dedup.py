@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs
-from snowtrawl.llm.columns import KEY, KEY_SQL, let, text_update
+from snowtrawl.functions.columns import exprs, let
+from snowtrawl.llm.columns import KEY, KEY_SQL, text_update
 from snowtrawl.plans.scratch import Scratch, materialise
 
 # A line this long, which is some 35 words, is also a chunk by itself, whatever its neighbours are.

@@ -13,9 +13,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import with_exprs
+from snowtrawl.functions.columns import let, with_exprs
 from snowtrawl.llm.bloom_cascade import BloomCascade
-from snowtrawl.llm.columns import let, unused_name
+from snowtrawl.llm.columns import unused_name
 from snowtrawl.plans.scratch import materialise
 
 # A cascade travels inside the query plan. With this many keys it takes 2 to 12 MB.
