@@ -2,8 +2,10 @@
 
 Every vertex starts as its own community. Single vertices and whole communities then take turns at
 moving to the neighbour that suits them best, so an early mistake can be undone, until modularity
-stops rising. At the end communities are split into their connected parts, and neighbours are merged
-until no two would gain from it. Two properties follow from that last step:
+stops rising. No such move parts two groups that grew together, so each community is then grown anew
+from its own vertices and edges, for as long as that helps. At the end communities are split into
+their connected parts, and neighbours are merged until no two would gain from it. Two properties
+follow from that last step:
 
 * a community is connected, because a connected part only ever absorbs neighbours;
 * modularity is at least that of the connected components, because merging all communities of a
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import math
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,26 +49,45 @@ def communities(edges: DataFrame) -> DataFrame:
     return with_group_totals(members, "min(id) AS community_id", "count(*) AS community_size")
 
 
+class _Grouping(NamedTuple):
+    """Some (id, label, volume) rows, their modularity up to a constant, and what their last moves added to it."""
+
+    labels: DataFrame
+    score: float
+    gain: float
+
+
 class _Mover:
-    """Improves (id, label, volume) rows on graphs as ``_contract`` makes them."""
+    """Moves vertices between communities, on graphs as ``_contract`` makes them."""
 
     def __init__(self, total: int, scratch: Scratch):
         self._total, self._scratch, self._seeds = total, scratch, count()
 
-    def optimise(self, graph: DataFrame, labels: DataFrame) -> DataFrame:
-        with Adjacency(graph) as between_vertices:
-            labels, _ = self._move(between_vertices, labels)
+    def optimise(self, graph: DataFrame, singles: DataFrame) -> DataFrame:
+        """The best labels found, starting from ``singles``, in which every vertex is alone."""
+        with Adjacency(graph) as edges:
+            best = self._take_turns(graph, edges, self._move(edges, singles))
             while True:
-                groups = labels.groupBy("label").agg(F.expr("sum(volume) AS volume")).withColumn("id", F.col("label"))
-                with Adjacency(self._scratch.keep(_contract(graph, labels, self._total))) as between_groups:
-                    groups, group_gain = self._move(between_groups, self._scratch.keep(groups))
-                joined = skew_join(labels, groups.selectExpr("id AS label", "label AS host"), "label", spread_by=["id"])
-                labels, gain = self._move(between_vertices, joined.selectExpr("id", "host AS label", "volume"))
-                if group_gain + gain <= MIN_GAIN:
-                    return labels
-
-    def _move(self, graph: Adjacency, labels: DataFrame) -> tuple[DataFrame, float]:
-        """Sweep until modularity has twice failed to rise. Returns the best labels seen, and their gain."""
+                with Adjacency(self._scratch.keep(_inner_edges(graph, best.labels))) as inner:
+                    regrown = self._take_turns(graph, edges, self._move(inner, singles))
+                if regrown.score <= best.score + MIN_GAIN:
+                    return max(best, regrown, key=lambda each: each.score).labels
+                best = regrown
+
+    def _take_turns(self, graph: DataFrame, edges: Adjacency, vertices: _Grouping) -> _Grouping:
+        while True:
+            labels = vertices.labels
+            groups = labels.groupBy("label").agg(F.expr("sum(volume) AS volume")).withColumn("id", F.col("label"))
+            with Adjacency(self._scratch.keep(_contract(graph, labels, self._total))) as between_groups:
+                merged = self._move(between_groups, self._scratch.keep(groups))
+            hosts = merged.labels.selectExpr("id AS label", "label AS host")
+            moved = skew_join(labels, hosts, "label", spread_by=["id"]).selectExpr("id", "host AS label", "volume")
+            vertices = self._move(edges, self._scratch.keep(moved))
+            if merged.gain + vertices.gain <= MIN_GAIN:
+                return vertices
+
+    def _move(self, graph: Adjacency, labels: DataFrame) -> _Grouping:
+        """Sweep until modularity has twice in a row failed to rise, and return the best labels seen."""
         best, scores, nr_failures = labels, [], 0
         while nr_failures < 2:
             moved, found = self._scratch.measure(
@@ -78,7 +100,7 @@ class _Mover:
             labels = moved.select("id", "label", "volume")
             if not found["would_move"]:
                 break
-        return best, max(scores) - scores[0]
+        return _Grouping(best, max(scores), max(scores) - scores[0])
 
     def _sweep(self, graph: Adjacency, labels: DataFrame) -> DataFrame:
         """New labels, and how well each vertex ``fit`` its old one. Up to a constant, fits add up to modularity."""
@@ -106,9 +128,12 @@ class _Mover:
         return with_exprs(choices, label=f"if({has_turn}, wanted, label)", would_move="wanted <> label")
 
 
+def _inner_edges(graph: DataFrame, labels: DataFrame) -> DataFrame:
+    return at_both_ends(graph, labels).where("at_source.label = at_target.label").select(*graph.columns)
+
+
 def _connected_parts(graph: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    inner = at_both_ends(graph, labels).where("at_source.label = at_target.label")
-    parts = labels.drop("label").join(component_labels(inner, scratch), "id", "left")
+    parts = labels.drop("label").join(component_labels(_inner_edges(graph, labels), scratch), "id", "left")
     return scratch.keep(with_exprs(parts, label="coalesce(label, id)"))
 
 

@@ -93,48 +93,62 @@ def test_pagerank_equals_power_iteration(spark, iterations):
     assert dict(tuples(found, "id", "rank")) == pytest.approx(ranks, rel=1e-12)
 
 
-def test_loosely_joined_cliques_become_communities_whatever_the_row_order(spark):
-    cliques = [range(first, first + 6) for first in (0, 10, 20)]
-    pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 10), (11, 20), (50, 51)]
-    found = checked_communities(communities(frame(spark, EDGES, [*pairs, (9, 9)])), pairs)
-    assert found == {id: id // 10 * 10 for id in found}
+def planted_graph(nr_vertices, nr_edges, nr_groups, inner_share):
+    """A random graph in which a vertex's group is its id modulo the number of groups."""
+    chance, pairs = random.Random(nr_vertices), set()
+    while len(pairs) < nr_edges:
+        one = chance.randrange(nr_vertices)
+        step = nr_groups if chance.random() < inner_share else 1
+        pairs |= undirected([(one, chance.randrange(one % step, nr_vertices, step))])
+    return list(pairs)
+
+
+PLANTED = [(600, 3000, 8, 0.7), (500, 3000, 10, 0.5), (300, 900, 5, 0.8)]
+CLIQUES = [pair for first in (0, 10, 20) for pair in combinations(range(first, first + 6), 2)]
+CLIQUES += [(0, 10), (11, 20), (50, 51)]
+STAR = [(0, leaf) for leaf in range(1, 300)]
+
+
+@pytest.fixture(scope="module")
+def grouped(spark, sample_dir):
+    """The communities of several graphs. They are found side by side, since each takes many tiny jobs."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    graphs = {
+        "cliques": frame(spark, EDGES, [*CLIQUES, (9, 9)]),
+        "reordered": frame(spark, EDGES, [(b, a) for a, b in reversed(CLIQUES)] + CLIQUES[:5]),
+        "star": frame(as_if_large, EDGES, STAR),
+        **{shape: frame(spark, EDGES, planted_graph(*shape)) for shape in PLANTED},
+    }
+    with ThreadPoolExecutor(len(graphs) + 1) as pool:
+        sample = pool.submit(channel_communities, spark, sample_dir)
+        return dict(zip(graphs, pool.map(communities, graphs.values()))) | {"sample": sample.result()}
 
-    reordered = [(b, a) for a, b in reversed(pairs)] + pairs[:5]
-    assert dict(tuples(communities(frame(spark, EDGES, reordered)), "id", "community_id")) == found
+
+def test_loosely_joined_cliques_become_communities_whatever_the_row_order(grouped):
+    found = checked_communities(grouped["cliques"], CLIQUES)
+    assert found == {id: id // 10 * 10 for id in found}
+    assert dict(tuples(grouped["reordered"], "id", "community_id")) == found
 
 
-def test_a_star_is_one_community(spark, large_scale):
-    pairs = [(0, leaf) for leaf in range(1, 300)]
-    assert set(checked_communities(communities(frame(spark, EDGES, pairs)), pairs).values()) == {0}
+def test_a_star_is_one_community(grouped):
+    assert set(checked_communities(grouped["star"], STAR).values()) == {0}
 
 
-def test_communities_fit_the_sample_better_than_languages_do(spark, sample_dir):
+def test_communities_fit_the_sample_better_than_languages_do(grouped, sample_dir):
     stored = duck(sample_dir, "SELECT linking_channel_id, linked_channel_id FROM message_forward_links")
     pairs = undirected(zip(*stored.to_pydict().values()))
     known = duck(sample_dir, "SELECT id, language_code FROM channels_to_query")
     languages = dict(zip(*known.to_pydict().values()))
-    found = checked_communities(channel_communities(spark, sample_dir), pairs)
+    found = checked_communities(grouped["sample"], pairs)
     assert modularity(pairs, found.get) > modularity(pairs, languages.get) + 0.2
 
 
-def planted_graph(nr_vertices, nr_edges, nr_groups, inner_share):
-    """A random graph in which a vertex's group is its id modulo the number of groups."""
-    chance, pairs = random.Random(nr_vertices), set()
-    while len(pairs) < nr_edges:
-        one = chance.randrange(nr_vertices)
-        step = nr_groups if chance.random() < inner_share else 1
-        pairs |= undirected([(one, chance.randrange(one % step, nr_vertices, step))])
-    return pairs
-
-
-def test_communities_reach_the_modularity_of_planted_groups(spark):
-    def surplus(shape):
-        pairs = planted_graph(*shape)
-        found = checked_communities(communities(frame(spark, EDGES, list(pairs))), pairs)
-        return modularity(pairs, found.get) - modularity(pairs, lambda id: id % shape[2])
-
-    with ThreadPoolExecutor() as pool:
-        assert min(pool.map(surplus, [(600, 3000, 8, 0.7), (500, 3000, 10, 0.5), (300, 900, 5, 0.8)])) >= 0
+@pytest.mark.parametrize("shape", PLANTED)
+def test_communities_reach_the_modularity_of_planted_groups(grouped, shape):
+    pairs = planted_graph(*shape)
+    found = checked_communities(grouped[shape], pairs)
+    assert modularity(pairs, found.get) >= modularity(pairs, lambda id: id % shape[2])
 
 
 def test_chats_without_rare_users_or_with_one_common_user_give_few_candidates(spark, scratch):
