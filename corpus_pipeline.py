@@ -4,10 +4,14 @@ Every stage takes a session, the documents that the stage before it kept, and th
 source tables. All but the last return the columns that they were given, with ``n_chars`` brought up
 to date where they cut text. The operators' docstrings say what happens to null, empty and repeated
 rows; no documents give no rows.
+
+As a program, it takes the folder of the source tables and a new folder for the packed pieces.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl.llm.decontamination import decontaminate
@@ -18,7 +22,7 @@ from snowtrawl.llm.queries import read_table
 from snowtrawl.llm.simhash import drop_near_duplicates
 from snowtrawl.llm.tasks import spread
 from snowtrawl.plans.scratch import Scratch
-from snowtrawl.session import configure
+from snowtrawl.session import build_session, configure
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
     configure(spark)
     return spread(docs)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder to write the pieces to as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
