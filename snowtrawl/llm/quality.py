@@ -3,11 +3,14 @@
 Prose compresses to a ratio that depends mostly on its length. Loops and templates compress far
 better, and encoded or random data far worse. A whole text can hide such a part, or average a
 repetitive and a random one out, so its chunks are measured as well.
+
+The default bands are wide enough for any script. Words strung together with separators compress only
+a little better than prose, which shows only against the corpus's own ratios: see ``fit_bands``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -16,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
+from snowtrawl.functions.columns import exprs
 from snowtrawl.llm.arrays import as_binary, bounds_of, flat_bytes, ranges, row_numbers, row_sums
 from snowtrawl.llm.columns import with_fields
 from snowtrawl.llm.tasks import Columns, per_row
@@ -42,6 +46,7 @@ class CompressionBands:
         limits: (bytes, lowest ratio, highest ratio), interpolated on a logarithmic scale. The
             defaults leave room for two-byte alphabets below and for ideographs above.
         max_outside_share: The part of a text's bytes that may lie in chunks outside their band.
+        floors: (bytes, ratio) limits that a whole text must reach as well, within their range of lengths.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
@@ -56,6 +61,7 @@ class CompressionBands:
     chunk_bytes: int = 1024
     max_outside_share: float = 0.2
     level: int = 3
+    floors: tuple[tuple[float, float], ...] = ()
 
     def sides(self, lengths: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which ratios lie below, and which above, the band of their length."""
@@ -63,6 +69,36 @@ class CompressionBands:
         scale, places = np.log(sizes), np.log(np.maximum(lengths, 1))
         return ratios < np.interp(places, scale, lowest), ratios > np.interp(places, scale, highest)
 
+    def floor(self, lengths: np.ndarray) -> np.ndarray:
+        sizes, ratios = zip(*self.floors or [(1, 0)])
+        return np.interp(np.log(np.maximum(lengths, 1)), np.log(sizes), ratios, left=0, right=0)
+
+
+def fit_bands(
+    documents: DataFrame, bands: CompressionBands = CompressionBands(), spreads: float = 2.5, min_margin: float = 0.08
+) -> CompressionBands:
+    """Add floors from the exact quartiles of all distinct texts within the bands, per half octave of length.
+
+    Fit corpora in several scripts one script at a time, or a rare one may count as repetitive.
+
+    Args:
+        spreads: How many interquartile ranges a floor lies below the median.
+        min_margin: The least share of the median by which it does, however alike the texts are. The
+            margin grows where texts are few, and without any the bands stay as they are.
+    """
+    measure = per_row(documents.sparkSession, partial(_whole_ratios, bands), "ratio double, is_within boolean")
+    measured = with_fields(documents.select("text"), measure("text")).where("is_within AND text <> ''")
+    # Rounded, a class has at most a thousand values for its quartiles to keep count of.
+    rows = measured.selectExpr(
+        "xxhash64(text)", "int(2 * log2(octet_length(text))) AS size", "round(ratio, 3) AS ratio"
+    )
+    classes = rows.distinct().groupBy("size").agg(*exprs("count(*)", "percentile(ratio, array(0.25, 0.5, 0.75))"))
+    floors = [
+        (2 ** ((size + 0.5) / 2), median * (1 - 1 / count) - max(spreads * (upper - lower), min_margin * median))
+        for size, count, (lower, median, upper) in sorted(classes.collect())
+    ]
+    return replace(bands, floors=tuple(floors))
+
 
 def with_quality(documents: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:
     """Add the measures and the verdict of every row's whole text, without a shuffle.
@@ -92,6 +128,12 @@ def _quality(documents: DataFrame, bands: CompressionBands) -> Column:
     return per_row(documents.sparkSession, partial(_judge, bands), _FIELDS)("text")
 
 
+def _whole_ratios(bands: CompressionBands, texts: pa.Array) -> Columns:
+    data, bounds = flat_bytes(texts)
+    ratios = _compression_ratios(data, bounds[:-1], np.diff(bounds), bands.level)
+    return {"ratio": ratios, "is_within": ~np.logical_or(*bands.sides(np.diff(bounds), ratios))}
+
+
 def _judge(bands: CompressionBands, texts: pa.Array) -> Columns:
     data, bounds = flat_bytes(texts)
     words = split_words(texts)
@@ -104,7 +146,7 @@ def _judge(bands: CompressionBands, texts: pa.Array) -> Columns:
     failures = {
         "too_short": words.counts < MIN_WORDS,
         "repeated_words": 100 * repeated > MAX_REPEAT_PERCENT * words.counts,
-        "repetitive": is_below | (has_bad_chunks & (share_below >= share_above)),
+        "repetitive": is_below | (ratios < bands.floor(lengths)) | (has_bad_chunks & (share_below >= share_above)),
         "incompressible": is_above | has_bad_chunks,
     }
     reasons = np.select(list(failures.values()), list(failures), "")

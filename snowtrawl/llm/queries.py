@@ -9,7 +9,7 @@ from snowtrawl.llm.decontamination import with_contamination
 from snowtrawl.llm.harmonic_packing import pack_harmonic
 from snowtrawl.llm.language_model import train_language_model, with_subwords
 from snowtrawl.llm.line_dedup import remove_repeated_chunks
-from snowtrawl.llm.quality import with_quality
+from snowtrawl.llm.quality import fit_bands, with_quality
 from snowtrawl.llm.simhash import near_duplicate_groups
 from snowtrawl.llm.tasks import spread
 from snowtrawl.llm.token_counts import read_pieces, with_token_counts
@@ -74,8 +74,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's word and compression measures, and whether they let it through."""
-    return with_quality(_documents(spark, folder)).drop("text")
+    """Each document's word and compression measures, and whether bands fitted to the corpus let it through."""
+    documents = _documents(spark, folder)
+    return with_quality(documents, fit_bands(documents)).drop("text")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

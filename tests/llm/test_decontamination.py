@@ -39,7 +39,11 @@ def findings(rows: list[tuple], items: list[tuple], window: int = 13) -> list[tu
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 4), min_size=1, max_size=5), st.integers(1, 9))
+@given(
+    text=st.lists(st.integers(1, 3), max_size=150),
+    phrase=st.lists(st.integers(1, 4), min_size=1, max_size=5),
+    sample_rate=st.integers(1, 9),
+)
 def test_the_index_locates_what_a_scan_finds(text, phrase, sample_rate):
     index = FMIndex(np.array(text, np.int32), 4, sample_rate)
     (first,), (count,) = index.search(np.array(phrase), np.array([len(phrase)]), np.array([len(phrase)]))
@@ -48,7 +52,8 @@ def test_the_index_locates_what_a_scan_finds(text, phrase, sample_rate):
 
 
 def test_the_query_matches_a_scan_for_every_window(spark, sample_dir):
-    rows, items = sample_rows(sample_dir, "documents", "doc_id", "text"), sample_rows(sample_dir, "benchmark", "item_id", "text")
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    items = sample_rows(sample_dir, "benchmark", "item_id", "text")
     expected = [
         (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
         for *counts, ids, contaminated in findings(rows, items)
@@ -60,9 +65,10 @@ def test_the_query_matches_a_scan_for_every_window(spark, sample_dir):
 @pytest.mark.parametrize("matching", [Matching(window=5), Matching(window=5, shard_bytes=300, block_bytes=120)])
 def test_odd_rows_and_items_match_a_scan_whatever_the_shards_and_blocks(spark, matching):
     chance = random.Random(0)
-    rows = [*ODD_ROWS, (20, "a " * 5000), *((nr, " ".join(chance.choices("abAc.", k=nr % 30))) for nr in range(100, 200))]
+    rows = [*ODD_ROWS, (20, "a " * 5000)]
+    rows += [(nr, " ".join(chance.choices("abAc.", k=nr % 30))) for nr in range(100, 200)]
     items = [(nr, ",".join(chance.choices("abc", k=nr))) for nr in range(3, 13)]
-    items += [(None, "WORD"), (1, None), (2, "?!"), (3, "ΣΑΣ İ"), (30, "a a a a a a"), (30, "a a a a a a"), (31, prose(8, 9))]
+    items += [(None, "WORD"), (1, None), (2, "?!"), (3, "ΣΑΣ İ"), *[(30, "a a a a a a")] * 2, (31, prose(8, 9))]
     given = with_clashes(documents(spark, rows), "spans", "n_hit")
     found = with_contamination(given, frame(spark, BENCHMARK, items), matching)
     assert tuples(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == findings(rows, items, window=5)
@@ -76,7 +82,8 @@ def test_contaminated_rows_go_and_stray_passages_are_cut_without_a_shuffle(spark
     kept = decontaminate(given, benchmark)
     assert kept.columns == given.columns
     cut = f"é {padding} ; x "
-    assert tuples(kept, "doc_id", "text", "n_chars") == [(1, cut, len(cut)), (3, "one", -1), (4, "two", -1), (5, None, -1)]
+    untouched = [(3, "one", -1), (4, "two", -1), (5, None, -1)]
+    assert tuples(kept, "doc_id", "text", "n_chars") == [(1, cut, len(cut)), *untouched]
     plan = final_plan(kept)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 

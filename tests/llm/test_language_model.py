@@ -25,8 +25,9 @@ def baseline(rows: list[tuple], training: list[tuple]) -> list[tuple]:
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total()
     found = [(doc_id, [counts[token] for token in tokens(text)]) for doc_id, text in rows]
+    divisor = total + len(counts) + 1
     return in_order(
-        (doc_id, len(each), sum(map(bool, each)), total, sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in each))
+        (doc_id, len(each), sum(map(bool, each)), total, sum(math.log10((count + 1) / divisor) for count in each))
         for doc_id, each in found
     )
 
@@ -76,7 +77,8 @@ def test_the_gradient_matches_finite_differences(parameters):
         return -Evaluation(TINY, at, windows.symbols).log_probabilities()[windows.is_target].mean()
 
     expected = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
-    assert Evaluation(TINY, parameters, windows.symbols).gradient(windows.is_target) == pytest.approx(expected, abs=1e-6)
+    gradient = Evaluation(TINY, parameters, windows.symbols).gradient(windows.is_target)
+    assert gradient == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_query_has_an_exact_baseline_and_beats_subword_counts_on_held_out_texts(spark, sample_dir):
@@ -86,7 +88,7 @@ def test_the_query_has_an_exact_baseline_and_beats_subword_counts_on_held_out_te
     found = tuples(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
     assert found == [pytest.approx(row, rel=1e-9) for row in baseline(rows, training)]
 
-    ids = {doc_id: [*library_ids("".join(f" {word}" for word in words(ascii_lower(text)))), -1] for doc_id, text in rows}
+    ids = {k: [*library_ids("".join(f" {word}" for word in words(ascii_lower(text)))), -1] for k, text in rows}
     assert tuples(scores, "doc_id", "held_out", "n_subwords") == [(k, is_held_out(k), len(ids[k])) for k in sorted(ids)]
     counts = Counter(each for doc_id, _ in training for each in ids[doc_id])
     total = counts.total() + 50_257

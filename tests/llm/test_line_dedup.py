@@ -37,7 +37,8 @@ def serial_dedup(rows: list[tuple]) -> list[tuple]:
         for chunk in chunks:
             content = tuple(map(bare, chunk))
             for line, own in zip(chunk, content):
-                is_repeat = (len(chunk) > 1 and content in seen) or (len(own.encode()) >= LONG_LINE_BYTES and own in seen)
+                is_long = len(own.encode()) >= LONG_LINE_BYTES
+                is_repeat = (len(chunk) > 1 and content in seen) or (is_long and own in seen)
                 staying += [] if is_repeat else [line]
                 seen.add(own)
             seen.add(content)
@@ -64,7 +65,7 @@ def test_random_mixtures_of_few_lines_match_a_serial_version(spark, large_scale)
 
 def test_a_passage_goes_wherever_it_is_shifted_to_and_its_surroundings_stay(spark):
     passages = [lines(1, 2), lines(2, 3), lines(3, 40), prose(4, 55)]
-    rows = [(nr, f"{lines(10 + nr, nr + 1)}\n{passages[nr % 4]}\n{lines(50 + nr, 2)}\nshort footer") for nr in range(12)]
+    rows = [(nr, f"{lines(10 + nr, nr + 1)}\n{passages[nr % 4]}\n{lines(50 + nr, 2)}\nfooter") for nr in range(12)]
     expected = [(nr, text if nr < 4 else text.replace(f"{passages[nr % 4]}\n", "")) for nr, text in rows]
     result = remove_repeated_chunks(documents(spark, rows))
     assert tuples(result, "doc_id", "text") == expected

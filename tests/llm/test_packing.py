@@ -46,11 +46,13 @@ def assert_lossless(pieces: list[dict], rows: list[tuple]) -> None:
     [(queries.harmonic_packing, ["sequence_id"], 0.03), (queries.token_shards, ["shard", "sequence_nr"], 0.01)],
 )
 def test_queries_place_every_id_once_with_little_padding(spark, sample_dir, query, sequence, max_padding):
-    ids = {k: np.array([*library_ids(text), 1], "<u4") for k, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    ids = {doc_id: np.array([*library_ids(text), 1], "<u4") for doc_id, text in rows}
     pieces = dicts(query(spark, sample_dir))
     for piece in pieces:
         own = ids[piece["doc_id"]]
-        assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(own), zlib.crc32(own[piece["start"] :][: piece["length"]]))
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     covered = {each[0]["doc_id"]: gapless_length(each, "start") for each in grouped(pieces, "doc_id")}
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     lengths = [gapless_length(each, "offset") for each in grouped(pieces, *sequence)]

@@ -20,7 +20,9 @@ PLANTED = {
 
 
 def write_tables(spark, folder, rows: list[tuple]) -> str:
-    given = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "'s' AS source", "bigint(length(text)) AS n_chars")
+    given = documents(spark, rows).selectExpr(
+        "*", "string(NULL) AS lang", "'s' AS source", "bigint(length(text)) AS n_chars"
+    )
     with_clashes(given, "kept", "fingerprint", "spans", "ids").write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -45,7 +47,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path,
 
 
 def test_the_whole_run_packs_the_cleaned_texts(spark, tmp_path):
-    pieces = tuples(corpus_pipeline.run(spark, write_tables(spark, tmp_path, list(PLANTED.items()))), "doc_id", "start", "ids")
+    folder = write_tables(spark, tmp_path, list(PLANTED.items()))
+    pieces = tuples(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids")
     expected = [each for text in (PLANTED[20], prose(21, 80), PLANTED[23]) for each in (*library_ids(text), 1)]
     assert np.frombuffer(b"".join(ids for _, _, ids in pieces), "<u4").tolist() == expected
 

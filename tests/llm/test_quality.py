@@ -8,9 +8,9 @@ from collections import Counter
 import zstandard
 
 from snowtrawl.llm import queries
-from snowtrawl.llm.quality import keep_quality, with_quality
+from snowtrawl.llm.quality import fit_bands, keep_quality, with_quality
 from tests.llm.support import ODD_ROWS, documents, final_plan, in_order, prose, sample_rows, with_clashes, words
-from tests.support import tuples
+from tests.support import tuples, values
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -34,7 +34,20 @@ def test_the_query_measures_exactly_and_keeps_good_documents(spark, sample_dir):
     quality = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
     verdicts = tuples(judged, "doc_id", "base_failed", "kept")
     assert not any(failed and kept for _, failed, kept in verdicts)
-    assert all(kept or failed for doc_id, failed, kept in verdicts if quality.get(doc_id) == 1)
+    good, bad = ([kept for k, failed, kept in verdicts if not failed and quality.get(k) == label] for label in (1, 0))
+    assert sum(good) > 0.99 * len(good) and sum(bad) < 0.7 * len(bad)
+
+    by_default = with_quality(queries.read_table(spark, sample_dir, "documents")).where("NOT (kept OR base_failed)")
+    assert 1 not in map(quality.get, values(by_default, "doc_id"))
+
+
+def test_fitted_bands_catch_padded_words_and_are_not_narrowed_by_copies(spark):
+    clean = [(nr, prose(nr, 400 + nr)) for nr in range(300)]
+    copies = [(1000 + nr, f"{prose(0, 500)} {nr % 200}") for nr in range(600)]
+    rows = documents(spark, [*clean, *copies, (-1, prose(-1, 400).replace(" ", " | ")), *ODD_ROWS])
+    assert values(with_quality(rows).where("NOT (kept OR base_failed)"), "doc_id") == []
+    assert values(with_quality(rows, fit_bands(rows)).where("NOT (kept OR base_failed)"), "doc_id") == [-1]
+    assert fit_bands(documents(spark, [])).floors == ()
 
 
 def test_odd_rows_are_measured_exactly(spark):
@@ -48,7 +61,8 @@ def test_bands_reject_what_the_word_rules_let_through(spark):
     # Deliberately corrupted texts, made up for the test.
     noise = base64.encodebytes(random.Random(0).randbytes(3000)).decode()
     template = "\n".join(f"item {nr} has the status ok" for nr in range(200))
-    texts = [prose(1, 25), prose(2, 5000), template, noise, f"{prose(3, 1500)}\n{noise}", f"{prose(4, 1500)} {template}"]
+    texts = [prose(1, 25), prose(2, 5000), template, noise]
+    texts += [f"{prose(3, 1500)}\n{noise}", f"{prose(4, 1500)} {template}"]
     judged = tuples(with_quality(documents(spark, list(enumerate(texts)))), "doc_id", "reason", "compression_ratio")
 
     assert [row[1] for row in judged] == [None, None, "repetitive", "incompressible", "incompressible", "repetitive"]

@@ -56,7 +56,8 @@ def test_unseen_misspellings_share_the_vectors_of_the_known_word(spark, model):
 def test_odd_rows_get_low_scores_and_wordless_ones_that_of_the_bias(spark, model):
     scored = model.score(with_clashes(documents(spark, ODD_ROWS), "score"))
     assert values(scored, "predicted") == [0] * len(ODD_ROWS)
-    assert values(scored.where("doc_id IN (1, 2, 3)"), "score") == [pytest.approx(1 / (1 + np.exp(-np.diff(model.bias)[0])))] * 3
+    by_bias = np.exp(model.bias[1]) / np.exp(model.bias).sum()
+    assert values(scored.where("doc_id IN (1, 2, 3)"), "score") == pytest.approx([by_bias] * 3)
     assert tuples(model.score(documents(spark, []))) == []
 
 
