@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowtrawl.llm.decontamination import decontaminate
 from snowtrawl.llm.harmonic_packing import pack_harmonic
 from snowtrawl.llm.line_dedup import deduplicate_lines
-from snowtrawl.llm.quality import keep_quality
+from snowtrawl.llm.quality import fit_bands, keep_quality
 from snowtrawl.llm.queries import read_table
 from snowtrawl.llm.simhash import drop_near_duplicates
 from snowtrawl.llm.tasks import spread
@@ -26,8 +26,9 @@ from snowtrawl.session import build_session, configure
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or incompressible."""
-    return keep_quality(_prepared(spark, docs))
+    """Drop documents that are null, too short, incompressible, or repetitive for their length in this corpus."""
+    docs = _prepared(spark, docs)
+    return keep_quality(docs, fit_bands(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
