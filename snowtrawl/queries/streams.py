@@ -114,7 +114,8 @@ STREAM_PROFILE_CHANNELS_SQL = f"""
 WITH {sql.ANSWERS},
 asked AS (
     SELECT partition_nr, record_offset, id FROM announced
-    UNION SELECT partition_nr, record_offset, unnest(chats).id FROM announced JOIN answers ON channel_id = id AND usable)
+    UNION SELECT partition_nr, record_offset, unnest(chats).id
+    FROM announced JOIN answers ON channel_id = id AND usable)
 SELECT partition_nr, record_offset, id, coalesce(outcome, 'failed') AS outcome,
        if(usable, own.participants_count, NULL) AS nr_participants, if(usable, message_count, NULL) AS nr_messages
 FROM asked LEFT JOIN answers ON channel_id = id WHERE id IS NOT NULL"""

@@ -78,7 +78,8 @@ def test_fetches_before_the_first_due_one_are_not_read(spark, large_scale):
 def test_a_new_channel_does_not_make_the_old_fetches_of_others_be_read(spark, large_scale):
     known = channel(1, messages_last_queried_at=at("2024-06-01"), last_queried_message_id=2)
     points = incremental.resume_points(frame(spark, FRONTIER, [known, channel(2, created_at=at("2024-01-01"))]))
-    raw = frame(spark, MESSAGES, [message(2, 1, "2024-02-01"), message(1, 2, "2024-03-01"), message(1, 3, "2024-07-01")])
+    fetched = [message(2, 1, "2024-02-01"), message(1, 2, "2024-03-01"), message(1, 3, "2024-07-01")]
+    raw = frame(spark, MESSAGES, fetched)
     assert tuples(incremental.without_settled_history(raw, points), "channel_id", "id") == [(1, 3), (2, 1)]
 
 
@@ -131,7 +132,8 @@ def test_collection_loses_and_repeats_nothing_across_a_stop_and_a_later_run(work
     assert values(store.read(MESSAGE_TABLES.nested), "id") == [2, 3, 5]
     assert values(workspace.state(tables.FORWARD_EDGES), "nr_messages") == [2]
     assert values(workspace.state(FRONTIER).where("id = 4"), "nr_forwarding_channels") == [1]
-    assert tuples(store.read(tables.WEB_PAGES), "url", "nr_messages", "nr_channels") == [("https://news.example/a", 2, 1)]
+    pages = tuples(store.read(tables.WEB_PAGES), "url", "nr_messages", "nr_channels")
+    assert pages == [("https://news.example/a", 2, 1)]
     for table, column, touched in ((FRONTIER, "id", [1, 4]), (tables.URL_EDGES, "linking_channel_id", [])):
         assert values(store.read_run(table, "collect-20250105T000000"), column) == touched
 
