@@ -164,9 +164,14 @@ def _sample(
         "count_if(label = 0) AS clean",
         "count_if(label = 1) AS toxic",
     )
-    shuffled = distinct.orderBy(F.xxhash64(F.lit(training.seed), "hash"))
-    clean, toxic = (shuffled.where(f"label = {label}").limit(training.max_per_label) for label in (0, 1))
-    rows = hashed.join(F.broadcast(clean.union(toxic)), ["doc_id", "hash"])
+
+    def chosen(label: int, nr_rows: int) -> DataFrame:
+        """Every row draws a lot, and only lots that can be among the lowest leave their task."""
+        lot = F.pmod(F.xxhash64(F.lit(training.seed), "hash"), F.lit(nr_rows + 1))
+        hopeful = distinct.where((F.col("label") == label) & (lot < 2 * training.max_per_label + 100))
+        return hopeful.orderBy(lot, "hash").limit(training.max_per_label)
+
+    rows = hashed.join(F.broadcast(chosen(0, sizes["clean"]).union(chosen(1, sizes["toxic"]))), ["doc_id", "hash"])
     sample = rows.dropDuplicates(["hash", "label"]).selectExpr("make_valid_utf8(text) AS text", "label")
     return scratch.keep(sample), np.array([sizes["clean"], sizes["toxic"]])
 

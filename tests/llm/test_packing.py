@@ -122,6 +122,17 @@ def test_shards_hold_matrices_boundaries_and_positions_that_agree_with_the_index
         assert all(set(ids.ravel()[start:][:length]) == {7} for start, length in padding)
 
 
+def test_writing_again_after_a_lost_attempt_leaves_the_same_files(spark, tmp_path):
+    def files_after_writing(rows: list[tuple]) -> dict[str, bytes]:
+        write_token_shards(documents(spark, rows).coalesce(1), str(tmp_path))
+        return {path.name: path.read_bytes() for path in (tmp_path / "shards").iterdir()}
+
+    first = files_after_writing(ODD_ROWS)
+    # As if the first attempt had ended before its index was committed.
+    (tmp_path / "index").rename(tmp_path / "uncommitted")
+    assert files_after_writing(ODD_ROWS[::-1]) == first
+
+
 def test_no_documents_give_an_empty_dataset_and_an_existing_one_is_not_overwritten(spark, tmp_path):
     assert tuples(write_token_shards(documents(spark, []), str(tmp_path))) == []
     assert tuples(read_segments(spark, str(tmp_path))) == []
