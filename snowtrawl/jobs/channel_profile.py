@@ -113,5 +113,6 @@ class ChannelProfiler:
         def stamp(rows: DataFrame) -> DataFrame:
             return with_exprs(rows, query_id=stable_uuid(run_name("profile", self.as_of), "channel_id"), query_date=now)
 
-        model = LanguageModel.saved_or_trained(run, fetches, self.as_of)
-        writer.write(run, answers, profiles_of(answers, model), stamp, queried_at=now)
+        with writer.writing_metadata(run, answers, stamp):
+            model = LanguageModel.saved_or_trained(run, fetches, self.as_of)
+            writer.update_frontier(run, answers, profiles_of(answers, model), queried_at=now)

@@ -67,7 +67,8 @@ def profile_channels(writer: ProfileWriter, records: DataFrame) -> StreamJob:
         def stamp(rows: DataFrame) -> DataFrame:
             return skew_join(queries, rows, "channel_id", spread_by=["query_id"])
 
-        writer.write(run, answers, profiles, stamp, queried_at="greatest(channel_last_queried_at, event.announced_at)")
+        with writer.writing_metadata(run, answers, stamp):
+            writer.update_frontier(run, answers, profiles, "greatest(channel_last_queried_at, event.announced_at)")
 
     return StreamJob("profile-channels", workspace.store, on_topics(records, DISCOVERY_TOPIC), write)
 
