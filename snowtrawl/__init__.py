@@ -1,3 +1,3 @@
-"""Spark jobs for a snowball crawl of messaging channels and for a flow of video comments."""
+"""Spark jobs for a snowball crawl of messaging channels, a flow of video comments, and training corpora."""
 
 __version__ = "0.1.0"

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from snowtrawl.functions.columns import exprs
 from snowtrawl.graph.adjacency import Adjacency, simple_edges
+from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.plans.scratch import Scratch
+from snowtrawl.plans.skew import is_small
 
 
 def breadth_first(seeds: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -27,11 +29,15 @@ def breadth_first(seeds: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -
         while size:
             hops += 1
             arrivals = graph.follow(level).selectExpr(*key, "hops + 1 AS hops", "nearest_seed")
+            visited = levels.read_all(level)
+            if not is_small(visited):
+                # Late hops reach few vertices, and then need not shuffle all that were visited.
+                arrivals = scratch.keep(_nearest(arrivals, key))
+                visited = prune_to_keys(visited, "id", arrivals)
             # Vertices seen before take part with their smaller hop count, and so drop out.
-            best = (
-                arrivals.union(levels.read_all(level))
-                .groupBy(*key)
-                .agg(*exprs("min(hops) AS hops", "min(nearest_seed) AS nearest_seed"))
-            )
-            level, size = levels.count(best.where(f"hops = {hops}"))
+            level, size = levels.count(_nearest(arrivals.union(visited), key).where(f"hops = {hops}"))
     return levels.read_all(level)
+
+
+def _nearest(reached: DataFrame, key: Sequence[str]) -> DataFrame:
+    return reached.groupBy(*key).agg(*exprs("min(hops) AS hops", "min(nearest_seed) AS nearest_seed"))
