@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -70,19 +71,22 @@ class Architecture:
     def nr_symbols(self) -> int:
         return self.fan_out**2
 
-    @property
-    def _shapes(self) -> list[tuple[int, ...]]:
+    @cached_property
+    def _layout(self) -> list[tuple[slice, tuple[int, ...]]]:
+        """The place and the shape of each of the ``Weights`` in the flat vector of parameters."""
         square, output = (self.width, self.width), (self.width, self.fan_out)
-        return [(self.nr_symbols, self.width), square, (self.window,), square, square, output, (self.fan_out, *output)]
+        embeddings = (self.nr_symbols, self.width)
+        shapes = [embeddings, square, (self.window,), square, square, output, (self.fan_out, *output)]
+        places = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return [(slice(*ends), shape) for ends, shape in zip(places, shapes)]
 
     def unpack(self, parameters: np.ndarray) -> Weights:
         """Views of the parts of a flat vector of parameters, or of their gradient."""
-        parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in self._shapes[:-1]]))
-        return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes)))
+        return Weights(*(parameters[place].reshape(shape) for place, shape in self._layout))
 
     def initial_parameters(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Random parameters that predict each symbol by its frequency, which must be positive."""
-        size = sum(map(math.prod, self._shapes))
+        size = sum(math.prod(shape) for _, shape in self._layout)
         parameters = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
         weights = self.unpack(parameters)
         by_group = frequencies.reshape(self.fan_out, self.fan_out)
@@ -115,86 +119,107 @@ class Evaluation:
         weights = shape.unpack(parameters)
 
         self._distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
-        self._seen = weights.embeddings.take(self._inputs, axis=0)
-        self._tokens = self._seen[:, -shape.stride :].reshape(-1, shape.width)
-        self._queries = (self._tokens @ weights.query).reshape(-1, shape.stride, shape.width)
-        scores = self._queries @ self._seen.transpose(0, 2, 1)
-        scores += weights.distance_bias[self._distances]
-        self._attention = _softmax(scores, mask=(self._distances >= 0).astype(scores.dtype))
-        self._context = (self._attention @ self._seen).reshape(-1, shape.width)
-        self._hidden = np.tanh(self._tokens @ weights.from_token + self._context @ weights.from_context)
+        self._values = weights.embeddings.take(self._inputs, axis=0)
+        self._keys = self._values.mT.copy()
+        self._tokens = self._values[:, -shape.stride :]
+        self._queries = self._tokens @ weights.query
+        scores = _clip(self._queries @ self._keys)
+        scores += np.where(self._distances >= 0, weights.distance_bias[self._distances], -np.inf)
+        # The softmax's division is applied to the mixture, which is narrower than the attention weights.
+        self._attention = np.exp(scores, out=scores)
+        self._attention_scale = 1 / _last_axis_sums(self._attention)
+        self._context = self._attention @ self._values
+        self._context *= self._attention_scale
+        self._hidden = self._tokens @ weights.from_token
+        self._hidden += self._context @ weights.from_context
+        np.tanh(self._hidden, out=self._hidden)
         # A constant unit gives the output layers their biases.
-        self._hidden[:, -1] = 1
+        self._hidden[..., -1] = 1
 
-        # From here on, positions are sorted by their target's group, so that each group is one product.
         groups, members = np.divmod(symbols[:, -shape.stride :].ravel(), shape.fan_out)
+        self._group = _Choice(self._hidden @ weights.to_group, groups)
+        # Sorted by their target's group, the positions of each group take one product.
         self._order = np.argsort(groups.astype(np.uint8), kind="stable")
         self._by_group = [slice(*ends) for ends in pairwise(bounds_of(np.bincount(groups)).tolist())]
-        self._sorted = self._hidden.take(self._order, axis=0)
-        member_logits = np.empty((len(groups), shape.fan_out), parameters.dtype)
+        self._sorted = self._hidden.reshape(-1, shape.width).take(self._order, axis=0)
+        logits = np.empty((len(groups), shape.fan_out), parameters.dtype)
         for rows, matrix in zip(self._by_group, weights.to_member):
-            np.matmul(self._sorted[rows], matrix, out=member_logits[rows])
-        self._group_chances = _softmax(self._sorted @ weights.to_group)
-        self._member_chances = _softmax(member_logits)
-        row_starts = np.arange(0, member_logits.size, shape.fan_out)
-        self._true_groups, self._true_members = row_starts + groups[self._order], row_starts + members[self._order]
+            np.dot(self._sorted[rows], matrix, out=logits[rows])
+        self._member = _Choice(logits, members[self._order])
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window and position."""
-        result = np.empty(len(self._order), self._parameters.dtype)
-        of_group, of_member = self._group_chances.take(self._true_groups), self._member_chances.take(self._true_members)
-        result[self._order] = np.log(of_group) + np.log(of_member)
+        result = self._group.log_probabilities()
+        result[self._order] += self._member.log_probabilities()
         return result.reshape(-1, self._shape.stride)
 
     def gradient(self, is_target: np.ndarray) -> np.ndarray:
         """The gradient of the targets' mean negative log probability. This uses up the evaluation."""
-        shape, gradient = self._shape, np.zeros_like(self._parameters)
-        weights, slopes = shape.unpack(self._parameters), shape.unpack(gradient)
-
-        padding = np.flatnonzero(~is_target.ravel()[self._order])
-        d_group, d_member = self._group_chances, self._member_chances
-        for errors, truth in ((d_group, self._true_groups), (d_member, self._true_members)):
-            errors.ravel()[truth] -= 1
-            errors[padding] = 0
-        d_sorted = d_group @ weights.to_group.T
-        slopes.to_group[:] = self._sorted.T @ d_group
-        for rows, matrix, slope in zip(self._by_group, weights.to_member, slopes.to_member):
-            np.matmul(self._sorted[rows].T, d_member[rows], out=slope)
-            d_sorted[rows] += d_member[rows] @ matrix.T
-
+        gradient = np.zeros_like(self._parameters)
+        weights, slopes = self._shape.unpack(self._parameters), self._shape.unpack(gradient)
+        self._through_attention(self._through_outputs(is_target.ravel(), weights, slopes), weights, slopes)
+        return gradient / max(int(is_target.sum()), 1)
+
+    def _through_outputs(self, is_target: np.ndarray, weights: Weights, slopes: Weights) -> np.ndarray:
+        d_member, d_sorted = self._member.errors(is_target[self._order]), np.empty_like(self._sorted)
+        for rows, matrix, slope in zip(self._by_group, weights.to_member.mT.copy(), slopes.to_member):
+            np.dot(self._sorted[rows].T, d_member[rows], out=slope)
+            np.dot(d_member[rows], matrix, out=d_sorted[rows])
         places = np.empty_like(self._order)
         places[self._order] = np.arange(len(places))
-        d_hidden = d_sorted.take(places, axis=0)
-        d_hidden *= 1 - self._hidden**2
-        slopes.from_token[:] = self._tokens.T @ d_hidden
-        slopes.from_context[:] = self._context.T @ d_hidden
 
-        d_context = (d_hidden @ weights.from_context.T).reshape(self._queries.shape)
-        d_scores = d_context @ self._seen.transpose(0, 2, 1)
-        d_scores -= _last_axis_sums(d_context * self._context.reshape(d_context.shape))
+        d_hidden = _through_layer(self._hidden, self._group.errors(is_target), weights.to_group, slopes.to_group)
+        d_hidden += d_sorted.take(places, axis=0).reshape(d_hidden.shape)
+        d_hidden *= 1 - self._hidden**2
+        return d_hidden
+
+    def _through_attention(self, d_hidden: np.ndarray, weights: Weights, slopes: Weights) -> None:
+        shape = self._shape
+        d_mixture = _through_layer(self._context, d_hidden, weights.from_context, slopes.from_context)
+        d_mixture *= self._attention_scale
+        d_scores = d_mixture @ self._keys
+        d_scores -= _last_axis_sums(d_mixture * self._context)
         d_scores *= self._attention
         slopes.distance_bias[:] = np.bincount(self._distances.ravel() % shape.window, d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ self._seen).reshape(-1, shape.width)
-        slopes.query[:] = self._tokens.T @ d_queries
 
-        d_seen = self._attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ self._queries
-        d_tokens = d_hidden @ weights.from_token.T + d_queries @ weights.query.T
-        d_seen[:, -shape.stride :] += d_tokens.reshape(self._queries.shape)
-        for unit, column in enumerate(d_seen.reshape(-1, shape.width).T):
-            slopes.embeddings[:, unit] = np.bincount(self._inputs.ravel(), column, shape.nr_symbols)
-        return gradient / max(len(places) - len(padding), 1)
+        d_tokens = _through_layer(self._tokens, d_hidden, weights.from_token, slopes.from_token)
+        d_tokens += _through_layer(self._tokens, d_scores @ self._values, weights.query, slopes.query)
+        d_values = self._attention.mT @ d_mixture
+        d_values += d_scores.mT @ self._queries
+        d_values[:, -shape.stride :] += d_tokens
+        for unit, column in enumerate(d_values.mT.copy().swapaxes(0, 1)):
+            slopes.embeddings[:, unit] = np.bincount(self._inputs.ravel(), column.ravel(), shape.nr_symbols)
+
+
+class _Choice:
+    """A softmax over the last axis of some logits, which it overwrites, and the true option of each row."""
+
+    def __init__(self, logits: np.ndarray, truths: np.ndarray):
+        self._odds = np.exp(_clip(logits), out=logits)
+        self._totals = _last_axis_sums(self._odds)
+        self._truths = np.arange(0, logits.size, logits.shape[-1]) + truths
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self._odds.take(self._truths) / self._totals.ravel())
+
+    def errors(self, counts: np.ndarray) -> np.ndarray:
+        """The gradient by the logits of the rows' negative log probability; 0 in rows that do not count."""
+        self._odds *= counts.reshape(self._totals.shape) / self._totals
+        self._odds.ravel()[self._truths] -= counts
+        return self._odds
+
+
+def _through_layer(inputs: np.ndarray, d_outputs: np.ndarray, matrix: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """For ``inputs @ matrix``, write the gradient by the matrix into ``slope`` and return that by the inputs."""
+    (inputs.mT @ d_outputs).sum(axis=0, out=slope)
+    return d_outputs @ matrix.T.copy()
+
+
+def _clip(logits: np.ndarray) -> np.ndarray:
+    return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
 
 
 def _last_axis_sums(values: np.ndarray) -> np.ndarray:
     """A matrix product, which is many times faster than ``sum`` over a short axis."""
     size = values.shape[-1]
     return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
-
-
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """Over the last axis and in place. Where the mask is 0, so is the result."""
-    np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    if mask is not None:
-        logits *= mask
-    logits *= 1 / _last_axis_sums(logits)
-    return logits
