@@ -57,7 +57,7 @@ def byte_level_pieces(definition: str) -> list[bytes]:
 class SubwordEncoder:
     """A tokenizer with a direct-mapped table of the ids of recent words. Keys are compared in full."""
 
-    SLOT_BITS = 21
+    SLOT_BITS = 20
     KEY_BYTES = 24
     MAX_IDS = 10
 
