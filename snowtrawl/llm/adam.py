@@ -13,7 +13,7 @@ class Adam:
         self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
         self._nr_steps = 0
 
-    def step(self, gradient: np.ndarray, rate: float) -> None:
+    def step(self, gradient: np.ndarray, rate: float | np.ndarray) -> None:
         self._nr_steps += 1
         # The offsets keep the moments of unused parameters out of the slow range of denormal numbers.
         self._mean += 0.1 * (gradient + 1e-20 - self._mean)

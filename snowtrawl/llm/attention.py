@@ -71,6 +71,10 @@ class Architecture:
     def nr_symbols(self) -> int:
         return self.fan_out**2
 
+    @property
+    def nr_parameters(self) -> int:
+        return sum(math.prod(shape) for _, shape in self._layout)
+
     @cached_property
     def _layout(self) -> list[tuple[slice, tuple[int, ...]]]:
         """The place and the shape of each of the ``Weights`` in the flat vector of parameters."""
@@ -86,8 +90,7 @@ class Architecture:
 
     def initial_parameters(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Random parameters that predict each symbol by its frequency, which must be positive."""
-        size = sum(math.prod(shape) for _, shape in self._layout)
-        parameters = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
+        parameters = np.random.default_rng(seed).normal(0, self.width**-0.5, self.nr_parameters).astype(np.float32)
         weights = self.unpack(parameters)
         by_group = frequencies.reshape(self.fan_out, self.fan_out)
         weights.distance_bias[:] = -np.log1p(np.arange(self.window))
@@ -96,6 +99,17 @@ class Architecture:
         weights.to_member[:, -1] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
         return parameters
 
+    def relative_rates(self) -> np.ndarray:
+        """Each parameter's share of the learning rate.
+
+        Every token passes through the square matrices. At the full rate they would make attention
+        settle on one position before it has found the useful ones.
+        """
+        rates = np.ones(self.nr_parameters, np.float32)
+        weights = self.unpack(rates)
+        weights.query[:] = weights.from_token[:] = weights.from_context[:] = 0.2
+        return rates
+
     def windows(self, symbols: np.ndarray, bounds: np.ndarray, filler: int) -> Windows:
         """Windows in which every symbol is a target exactly once. Before a sequence's start they see the filler."""
         lengths = np.diff(bounds)

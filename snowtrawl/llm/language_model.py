@@ -160,7 +160,7 @@ def _train_task(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.n
     """
     model: LanguageModel = shared.value
     parameters, nr_steps, nr_tokens = model.parameters.copy(), model.nr_steps, 0
-    optimiser, random = Adam(parameters), np.random.default_rng(seed)
+    optimiser, rates, random = Adam(parameters), 0.05 * model.shape.relative_rates(), np.random.default_rng(seed)
     for batch in batches:
         ids, bounds = _decode(batch["subwords"], len(model.symbols))
         windows = model.windows(ids, bounds)
@@ -168,7 +168,7 @@ def _train_task(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.n
         while len(waiting):
             rows, waiting = np.split(waiting, [min(48 + nr_steps // 2, MAX_WINDOWS_PER_BATCH)])
             gradient = Evaluation(model.shape, parameters, windows.symbols[rows]).gradient(windows.is_target[rows])
-            optimiser.step(gradient, rate=0.05 / math.sqrt(1 + nr_steps / 100))
+            optimiser.step(gradient, rates / math.sqrt(1 + nr_steps / 100))
             nr_steps += 1
         nr_tokens += len(ids)
     yield np.append(parameters.astype(np.float64), [nr_steps, 1]) * nr_tokens
