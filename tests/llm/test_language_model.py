@@ -81,6 +81,23 @@ def test_the_gradient_matches_finite_differences(parameters):
     assert gradient == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("width", [5, 6])
+def test_a_batch_of_several_blocks_gives_what_its_windows_give_alone(width):
+    shape, random = Architecture(width=width, fan_out=2, window=8, stride=6), np.random.default_rng(0)
+    parameters = random.normal(0, 0.5, shape.nr_parameters)
+    symbols, is_target = random.integers(0, shape.nr_symbols, (512, 9)), np.ones((512, 6), np.bool_)
+    together = Evaluation(shape, parameters, symbols)
+    alone = [Evaluation(shape, parameters, row[None]) for row in symbols]
+    assert together.log_probabilities() == pytest.approx(np.vstack([each.log_probabilities() for each in alone]))
+    assert together.gradient(is_target) == pytest.approx(sum(each.gradient(is_target[:1]) for each in alone) / 512)
+
+
+def test_huge_weights_give_finite_scores():
+    parameters = np.random.default_rng(0).normal(0, 100, TINY.nr_parameters).astype(np.float32)
+    TINY.unpack(parameters).distance_bias[:] = 0
+    assert np.isfinite(Evaluation(TINY, parameters, np.arange(6)[None]).log_probabilities()).all()
+
+
 def test_the_query_has_an_exact_baseline_and_beats_subword_counts_on_held_out_texts(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     training = [row for row in rows if not is_held_out(row[0])]
