@@ -7,12 +7,13 @@ places wherever it stands.
 
 On their own, such boundaries would mix the first and last lines of a passage with the text around
 it, and short passages would never match. So a chunk also ends at every seam that occurs only once
-in the corpus, which no repeated chunk can span. Where the surroundings recur as well, the short
-lines at a passage's ends may still fall into other chunks than elsewhere, and then stay once more.
+in the corpus, which no repeated chunk can span. Where the surroundings recur as well, as in a document
+that has a copy, a passage still falls into other chunks than elsewhere. A second pass therefore takes
+every shared seam outside the repeated chunks, and removes its two lines if they stand together earlier.
 
-Hashes only propose chunks. They are then grouped by their bytes, and the first of each group stays.
-Both corpus-wide steps are aggregations with a map-side part that return one row per group, the
-unique seam or the first chunk. Nothing is joined on a line, so a line in every document is no hot key.
+Hashes only propose chunks and seams. They are then grouped by their bytes, and the first of each group
+stays. All corpus-wide steps are aggregations with a map-side part that return one row per group, the
+unique seam or the first occurrence. Nothing is joined on a line, so a line in every document is no hot key.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from snowtrawl.plans.scratch import Scratch, materialise
 
 # A line this long, which is some 35 words, is also a chunk by itself, whatever its neighbours are.
 LONG_LINE_BYTES = 200
+# So is a line of more words than this, however short they are.
+PASSAGE_WORDS = 50
 
 # Blank lines stay attached to the line before them, and are left out when lines are compared.
 _LINES = r"split(text, '\\n(?=[^\\S\\n]*\\S)')"
@@ -35,12 +38,15 @@ _BARE_LINES = rf"transform({_LINES}, line -> substring_index(line, '\n', 1))"
 _CHUNK = "shiftleft(bigint({first}), 32) + {last}"
 _CHUNK_LINES = "sequence(int(shiftright(chunk, 32)), int(chunk & 4294967295L))"
 
+_UNBOXED = ["element_at(box, 1) AS document", "element_at(box, 1).text AS text"]
+
 
 def remove_repeated_chunks(documents: DataFrame, long_line_bytes: int = LONG_LINE_BYTES) -> DataFrame:
     """Every row, with repeated chunks cut from its ``text``, and ``n_removed_chunks`` and ``n_removed_lines``.
 
-    A chunk has two or more lines that are not blank, or is one line of at least ``long_line_bytes``.
-    It stays where it occurs first: in the lowest ``doc_id``, null last, and there at the first place.
+    A passage has two or more lines that are not blank, or is one line of at least ``long_line_bytes``
+    or over ``PASSAGE_WORDS`` words. It is cut wherever it does not occur first: in the lowest ``doc_id``,
+    null last, and there at the first place. A run of lines cut outside whole chunks counts as one chunk.
     Different texts under one id are ordered by their hash. Rows that agree in id and text are one
     document and get the same result. Null, empty and untouched texts come back unchanged, and a text
     that loses all lines becomes empty. The time for a text is linear in its length.
@@ -68,21 +74,28 @@ def _rewrite(documents: DataFrame, long_line_bytes: int) -> DataFrame:
         hashed = scratch.keep(_hash_lines(documents, long_line_bytes))
         candidates = materialise(_cut_chunks(hashed.join(_unique_places(hashed), KEY, "left")), "line-chunks")
 
-    # Columns cannot be pruned from the array, so both joins below read one and the same shuffle.
+    # Columns cannot be pruned from the array, so all joins below read one and the same shuffle.
     boxed = documents.selectExpr(*KEY_SQL, "array(struct(*)) AS box")
-    unboxed = ["element_at(box, 1) AS document", "element_at(box, 1).text AS text"]
-    firsts = _first_occurrences(boxed.join(candidates, KEY).selectExpr(*KEY, "chunks", *unboxed))
-    repeats = candidates.join(firsts, KEY, "left").selectExpr(
-        *KEY, "array_except(chunks, coalesce(firsts, array())) AS repeats"
-    )
+    by_chunk = _with_repeats(boxed, candidates, "chunks", "repeats")
+    pair = _CHUNK.format(first="i", last="i + 1")
+    inner_seams = f"flatten(transform(repeats, chunk -> array_remove({_CHUNK_LINES}, int(chunk & 4294967295L))))"
+    rest = by_chunk.selectExpr(*KEY, "repeats", f"transform(array_except(seams, {inner_seams}), i -> {pair}) AS pairs")
+    repeats = _with_repeats(boxed, rest, "pairs", "repeated_pairs")
+
+    nr_runs = "size(filter(further, (i, k) -> NOT get(further, k - 1) <=> i - 1))"
     shortened = let(
-        r"struct(array_join(transform(staying, i -> lines[i]), '\n'), size(repeats), size(lines) - size(staying))",
+        rf"""struct(
+            array_join(transform(staying, i -> lines[i]), '\n'), size(repeats) + {nr_runs},
+            size(lines) - size(staying))""",
         lines=_LINES,
-        staying=f"array_except(sequence(0, size(lines) - 1), flatten(transform(repeats, chunk -> {_CHUNK_LINES})))",
+        in_chunks=f"flatten(transform(repeats, chunk -> {_CHUNK_LINES}))",
+        further=f"array_except(flatten(transform(repeated_pairs, chunk -> {_CHUNK_LINES})), in_chunks)",
+        staying="array_except(sequence(0, size(lines) - 1), concat(in_chunks, further))",
     )
     kind = "struct<text: string, n_removed_chunks: bigint, n_removed_lines: bigint>"
-    outcome = f"if(size(repeats) > 0, CAST({shortened} AS {kind}), CAST(struct(text, 0, 0) AS {kind}))"
-    joined = boxed.join(repeats, KEY, "left").selectExpr("repeats", *unboxed)
+    has_repeats = "size(repeats) > 0 OR size(repeated_pairs) > 0"
+    outcome = f"if({has_repeats}, CAST({shortened} AS {kind}), CAST(struct(text, 0, 0) AS {kind}))"
+    joined = boxed.join(repeats, KEY, "left").selectExpr("repeats", "repeated_pairs", *_UNBOXED)
     # The output of a generator is computed once, however many filters use it.
     return joined.selectExpr("document", f"explode(array({outcome})) AS outcome")
 
@@ -91,10 +104,12 @@ def _hash_lines(documents: DataFrame, long_line_bytes: int) -> DataFrame:
     """Each document's ``hashes``: at place ``2i`` of line ``i`` if it is long, at ``2i + 1`` of the seam after it."""
     before, after = "line_hashes[place DIV 2]", "line_hashes[place DIV 2 + 1]"
     rolled = f"(shiftleft({before}, 1) | shiftrightunsigned({before}, 63)) ^ {after}"
+    has_many_words = rf"""octet_length(lines[place DIV 2]) > {2 * PASSAGE_WORDS}
+        AND lines[place DIV 2] RLIKE '^\\s*+(?:\\S++\\s++){{{PASSAGE_WORDS}}}\\S'"""
     hashes = let(
         f"""transform(sequence(0, 2 * size(lines) - 2), place -> CASE
             WHEN place % 2 = 1 THEN {rolled}
-            WHEN octet_length(lines[place DIV 2]) >= {long_line_bytes} THEN {before} END)""",
+            WHEN octet_length(lines[place DIV 2]) >= {long_line_bytes} OR ({has_many_words}) THEN {before} END)""",
         lines=_BARE_LINES,
         line_hashes=r"transform(lines, (line, i) -> if(i > 0 OR line RLIKE '\\S', xxhash64(line), NULL))",
     )
@@ -110,13 +125,15 @@ def _unique_places(hashed: DataFrame) -> DataFrame:
 
 
 def _cut_chunks(hashed: DataFrame) -> DataFrame:
-    """The ``chunks`` that may be repeats, for the documents that have any."""
+    """The ``chunks`` and ``seams`` (by their first line) that may be repeats, for the documents that have any."""
     is_boundary = """
         get(seams, k - 1) <=> place - 2 AND get(seams, k + 1) <=> place + 2
         AND hashes[place] > greatest(get(hashes, place - 2), get(hashes, place + 2))"""
     chunk = _CHUNK.format(first="opening DIV 2", last="(closing + 1) DIV 2")
     chunks = let(
-        f"zip_with(concat(openings, singles), concat(closings, singles), (opening, closing) -> {chunk})",
+        f"""named_struct(
+            'chunks', zip_with(concat(openings, singles), concat(closings, singles), (opening, closing) -> {chunk}),
+            'seams', transform(seams, place -> int(place DIV 2)))""",
         places="filter(sequence(0, size(hashes) - 1), place -> hashes[place] IS NOT NULL)",
         shared="array_except(places, coalesce(unique_places, array()))",
         seams="filter(shared, place -> place % 2 = 1)",
@@ -125,7 +142,15 @@ def _cut_chunks(hashed: DataFrame) -> DataFrame:
         closings="filter(joints, (place, k) -> NOT get(joints, k + 1) <=> place + 2)",
         singles="filter(shared, place -> place % 2 = 0)",
     )
-    return hashed.selectExpr(*KEY, f"explode(array({chunks})) AS chunks").where("size(chunks) > 0")
+    return hashed.selectExpr(*KEY, f"inline(array({chunks}))").where("size(chunks) > 0")
+
+
+def _with_repeats(boxed: DataFrame, candidates: DataFrame, chunks: str, repeats: str) -> DataFrame:
+    """Replace the column ``chunks`` by ``repeats``: those of them whose bytes an earlier one has."""
+    firsts = _first_occurrences(boxed.join(candidates, KEY).selectExpr(*KEY, f"{chunks} AS chunks", *_UNBOXED))
+    return candidates.join(firsts, KEY, "left").selectExpr(
+        f"* EXCEPT ({chunks}, firsts)", f"array_except({chunks}, coalesce(firsts, array())) AS {repeats}"
+    )
 
 
 def _first_occurrences(candidates: DataFrame) -> DataFrame:

@@ -2,14 +2,11 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
 from itertools import pairwise
 
-import xxhash
-
 from snowtrawl.llm import queries
 from snowtrawl.llm.line_dedup import LONG_LINE_BYTES, deduplicate_lines, remove_repeated_chunks
-from tests.llm.support import ODD_ROWS, documents, final_plan, in_order, prose, sample_rows, with_clashes
+from tests.llm.support import ODD_ROWS, documents, final_plan, in_order, prose, sample_rows, with_clashes, words
 from tests.support import tuples, values
 
 
@@ -17,32 +14,21 @@ def bare(line: str) -> str:
     return line.partition("\n")[0]
 
 
-def rolled(seam: tuple[str, str]) -> int:
-    before, after = (xxhash.xxh64_intdigest(line.encode(), 42) for line in seam)
-    return (((before << 1 | before >> 63) ^ after) + 2**63) % 2**64
-
-
 def serial_dedup(rows: list[tuple]) -> list[tuple]:
     """One document after the other, comparing lines as strings. Ids must be unique and no text null."""
     split = {doc_id: re.split(r"\n(?=[^\S\n]*\S)", text, flags=re.ASCII) for doc_id, text in sorted(rows)}
-    seam_uses = Counter(seam for lines in split.values() for seam in pairwise(map(bare, lines)) if seam[0].strip())
     seen, result = set(), []
     for doc_id, lines in split.items():
-        shared = {nr: rolled(seam) for nr, seam in enumerate(pairwise(map(bare, lines))) if seam_uses[seam] > 1}
-        chunks, staying = [[lines[0]]], []
-        for nr, line in enumerate(lines[1:]):
-            if nr not in shared or shared[nr] > max(shared.get(nr - 1, 2**64), shared.get(nr + 1, 2**64)):
-                chunks.append([])
-            chunks[-1].append(line)
-        for chunk in chunks:
-            content = tuple(map(bare, chunk))
-            for line, own in zip(chunk, content):
-                is_long = len(own.encode()) >= LONG_LINE_BYTES
-                is_repeat = (len(chunk) > 1 and content in seen) or (is_long and own in seen)
-                staying += [] if is_repeat else [line]
-                seen.add(own)
-            seen.add(content)
-        result.append((doc_id, "\n".join(staying)))
+        contents, repeated = list(map(bare, lines)), set()
+        for nr, pair in enumerate(pairwise(contents)):
+            if pair[0].strip() and pair in seen:
+                repeated |= {nr, nr + 1}
+            seen.add(pair)
+        for nr, own in enumerate(contents):
+            if (len(own.encode()) >= LONG_LINE_BYTES or len(words(own)) > 50) and own in seen:
+                repeated.add(nr)
+            seen.add(own)
+        result.append((doc_id, "\n".join(line for nr, line in enumerate(lines) if nr not in repeated)))
     return result
 
 
@@ -78,6 +64,23 @@ def test_a_long_line_goes_even_if_its_first_document_has_copies(spark):
     assert tuples(remove_repeated_chunks(rows), "doc_id", "text") == [(1, original), (2, ""), (3, "own")]
 
 
+def test_a_passage_of_short_lines_goes_even_if_its_holders_have_copies(spark):
+    rows, expected = [], []
+    for nr in range(0, 100, 10):
+        passage = "\n".join(prose(nr + k, 21) for k in range(3))
+        first, second, third = (f"{lines(nr + k, 3)}\n{passage}\n{lines(nr + k + 1, 3)}" for k in (1, 3, 5))
+        rows += enumerate([first, first, second, second, third], nr)
+        expected += enumerate([first, *(text.replace(f"{passage}\n", "") for text in ("", second, "", third))], nr)
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert tuples(result, "doc_id", "text") == expected
+    assert set(tuples(result, "n_removed_lines", "n_removed_chunks > 0")) == {(0, False), (3, True), (9, True)}
+
+
+def test_a_short_line_of_over_fifty_words_goes(spark):
+    rows = [(nr, f"own {nr}\n{'ab ' * (50 + nr % 2)}") for nr in range(4)]
+    assert tuples(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == [*rows[:3], (3, "own 3")]
+
+
 def test_odd_rows_come_back_unchanged_and_a_long_text_takes_linear_time(spark):
     many = "\n".join(f"line {nr}" for nr in range(60_000))
     rows = with_clashes(documents(spark, [*ODD_ROWS, (30, many), (31, f"own\n{many}")]), "n_removed_lines", "chunks")
