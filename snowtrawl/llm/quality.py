@@ -5,7 +5,8 @@ better, and encoded or random data far worse. A whole text can hide such a part,
 repetitive and a random one out, so its chunks are measured as well.
 
 The default bands are wide enough for any script. Words strung together with separators compress only
-a little better than prose, which shows only against the corpus's own ratios: see ``fit_bands``.
+a little better than prose, and random letters a little worse, which shows only against the corpus's own
+ratios: see ``fit_bands``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from snowtrawl.functions.columns import exprs
-from snowtrawl.llm.arrays import as_binary, bounds_of, flat_bytes, ranges, row_numbers, row_sums
+from snowtrawl.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, ranges, row_numbers, row_sums
 from snowtrawl.llm.columns import with_fields
 from snowtrawl.llm.tasks import Columns, per_row
 from snowtrawl.llm.words import ByteClass, Words, split_words
@@ -28,6 +29,10 @@ from snowtrawl.llm.words import ByteClass, Words, split_words
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
+# Fewer ratios of a length may all be of noise, and give no ceiling.
+MIN_RATIOS_PER_CEILING = 10
+# Good prose may quote a key or a few long numbers, so ceilings leave room for so many bytes that do not compress.
+LITERAL_BYTES = 32
 
 _SYMBOL = ByteClass(rb"[#*$%&|<>]")
 _STARTS_WORD_CHARACTER = ByteClass(rb"[^\x20\x09-\x0D\x80-\xBF]")
@@ -37,6 +42,8 @@ _FIELDS = """
     base_failed boolean, kept boolean, compression_ratio double, repetitive_share double,
     incompressible_share double, reason string"""
 
+Curve = tuple[tuple[float, float], ...]
+
 
 @dataclass(frozen=True)
 class CompressionBands:
@@ -47,6 +54,9 @@ class CompressionBands:
             defaults leave room for two-byte alphabets below and for ideographs above.
         max_outside_share: The part of a text's bytes that may lie in chunks outside their band.
         floors: (bytes, ratio) limits that a whole text must reach as well, within their range of lengths.
+        ceilings: Limits that it must not exceed. Longer prose compresses no worse, so the last holds beyond them.
+        chunk_floors: Like ``floors``, for chunks.
+        chunk_ceilings: Like ``ceilings``, for chunks.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
@@ -61,7 +71,10 @@ class CompressionBands:
     chunk_bytes: int = 1024
     max_outside_share: float = 0.2
     level: int = 3
-    floors: tuple[tuple[float, float], ...] = ()
+    floors: Curve = ()
+    ceilings: Curve = ()
+    chunk_floors: Curve = ()
+    chunk_ceilings: Curve = ()
 
     def sides(self, lengths: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which ratios lie below, and which above, the band of their length."""
@@ -69,35 +82,52 @@ class CompressionBands:
         scale, places = np.log(sizes), np.log(np.maximum(lengths, 1))
         return ratios < np.interp(places, scale, lowest), ratios > np.interp(places, scale, highest)
 
-    def floor(self, lengths: np.ndarray) -> np.ndarray:
-        sizes, ratios = zip(*self.floors or [(1, 0)])
-        return np.interp(np.log(np.maximum(lengths, 1)), np.log(sizes), ratios, left=0, right=0)
+    def fitted_sides(self, lengths: np.ndarray, ratios: np.ndarray, of_chunks: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``sides``, with the bands narrowed by the floors and ceilings of chunks or of whole texts."""
+        floors, ceilings = (self.chunk_floors, self.chunk_ceilings) if of_chunks else (self.floors, self.ceilings)
+        (floor_sizes, lowest), (ceiling_sizes, highest) = zip(*floors or [(1, 0)]), zip(*ceilings or [(1, 1)])
+        (is_below, is_above), places = self.sides(lengths, ratios), np.log(np.maximum(lengths, 1))
+        return (
+            is_below | (ratios < np.interp(places, np.log(floor_sizes), lowest, left=0, right=0)),
+            is_above | (ratios > np.interp(places, np.log(ceiling_sizes), highest, left=1)),
+        )
 
 
 def fit_bands(
     documents: DataFrame, bands: CompressionBands = CompressionBands(), spreads: float = 2.5, min_margin: float = 0.08
 ) -> CompressionBands:
-    """Add floors from the exact quartiles of all distinct texts within the bands, per half octave of length.
+    """Add floors and ceilings, for whole texts and for chunks, per half octave of length.
 
-    Fit corpora in several scripts one script at a time, or a rare one may count as repetitive.
+    They follow from the exact quartiles of all distinct texts within the bands, and of all their chunks.
+    Fit corpora in several scripts one script at a time, or a rare one may fall outside the limits.
 
     Args:
-        spreads: How many interquartile ranges a floor lies below the median.
+        spreads: How many interquartile ranges a limit lies from the median.
         min_margin: The least share of the median by which it does, however alike the texts are. The
             margin grows where texts are few, and without any the bands stay as they are.
     """
-    measure = per_row(documents.sparkSession, partial(_whole_ratios, bands), "ratio double, is_within boolean")
+    fields = "ratio double, is_within boolean, chunks array<struct<length: int, ratio: double>>"
+    measure = per_row(documents.sparkSession, partial(_all_ratios, bands), fields)
     measured = with_fields(documents.select("text"), measure("text")).where("is_within AND text <> ''")
-    # Rounded, a class has at most a thousand values for its quartiles to keep count of.
-    rows = measured.selectExpr(
-        "xxhash64(text)", "int(2 * log2(octet_length(text))) AS size", "round(ratio, 3) AS ratio"
+    texts = measured.selectExpr(
+        "xxhash64(text)", "array_prepend(chunks, named_struct('length', octet_length(text), 'ratio', ratio)) AS parts"
     )
-    classes = rows.distinct().groupBy("size").agg(*exprs("count(*)", "percentile(ratio, array(0.25, 0.5, 0.75))"))
-    floors = [
-        (2 ** ((size + 0.5) / 2), median * (1 - 1 / count) - max(spreads * (upper - lower), min_margin * median))
-        for size, count, (lower, median, upper) in sorted(classes.collect())
-    ]
-    return replace(bands, floors=tuple(floors))
+    parts = texts.distinct().selectExpr("posexplode(parts) AS (place, part)").select("place", "part.*")
+    # Rounded, a class has at most a thousand values for its quartiles to keep count of.
+    rows = parts.selectExpr("place > 0 AS is_chunk", "int(2 * log2(length)) AS size", "round(ratio, 3) AS ratio")
+    classes = rows.groupBy("is_chunk", "size").agg(*exprs("count(*)", "percentile(ratio, array(0.25, 0.5, 0.75))"))
+    curves = {"floors": (), "ceilings": (), "chunk_floors": (), "chunk_ceilings": ()}
+    for is_chunk, size, count, (lower, median, upper) in sorted(classes.collect()):
+        middle = 2 ** ((size + 0.5) / 2)
+        prefix, length = ("chunk_", min(middle, bands.chunk_bytes)) if is_chunk else ("", middle)
+        below, above = (
+            median / count + max(spreads * (upper - lower) + room, min_margin * median)
+            for room in (0, LITERAL_BYTES / length)
+        )
+        curves[f"{prefix}floors"] += ((length, median - below),)
+        if count >= MIN_RATIOS_PER_CEILING:
+            curves[f"{prefix}ceilings"] += ((length, median + above),)
+    return replace(bands, **curves)
 
 
 def with_quality(documents: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:
@@ -128,10 +158,16 @@ def _quality(documents: DataFrame, bands: CompressionBands) -> Column:
     return per_row(documents.sparkSession, partial(_judge, bands), _FIELDS)("text")
 
 
-def _whole_ratios(bands: CompressionBands, texts: pa.Array) -> Columns:
+def _all_ratios(bands: CompressionBands, texts: pa.Array) -> Columns:
     data, bounds = flat_bytes(texts)
     ratios = _compression_ratios(data, bounds[:-1], np.diff(bounds), bands.level)
-    return {"ratio": ratios, "is_within": ~np.logical_or(*bands.sides(np.diff(bounds), ratios))}
+    chunk_lengths, chunk_ratios, chunk_bounds = _measure_chunks(data, bounds, bands)
+    chunks = pa.StructArray.from_arrays([chunk_lengths, chunk_ratios], ["length", "ratio"])
+    return {
+        "ratio": ratios,
+        "is_within": ~np.logical_or(*bands.sides(np.diff(bounds), ratios)),
+        "chunks": as_lists(chunks, chunk_bounds),
+    }
 
 
 def _judge(bands: CompressionBands, texts: pa.Array) -> Columns:
@@ -140,13 +176,13 @@ def _judge(bands: CompressionBands, texts: pa.Array) -> Columns:
     repeated = _count_repeated_words(words)
     lengths = np.diff(bounds)
     ratios = _compression_ratios(data, bounds[:-1], lengths, bands.level)
-    is_below, is_above = bands.sides(lengths, ratios)
+    is_below, is_above = bands.fitted_sides(lengths, ratios, of_chunks=False)
     share_below, share_above = _shares_outside(data, bounds, bands)
     has_bad_chunks = share_below + share_above > bands.max_outside_share
     failures = {
         "too_short": words.counts < MIN_WORDS,
         "repeated_words": 100 * repeated > MAX_REPEAT_PERCENT * words.counts,
-        "repetitive": is_below | (ratios < bands.floor(lengths)) | (has_bad_chunks & (share_below >= share_above)),
+        "repetitive": is_below | (has_bad_chunks & (share_below >= share_above)),
         "incompressible": is_above | has_bad_chunks,
     }
     reasons = np.select(list(failures.values()), list(failures), "")
@@ -171,13 +207,19 @@ def _compression_ratios(data: np.ndarray, starts: np.ndarray, lengths: np.ndarra
     return np.minimum(np.array(sizes) / np.maximum(lengths, 1), 1)
 
 
-def _shares_outside(data: np.ndarray, bounds: np.ndarray, bands: CompressionBands) -> list[np.ndarray]:
-    """The share of each text's bytes in chunks below their band, and in chunks above it."""
+def _measure_chunks(data: np.ndarray, bounds: np.ndarray, bands: CompressionBands) -> tuple[np.ndarray, ...]:
+    """The lengths and the ratios of all chunks, and which of them belong to which text."""
     nr_chunks = -(-np.diff(bounds) // bands.chunk_bytes)
     starts = np.repeat(bounds[:-1], nr_chunks) + ranges(0, nr_chunks) * bands.chunk_bytes
     lengths = np.minimum(np.repeat(bounds[1:], nr_chunks) - starts, bands.chunk_bytes)
-    sides = bands.sides(lengths, _compression_ratios(data, starts, lengths, bands.level))
-    return [row_sums(lengths * side, bounds_of(nr_chunks)) / np.maximum(np.diff(bounds), 1) for side in sides]
+    return lengths, _compression_ratios(data, starts, lengths, bands.level), bounds_of(nr_chunks)
+
+
+def _shares_outside(data: np.ndarray, bounds: np.ndarray, bands: CompressionBands) -> list[np.ndarray]:
+    """The share of each text's bytes in chunks below their band, and in chunks above it."""
+    lengths, ratios, chunk_bounds = _measure_chunks(data, bounds, bands)
+    sides = bands.fitted_sides(lengths, ratios, of_chunks=True)
+    return [row_sums(lengths * side, chunk_bounds) / np.maximum(np.diff(bounds), 1) for side in sides]
 
 
 def _count_repeated_lines(text: bytes) -> int:

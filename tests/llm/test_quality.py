@@ -3,8 +3,11 @@ from __future__ import annotations
 import base64
 import random
 import re
+import string
 from collections import Counter
+from dataclasses import replace
 
+import pytest
 import zstandard
 
 from snowtrawl.llm import queries
@@ -50,6 +53,37 @@ def test_fitted_bands_catch_padded_words_and_are_not_narrowed_by_copies(spark):
     assert fit_bands(documents(spark, [])).floors == ()
 
 
+def random_words(alphabet: str, nr_words: int, length: int) -> str:
+    """Deliberately corrupted text, made up for the test."""
+    chance = random.Random(nr_words)
+    return " ".join("".join(chance.choices(alphabet, k=length)) for _ in range(nr_words))
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    return fit_bands(documents(spark, [(nr, prose(nr, int(40 * 1.008**nr))) for nr in range(500)]))
+
+
+def test_fitted_ceilings_catch_random_letters_and_hex(spark, fitted):
+    sizes = (150, 300, 600, 20_000)
+    # At about a kilobyte, hex compresses like prose that quotes a key.
+    texts = [random_words("0123456789abcdef", size, 7) for size in sizes[1:]]
+    texts += [random_words(string.ascii_lowercase, size, 7) for size in sizes]
+    noise = documents(spark, list(enumerate(texts)))
+    assert all(values(with_quality(noise).where("n_words <= 600"), "kept"))
+    assert values(with_quality(noise, fitted), "reason") == ["incompressible"] * 7
+    assert all(values(with_quality(documents(spark, [(size, prose(-size, size)) for size in sizes]), fitted), "kept"))
+
+
+def test_fitted_chunk_limits_catch_parts_that_the_whole_ratio_hides(spark, fitted):
+    # Deliberately corrupted texts, made up for the test.
+    padded, noise = prose(1, 330).replace(" ", " | "), random_words("0123456789abcdef", 330, 7)
+    rows = documents(spark, list(enumerate(f"{part} {prose(2, 1200)}" for part in (prose(1, 330), padded, noise))))
+    assert all(values(with_quality(rows, replace(fitted, chunk_floors=(), chunk_ceilings=(), ceilings=())), "kept"))
+    by_chunks = with_quality(rows, replace(fitted, floors=(), ceilings=()))
+    assert tuples(by_chunks, "doc_id", "reason") == [(0, None), (1, "repetitive"), (2, "incompressible")]
+
+
 def test_odd_rows_are_measured_exactly(spark):
     rows = [*ODD_ROWS, (20, "a " * 8), (21, "a " * 9), (22, "x\n \n \nx\nx \n\x1c\n\x1c"), (23, "a b c d")]
     judged = with_quality(with_clashes(documents(spark, rows), "kept", "n_words"))
