@@ -39,14 +39,12 @@ class Training:
     Attributes:
         max_per_label: The bound on the sample: at most so many documents of each label are used,
             chosen by hash and weighted back to the label's true share. Their texts stay in Spark.
-        max_ngrams: At most so many n-grams get a vector. The fit holds one number for each of them
-            that a sampled document has.
-        min_evidence: The log-likelihood ratio by which an n-gram must depend on the label.
+        min_evidence: The log-likelihood ratio by which an n-gram must depend on the label. All that do
+            get a vector, and the fit holds one number for each of them that a sampled document has.
         penalty: The weight of the squared parameters against the summed loss.
     """
 
     max_per_label: int = 10_000
-    max_ngrams: int = 4096
     min_evidence: float = 4.0
     dimensions: int = 8
     steps: int = 300
@@ -187,13 +185,12 @@ def _document_frequencies(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _select_buckets(frequencies: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that depend most on the label, in order, and their log-likelihood ratios."""
+    """All buckets that depend on the label, in order, and their log-likelihood ratios."""
     used = np.flatnonzero(frequencies.any(axis=0))
     seen = frequencies[:, used]
     expected = np.outer(seen.sum(axis=1) / max(seen.sum(), 1), seen.sum(axis=0))
     evidence = (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_ngrams]
-    chosen = np.sort(best[evidence[best] >= training.min_evidence])
+    chosen = np.flatnonzero(evidence >= training.min_evidence)
     return used[chosen], evidence[chosen]
 
 

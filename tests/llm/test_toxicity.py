@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -53,6 +55,18 @@ def test_unseen_misspellings_share_the_vectors_of_the_known_word(spark, model):
     assert tuples(model.score(rows), "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 0)]
 
 
+def test_the_rarer_words_of_a_large_abusive_vocabulary_are_learned_too(spark):
+    # Made up for the test; random letters stand in for insults, of which the last hundred are rarer.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(250)]
+    endings = [*insults * 10, *insults[:150] * 5, *[""] * 8000]
+    rows = documents(spark, [(nr, f"{prose(nr, 12)} {ending}") for nr, ending in enumerate(endings)])
+    labels = frame(spark, LABELS, [(nr, int(bool(ending))) for nr, ending in enumerate(endings)])
+    trained = train_toxicity_model(rows, labels)
+    probes = documents(spark, [(nr, f"{prose(20_000 + nr, 12)} {word}") for nr, word in enumerate(["", *insults])])
+    assert values(trained.score(probes).where("predicted = 0"), "doc_id") == [0]
+
+
 def test_odd_rows_get_low_scores_and_wordless_ones_that_of_the_bias(spark, model):
     scored = model.score(with_clashes(documents(spark, ODD_ROWS), "score"))
     assert values(scored, "predicted") == [0] * len(ODD_ROWS)
