@@ -119,7 +119,7 @@ class Architecture:
         nr_windows = -(-lengths // self.stride)
         lead = self.window + 1 - self.stride
         padded_bounds = bounds_of(lead + nr_windows * self.stride)
-        padded = np.full(padded_bounds[-1] + self.window + 1, filler, np.uint16)
+        padded = np.full(padded_bounds[-1] + self.window + 1, filler, symbols.dtype)
         for place, (start, end) in zip((padded_bounds + lead).tolist(), pairwise(bounds.tolist())):
             padded[place : place + end - start] = symbols[start:end]
         done = ranges(0, nr_windows) * self.stride
@@ -137,7 +137,7 @@ class Evaluation:
         weights = shape.unpack(parameters)
 
         self._distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
-        self._values = weights.embeddings.take(self._inputs, axis=0)
+        self._values = self._embed(weights)
         self._keys = self._values.mT.copy()
         self._tokens = self._values[:, -shape.stride :].copy()
         self._queries = _layer(self._tokens, weights.query)
@@ -180,9 +180,14 @@ class Evaluation:
         """The gradient of the targets' mean negative log probability. This uses up the evaluation."""
         gradient = np.zeros_like(self._parameters)
         weights, slopes = self._shape.unpack(self._parameters), self._shape.unpack(gradient)
-        self._through_attention(self._through_outputs(is_target.ravel(), weights, slopes), weights, slopes)
+        d_hidden = self._through_outputs(is_target.ravel(), weights, slopes)
+        d_hidden *= np.subtract(1, np.square(self._hidden, out=self._hidden), out=self._hidden)
+        self._through_attention(d_hidden, weights, slopes)
         return gradient / max(int(is_target.sum()), 1)
 
+    def _embed(self, weights: Weights) -> np.ndarray:
+        return weights.embeddings.take(self._inputs, axis=0)
+
     def _through_outputs(self, is_target: np.ndarray, weights: Weights, slopes: Weights) -> np.ndarray:
         # Each block of sorted units is overwritten by its gradient once it has been read.
         d_member, d_sorted = self._member.errors(is_target[self._order]), self._sorted
@@ -195,7 +200,6 @@ class Evaluation:
 
         d_hidden = _through_layer(self._hidden, self._group.errors(is_target), weights.to_group, slopes.to_group)
         d_hidden += d_sorted.take(places, axis=0).reshape(d_hidden.shape)
-        d_hidden *= np.subtract(1, np.square(self._hidden, out=self._hidden), out=self._hidden)
         return d_hidden
 
     def _through_attention(self, d_hidden: np.ndarray, weights: Weights, slopes: Weights) -> None:
@@ -212,7 +216,10 @@ class Evaluation:
         d_values = np.matmul(self._attention.mT, d_mixture, out=self._values)
         d_values += d_scores.mT @ self._queries
         d_values[:, -shape.stride :] += d_tokens
-        _add_rows(slopes.embeddings, self._inputs.ravel(), d_values.reshape(-1, shape.width))
+        self._through_embeddings(d_values, slopes)
+
+    def _through_embeddings(self, d_values: np.ndarray, slopes: Weights) -> None:
+        _add_rows(slopes.embeddings, self._inputs.ravel(), d_values.reshape(-1, self._shape.width))
 
 
 class _Choice:

@@ -5,8 +5,8 @@ into a few phases. In a phase each task continues from the same parameters on it
 Spark averages the results, weighted by tokens (McMahan and others, 2017). Early phases are short, so
 that the copies agree on what their units mean before they train apart for longer.
 
-The network has a symbol for each frequent subword. Rare subwords share symbols, and split such a
-symbol's probability by their counts in the corpus, so every text has a proper probability above zero.
+The network has a symbol for each frequent subword. Rare subwords share symbols, within which each has
+its own input vector and is predicted from its context too, so every text has a proper probability above zero.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from snowtrawl.llm.adam import Adam
 from snowtrawl.llm.arrays import as_binary, flat_bytes, row_sums
-from snowtrawl.llm.attention import Architecture, Evaluation, Windows
+from snowtrawl.llm.attention import Architecture, Windows
 from snowtrawl.llm.columns import with_fields
+from snowtrawl.llm.rare_ids import IdEvaluation, RowAdagrad, Trees
 from snowtrawl.llm.subwords import byte_level_pieces, encoder_for, id_type, read_tokenizer
 from snowtrawl.llm.tasks import Batches, Columns, per_row, sum_vectors
 from snowtrawl.llm.words import split_words
@@ -41,7 +42,8 @@ class LanguageModel:
 
     Attributes:
         symbols: The symbol of each id.
-        log_shares: The natural logarithm of each id's share of its symbol.
+        log_shares: The natural logarithm of each id's share of its symbol, before any context is seen.
+        vectors: What tells the ids of one symbol apart, as ``Trees`` lays it out.
         nr_steps: The updates that lie behind the parameters, on average over the tasks.
     """
 
@@ -49,8 +51,13 @@ class LanguageModel:
     parameters: np.ndarray
     symbols: np.ndarray
     log_shares: np.ndarray
+    vectors: np.ndarray
     nr_steps: int = 0
 
+    @cached_property
+    def trees(self) -> Trees:
+        return Trees(self.symbols, self.log_shares)
+
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``n_subwords`` and ``score``, the log10 probability of the whole text with its end.
 
@@ -69,13 +76,13 @@ class LanguageModel:
         by_window = np.zeros(len(windows.symbols))
         for first in range(0, len(by_window), MAX_WINDOWS_PER_BATCH):
             rows = slice(first, first + MAX_WINDOWS_PER_BATCH)
-            logs = Evaluation(self.shape, self.parameters, windows.symbols[rows]).log_probabilities()
-            by_window[rows] = (logs * windows.is_target[rows]).sum(axis=1, dtype=np.float64)
-        total = row_sums(by_window, windows.bounds) + row_sums(self.log_shares[ids], bounds)
+            evaluation = IdEvaluation(self.shape, self.parameters, self.trees, self.vectors, windows.symbols[rows])
+            by_window[rows] = (evaluation.log_probabilities() * windows.is_target[rows]).sum(axis=1, dtype=np.float64)
+        total = row_sums(by_window, windows.bounds)
         return {"n_subwords": np.diff(bounds), "score": total / math.log(10)}
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> Windows:
-        return self.shape.windows(self.symbols[ids], bounds, filler=self.symbols[-1])
+        return self.shape.windows(ids, bounds, filler=len(self.symbols) - 1)
 
 
 def with_subwords(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -116,19 +123,19 @@ def train_language_model(
     smoothed = sum_vectors(encoded.select("subwords"), count, nr_ids) + 1
     symbols = _assign_symbols(smoothed, np.array([piece.startswith(b" ") for piece in pieces]), shape)
     frequencies = np.maximum(np.bincount(symbols, smoothed, shape.nr_symbols), 1e-6)
-    model = LanguageModel(
-        shape, shape.initial_parameters(frequencies, seed), symbols, np.log(smoothed / frequencies[symbols])
-    )
+    log_shares, vectors = np.log(smoothed / frequencies[symbols]), np.zeros((2 * nr_ids, shape.width), np.float32)
+    model = LanguageModel(shape, shape.initial_parameters(frequencies, seed), symbols, log_shares, vectors)
 
     part, done = F.pmod(F.xxhash64("doc_id", "subwords"), F.lit(sum(phases))), 0
     for parts in phases:
         rows = encoded.where(part.between(done, done + parts - 1)).select("subwords")
         shared = encoded.sparkSession.sparkContext.broadcast(model)
-        sums = sum_vectors(rows, partial(_train_task, shared, seed + done), len(model.parameters) + 2)
+        sums = sum_vectors(rows, partial(_train_task, shared, seed + done), vectors.size + shape.nr_parameters + 2)
         shared.unpersist()
         if sums[-1]:
-            means = sums[:-1] / sums[-1]
-            model = replace(model, parameters=means[:-1].astype(np.float32), nr_steps=round(means[-1]))
+            changes, means = np.split(sums[:-1] / sums[-1], [vectors.size])
+            vectors = vectors + changes.reshape(vectors.shape).astype(np.float32)
+            model = replace(model, parameters=means[:-1].astype(np.float32), vectors=vectors, nr_steps=round(means[-1]))
         done += parts
     return model
 
@@ -154,21 +161,27 @@ def _assign_symbols(counts: np.ndarray, starts_word: np.ndarray, shape: Architec
 
 
 def _train_task(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Yield the parameters after this task's documents, the steps so far and 1, all times the tokens read.
+    """Yield this task's changes to the vectors, its parameters, the steps so far and 1, all times the tokens read.
 
+    Vectors that its documents do not use change by zero, which is not sent.
     The first steps are small and bold. Later ones take more windows and move less.
     """
     model: LanguageModel = shared.value
     parameters, nr_steps, nr_tokens = model.parameters.copy(), model.nr_steps, 0
-    optimiser, rates, random = Adam(parameters), 0.05 * model.shape.relative_rates(), np.random.default_rng(seed)
+    optimiser, rates, random = Adam(parameters), model.shape.relative_rates(), np.random.default_rng(seed)
+    vectors = model.vectors.copy()
+    vector_optimiser = RowAdagrad(vectors)
     for batch in batches:
         ids, bounds = _decode(batch["subwords"], len(model.symbols))
         windows = model.windows(ids, bounds)
         waiting = random.permutation(len(windows.symbols))
         while len(waiting):
             rows, waiting = np.split(waiting, [min(48 + nr_steps // 2, MAX_WINDOWS_PER_BATCH)])
-            gradient = Evaluation(model.shape, parameters, windows.symbols[rows]).gradient(windows.is_target[rows])
-            optimiser.step(gradient, rates / math.sqrt(1 + nr_steps / 100))
+            rate = 0.05 / math.sqrt(1 + nr_steps / 100)
+            evaluation = IdEvaluation(model.shape, parameters, model.trees, vectors, windows.symbols[rows])
+            optimiser.step(evaluation.gradient(windows.is_target[rows]), rate * rates)
+            for numbers, slopes in evaluation.vector_slopes:
+                vector_optimiser.step(numbers, slopes, rate)
             nr_steps += 1
         nr_tokens += len(ids)
-    yield np.append(parameters.astype(np.float64), [nr_steps, 1]) * nr_tokens
+    yield np.concatenate([(vectors - model.vectors).ravel(), parameters, [nr_steps, 1]], dtype=np.float64) * nr_tokens

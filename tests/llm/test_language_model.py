@@ -11,6 +11,7 @@ import pytest
 from snowtrawl.llm import queries
 from snowtrawl.llm.attention import Architecture, Evaluation
 from snowtrawl.llm.language_model import train_language_model, with_subwords
+from snowtrawl.llm.rare_ids import IdEvaluation, Trees
 from snowtrawl.llm.unigram import unigram_scores
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, in_order, library_ids, sample_rows, with_clashes, words
 from tests.support import tuples, values
@@ -123,6 +124,40 @@ def test_attention_learns_what_lies_further_back_than_the_last_word(spark, scrat
     assert np.bincount(model.symbols, np.exp(model.log_shares)) == pytest.approx(1)
 
 
+def test_words_that_share_a_symbol_are_told_apart_as_inputs_and_as_targets(spark, scratch):
+    chance, phrases = random.Random(0), ["red apple", "blue sky", "green grass"]
+    rows = [(nr, " so ".join(chance.choices(phrases, k=400))) for nr in range(300)]
+    model = train_language_model(scratch.keep(with_subwords(documents(spark, rows))), Architecture(fan_out=2))
+    assert len(set(model.symbols[library_ids(" red apple blue sky")])) == 1
+    probes = documents(spark, [(0, "red apple so blue sky"), (1, "red sky so blue apple")])
+    (_, agreeing), (_, crossed) = tuples(model.score(with_subwords(probes)), "doc_id", "score")
+    assert agreeing > crossed + 2
+
+
+def test_shared_symbols_keep_chances_proper_and_gradients_exact(parameters):
+    random, symbols = np.random.default_rng(3), np.array([*range(9), 7, 8, 8, 8, 8])
+    counts = random.integers(1, 9, 14)
+    trees = Trees(symbols, np.log(counts / np.bincount(symbols, counts)[symbols]))
+    point, windows = np.append(parameters, random.normal(0, 0.5, 28 * 6)), random.integers(0, 14, (8, 6))
+
+    def evaluate(at: np.ndarray, ids: np.ndarray) -> IdEvaluation:
+        return IdEvaluation(TINY, at[: len(parameters)], trees, at[len(parameters) :].reshape(28, 6), ids)
+
+    endings = np.array([[1, 12, 2, 9, 10, last] for last in range(14)])
+    assert np.exp(evaluate(point, endings).log_probabilities()[:, -1]).sum() == pytest.approx(1)
+
+    is_target, evaluation, by_vector = random.random((8, 3)) < 0.8, evaluate(point, windows), np.zeros((28, 6))
+    by_parameter = evaluation.gradient(is_target) * is_target.sum()
+    for numbers, slopes in evaluation.vector_slopes:
+        np.add.at(by_vector, numbers, slopes)
+
+    def loss(at: np.ndarray) -> float:
+        return -evaluate(at, windows).log_probabilities()[is_target].sum()
+
+    expected = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(len(point)) * 1e-6]
+    assert np.append(by_parameter, by_vector) == pytest.approx(expected, abs=1e-6)
+
+
 def test_every_odd_row_is_scored(spark, tmp_path):
     with_clashes(documents(spark, ODD_ROWS), "score", "held_out").write.parquet(f"{tmp_path}/documents.parquet")
     scores = queries.language_model_scores(spark, str(tmp_path))
