@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -57,3 +59,40 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Every row as one list."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The values of a list array without null lists, and their bounds."""
+    return lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
+
+
+def starts_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether each place differs from the one before it in any of some equally long arrays."""
+    differs = np.ones(len(columns[0]), np.bool_)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of places that agree in all of some equally long arrays."""
+    return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
+
+
+def portions(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive ranges of rows whose sizes add up to about ``limit`` each."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]
+
+
+def spanning_forest(links: np.ndarray) -> np.ndarray:
+    """Links from each vertex to the lowest of its component. Both arrays have one column per link."""
+    vertices, ends = np.unique(links, return_inverse=True)
+    ends, parents = ends.reshape(2, -1), np.arange(len(vertices))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    children = np.flatnonzero(parents != np.arange(len(vertices)))
+    return vertices[np.stack([children, parents[children]])]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ KEY = ["doc_rank", "doc_hash"]
 KEY_SQL = ["coalesce(bigint(doc_id), 9223372036854775807L) AS doc_rank", "xxhash64(doc_id, text) AS doc_hash"]
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name that no column has."""
     taken = {name.lower() for name in rows.columns}

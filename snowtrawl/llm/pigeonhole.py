@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from snowtrawl.functions.columns import exprs
+from snowtrawl.llm.arrays import spanning_forest
 from snowtrawl.llm.tasks import Batches, Columns, per_task, sum_vectors
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import skew_join
@@ -234,20 +235,6 @@ def _verify(distance: int, batches: Batches) -> Iterator[Columns]:
             lower, higher = np.nonzero((distances <= distance) & (probes[:, None] < entries))
             if len(lower):
                 found = np.stack([probes[lower], entries[higher]])
-                links.append(_forest(found) if len(lower) > len(probes) + len(entries) else found)
+                links.append(spanning_forest(found) if len(lower) > len(probes) + len(entries) else found)
         if links:
-            yield dict(zip(("source", "target"), _forest(np.concatenate(links, axis=1))))
-
-
-def _forest(links: np.ndarray) -> np.ndarray:
-    """Links from each vertex to the lowest of its component. Both arrays have one column per link."""
-    vertices, ends = np.unique(links, return_inverse=True)
-    ends, parents = ends.reshape(2, -1), np.arange(len(vertices))
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparents := parents[parents], parents):
-            parents = grandparents
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    children = np.flatnonzero(parents != np.arange(len(vertices)))
-    return vertices[np.stack([children, parents[children]])]
+            yield dict(zip(("source", "target"), spanning_forest(np.concatenate(links, axis=1))))

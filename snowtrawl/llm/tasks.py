@@ -5,9 +5,8 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
-from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snowtrawl.llm.arrays import portions
 from snowtrawl.plans.scratch import scratch_path
 from snowtrawl.plans.skew import input_bytes
 from snowtrawl.sources.files import Folder
@@ -35,9 +35,20 @@ _MIN_TASK_BYTES = 2 << 20
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows that hold about ``max_bytes`` of text each."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def gathered(batches: Batches, min_bytes: int) -> Batches:
+    """Join consecutive batches until they hold ``min_bytes``, for steps that gain from seeing many rows at once."""
+    waiting, nr_bytes = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        nr_bytes += batch.nbytes
+        if nr_bytes >= min_bytes:
+            joined, waiting, nr_bytes = pa.concat_batches(waiting), [], 0
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def per_row(
@@ -72,6 +83,19 @@ def per_task(rows: DataFrame, kernel: Callable[[Batches], Iterator[Columns]], co
     return rows.mapInArrow(stream, columns)
 
 
+def per_group(
+    rows: DataFrame, key: Sequence[str], kernel: Callable[[pa.RecordBatch], Columns], columns: str
+) -> DataFrame:
+    """Turn each group of rows, whose size the caller has bounded, into a batch of the ``columns`` (in DDL)."""
+    _prepare(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def apply(group):
+        return pa.Table.from_batches([_as_batch(kernel(pa.concat_batches(group.to_batches())), schema)])
+
+    return rows.groupBy(*key).applyInArrow(apply, columns)
+
+
 def sum_vectors(rows: DataFrame, kernel: Callable[[Batches], Iterator[np.ndarray]], size: int) -> np.ndarray:
     """The sum of the vectors that a generator yields for all partitions.
 

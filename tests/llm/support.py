@@ -6,6 +6,7 @@ import random
 import re
 from functools import cache
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -55,6 +56,13 @@ def sample_rows(sample_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{sample_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def sql_rows(sample_dir: str, statement: str) -> list[tuple]:
+    """The sorted result of DuckDB SQL on the sample's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        return in_order(connection.sql(statement).fetchall())
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted as ``tuples`` sorts them."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
