@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from snowtrawl.llm.columns import KEY, KEY_SQL
 from snowtrawl.llm.decontamination import with_contamination
 from snowtrawl.llm.harmonic_packing import pack_harmonic
+from snowtrawl.llm.jaccard_join import jaccard_groups
 from snowtrawl.llm.language_model import train_language_model, with_subwords
 from snowtrawl.llm.line_dedup import remove_repeated_chunks
 from snowtrawl.llm.quality import fit_bands, with_quality
 from snowtrawl.llm.simhash import near_duplicate_groups
+from snowtrawl.llm.source_divergence import source_divergence
 from snowtrawl.llm.tasks import spread
 from snowtrawl.llm.token_counts import read_pieces, with_token_counts
 from snowtrawl.llm.token_shards import read_segments, write_token_shards
@@ -152,3 +154,69 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         "bigint(size(spans)) AS n_spans",
     )
+
+
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles, its links at a Jaccard similarity of 0.8, and its group."""
+    return jaccard_groups(_documents(spark, folder))
+
+
+_LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+NGRAM_JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE
+words AS (
+    SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place, len(found) AS nr_words
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS found FROM documents)),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM words QUALIFY place <= greatest(nr_words - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, origin FROM reached JOIN links ON one = doc_id)
+SELECT doc_id, n_shingles, (SELECT min(origin) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes s
+"""
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the other sources of its language, and its 50 most typical terms."""
+    return source_divergence(spread(read_table(spark, folder, "documents").select("lang", "source", "text")))
+
+
+SOURCE_DIVERGENCE_AUDIT_SQL = rf"""
+WITH texts AS (SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents),
+uses AS (
+    SELECT doc_id, lang, source,
+           unnest(regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, in_lang, count(doc_id) AS in_source
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+shares AS (
+    SELECT *, 1 + 1000000000 * (in_source + 5)::HUGEINT // sum(in_source + 5) OVER own AS p,
+           1 + 1000000000 * (in_lang + 5)::HUGEINT // sum(in_lang + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS distance
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(distance, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE item <> source
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE in_source > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
