@@ -30,15 +30,18 @@ from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs
 from snowtrawl.llm.arrays import as_binary, as_lists, flat_bytes, row_sums, run_bounds, starts_run
+from snowtrawl.llm.bloom_cascade import BloomFilter
 from snowtrawl.llm.columns import KEY, KEY_SQL, with_fields
 from snowtrawl.llm.shingle_sets import ShingleSets, mixed
 from snowtrawl.llm.tasks import Batches, Columns, gathered, per_group, per_row, per_task, slices
 from snowtrawl.plans.scratch import Scratch
-from snowtrawl.session import shuffle_partitions
 
 # The broadcast of crowded columns holds at most this many, in 16 bytes each. Any others meet in their blocks.
 MAX_CROWDED_COLUMNS = 1 << 20
 
+# The texts of up to so many remaining rows are picked out by a Bloom filter (4.5 MB), and of more by a join.
+MAX_FILTERED_ROWS = 1 << 22
+
 _MIN_ROWS_IN_SLICE = 3
 _PACKED_TEXT_BYTES = 12 << 20
 _CELLS = "set_id bigint, frequency bigint, column bigint, weight bigint"
@@ -107,7 +110,7 @@ def build_incidence(documents: DataFrame, similarity: Similarity, blocking: Bloc
     crowded = spark.sparkContext.broadcast(_crowded_columns(members, blocking))
 
     def shared_cells(texts: DataFrame, share: float, nr_entries: int | None) -> DataFrame:
-        nr_blocks = max(math.ceil((nr_entries or 0) / blocking.entries), 2 * shuffle_partitions(spark))
+        nr_blocks = max(math.ceil((nr_entries or 0) / blocking.entries), 2 * spark.sparkContext.defaultParallelism)
         deal = partial(_deal_entries, similarity.shingle_words, share, crowded, nr_blocks)
         entries = per_task(texts.select("text"), deal, "block int, grams binary, set_ids binary")
         return per_group(entries, ["block"], partial(_merge_columns, crowded), _CELLS)
@@ -124,9 +127,10 @@ def build_incidence(documents: DataFrame, similarity: Similarity, blocking: Bloc
         .where(f"n_leading - coalesce(n_found, 0) <= {similarity.slack}")
         .select("set_id", "n_shingles", "n_docs", "first_id", "holder.*"),
         "sum(n_shingles) AS entries",
+        "count(*) AS nr_rows",
     )
     rows = (
-        shared_cells(keyed.join(hopeful, KEY, "left_semi"), 1, in_hopeful["entries"])
+        shared_cells(_texts_of(keyed, hopeful, in_hopeful["nr_rows"]), 1, in_hopeful["entries"])
         .repartition("set_id")
         .groupBy("set_id", "frequency", "column")
         .agg(F.sum("weight").alias("weight"))
@@ -142,6 +146,14 @@ def build_incidence(documents: DataFrame, similarity: Similarity, blocking: Bloc
     )
 
 
+def _texts_of(keyed: DataFrame, holders: DataFrame, nr_holders: int) -> DataFrame:
+    """At least the documents with the holders' keys. Further ones add rows to the matrix, but change no overlap."""
+    if nr_holders > MAX_FILTERED_ROWS:
+        return keyed.join(holders, KEY, "left_semi")
+    key = F.xxhash64(*KEY)
+    return keyed.where(BloomFilter.build(holders.select(key.alias("key")), nr_holders, 1 / 64, seed=0).accepts(key))
+
+
 def _is_leading(grams: np.ndarray, share: float) -> np.ndarray:
     return grams >> 32 < round(share * 2**32)
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from snowtrawl.llm import jaccard_join, queries
+from snowtrawl.llm import incidence, jaccard_join, queries
 from snowtrawl.llm.incidence import Blocking, Similarity, build_incidence
 from snowtrawl.llm.jaccard_join import jaccard_groups
 from snowtrawl.llm.sparse_product import SparseRows, times_transposed
@@ -69,7 +69,9 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, large_scale, sim
     assert tuples(jaccard_groups(documents(spark, rows), similarity, blocking)) == by_all_pairs(rows, similarity)
 
 
-def test_odd_rows_and_pairs_exactly_on_the_threshold(spark):
+@pytest.mark.parametrize("max_filtered_rows", [0, 1000])
+def test_odd_rows_and_pairs_exactly_on_the_threshold(spark, monkeypatch, max_filtered_rows):
+    monkeypatch.setattr(incidence, "MAX_FILTERED_ROWS", max_filtered_rows)
     numbers = [f"w{number}" for number in range(104)]
     on_the_edge = [(20, " ".join(numbers)), (21, " ".join(numbers[:84])), (22, " ".join(numbers[21:]))]
     rows = [*ODD_ROWS, *on_the_edge, (23, "WORD"), (24, "a b"), (25, "a\tb\n"), (26, "b a"), (27, "a b a b a b a b")]
