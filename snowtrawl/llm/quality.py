@@ -5,22 +5,24 @@ better, and encoded or random data far worse. A whole text can hide such a part,
 repetitive and a random one out, so its chunks are measured as well.
 
 The default bands are wide enough for any script. Words strung together with separators compress only
-a little better than prose, and random letters a little worse, which shows only against the corpus's own
-ratios: see ``fit_bands``.
+a little better than prose, and random letters a little worse, which shows only against the ratios of the
+corpus's own texts of the same kind: see ``fit_bands``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
-from snowtrawl.functions.columns import exprs
+from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, ranges, row_numbers, row_sums
 from snowtrawl.llm.columns import with_fields
 from snowtrawl.llm.tasks import Columns, per_row
@@ -29,11 +31,16 @@ from snowtrawl.llm.words import ByteClass, Words, split_words
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
-# Fewer ratios of a length may all be of noise, and give no ceiling.
-MIN_RATIOS_PER_CEILING = 10
+# A fitted limit is weighed against its fallback as if that had been seen in so many texts.
+PRIOR_TEXTS = 3
 # Good prose may quote a key or a few long numbers, so ceilings leave room for so many bytes that do not compress.
 LITERAL_BYTES = 32
 
+# Fitted limits are given at every half octave of length, and interpolated in between.
+_KNOTS = np.arange(63)
+_LETTER_CLASSES = 251
+
+_LETTER = ByteClass(rb"[a-z\x80-\xBF]").matches(np.arange(256, dtype=np.uint8))
 _SYMBOL = ByteClass(rb"[#*$%&|<>]")
 _STARTS_WORD_CHARACTER = ByteClass(rb"[^\x20\x09-\x0D\x80-\xBF]")
 
@@ -42,7 +49,30 @@ _FIELDS = """
     base_failed boolean, kept boolean, compression_ratio double, repetitive_share double,
     incompressible_share double, reason string"""
 
-Curve = tuple[tuple[float, float], ...]
+# Pairs of a kind of text and its limit at each knot.
+Curves = tuple[tuple[int, tuple[float, ...]], ...]
+
+
+class Ratios(NamedTuple):
+    """Some texts or chunks, each with the traits of its whole text.
+
+    Attributes:
+        widths: UTF-8 bytes per code point: about 1 for Latin, 1.8 for Greek and Cyrillic, and 2.8 for ideographs.
+        letters: A hash of the four commonest letters, which tells most languages of a script apart.
+    """
+
+    lengths: np.ndarray
+    ratios: np.ndarray
+    widths: np.ndarray
+    letters: np.ndarray
+
+    @property
+    def scripts(self) -> np.ndarray:
+        return np.rint(4 * self.widths).astype(np.int32)
+
+    @property
+    def languages(self) -> np.ndarray:
+        return self.scripts * _LETTER_CLASSES + self.letters
 
 
 @dataclass(frozen=True)
@@ -50,11 +80,11 @@ class CompressionBands:
     """The compressed size, as a share of the UTF-8 size, that acceptable text has.
 
     Attributes:
-        limits: (bytes, lowest ratio, highest ratio), interpolated on a logarithmic scale. The
-            defaults leave room for two-byte alphabets below and for ideographs above.
+        limits: (bytes, lowest ratio, highest ratio), interpolated on a logarithmic scale. The lowest is
+            divided by a text's bytes per code point, since wider letters say no more.
         max_outside_share: The part of a text's bytes that may lie in chunks outside their band.
-        floors: (bytes, ratio) limits that a whole text must reach as well, within their range of lengths.
-        ceilings: Limits that it must not exceed. Longer prose compresses no worse, so the last holds beyond them.
+        floors: Limits that a whole text must reach as well, by ``Ratios.languages``.
+        ceilings: Limits that it must not exceed, by ``Ratios.scripts``: noise belongs to no language.
         chunk_floors: Like ``floors``, for chunks.
         chunk_ceilings: Like ``ceilings``, for chunks.
     """
@@ -71,63 +101,80 @@ class CompressionBands:
     chunk_bytes: int = 1024
     max_outside_share: float = 0.2
     level: int = 3
-    floors: Curve = ()
-    ceilings: Curve = ()
-    chunk_floors: Curve = ()
-    chunk_ceilings: Curve = ()
+    floors: Curves = ()
+    ceilings: Curves = ()
+    chunk_floors: Curves = ()
+    chunk_ceilings: Curves = ()
 
-    def sides(self, lengths: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which ratios lie below, and which above, the band of their length."""
+    def defaults(self, lengths: np.ndarray, widths: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest ratio that the ``limits`` allow."""
         sizes, lowest, highest = zip(*self.limits)
         scale, places = np.log(sizes), np.log(np.maximum(lengths, 1))
-        return ratios < np.interp(places, scale, lowest), ratios > np.interp(places, scale, highest)
+        return np.interp(places, scale, lowest) / widths, np.interp(places, scale, highest)
 
-    def fitted_sides(self, lengths: np.ndarray, ratios: np.ndarray, of_chunks: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``sides``, with the bands narrowed by the floors and ceilings of chunks or of whole texts."""
+    def sides(self, measured: Ratios, of_chunks: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Which ratios lie below, and which above, the band of their length and kind."""
         floors, ceilings = (self.chunk_floors, self.chunk_ceilings) if of_chunks else (self.floors, self.ceilings)
-        (floor_sizes, lowest), (ceiling_sizes, highest) = zip(*floors or [(1, 0)]), zip(*ceilings or [(1, 1)])
-        (is_below, is_above), places = self.sides(lengths, ratios), np.log(np.maximum(lengths, 1))
-        return (
-            is_below | (ratios < np.interp(places, np.log(floor_sizes), lowest, left=0, right=0)),
-            is_above | (ratios > np.interp(places, np.log(ceiling_sizes), highest, left=1)),
-        )
+        lowest, highest = self.defaults(measured.lengths, measured.widths)
+        lowest = np.fmax(lowest, _on_curves(floors, measured.languages, measured.lengths))
+        highest = np.fmin(highest, _on_curves(ceilings, measured.scripts, measured.lengths))
+        return measured.ratios < lowest, measured.ratios > highest
 
 
 def fit_bands(
-    documents: DataFrame, bands: CompressionBands = CompressionBands(), spreads: float = 2.5, min_margin: float = 0.08
+    documents: DataFrame, bands: CompressionBands = CompressionBands(), spreads: float = 2.5, min_margin: float = 0.06
 ) -> CompressionBands:
-    """Add floors and ceilings, for whole texts and for chunks, per half octave of length.
+    """Add floors and ceilings, for whole texts and for chunks, as one curve over all lengths per kind of text.
 
     They follow from the exact quartiles of all distinct texts within the bands, and of all their chunks.
-    Fit corpora in several scripts one script at a time, or a rare one may fall outside the limits.
+    A text is held only against its own kind, so a minority language is not judged by the majority's ratios.
+    The fewer texts a kind has of some length, the nearer its floor is to the default one, and its ceiling to
+    that of the next shorter length. No count switches a limit on or off.
 
     Args:
         spreads: How many interquartile ranges a limit lies from the median.
-        min_margin: The least share of the median by which it does, however alike the texts are. The
-            margin grows where texts are few, and without any the bands stay as they are.
+        min_margin: The least share of the median by which it does, however alike the texts are.
     """
-    fields = "ratio double, is_within boolean, chunks array<struct<length: int, ratio: double>>"
+    lengths, curves = 2 ** (_KNOTS / 2), defaultdict(tuple)
+    for (is_chunk, script, language), cells in groupby(_quartiles(documents, bands), lambda row: row[:3]):
+        counts, lower, median, upper = found = np.zeros((4, len(_KNOTS)))
+        for cell in cells:
+            found[:, cell.knot] = cell.nr_ratios, *cell.quartiles
+        trust, spread = counts / (counts + PRIOR_TEXTS), spreads * (upper - lower)
+        lowest, highest = bands.defaults(lengths, script / 4)
+        if language is None:
+            # The quartiles of a few texts lie too close together, and longer texts would inherit that.
+            own = median + median / np.maximum(counts, 1)
+            own += np.maximum(spread + LITERAL_BYTES / lengths, min_margin * median)
+            name, kind, limits = "ceilings", script, []
+            for weight, fitted, default in zip(trust, own, highest):
+                limits.append(weight * fitted + (1 - weight) * min([default, *limits[-1:]]))
+        else:
+            own = median - np.maximum(spread, min_margin * median)
+            name, kind, limits = "floors", language, trust * own + (1 - trust) * lowest
+        curves["chunk_" * is_chunk + name] += ((kind, tuple(map(float, limits))),)
+    return replace(bands, **curves)
+
+
+def _quartiles(documents: DataFrame, bands: CompressionBands) -> list[Row]:
+    """Of texts and of chunks, by script and knot, both for each language and for all. Kinds and knots are finite."""
+    fields = """ratio double, is_within boolean, script int, language int,
+        chunks array<struct<length: int, ratio: double>>"""
     measure = per_row(documents.sparkSession, partial(_all_ratios, bands), fields)
     measured = with_fields(documents.select("text"), measure("text")).where("is_within AND text <> ''")
-    texts = measured.selectExpr(
-        "xxhash64(text)", "array_prepend(chunks, named_struct('length', octet_length(text), 'ratio', ratio)) AS parts"
-    )
-    parts = texts.distinct().selectExpr("posexplode(parts) AS (place, part)").select("place", "part.*")
+    whole = "named_struct('length', octet_length(text), 'ratio', ratio)"
+    texts = measured.selectExpr("xxhash64(text)", "script", "language", f"array_prepend(chunks, {whole}) AS parts")
+    parts = texts.distinct().selectExpr("script", "language", "posexplode(parts) AS (place, part)")
+    # Full chunks have a knot to themselves, because the last chunks of texts would blur their quartiles.
+    below_full = f"if(place > 0 AND part.length < {bands.chunk_bytes}, rint(2 * log2({bands.chunk_bytes})) - 1, NULL)"
+    knot = f"int(least(rint(2 * log2(part.length)), {below_full}))"
     # Rounded, a class has at most a thousand values for its quartiles to keep count of.
-    rows = parts.selectExpr("place > 0 AS is_chunk", "int(2 * log2(length)) AS size", "round(ratio, 3) AS ratio")
-    classes = rows.groupBy("is_chunk", "size").agg(*exprs("count(*)", "percentile(ratio, array(0.25, 0.5, 0.75))"))
-    curves = {"floors": (), "ceilings": (), "chunk_floors": (), "chunk_ceilings": ()}
-    for is_chunk, size, count, (lower, median, upper) in sorted(classes.collect()):
-        middle = 2 ** ((size + 0.5) / 2)
-        prefix, length = ("chunk_", min(middle, bands.chunk_bytes)) if is_chunk else ("", middle)
-        below, above = (
-            median / count + max(spreads * (upper - lower) + room, min_margin * median)
-            for room in (0, LITERAL_BYTES / length)
-        )
-        curves[f"{prefix}floors"] += ((length, median - below),)
-        if count >= MIN_RATIOS_PER_CEILING:
-            curves[f"{prefix}ceilings"] += ((length, median + above),)
-    return replace(bands, **curves)
+    rows = with_exprs(parts, is_chunk="place > 0", knot=knot, ratio="round(part.ratio, 3)")
+    key = ["is_chunk", "script", "language", "knot"]
+    classes = rows.groupingSets([key, ["is_chunk", "script", "knot"]], *key).agg(
+        *exprs("count(*) AS nr_ratios", "percentile(ratio, array(0.25, 0.5, 0.75)) AS quartiles")
+    )
+    return sorted(classes.collect(), key=lambda row: (row.is_chunk, row.script, row.language or 0))
 
 
 def with_quality(documents: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:
@@ -144,7 +191,8 @@ def with_quality(documents: DataFrame, bands: CompressionBands = CompressionBand
     * ``kept``, and the ``reason`` for which a text is not.
 
     A null text counts as empty: it has no words, a ratio of 1, and is too short. Each row is judged
-    alone, so copies get the same verdict, and a ratio exactly on a limit passes.
+    alone and at any length, so copies get the same verdict, and a ratio exactly on a limit passes.
+    Columns of the names above are replaced, all others stay, and no documents give no rows.
     """
     return with_fields(documents, _quality(documents, bands))
 
@@ -159,14 +207,13 @@ def _quality(documents: DataFrame, bands: CompressionBands) -> Column:
 
 
 def _all_ratios(bands: CompressionBands, texts: pa.Array) -> Columns:
-    data, bounds = flat_bytes(texts)
-    ratios = _compression_ratios(data, bounds[:-1], np.diff(bounds), bands.level)
-    chunk_lengths, chunk_ratios, chunk_bounds = _measure_chunks(data, bounds, bands)
-    chunks = pa.StructArray.from_arrays([chunk_lengths, chunk_ratios], ["length", "ratio"])
+    wholes, chunks, chunk_bounds = _measure(*flat_bytes(texts), bands)
     return {
-        "ratio": ratios,
-        "is_within": ~np.logical_or(*bands.sides(np.diff(bounds), ratios)),
-        "chunks": as_lists(chunks, chunk_bounds),
+        "ratio": wholes.ratios,
+        "is_within": ~np.logical_or(*bands.sides(wholes, of_chunks=False)),
+        "script": wholes.scripts,
+        "language": wholes.languages,
+        "chunks": as_lists(pa.StructArray.from_arrays(chunks[:2], ["length", "ratio"]), chunk_bounds),
     }
 
 
@@ -174,10 +221,12 @@ def _judge(bands: CompressionBands, texts: pa.Array) -> Columns:
     data, bounds = flat_bytes(texts)
     words = split_words(texts)
     repeated = _count_repeated_words(words)
-    lengths = np.diff(bounds)
-    ratios = _compression_ratios(data, bounds[:-1], lengths, bands.level)
-    is_below, is_above = bands.fitted_sides(lengths, ratios, of_chunks=False)
-    share_below, share_above = _shares_outside(data, bounds, bands)
+    wholes, chunks, chunk_bounds = _measure(data, bounds, bands)
+    is_below, is_above = bands.sides(wholes, of_chunks=False)
+    share_below, share_above = (
+        row_sums(chunks.lengths * side, chunk_bounds) / np.maximum(wholes.lengths, 1)
+        for side in bands.sides(chunks, of_chunks=True)
+    )
     has_bad_chunks = share_below + share_above > bands.max_outside_share
     failures = {
         "too_short": words.counts < MIN_WORDS,
@@ -194,7 +243,7 @@ def _judge(bands: CompressionBands, texts: pa.Array) -> Columns:
         "n_repeat_words": repeated,
         "base_failed": failures["too_short"] | failures["repeated_words"],
         "kept": reasons == "",
-        "compression_ratio": ratios,
+        "compression_ratio": wholes.ratios,
         "repetitive_share": share_below,
         "incompressible_share": share_above,
         "reason": pa.array(reasons, mask=reasons == ""),
@@ -207,19 +256,35 @@ def _compression_ratios(data: np.ndarray, starts: np.ndarray, lengths: np.ndarra
     return np.minimum(np.array(sizes) / np.maximum(lengths, 1), 1)
 
 
-def _measure_chunks(data: np.ndarray, bounds: np.ndarray, bands: CompressionBands) -> tuple[np.ndarray, ...]:
-    """The lengths and the ratios of all chunks, and which of them belong to which text."""
-    nr_chunks = -(-np.diff(bounds) // bands.chunk_bytes)
+def _measure(data: np.ndarray, bounds: np.ndarray, bands: CompressionBands) -> tuple[Ratios, Ratios, np.ndarray]:
+    """The whole texts, all their chunks, and which of those belong to which text."""
+    lengths = np.diff(bounds)
+    traits, nr_chunks = _traits(data, bounds), -(-lengths // bands.chunk_bytes)
+    wholes = Ratios(lengths, _compression_ratios(data, bounds[:-1], lengths, bands.level), *traits)
     starts = np.repeat(bounds[:-1], nr_chunks) + ranges(0, nr_chunks) * bands.chunk_bytes
     lengths = np.minimum(np.repeat(bounds[1:], nr_chunks) - starts, bands.chunk_bytes)
-    return lengths, _compression_ratios(data, starts, lengths, bands.level), bounds_of(nr_chunks)
+    ratios = _compression_ratios(data, starts, lengths, bands.level)
+    return wholes, Ratios(lengths, ratios, *(np.repeat(trait, nr_chunks) for trait in traits)), bounds_of(nr_chunks)
 
 
-def _shares_outside(data: np.ndarray, bounds: np.ndarray, bands: CompressionBands) -> list[np.ndarray]:
-    """The share of each text's bytes in chunks below their band, and in chunks above it."""
-    lengths, ratios, chunk_bounds = _measure_chunks(data, bounds, bands)
-    sides = bands.fitted_sides(lengths, ratios, of_chunks=True)
-    return [row_sums(lengths * side, chunk_bounds) / np.maximum(np.diff(bounds), 1) for side in sides]
+def _traits(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``widths`` and ``letters`` of texts. A letter beyond ASCII is counted by its trailing bytes."""
+    folded, counts = np.frombuffer(data.tobytes().lower(), np.uint8), np.zeros((len(bounds) - 1, 256), np.int32)
+    for row, (start, end) in zip(counts, pairwise(bounds.tolist())):
+        row[:] = np.bincount(folded[start:end], minlength=256)
+    lengths = np.diff(bounds)
+    widths = np.clip(lengths / np.maximum(lengths - counts[:, 0x80:0xC0].sum(axis=1), 1), 1, 4)
+    commonest = np.sort(np.argsort(-counts * _LETTER, axis=1, kind="stable")[:, :4], axis=1)
+    return widths, commonest @ [1 << 24, 1 << 16, 1 << 8, 1] % _LETTER_CLASSES
+
+
+def _on_curves(curves: Curves, kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The limit for each kind and length; not a number for a kind without a curve."""
+    limits, by_kind = np.full(len(kinds), np.nan), dict(curves)
+    for kind in by_kind.keys() & kinds.tolist():
+        chosen = kinds == kind
+        limits[chosen] = np.interp(2 * np.log2(np.maximum(lengths[chosen], 1)), _KNOTS, by_kind[kind])
+    return limits
 
 
 def _count_repeated_lines(text: bytes) -> int:

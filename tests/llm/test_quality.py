@@ -1,17 +1,20 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from pydoc_data.topics import topics
 
+import numpy as np
 import pytest
 import zstandard
 
 from snowtrawl.llm import queries
-from snowtrawl.llm.quality import fit_bands, keep_quality, with_quality
+from snowtrawl.llm.quality import CompressionBands, fit_bands, keep_quality, with_quality
 from tests.llm.support import ODD_ROWS, documents, final_plan, in_order, prose, sample_rows, with_clashes, words
 from tests.support import tuples, values
 
@@ -29,6 +32,103 @@ def measures(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+class PlainBands:
+    """The fitted compression rule, one text at a time."""
+
+    def __init__(self, texts: list[str]):
+        self.seen = defaultdict(list)
+        for text in filter(None, set(texts)):
+            width, script, letters = self.traits(text)
+            (length, ratio), *_ = parts = self.parts(text)
+            if self.default(length, 1) / width <= ratio <= self.default(length, 2):
+                for place, (length, ratio) in enumerate(parts):
+                    knot = min(round(2 * math.log2(length)), 19 if place and length < 1024 else 62)
+                    for kind in (letters, None):
+                        self.seen[place > 0, script, kind, knot].append(round(ratio + 1e-12, 3))
+        self.quartiles = {key: np.percentile(ratios, [25, 50, 75]) for key, ratios in self.seen.items()}
+
+    @staticmethod
+    def traits(text: str) -> tuple[float, int, int]:
+        data = text.encode().lower()
+        counts = Counter(re.sub(rb"[^a-z\x80-\xBF]", b"", data))
+        commonest = sorted(sorted(range(256), key=lambda byte: -counts[byte])[:4])
+        return len(data) / len(text), round(4 * len(data) / len(text)), int.from_bytes(commonest) % 251
+
+    @staticmethod
+    def parts(text: str) -> list[tuple[int, float]]:
+        data = text.encode()
+        pieces = [data, *(data[start : start + 1024] for start in range(0, len(data), 1024))]
+        return [(len(piece), min(len(zstandard.compress(piece, 3)) / len(piece), 1)) for piece in pieces]
+
+    @staticmethod
+    def default(length: float, column: int) -> float:
+        limits = np.array(CompressionBands().limits)
+        return np.interp(math.log(length), np.log(limits[:, 0]), limits[:, column])
+
+    def limit(self, is_chunk: bool, script: int, letters: int | None, knot: int) -> float:
+        """The floor of a language, or without ``letters`` the ceiling of a script."""
+        key, length = (is_chunk, script, letters, knot), 2 ** (knot / 2)
+        lower, median, upper = self.quartiles.get(key, (0, 0, 0))
+        if letters is None:
+            own = median + median / max(len(self.seen[key]), 1)
+            own += max(2.5 * (upper - lower) + 32 / length, 0.06 * median)
+            fallback = min(self.default(length, 2), self.limit(is_chunk, script, None, knot - 1) if knot else 1)
+        else:
+            own, fallback = median - max(2.5 * (upper - lower), 0.06 * median), self.default(length, 1) * 4 / script
+        return (len(self.seen[key]) * own + 3 * fallback) / (len(self.seen[key]) + 3)
+
+    def keeps(self, text: str) -> bool:
+        (width, script, letters), outside = self.traits(text), []
+        for place, (length, ratio) in enumerate(self.parts(text)):
+            knot, beyond = divmod(2 * math.log2(length), 1)
+            floor, ceiling = (
+                np.interp(beyond, [0, 1], [self.limit(place > 0, script, kind, int(knot) + step) for step in (0, 1)])
+                for kind in (letters, None)
+            )
+            is_within = max(floor, self.default(length, 1) / width) <= ratio <= min(ceiling, self.default(length, 2))
+            outside.append(0 if is_within else length)
+        return not outside[0] and sum(outside[1:]) <= 0.2 * len(text.encode())
+
+
+def test_the_verdicts_equal_those_of_a_plain_version(spark, sample_dir):
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    plain = PlainBands([text for _, text in rows])
+    expected = [(doc_id, not measures(doc_id, text)[-1] and plain.keeps(text)) for doc_id, text in rows]
+    assert tuples(queries.quality_rules(spark, sample_dir), "doc_id", "kept") == in_order(expected)
+
+
+def kept_shares(spark, rows: list[tuple]) -> list[float]:
+    """For each negative id, the share of its texts that fitted bands keep, of those that pass the word rules."""
+    corpus = documents(spark, rows)
+    judged = with_quality(corpus, fit_bands(corpus)).where("doc_id < 0 AND NOT base_failed")
+    return values(judged.selectExpr("doc_id", "int(kept) AS kept").groupBy("doc_id").avg("kept"), "`avg(kept)`")
+
+
+def test_minorities_of_two_percent_in_other_scripts_are_kept(spark, sample_dir):
+    larger = sample_dir.replace("sf0.01", "sf0.1")
+    rows = sample_rows(larger, "documents", "doc_id", "text")
+    quality = dict(sample_rows(larger, "labels", "doc_id", "quality"))
+    clean = [text.lower() for doc_id, text in rows if quality.get(doc_id) == 1]
+    # Deliberately rewritten letter for letter in Greek, Cyrillic and ideographs, for the test.
+    for number, first in enumerate("αа一", start=1):
+        letters = {ord("a") + place: ord(first) + place for place in range(26)}
+        rows += [(-number, text.translate(letters)) for text in clean[number::3][: len(rows) // 50]]
+    shares = kept_shares(spark, rows)
+    assert len(shares) == 3 and min(shares) >= 0.95
+
+
+def test_real_english_is_not_judged_by_the_ratios_of_other_languages(spark, sample_dir):
+    manual_without_tables = sorted((text for text in topics.values() if "+--" not in text), key=len)
+    english = [(-1, " ".join(text.split())) for text in manual_without_tables[-20:]]
+    assert kept_shares(spark, sample_rows(sample_dir, "documents", "doc_id", "text") + english)[0] >= 0.9
+
+
+def test_limits_tighten_in_small_steps_as_texts_are_added(spark):
+    texts = [(nr, f"{prose(0, 200)} {nr}") for nr in range(10, 22)]
+    ceilings = [dict(fit_bands(documents(spark, texts[:count])).ceilings)[4][20] for count in (1, 9, 10, 11)]
+    assert ceilings == sorted(ceilings, reverse=True) and ceilings[1] - ceilings[3] < 0.02
+
+
 def test_the_query_measures_exactly_and_keeps_good_documents(spark, sample_dir):
     judged = queries.quality_rules(spark, sample_dir)
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
