@@ -1,9 +1,10 @@
 """Training a self-attention language model on a corpus, and scoring documents with it.
 
-Training is one pass over every token of every training document. The documents are dealt by hash
-into a few phases. In a phase each task continues from the same parameters on its own documents, and
-Spark averages the results, weighted by tokens (McMahan and others, 2017). Early phases are short, so
-that the copies agree on what their units mean before they train apart for longer.
+Training is one pass over every token of every training document. The documents are dealt by hash into
+shards of equal size, and the shards into phases. In a phase each shard continues from the same parameters,
+and Spark averages the results, weighted by tokens (McMahan and others, 2017). The first phase has one shard
+and each later one four times as many, so the copies agree on what their units mean before many train
+apart. Shards and their order follow from the texts alone: partitions and cores do not change the model.
 
 The network has a symbol for each frequent subword. Rare subwords share symbols, within which each has
 its own input vector and is predicted from its context too, so every text has a proper probability above zero.
@@ -12,7 +13,7 @@ its own input vector and is predicted from its context too, so every text has a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -28,11 +29,11 @@ from snowtrawl.llm.attention import Architecture, Windows
 from snowtrawl.llm.columns import with_fields
 from snowtrawl.llm.rare_ids import IdEvaluation, RowAdagrad, Trees
 from snowtrawl.llm.subwords import byte_level_pieces, encoder_for, id_type, read_tokenizer
-from snowtrawl.llm.tasks import Batches, Columns, per_row, sum_vectors
+from snowtrawl.llm.tasks import Batches, Columns, gathered, per_row, sum_vectors
 from snowtrawl.llm.words import split_words
 
-# Each phase's parts of the training documents.
-PHASES = (1, 3, 8, 20)
+# With one phase, a shard has at most so many tokens. Each further phase doubles that, up to the second bound.
+SHARD_TOKENS = (1 << 19, 1 << 23)
 MAX_WINDOWS_PER_BATCH = 512
 
 
@@ -61,6 +62,8 @@ class LanguageModel:
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``n_subwords`` and ``score``, the log10 probability of the whole text with its end.
 
+        They replace columns of those names, and all others stay. No rows give no rows.
+
         Args:
             encoded: Rows of ``with_subwords``. Each is scored alone and nothing is shuffled; only the
                 model is broadcast, whose size the architecture and the vocabulary fix.
@@ -102,17 +105,21 @@ def with_subwords(documents: DataFrame, tokenizer_path: str | None = None) -> Da
     return with_fields(documents, per_row(spark, encode, "subwords binary")(F.make_valid_utf8("text")))
 
 
+def shards_by_phase(nr_tokens: int) -> list[int]:
+    """The number of shards in each phase: the fewest phases whose shards keep within ``SHARD_TOKENS``."""
+    phases = [1]
+    while nr_tokens > sum(phases) * min(SHARD_TOKENS[0] << (len(phases) - 1), SHARD_TOKENS[1]):
+        phases.append(4 * phases[-1])
+    return phases
+
+
 def train_language_model(
-    encoded: DataFrame,
-    shape: Architecture = Architecture(),
-    *,
-    tokenizer_path: str | None = None,
-    phases: Sequence[int] = PHASES,
-    seed: int = 0,
+    encoded: DataFrame, shape: Architecture = Architecture(), *, tokenizer_path: str | None = None, seed: int = 0
 ) -> LanguageModel:
     """Learn from all rows of ``with_subwords``, which are read once per phase and once to count them.
 
-    Repeated rows are learned from each time. Without any rows, all ids are equally likely.
+    Repeated rows are learned from each time, and texts of any length in full. Without any rows, all
+    ids are equally likely.
     """
     pieces = [*byte_level_pieces(read_tokenizer(tokenizer_path)), b""]
     nr_ids = len(pieces)
@@ -126,17 +133,20 @@ def train_language_model(
     log_shares, vectors = np.log(smoothed / frequencies[symbols]), np.zeros((2 * nr_ids, shape.width), np.float32)
     model = LanguageModel(shape, shape.initial_parameters(frequencies, seed), symbols, log_shares, vectors)
 
-    part, done = F.pmod(F.xxhash64("doc_id", "subwords"), F.lit(sum(phases))), 0
-    for parts in phases:
-        rows = encoded.where(part.between(done, done + parts - 1)).select("subwords")
+    phases, done = shards_by_phase(int(smoothed.sum()) - nr_ids), 0
+    lots = encoded.selectExpr("xxhash64(doc_id, subwords) AS lot", "subwords")
+    for nr_shards in phases:
+        shard = F.expr(f"int(pmod(lot, {sum(phases)}) - {done})")
+        dealt = lots.where(shard.between(0, nr_shards - 1)).repartitionById(nr_shards, shard)
+        rows = dealt.sortWithinPartitions("lot").select("subwords")
         shared = encoded.sparkSession.sparkContext.broadcast(model)
-        sums = sum_vectors(rows, partial(_train_task, shared, seed + done), vectors.size + shape.nr_parameters + 2)
+        sums = sum_vectors(rows, partial(_train_shard, shared, seed + done), vectors.size + shape.nr_parameters + 2)
         shared.unpersist()
         if sums[-1]:
             changes, means = np.split(sums[:-1] / sums[-1], [vectors.size])
             vectors = vectors + changes.reshape(vectors.shape).astype(np.float32)
             model = replace(model, parameters=means[:-1].astype(np.float32), vectors=vectors, nr_steps=round(means[-1]))
-        done += parts
+        done += nr_shards
     return model
 
 
@@ -160,8 +170,8 @@ def _assign_symbols(counts: np.ndarray, starts_word: np.ndarray, shape: Architec
     return symbols
 
 
-def _train_task(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Yield this task's changes to the vectors, its parameters, the steps so far and 1, all times the tokens read.
+def _train_shard(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Yield a shard's changes to the vectors, its parameters, the steps so far and 1, all times the tokens read.
 
     Vectors that its documents do not use change by zero, which is not sent.
     The first steps are small and bold. Later ones take more windows and move less.
@@ -171,7 +181,7 @@ def _train_task(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.n
     optimiser, rates, random = Adam(parameters), model.shape.relative_rates(), np.random.default_rng(seed)
     vectors = model.vectors.copy()
     vector_optimiser = RowAdagrad(vectors)
-    for batch in batches:
+    for batch in gathered(batches, 4 * SHARD_TOKENS[1]):
         ids, bounds = _decode(batch["subwords"], len(model.symbols))
         windows = model.windows(ids, bounds)
         waiting = random.permutation(len(windows.symbols))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from snowtrawl.llm import queries
+from snowtrawl.llm import language_model, queries
 from snowtrawl.llm.attention import Architecture, Evaluation
 from snowtrawl.llm.language_model import train_language_model, with_subwords
 from snowtrawl.llm.rare_ids import IdEvaluation, Trees
@@ -158,6 +158,45 @@ def test_shared_symbols_keep_chances_proper_and_gradients_exact(parameters):
     assert np.append(by_parameter, by_vector) == pytest.approx(expected, abs=1e-6)
 
 
+def test_partitions_do_not_change_the_model_and_every_token_is_trained_on(spark, scratch, sample_dir, monkeypatch):
+    trained_tokens, add_up = [], language_model.sum_vectors
+
+    def counting(*arguments):
+        sums = add_up(*arguments)
+        trained_tokens.append(sums[-1])
+        return sums
+
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", (1 << 16, 1 << 23))
+    monkeypatch.setattr(language_model, "sum_vectors", counting)
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")[:300]
+    encoded = scratch.keep(with_subwords(documents(spark, rows)))
+    one, *others = (
+        tuples(train_language_model(encoded.repartition(count)).score(encoded), "doc_id", "n_subwords", "score")
+        for count in (1, 4, 24)
+    )
+    assert others == [[pytest.approx(row, rel=1e-6) for row in one]] * 2
+    assert len(trained_tokens) == 9 and sum(trained_tokens[1:3]) == sum(n_subwords for _, n_subwords, _ in one)
+
+
+def test_shards_are_bounded_and_phases_few_at_any_size():
+    for nr_tokens in (0, 10**5, 10**9, 10**13):
+        phases = language_model.shards_by_phase(nr_tokens)
+        assert nr_tokens / sum(phases) <= language_model.SHARD_TOKENS[1] and len(phases) <= 12
+
+
+def test_a_trained_model_scores_a_text_as_the_plain_sum_over_its_subwords(spark, scratch):
+    text = "red and red so blue and blue so green and green"
+    model = train_language_model(scratch.keep(with_subwords(documents(spark, [(1, text)] * 200))), TINY)
+    (symbols,), (end,) = model.symbols[[library_ids(" red and so red red and so and")]], model.symbols[-1:]
+    assert np.bincount(model.symbols)[[*symbols, end]].max() == 1
+    expected = sum(
+        plain_log_probability(model.parameters, [end, end, end, *symbols][place - place % 3 : place + 3], symbol)
+        for place, symbol in enumerate([*symbols, end])
+    )
+    scored = model.score(with_subwords(documents(spark, [(1, "Red and\nso red RED  and so and")])))
+    assert values(scored, "score") == [pytest.approx(expected / math.log(10), rel=1e-4)]
+
+
 def test_every_odd_row_is_scored(spark, tmp_path):
     with_clashes(documents(spark, ODD_ROWS), "score", "held_out").write.parquet(f"{tmp_path}/documents.parquet")
     scores = queries.language_model_scores(spark, str(tmp_path))
