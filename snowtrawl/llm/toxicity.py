@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowtrawl.llm.adam import Adam
-from snowtrawl.llm.arrays import as_lists, bounds_of, flat_bytes, ranges, row_numbers, row_sums
+from snowtrawl.llm.arrays import as_lists, bounds_of, flat_bytes, flat_lists, ranges, row_numbers, row_sums
 from snowtrawl.llm.columns import with_fields
-from snowtrawl.llm.tasks import Batches, Columns, per_row, slices, sum_vectors
+from snowtrawl.llm.tasks import Batches, Columns, gathered, per_row, slices, sum_vectors
 from snowtrawl.llm.words import NOT_SPACE_OR_PUNCTUATION, STARTS_CHARACTER, split_words
 from snowtrawl.plans.scratch import Scratch
 
@@ -38,14 +39,18 @@ class Training:
 
     Attributes:
         max_per_label: The bound on the sample: at most so many documents of each label are used,
-            chosen by hash and weighted back to the label's true share. Their texts stay in Spark.
+            chosen by hash and weighted back to the label's true share. The sample stays in Spark.
         min_evidence: The log-likelihood ratio by which an n-gram must depend on the label. All that do
-            get a vector, and the fit holds one number for each of them that a sampled document has.
+            get a vector.
+        shard_entries: A task fits about so many pairs of document and n-gram, or one longer document.
+        rounds: How often the tasks' parameters are averaged during the ``steps``, if there are several.
         penalty: The weight of the squared parameters against the summed loss.
     """
 
     max_per_label: int = 10_000
     min_evidence: float = 4.0
+    shard_entries: int = 1 << 22
+    rounds: int = 5
     dimensions: int = 8
     steps: int = 300
     learning_rate: float = 0.05
@@ -117,7 +122,8 @@ class ToxicityModel:
         """Add ``score``, the probability of label 1 given the whole text alone, and ``predicted``.
 
         A score exactly on the threshold predicts 1. A null or wordless text has the zero vector and
-        gets the score of the bias. Nothing is shuffled, and the broadcast model has a fixed size.
+        gets the score of the bias. Columns of the two names are replaced and all others stay; no documents
+        give no rows. Nothing is shuffled, and the broadcast model has a fixed size.
         """
         # Mean and layer are both linear, so each vector is reduced to its effect on the log odds first.
         effects = np.zeros(1 << BUCKET_BITS, np.float32)
@@ -147,7 +153,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Trai
         buckets, evidence = _select_buckets(frequencies, training)
         describe = per_row(spark, partial(_describe, buckets), "features array<int>, shares array<float>")
         rows = with_fields(sample, describe("text")).selectExpr("xxhash64(text, label) AS place", "* EXCEPT (text)")
-        return _fit(rows.toArrow().sort_by("place"), nr_labelled, buckets, evidence, training)
+        return _fit(rows, nr_labelled, buckets, evidence, training, scratch)
 
 
 def _sample(
@@ -206,48 +212,100 @@ def _describe(chosen: np.ndarray, texts: pa.Array) -> Columns:
     }
 
 
-def _units(features: np.ndarray, shares: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+def _units(examples: DataFrame, evidence: np.ndarray) -> np.ndarray:
     """The scale on which each embedding is trained and penalised.
 
     It makes one occurrence in a typical text count about 1, and far less where the evidence is weak.
     """
-    uses = np.maximum(np.bincount(features, minlength=len(evidence)), 1)
-    typical = np.exp(np.bincount(features, np.log(shares), len(evidence)) / uses)
+
+    def log_shares(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            features, shares = (batch[name].flatten().to_numpy() for name in ("features", "shares"))
+            yield np.concatenate([np.bincount(features, each, len(evidence)) for each in (None, np.log(shares))])
+
+    uses, sums = sum_vectors(examples, log_shares, 2 * len(evidence)).reshape(2, -1)
+    typical = np.exp(sums / np.maximum(uses, 1))
     return (evidence / (evidence + 25)) ** 2 / np.maximum(typical, np.median(typical) if len(evidence) else 1)
 
 
 def _fit(
-    sample: pa.Table, nr_labelled: np.ndarray, buckets: np.ndarray, evidence: np.ndarray, training: Training
+    rows: DataFrame,
+    nr_labelled: np.ndarray,
+    buckets: np.ndarray,
+    evidence: np.ndarray,
+    training: Training,
+    scratch: Scratch,
 ) -> ToxicityModel:
-    """Minimise the cross-entropy over embeddings, layer and bias together."""
-    labels = sample["label"].to_numpy()
-    features, shares = (sample[name].combine_chunks().flatten().to_numpy() for name in ("features", "shares"))
-    lengths = pc.list_value_length(sample["features"]).to_numpy()
-    bounds = bounds_of(lengths)
-    weights = (nr_labelled / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
-    weights *= len(labels) / max(weights.sum(), 1)
-    units = _units(features, shares, evidence)
-    values = shares * units[features]
-
-    random = np.random.default_rng(training.seed)
-    embeddings = random.normal(0, 0.01, (len(buckets), training.dimensions))
-    layer, bias = random.normal(0, 0.1, (training.dimensions, 2)), np.log(nr_labelled + 1.0)
-    optimisers = [Adam(each) for each in (embeddings, layer, bias)]
-    contrast = np.array([-1.0, 1.0])
-    for step in range(training.steps if len(labels) else 0):
+    """Minimise the cross-entropy over embeddings, layer and bias together.
+
+    Tasks do so on hash shards of the examples, and only their averaged parameters are fetched.
+    """
+    examples, sizes = scratch.measure(rows, "nvl(sum(size(features)), 0) AS entries")
+    nr_sampled = np.minimum(nr_labelled, training.max_per_label)
+    nr_shards = sizes["entries"] // training.shard_entries + 1
+    # Every shard stands for the whole sample, with the labels in their true shares.
+    weights = nr_shards * nr_sampled.sum() * nr_labelled / np.maximum(nr_sampled * nr_labelled.sum(), 1)
+    units, random = _units(examples, evidence), np.random.default_rng(training.seed)
+    parameters = np.concatenate(
+        [
+            random.normal(0, 0.01, len(buckets) * training.dimensions),
+            random.normal(0, 0.1, training.dimensions * 2),
+            np.log(nr_labelled + 1.0),
+        ]
+    )
+    shards = examples.repartitionById(nr_shards, F.expr(f"int(pmod(place, {nr_shards}))")).sortWithinPartitions("place")
+    for steps in np.array_split(np.arange(training.steps), training.rounds if nr_shards > 1 else 1):
+        descend = partial(_descend, parameters, units, weights, training, steps)
+        sums = sum_vectors(shards, descend, len(parameters) + 1)
+        parameters = sums[:-1] / sums[-1] if sums[-1] else parameters
+    embeddings, layer, bias = _unpack(parameters, training)
+    return ToxicityModel(buckets, embeddings * units[:, None], layer, bias)
+
+
+def _unpack(parameters: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    embeddings, layer, bias = np.split(parameters, [-2 * training.dimensions - 2, -2])
+    return embeddings.reshape(-1, training.dimensions), layer.reshape(-1, 2), bias
+
+
+class _Examples(NamedTuple):
+    """Texts as the ``values`` of some ``features`` each, with their labels and weights."""
+
+    features: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+    def gradient(self, parameters: np.ndarray, training: Training) -> np.ndarray:
+        """Of the weighted cross-entropy, plus half the penalty times the squares of embeddings and layer."""
+        (embeddings, layer, bias), contrast = _unpack(parameters, training), np.array([-1.0, 1.0])
         # With two labels the softmax depends on the difference of the logits only.
         direction = layer @ contrast
-        log_odds = row_sums(values * (embeddings @ direction)[features], bounds) + bias @ contrast
-        errors = weights * (_sigmoid(log_odds) - labels)
-        by_feature = np.bincount(features, values * np.repeat(errors, lengths), len(buckets))
-        gradients = (
+        log_odds = row_sums(self.values * (embeddings @ direction)[self.features], self.bounds) + bias @ contrast
+        errors = self.weights * (_sigmoid(log_odds) - self.labels)
+        by_feature = np.bincount(self.features, self.values * np.repeat(errors, np.diff(self.bounds)), len(embeddings))
+        slopes = (
             np.outer(by_feature, direction) + training.penalty * embeddings,
             np.outer(by_feature @ embeddings, contrast) + training.penalty * layer,
             errors.sum() * contrast,
         )
-        for optimiser, gradient in zip(optimisers, gradients):
-            optimiser.step(gradient, training.learning_rate * (1 - step / training.steps))
-    return ToxicityModel(buckets, embeddings * units[:, None], layer, bias)
+        return np.concatenate(slopes, axis=None)
+
+
+def _descend(
+    start: np.ndarray, units: np.ndarray, weights: np.ndarray, training: Training, steps: np.ndarray, batches: Batches
+) -> Iterator[np.ndarray]:
+    """Yield where some steps on a shard lead from the ``start``, and 1, both times the shard's rows."""
+    for shard in gathered(batches, 32 * training.shard_entries):
+        features, bounds = flat_lists(shard["features"])
+        features, labels = features.to_numpy().astype(np.intp), shard["label"].to_numpy()
+        values = shard["shares"].flatten().to_numpy() * units[features]
+        examples, parameters = _Examples(features, values, bounds, labels, weights[labels]), start.copy()
+        optimiser = Adam(parameters)
+        for step in steps:
+            rate = training.learning_rate * (1 - step / training.steps)
+            optimiser.step(examples.gradient(parameters, training), rate)
+        yield np.append(parameters, 1) * len(labels)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

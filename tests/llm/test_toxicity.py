@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 import zlib
 
@@ -85,3 +86,46 @@ def test_the_sample_keeps_to_its_bound_and_counts_copies_once(spark, scratch):
     sample, nr_labelled = toxicity._sample(rows, labels, Training(max_per_label=50), scratch)
     assert values(sample, "label") == [0] * 50 + [1] * 40
     assert nr_labelled.tolist() == [160, 40]
+
+
+def plain_score(model: toxicity.ToxicityModel, text: str | None) -> float:
+    def bucket(ngram: str) -> int:
+        state = 0
+        for character in ngram:
+            state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+        return state >> (32 - toxicity.BUCKET_BITS)
+
+    marked = [f"<{word}>" for word in re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").lower())]
+    ngrams = [word[at : at + n] for word in marked for n in toxicity.NGRAM_LENGTHS for at in range(len(word) - n + 1)]
+    vectors, zero = dict(zip(model.buckets.tolist(), model.embeddings)), np.zeros(len(model.layer))
+    mean = sum((vectors.get(bucket(ngram), zero) for ngram in ngrams), zero) / max(len(ngrams), 1)
+    odds = np.exp(mean @ model.layer + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_are_the_softmax_of_the_mean_ngram_vector(spark, model):
+    rows = [(1, None), (2, "a"), (3, "Ünï 日本語, GRZKWIMP's 😀 " + prose(3, 300)), *EXAMPLES[:12]]
+    expected = [(doc_id, pytest.approx(plain_score(model, text), rel=1e-4)) for doc_id, text in rows]
+    assert tuples(model.score(documents(spark, rows)), "doc_id", "score") == expected
+
+
+def test_the_gradient_matches_finite_differences():
+    chance, training = np.random.default_rng(0), Training(dimensions=3)
+    dense, labels, weights = chance.random((6, 4)) * (chance.random((6, 4)) < 0.6), np.arange(6) % 2, chance.random(6)
+    bounds = np.append(0, np.count_nonzero(dense, axis=1).cumsum())
+    examples = toxicity._Examples(dense.nonzero()[1], dense[dense > 0], bounds, labels, weights)
+    point = chance.random(20)
+
+    def loss(at: np.ndarray) -> float:
+        logits = dense @ at[:12].reshape(4, 3) @ at[12:18].reshape(3, 2) + at[18:]
+        cross_entropy = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(6), labels]
+        return weights @ cross_entropy + training.penalty / 2 * np.square(at[:18]).sum()
+
+    expected = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(20) * 1e-6]
+    assert examples.gradient(point, training) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_sample_that_takes_many_tasks_gives_the_same_predictions(spark, model):
+    rows = documents(spark, EXAMPLES)
+    sharded = train_toxicity_model(rows, frame(spark, LABELS, EXAMPLE_LABELS), Training(shard_entries=200))
+    assert tuples(sharded.score(rows), "doc_id", "predicted") == tuples(model.score(rows), "doc_id", "predicted")
