@@ -2,8 +2,10 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 source tables. All but the last return the columns that they were given, with ``n_chars`` brought up
-to date where they cut text. The operators' docstrings say what happens to null, empty and repeated
-rows; no documents give no rows.
+to date where they cut text.
+
+In every stage, texts of any length are processed whole, further columns pass through unchanged whatever
+their names and nulls, and no documents give no rows.
 
 As a program, it takes the folder of the source tables and a new folder for the packed pieces.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowtrawl.llm.decontamination import decontaminate
 from snowtrawl.llm.harmonic_packing import pack_harmonic
 from snowtrawl.llm.line_dedup import deduplicate_lines
-from snowtrawl.llm.quality import fit_bands, keep_quality
+from snowtrawl.llm.quality import MIN_WORDS, fit_bands, keep_quality
 from snowtrawl.llm.queries import read_table
 from snowtrawl.llm.simhash import drop_near_duplicates
 from snowtrawl.llm.tasks import spread
@@ -26,28 +28,46 @@ from snowtrawl.session import build_session, configure
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, incompressible, or repetitive for their length in this corpus."""
+    """Drop documents that are too short, incompressible, or repetitive for their length and kind in this corpus.
+
+    Null and empty texts are too short. Repeated rows share their verdict, and a ratio exactly on a limit passes.
+    """
     docs = _prepared(spark, docs)
     return keep_quality(docs, fit_bands(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut chunks of lines that stand earlier in the corpus, and drop documents of which nothing is left."""
-    return deduplicate_lines(_prepared(spark, docs))
+    """Cut chunks of lines that stand earlier in the corpus, and drop documents that this leaves too short.
+
+    Earlier means a lower id, null last, and then a lower hash of the text. Null, empty and other uncut
+    texts stay, and rows that agree in id and text are cut alike.
+    """
+    return deduplicate_lines(_prepared(spark, docs), min_words=MIN_WORDS)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep one row of each group of near copies: the lowest id, null last, and then the lowest hash of the text.
+
+    Repeated rows are one group, and so are all null and blank texts.
+    """
     return drop_near_duplicates(_prepared(spark, docs))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut stray benchmark passages out of the others."""
+    """Drop contaminated documents, and cut stray benchmark passages out of the others.
+
+    A document with exactly one word in twenty hit is contaminated. Null and empty texts stay, and repeated
+    rows share their fate.
+    """
     return decontaminate(_prepared(spark, docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, each with its ids and their checksum, in sequences."""
+    """Tokenize the documents and place their pieces, each with its ids and their checksum, in sequences.
+
+    A null or empty text is its end id alone, and a repeated row is packed each time. Pieces of equal
+    length go in order of arrival. Further columns end here.
+    """
     return pack_harmonic(_prepared(spark, docs)).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

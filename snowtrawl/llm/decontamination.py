@@ -86,7 +86,8 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
     A null or wordless text, of a document or an item, matches nothing, and no phrase reaches across
     two documents. An item with a null id gives hits but is not named. Repeated documents are each
-    judged, repeated items count once, and an empty benchmark leaves all documents clean.
+    judged, repeated items count once, and an empty benchmark leaves all documents clean. Texts of any
+    length are searched whole. Columns of these names are replaced, all others stay, and no documents give no rows.
     """
     rows, found = _match(documents, benchmark, matching)
     return with_fields(rows, F.col(found)).drop(found)

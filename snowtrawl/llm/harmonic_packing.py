@@ -99,7 +99,7 @@ def pack_harmonic(
 
     Every document ends with ``end_id``, which is all that a null or empty text has. Long texts are
     cut, never shortened. Rows with a null or repeated id are packed like any other, and columns
-    besides ``doc_id`` and ``text`` are ignored.
+    besides ``doc_id`` and ``text`` are ignored, whatever their names. No documents give no pieces.
     """
     return per_tokenized_partition(documents, partial(_pack, classes), _COLUMNS, tokenizer_path, end_id)
 

@@ -49,15 +49,17 @@ def remove_repeated_chunks(documents: DataFrame, long_line_bytes: int = LONG_LIN
     null last, and there at the first place. A run of lines cut outside whole chunks counts as one chunk.
     Different texts under one id are ordered by their hash. Rows that agree in id and text are one
     document and get the same result. Null, empty and untouched texts come back unchanged, and a text
-    that loses all lines becomes empty. The time for a text is linear in its length.
+    that loses all lines becomes empty. The time for a text is linear in its length. The two counts replace
+    columns of their names, all others stay, and no documents give no rows.
     """
     return _unpack(documents, _rewrite(documents, long_line_bytes), "n_removed_chunks", "n_removed_lines")
 
 
-def deduplicate_lines(documents: DataFrame, long_line_bytes: int = LONG_LINE_BYTES) -> DataFrame:
-    """Like ``remove_repeated_chunks``, but with the input's columns and without the rows that lost all text."""
+def deduplicate_lines(documents: DataFrame, long_line_bytes: int = LONG_LINE_BYTES, min_words: int = 1) -> DataFrame:
+    """Like ``remove_repeated_chunks``, but with the input's columns, and without rows cut to under ``min_words``."""
+    is_long_enough = F.col("outcome.text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
     rows = _rewrite(documents, long_line_bytes)
-    return _unpack(documents, rows.where(r"outcome.n_removed_chunks = 0 OR outcome.text RLIKE '\\S'"))
+    return _unpack(documents, rows.where((F.col("outcome.n_removed_chunks") == 0) | is_long_enough))
 
 
 def _unpack(documents: DataFrame, rewritten: DataFrame, *counts: str) -> DataFrame:

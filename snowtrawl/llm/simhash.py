@@ -48,7 +48,7 @@ def near_duplicate_groups(
 
     Null and blank texts have the fingerprint 0 and link like any other. Only fingerprints link, so
     different texts under one id may lie in different groups. A group in which every id is null has
-    a null ``component_id``. Other columns are ignored.
+    a null ``component_id``. Other columns are ignored, whatever their names, and no documents give no rows.
     """
     with Scratch(documents.sparkSession, "simhash") as scratch:
         prints = scratch.keep(with_fingerprints(documents, shingle_words).select("doc_id", "fingerprint"))

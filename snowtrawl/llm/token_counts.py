@@ -90,7 +90,8 @@ def with_token_counts(documents: DataFrame, pieces: Iterable[bytes]) -> DataFram
 
     Words lie between ASCII white space and may have any length. One that the pieces cannot cover
     counts as a single token, and in ``n_unknown``. A null or blank text counts 0 throughout, and
-    repeated rows are each counted. Only the automaton is broadcast; the vocabulary bounds its size.
+    repeated rows are each counted. The counts replace columns of their names, all others stay, and no
+    documents give no rows. Only the automaton is broadcast; the vocabulary bounds its size.
     """
     spark = documents.sparkSession
     automaton = spark.sparkContext.broadcast(LongestMatchAutomaton(pieces))

@@ -40,7 +40,8 @@ def with_url_verdicts(
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
     fitting ``rule`` (host and path) decides; between equally long ones, blocking wins. Without a rule,
     a page is blocked if its host is or lies under a ``blocked_domain``, and allowed otherwise.
-    Repeated pages, rules and domains change nothing, and either list may be empty.
+    Repeated pages, rules and domains change nothing, and either list may be empty. The five columns
+    replace those of their names, all others stay, and no pages give no rows.
 
     Args:
         rules: ``host``, ``path`` (empty, null, or starting with a slash) and ``verdict``. Rows without

@@ -4,7 +4,9 @@ import random
 import re
 from itertools import pairwise
 
-from snowtrawl.llm import queries
+from xxhash import xxh64_intdigest
+
+from snowtrawl.llm import line_dedup, queries
 from snowtrawl.llm.line_dedup import LONG_LINE_BYTES, deduplicate_lines, remove_repeated_chunks
 from tests.llm.support import ODD_ROWS, documents, final_plan, in_order, prose, sample_rows, with_clashes, words
 from tests.support import tuples, values
@@ -98,3 +100,13 @@ def test_emptied_copies_are_dropped_in_sql_with_one_shuffle_of_the_texts(spark,
     plan = final_plan(kept)
     assert re.search(r"ReusedExchange \[[^]]*box", plan)
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_a_copy_is_cut_at_the_local_maxima_of_the_rolling_hash(spark):
+    lines = [prose(number, 6) for number in range(300)]
+    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
+    rolled = [((one << 1 | one >> 63) ^ other) % 2**64 ^ 2**63 for one, other in pairwise(hashes)]
+    cuts = [seam + 1 for seam in range(1, len(rolled) - 1) if rolled[seam] > max(rolled[seam - 1], rolled[seam + 1])]
+    hashed = line_dedup._hash_lines(documents(spark, [(1, "\n".join(lines))]), line_dedup.LONG_LINE_BYTES)
+    (chunks,) = values(line_dedup._cut_chunks(hashed.selectExpr("*", "array(-1) AS unique_places")), "chunks")
+    assert [divmod(chunk, 2**32) for chunk in chunks] == [(first, end - 1) for first, end in pairwise([0, *cuts, 300])]

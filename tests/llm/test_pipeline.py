@@ -55,3 +55,8 @@ def test_the_whole_run_packs_the_cleaned_texts(spark, tmp_path):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))) == []
+
+
+def test_a_remnant_of_under_twenty_words_is_not_kept(spark, tmp_path):
+    rows = [(1, PASSAGE), (2, f"{PASSAGE}\n{prose(2, 19)}"), (3, f"{PASSAGE}\n{prose(3, 20)}"), (4, "uncut")]
+    assert values(corpus_pipeline.line_dedup(spark, documents(spark, rows), str(tmp_path)), "doc_id") == [1, 3, 4]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 import duckdb
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from snowtrawl.llm import queries
 from snowtrawl.llm.bloom_cascade import BloomCascade
 from snowtrawl.llm.url_filter import with_url_verdicts
-from tests.llm.support import final_plan, in_order, with_clashes
+from tests.llm.support import ascii_lower, final_plan, in_order, with_clashes
 from tests.support import frame, tuples, values
 
 RULES = "verdict string, host string, path string"
@@ -69,3 +70,33 @@ def test_empty_lists_allow_everything_and_no_pages_give_no_rows(spark):
     pages, no_domains = frame(spark, "url string", [("http://a.example/",)]), frame(spark, "host string", [])
     assert values(with_url_verdicts(pages, frame(spark, RULES, []), no_domains), "verdict") == ["allow"]
     assert tuples(with_url_verdicts(pages.limit(0), frame(spark, RULES, [("block", "a", "/")]), no_domains)) == []
+
+
+def plain_verdict(url: str | None, rules: list[tuple], domains: list[str]) -> tuple:
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = ascii_lower(host), slash + path
+    fitting = [
+        (len(site + start), verdict, site + start)
+        for verdict, site, start in rules
+        if f".{host}".endswith(f".{site}") and path.startswith(start)
+    ]
+    is_listed = any(f".{host}".endswith(f".{domain}") for domain in domains)
+    _, verdict, rule = max(fitting, default=(0, "block" if is_listed else "allow", None))
+    return url, host, path, rule, verdict
+
+
+def test_random_urls_get_the_verdicts_of_a_scan_over_all_rules_and_domains(spark):
+    chance = random.Random(0)
+
+    def host() -> str:
+        """Made up for the test."""
+        labels = [f"s{chance.randrange(30)}" for _ in range(chance.randint(0, 2))]
+        return ".".join([*labels, "example", chance.choice(["com", "net", "org"])])
+
+    domains = [each for each in (host() for _ in range(120)) if each.startswith("s")]
+    endings = ["", "/", "/es/x", "/en/12?q=/de/", "/de/#top", "/fr/", "?/es/", "/DE/"]
+    urls = [f"{chance.choice(['http://', 'HTTP://W.', ''])}{host()}{chance.choice(endings)}" for _ in range(3000)]
+    rules, listed = frame(spark, RULES, list(queries.URL_RULES)), frame(spark, "host string", [*zip(domains)])
+    judged = with_url_verdicts(frame(spark, "url string", [*zip(urls)]), rules, listed)
+    expected = in_order(plain_verdict(url, queries.URL_RULES, domains) for url in urls)
+    assert tuples(judged, "url", "host", "path", "rule", "verdict") == expected
