@@ -12,28 +12,52 @@ of its terms under each prefix. Such credits add up to exact distinct-document c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from snowtrawl.functions.columns import union_all
-from snowtrawl.llm.arrays import as_lists, bounds_of, row_numbers, row_sums, run_bounds, starts_run
-from snowtrawl.llm.bloom_cascade import BloomFilter
+from snowtrawl.functions.columns import exprs, union_all
+from snowtrawl.llm.arrays import as_binary, bounds_of, flat_bytes, row_numbers, row_sums, run_bounds, starts_run
 from snowtrawl.llm.tasks import Batches, Columns, gathered, per_task, slices
 from snowtrawl.llm.words import ByteClass, split_words
 from snowtrawl.plans.scratch import Scratch
 
 FIRST_PREFIX_BYTES = 4
-# Tasks learn the surviving prefixes from a Bloom filter that is sized for at most so many (3 MB). What
-# it lets through wrongly is counted, and falls below the threshold again.
-FILTER_CAPACITY = 1 << 22
+MAX_SIEVE_WORDS = 1 << 21
 
 _TERM_BYTES = ByteClass(rb"[A-Za-z\x80-\xFF]")
-_POSTINGS = "lang string, term binary, credits array<int>, uses array<struct<source: string, count: bigint>>"
+_SUMMARISED_BYTES = 32 << 20
+_SPARK_HASH_SEED = 42
+_POSTINGS = """lang string, terms binary, lengths binary, totals binary, credits array<binary>,
+    sources array<string>, use_terms binary, use_sources binary, use_counts binary"""
+
+
+class Sieve:
+    """Tells tasks which prefixes may have survived, by one bit each in a broadcast of at most 16 MB.
+
+    What it lets through wrongly is counted and falls below the threshold again, so even a full sieve
+    changes no result.
+    """
+
+    def __init__(self, survivors: DataFrame, column: str, nr_survivors: int):
+        words = np.zeros(min(nr_survivors // 2 + 1, MAX_SIEVE_WORDS), np.int64)
+        slots = survivors.selectExpr(f"pmod(xxhash64(lang, {column}), {64 * len(words)}) AS slot")
+        filled = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        words[filled[0].to_numpy()] = filled[1].to_numpy()
+        self._words = survivors.sparkSession.sparkContext.broadcast(words)
+
+    def passes(self, lang: pa.StringScalar, values: pa.Array) -> np.ndarray:
+        words, distinct = self._words.value, values.dictionary_encode()
+        seeds = repeat(xxh64_intdigest(lang.as_buffer(), _SPARK_HASH_SEED))
+        hashes = map(xxh64_intdigest, distinct.dictionary.to_numpy(zero_copy_only=False), seeds)
+        slots = np.fromiter(hashes, np.uint64).view(np.int64) % (64 * len(words))
+        return (words[slots >> 6] >> (slots & 63) & 1 == 1)[distinct.indices.to_numpy()]
 
 
 def prefix_bytes(level: int) -> int:
@@ -41,80 +65,124 @@ def prefix_bytes(level: int) -> int:
 
 
 def term_postings(documents: DataFrame) -> DataFrame:
-    """A row per ``lang`` and ``term`` for every few megabytes of text, without a shuffle.
+    """One row of packed arrays per language and few dozen megabytes of text, made without a shuffle.
 
     Terms are runs of ASCII letters and of characters beyond ASCII, with A to Z in lower case. A row has
-    the ``credits`` of each level up to the one that completes the term, and its ``uses`` by source.
-    A null text, language or source counts as empty, and every row is a document.
+    its distinct terms in byte order, their occurrences in all and by source, and for each level the
+    credits of the terms that are not complete before it. A null text, language or source counts as
+    empty, and every row is a document.
     """
     rows = documents.selectExpr("nvl(string(lang), '') AS lang", "nvl(string(source), '') AS source", "text")
 
     def summarise(batches: Batches) -> Iterator[Columns]:
-        return map(_postings, gathered(batches, 16 << 20))
+        for batch in gathered(batches, _SUMMARISED_BYTES):
+            yield from (_postings(batch.filter(pc.equal(batch["lang"], lang))) for lang in batch["lang"].unique())
 
     return per_task(rows, summarise, _POSTINGS)
 
 
-def prefix_counts(postings: DataFrame, level: int) -> DataFrame:
-    """For each ``lang`` and ``prefix`` of a level, the ``n_docs`` that have a term which starts so."""
-    prefix = F.substring("term", 1, prefix_bytes(level)).alias("prefix")
-    still_open = postings.where(F.size("credits") > level)
-    return still_open.groupBy("lang", prefix).agg(F.sum(F.col("credits")[level]).alias("n_docs"))
+def prefix_counts(postings: DataFrame, level: int, parents: Sieve | None = None) -> DataFrame:
+    """Each ``lang`` and ``prefix`` of a level that extends the ``parents``, with ``n_docs`` and ``total`` uses."""
+    packed = postings.where(F.size("credits") > level).withColumn("credits", F.col("credits")[level])
+    subtotals = per_task(
+        packed.select("lang", "terms", "lengths", "totals", "credits"),
+        partial(_count_prefixes, level, parents),
+        "lang string, prefix binary, n_docs bigint, total bigint",
+    )
+    return subtotals.groupBy("lang", "prefix").agg(*exprs("sum(n_docs) AS n_docs", "sum(total) AS total"))
 
 
-def frequent_terms(postings: DataFrame, min_documents: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Each ``lang`` and ``term`` whose ``n_docs`` are at least ``min_documents``, and how many those terms are."""
-    complete, nr_terms, candidates = [], 0, postings
+def frequent_terms(postings: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
+    """Each ``lang`` and ``term`` whose ``n_docs`` are at least ``min_documents``, with its ``total`` occurrences."""
+    complete, parents = [], None
     for level in count():
         is_open = f"length(prefix) = {prefix_bytes(level)}"
-        survivors, found = scratch.measure(
-            prefix_counts(candidates, level).where(F.col("n_docs") >= min_documents),
-            f"count_if({is_open}) AS open",
-            f"count_if(NOT {is_open}) AS complete",
-        )
+        counted = prefix_counts(postings, level, parents).where(F.col("n_docs") >= min_documents)
+        survivors, found = scratch.measure(counted, f"count_if({is_open}) AS open")
         complete.append(survivors.where(f"NOT {is_open}").withColumnRenamed("prefix", "term"))
-        nr_terms += found["complete"]
         if not found["open"]:
-            return union_all(*complete), nr_terms
-        parent = F.substring("term", 1, prefix_bytes(level))
-        candidates = postings.where(_may_be_among(parent, survivors.where(is_open), "prefix", found["open"]))
-
-
-def frequent_term_counts(documents: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
-    """The ``count`` of each frequent ``term`` of a ``lang`` in each ``source`` that has it, read from ``scratch``."""
-    postings = scratch.keep(term_postings(documents))
-    terms, nr_terms = frequent_terms(postings, min_documents, scratch)
-    return (
-        postings.where(_may_be_among(F.col("term"), terms, "term", nr_terms))
-        .selectExpr("lang", "term", "inline(uses)")
-        .groupBy("lang", "term", "source")
-        .agg(F.sum("count").alias("count"))
-        .join(terms, ["lang", "term"], "left_semi")
-        .selectExpr("lang", "source", "string(term) AS term", "count")
+            return union_all(*complete)
+        parents = Sieve(survivors.where(is_open), "prefix", found["open"])
+
+
+def counts_by_source(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``count`` of each of the ``frequent_terms`` in each ``source`` that has it, beside its ``total``."""
+    subtotals = per_task(
+        postings.drop("totals", "credits"),
+        partial(_list_uses, Sieve(terms, "term", terms.count())),
+        "lang string, term binary, source string, count bigint",
     )
+    counts = subtotals.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"))
+    return counts.join(terms, ["lang", "term"]).selectExpr("lang", "source", "string(term) AS term", "count", "total")
+
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Spark's texts, and so the counts within a batch of them, stay below 2 ** 31."""
+    return numbers.astype(np.int32).tobytes()
 
-def _may_be_among(value: Column, listed: DataFrame, column: str, nr_listed: int) -> Column:
-    keys = listed.select(F.xxhash64("lang", column).alias("key"))
-    return BloomFilter.build(keys, min(nr_listed, FILTER_CAPACITY), 1 / 8, seed=0).accepts(F.xxhash64("lang", value))
+
+def _numbers(row: pa.StructScalar, name: str) -> np.ndarray:
+    return np.frombuffer(row[name].as_buffer(), np.int32)
+
+
+def _rows(batches: Batches) -> Iterator[tuple[pa.StructScalar, pa.Array]]:
+    """Each row of postings, with its terms."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            yield row, as_binary(np.frombuffer(row["terms"].as_buffer(), np.uint8), bounds_of(_numbers(row, "lengths")))
+
+
+def _count_prefixes(level: int, parents: Sieve | None, batches: Batches) -> Iterator[Columns]:
+    for row, terms in _rows(batches):
+        is_open = _is_open(_numbers(row, "lengths"), level)
+        distinct = pc.binary_slice(terms.filter(is_open), 0, prefix_bytes(level)).dictionary_encode()
+        prefixes, bounds = distinct.dictionary, run_bounds(distinct.indices.to_numpy())
+        wanted = np.arange(len(prefixes))
+        if parents:
+            wanted = wanted[parents.passes(row["lang"], pc.binary_slice(prefixes, 0, prefix_bytes(level - 1)))]
+        yield {
+            "lang": pa.repeat(row["lang"], len(wanted)),
+            "prefix": prefixes.take(wanted),
+            "n_docs": row_sums(_numbers(row, "credits"), bounds)[wanted],
+            "total": row_sums(_numbers(row, "totals")[is_open], bounds)[wanted],
+        }
+
+
+def _list_uses(frequent: Sieve, batches: Batches) -> Iterator[Columns]:
+    for row, terms in _rows(batches):
+        used = _numbers(row, "use_terms")
+        wanted = np.flatnonzero(frequent.passes(row["lang"], terms)[used])
+        yield {
+            "lang": pa.repeat(row["lang"], len(wanted)),
+            "term": terms.take(used[wanted]),
+            "source": row["sources"].values.take(_numbers(row, "use_sources")[wanted]),
+            "count": _numbers(row, "use_counts")[wanted],
+        }
+
+
+def _is_open(lengths: np.ndarray, level: int) -> np.ndarray:
+    """Whether terms of these lengths are not complete before a level."""
+    return lengths >= (prefix_bytes(level - 1) if level else 0)
 
 
 def _postings(batch: pa.RecordBatch) -> Columns:
+    """The one row for some documents of one language."""
     docs, terms, counts, vocabulary = _document_terms(batch["text"])
-    langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-    keys, rows = np.unique(langs.indices.to_numpy()[docs].astype(np.int64) << 32 | terms, return_inverse=True)
-    row_terms = keys & 0xFFFFFFFF
-
-    uses = rows << 32 | sources.indices.to_numpy()[docs]
-    order = np.argsort(uses)
-    use_bounds = run_bounds(uses[order])
-    uses = uses[order[use_bounds[:-1]]]
-    by_source = [sources.dictionary.take(uses & 0xFFFFFFFF), row_sums(counts[order], use_bounds)]
+    sources, (data, bounds) = batch["source"].dictionary_encode(), flat_bytes(vocabulary)
+    uses, places = np.unique(terms << 32 | sources.indices.to_numpy()[docs], return_inverse=True)
+    numbers = {
+        "lengths": np.diff(bounds),
+        "totals": np.bincount(terms, counts),
+        "use_terms": uses >> 32,
+        "use_sources": uses & 0xFFFFFFFF,
+        "use_counts": np.bincount(places, counts),
+    }
     return {
-        "lang": langs.dictionary.take(keys >> 32),
-        "term": vocabulary.take(row_terms),
-        "credits": _credits(docs, terms, rows, row_terms, vocabulary),
-        "uses": as_lists(pa.StructArray.from_arrays(by_source, ["source", "count"]), run_bounds(uses >> 32)),
+        "lang": batch["lang"][:1],
+        "terms": [data.tobytes()],
+        "credits": [[*map(_packed, _credits(docs, terms, vocabulary))]],
+        "sources": pa.ListArray.from_arrays([0, len(sources.dictionary)], sources.dictionary),
+        **{name: [_packed(values)] for name, values in numbers.items()},
     }
 
 
@@ -137,19 +205,13 @@ def _document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return docs, terms[order], np.concatenate(counts)[order], encoded.dictionary.take(by_bytes)
 
 
-def _credits(
-    docs: np.ndarray, terms: np.ndarray, rows: np.ndarray, row_terms: np.ndarray, vocabulary: pa.Array
-) -> pa.ListArray:
-    """For each row and level, the documents in which the row's term is the first with its prefix."""
-    lengths = pc.binary_length(vocabulary).to_numpy()
-    nr_levels = np.frexp(lengths // FIRST_PREFIX_BYTES)[1] + 1
-    bounds = bounds_of(nr_levels[row_terms])
-    credits = np.zeros(bounds[-1], np.int64)
-    for level in range(nr_levels.max(initial=0)):
-        is_open = nr_levels > level
-        docs, terms, rows = (each.compress(is_open[terms]) for each in (docs, terms, rows))
+def _credits(docs: np.ndarray, terms: np.ndarray, vocabulary: pa.Array) -> Iterator[np.ndarray]:
+    """For each level and each term that is still open, the documents in which it is the first with its prefix."""
+    lengths, level = pc.binary_length(vocabulary).to_numpy(), 0
+    while (is_open := _is_open(lengths, level)).any():
+        docs, terms = (each.compress(is_open[terms]) for each in (docs, terms))
         cut = pc.binary_slice(vocabulary.filter(is_open), 0, prefix_bytes(level))
         prefixes = np.zeros(len(vocabulary), np.int32)
         prefixes[is_open] = cut.dictionary_encode().indices
-        credits += np.bincount(bounds[rows[starts_run(docs, prefixes[terms])]] + level, minlength=len(credits))
-    return as_lists(credits, bounds)
+        yield np.bincount(terms[starts_run(docs, prefixes[terms])], minlength=len(vocabulary))[is_open]
+        level += 1

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs, with_exprs
-from snowtrawl.llm.iceberg import frequent_term_counts
+from snowtrawl.functions.columns import exprs, union_all, with_exprs
+from snowtrawl.llm.iceberg import counts_by_source, frequent_terms, term_postings
+from snowtrawl.llm.tasks import Columns, per_group
 from snowtrawl.plans.scratch import Scratch, materialise
 from snowtrawl.plans.skew import skew_join
 
@@ -36,13 +40,17 @@ class Audit:
     min_documents: int = 30
     smoothing: int = 5
     nr_terms: int = 50
-    tile_terms: int = 1024
+    tile_terms: int = 2048
     tile_sources: int = 32
 
     def share(self, count: str, total: str) -> str:
         """SQL for the share of a term in a language that keeps ``nr_kept`` terms; null if it keeps none."""
         denominator = f"nullif({total} + {self.smoothing} * nr_kept, 0)"
-        return f"1 + CAST({count} + {self.smoothing} AS decimal(20, 0)) * {SCALE} DIV {denominator}"
+        in_longs, in_decimals = (
+            f"CAST({count} + {self.smoothing} AS {kind}) * {SCALE} DIV {denominator}" for kind in ("long", "dec(20)")
+        )
+        # Both are exact. Decimals are slow, and needed only where the product would overflow.
+        return f"1 + if({count} < {2**62 // SCALE}L, {in_longs}, {in_decimals})"
 
 
 def source_divergence(documents: DataFrame, audit: Audit = Audit()) -> DataFrame:
@@ -62,26 +70,28 @@ def source_divergence(documents: DataFrame, audit: Audit = Audit()) -> DataFrame
     their names, and no documents give no rows.
     """
     with Scratch(documents.sparkSession, "divergence") as scratch:
-        counts = scratch.keep(frequent_term_counts(documents, audit.min_documents, scratch))
-        terms = scratch.keep(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count")))
+        postings = scratch.keep(term_postings(documents))
+        terms = frequent_terms(postings, audit.min_documents, scratch)
+        counts = scratch.keep(counts_by_source(postings, terms))
         groups = scratch.keep(_groups(documents, counts, terms, audit))
         shares = with_exprs(
             skew_join(counts, groups, _GROUP, spread_by=["term"]), share=audit.share("count", "source_total")
         )
         pairs = _ranked(_distances(shares, groups, audit), "pair")
-        typical = _ranked(_excesses(shares, terms, audit), "term").where(F.col("rank") <= audit.nr_terms)
+        excesses = with_exprs(shares, item="term", value=f"share - ({audit.share('total', 'lang_total')})")
+        typical = _ranked(excesses.where("value > 0"), "term").where(F.col("rank") <= audit.nr_terms)
         return materialise(pairs.union(typical), "source-divergence")
 
 
 def _groups(documents: DataFrame, counts: DataFrame, terms: DataFrame, audit: Audit) -> DataFrame:
     """Each group with its own total, the figures of its language, and the ``floor``: the share of a term it lacks."""
     occurring = documents.selectExpr(*(f"nvl(string({name}), '') AS {name}" for name in _GROUP), "0L AS count")
-    totals = occurring.union(counts.drop("term")).groupBy(*_GROUP).agg(F.sum("count").alias("source_total"))
+    totals = occurring.union(counts.select(*_GROUP, "count")).groupBy(*_GROUP).agg(F.sum("count").alias("source_total"))
     languages = (
-        totals.selectExpr("lang", "source", "bigint(NULL) AS lang_count")
-        .union(terms.selectExpr("lang", "NULL", "lang_count"))
+        totals.selectExpr("lang", "source", "bigint(NULL) AS total")
+        .union(terms.selectExpr("lang", "NULL", "total"))
         .groupBy("lang")
-        .agg(*exprs("count(source) AS nr_sources", "count(lang_count) AS nr_kept", "sum(lang_count) AS lang_total"))
+        .agg(*exprs("count(source) AS nr_sources", "count(total) AS nr_kept", "sum(total) AS lang_total"))
     )
     return with_exprs(
         totals.join(languages, "lang"),
@@ -94,41 +104,50 @@ def _groups(documents: DataFrame, counts: DataFrame, terms: DataFrame, audit: Au
 def _distances(shares: DataFrame, groups: DataFrame, audit: Audit) -> DataFrame:
     """The distance between every two sources of a language, in both directions.
 
-    A term that neither source has adds the difference of their floors. So vectors stay sparse, and a
-    tile adds up only how far its terms depart from that.
+    A tile is a block of terms and two blocks of sources. It receives the shares that those sources have of
+    those terms, and one row without a term that gives each source's floor.
     """
-    vectors = shares.groupBy(*_GROUP, F.expr("pmod(xxhash64(term), nr_term_blocks) AS term_block")).agg(
-        F.expr("map_from_entries(collect_list(struct(term, share))) AS shares")
-    )
-    slots = groups.selectExpr("*", "explode(sequence(0L, nr_term_blocks - 1)) AS term_block")
-    dealt = slots.join(vectors, [*_GROUP, "term_block"], "left").selectExpr(
-        "lang",
-        "term_block",
-        "struct(pmod(xxhash64(source), nr_source_blocks) AS block, source) AS place",
-        "floor",
+    block = "pmod(xxhash64(source), nr_source_blocks) AS block"
+    present = shares.selectExpr("*", "pmod(xxhash64(term), nr_term_blocks) AS term_block")
+    floors = groups.selectExpr("*", "floor AS share", "explode(sequence(0L, nr_term_blocks - 1)) AS term_block")
+    dealt = union_all(present, floors).selectExpr("*", block, "explode(sequence(0L, nr_source_blocks - 1)) AS other")
+    tiles = dealt.selectExpr(
+        "xxhash64(term_block, least(block, other), greatest(block, other)) AS tile",
+        *_GROUP,
+        "int(sign(block - other)) AS side",
         "if(term_block = 0, nr_kept, 0) AS nr_kept",
-        "nvl(shares, map()) AS shares",
-        "explode(sequence(0L, nr_source_blocks - 1)) AS other_block",
+        "term",
+        "share",
     )
-    is_tile = """a.lang = b.lang AND a.term_block = b.term_block
-                 AND a.place.block = b.other_block AND a.other_block = b.place.block AND a.place < b.place"""
-    departure = "abs(nvl(p, a.floor) - nvl(q, b.floor)) - abs(a.floor - b.floor)"
-    departures = f"map_values(map_zip_with(a.shares, b.shares, (term, p, q) -> {departure}))"
-    value = f"a.nr_kept * abs(a.floor - b.floor) + aggregate({departures}, 0L, (total, each) -> total + each)"
-    lower, upper = dealt.where("place.block <= other_block"), dealt.where("place.block >= other_block")
     return (
-        lower.alias("a")
-        .join(upper.alias("b"), F.expr(is_tile))
-        .selectExpr("a.lang", "a.place.source AS one", "b.place.source AS other", f"{value} AS value")
+        per_group(tiles, ["lang", "tile"], _tile_distances, "lang string, one string, other string, value bigint")
         .groupBy("lang", "one", "other")
         .agg(F.sum("value").alias("value"))
         .selectExpr("lang", "stack(2, one, other, other, one) AS (source, item)", "value")
     )
 
 
-def _excesses(shares: DataFrame, terms: DataFrame, audit: Audit) -> DataFrame:
-    excess = f"share - ({audit.share('lang_count', 'lang_total')}) AS value"
-    return shares.join(terms, ["lang", "term"]).selectExpr(*_GROUP, "term AS item", excess).where("value > 0")
+def _tile_distances(tile: pa.RecordBatch) -> Columns:
+    """What a tile adds to the distances between its sources.
+
+    The first block of terms counts the difference of two floors for every kept term. So each tile adds only
+    how far the terms that it has received depart from that, and terms that its sources lack cost nothing.
+    """
+    floors, present = tile.filter(tile["term"].is_null()).sort_by("source"), tile.drop_null()
+    terms, sides = present["term"].dictionary_encode(), floors["side"].to_numpy()
+    # The last column keeps the floors.
+    shares = np.repeat(floors["share"].to_numpy()[:, None], len(terms.dictionary) + 1, axis=1)
+    shares[pc.index_in(present["source"], floors["source"]), terms.indices] = present["share"]
+    weights = np.ones(shares.shape[1], np.int64)
+    weights[-1] = tile["nr_kept"][0].as_py() - len(terms.dictionary)
+    distances = np.stack([np.abs(shares - row) @ weights for row in shares])
+    one, other = np.nonzero(np.triu(sides[:, None] + sides == 0, 1))
+    return {
+        "lang": floors["lang"].take(one),
+        "one": floors["source"].take(one),
+        "other": floors["source"].take(other),
+        "value": distances[one, other],
+    }
 
 
 def _ranked(values: DataFrame, part: str) -> DataFrame:

@@ -81,25 +81,26 @@ def test_every_level_counts_the_distinct_documents_of_its_prefixes(spark, scratc
             for lang, _, text in rows
             for prefix in {term[:length] for term in map(str.encode, terms(text)) if len(term) >= shortest}
         )
-        assert tuples(iceberg.prefix_counts(postings, level)) == in_order((*key, n) for key, n in expected.items())
+        found = tuples(iceberg.prefix_counts(postings, level), "lang", "prefix", "n_docs")
+        assert found == in_order((*key, n) for key, n in expected.items())
 
 
 @pytest.mark.parametrize("capacity", [1, 1 << 22])
-def test_rare_prefixes_are_not_extended_and_a_full_filter_changes_nothing(spark, scratch, monkeypatch, capacity):
+def test_rare_prefixes_are_not_extended_and_a_full_sieve_changes_nothing(spark, scratch, monkeypatch, capacity):
     chance, nr_counted, count_prefixes = random.Random(1), [], iceberg.prefix_counts
-    common = ["".join(chance.choices("abcdefgh", k=10)) for _ in range(100)]
+    common = ["".join(chance.choices("abcdefgh", k=10)) for _ in range(500)]
     rare = ["".join(chance.choices("ijklmnopqrstuvwxyz", k=10)) for _ in range(3000)]
     rows = [("en", "s", " ".join(common + rare[nr::10])) for nr in range(10)]
 
-    def counting(postings, level):
-        nr_counted.append(count_prefixes(postings, level).count())
-        return count_prefixes(postings, level)
+    def counting(*arguments):
+        nr_counted.append(count_prefixes(*arguments).count())
+        return count_prefixes(*arguments)
 
     monkeypatch.setattr(iceberg, "prefix_counts", counting)
-    monkeypatch.setattr(iceberg, "FILTER_CAPACITY", capacity)
-    kept, _ = iceberg.frequent_terms(scratch.keep(iceberg.term_postings(frame(spark, TEXTS, rows))), 10, scratch)
+    monkeypatch.setattr(iceberg, "MAX_SIEVE_WORDS", capacity)
+    kept = iceberg.frequent_terms(scratch.keep(iceberg.term_postings(frame(spark, TEXTS, rows))), 10, scratch)
     assert tuples(kept, "string(term)", "n_docs") == [(term, 10) for term in sorted(common)]
-    assert nr_counted[1] == 3100 if capacity == 1 else nr_counted[1] < 700
+    assert nr_counted[1] == 3500 if capacity == 1 else nr_counted[1] < 700
 
 
 def test_shares_are_exact_beyond_64_bits_and_no_documents_give_no_rows(spark):
