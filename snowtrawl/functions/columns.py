@@ -42,6 +42,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def sql_type(kind: DataType) -> str:
     """A type as SQL text, with the names of its struct fields quoted."""
     if isinstance(kind, StructType):

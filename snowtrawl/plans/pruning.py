@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
-from snowtrawl.plans.skew import is_small
+from snowtrawl.plans.skew import is_small, will_be_broadcast
 
 MAX_LISTED_KEYS = 1000
+MAX_TIME_RANGES = 32
 
 
 def prune_to_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -18,12 +22,28 @@ def prune_to_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """
     if is_small(rows):
         return rows
-    listed = keys.select(column).dropna().take(MAX_LISTED_KEYS + 1)
+    keys = keys.select(column).dropna()
+    listed = keys.take(MAX_LISTED_KEYS + 1)
     if len(listed) > MAX_LISTED_KEYS:
-        return rows.join(keys, column, "left_semi").select(*rows.columns) if is_small(keys) else rows
+        fits = is_small(keys) or will_be_broadcast(keys)
+        return rows.join(keys, column, "left_semi").select(*rows.columns) if fits else rows
     return rows.where(f"{column} IN ({', '.join(f'{key}L' for (key,) in listed)})" if listed else "false")
 
 
 def rows_of(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose integer column has one of the values in the same column of ``keys``."""
     return prune_to_keys(rows, column, keys).join(keys, column, "left_semi").select(*rows.columns)
+
+
+def on_days(column: str, days: Iterable[int]) -> str:
+    """A SQL filter that keeps at least the timestamps of some days, counted from 1970.
+
+    It is a few ranges, which Parquet checks against its statistics. They leave out the widest gaps.
+    """
+    days = sorted(days)
+    if not days:
+        return "false"
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: MAX_TIME_RANGES - 1]
+    ends = [end for before, after in sorted(gaps) if after > before + 1 for end in (before + 1, after)]
+    times = [f"timestamp_seconds({day * 86_400}L)" for day in (days[0], *ends, days[-1] + 1)]
+    return " OR ".join(f"({column} >= {start} AND {column} < {end})" for start, end in zip(times[::2], times[1::2]))

@@ -13,6 +13,7 @@ from snowtrawl.plans.scratch import Scratch
 from snowtrawl.session import shuffle_partitions
 
 SALTS_PER_PARTITION = 4
+TILE_ROWS = 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -30,7 +31,8 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_limit(rows)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimiser expects a plan's result to be within that limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= _broadcast_limit(rows)
 
@@ -111,8 +113,32 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     key = [on] if isinstance(on, str) else list(on)
-    if hot is None and not is_small(rows) and not _will_be_broadcast(lookup):
+    if hot is None and not is_small(rows) and not will_be_broadcast(lookup):
         rows = scratch.keep(rows) if scratch else rows
         hot = hot_keys(rows, key)
     salting = Salting(key, hot or [], shuffle_partitions(rows.sparkSession))
     return salting.join(salting.deal(rows, spread_by), lookup, how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The rows of such a key are dealt by hash into parts of about ``tile_rows``, and every two parts meet
+    under a join key of their own. The result is that of a plain join. Both sides are read twice.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = left.select(*key, F.lit("_left").alias("_side")).union(right.select(*key, F.lit("_right")))
+    sizes = marked.groupBy(*key).agg(
+        *(F.expr(f"ceil(count_if(_side = '{side}') / {tile_rows}) AS {side}_parts") for side in sides)
+    )
+    crowded = sizes.where("_left_parts * _right_parts > 1")
+
+    def dealt(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        return skew_join(sides[own], crowded, key, "left", spread_by=columns).selectExpr(
+            *columns,
+            f"pmod(xxhash64({', '.join(columns)}), nvl({own}_parts, 1)) AS {own}",
+            f"explode(sequence(0L, nvl({other}_parts, 1) - 1)) AS {other}",
+        )
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*key, *sides]).drop(*sides)

@@ -28,6 +28,10 @@ class Folder:
         """The full address of an entry, with the scheme of its file system."""
         return self.file_system.makeQualified(self.hadoop_path(name)).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path()).toString()
+
     def exists(self, name: str) -> bool:
         return self.file_system.exists(self.hadoop_path(name))
 

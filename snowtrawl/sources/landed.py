@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl.session import configure
@@ -24,4 +26,10 @@ class Landed:
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
+        return self.read_laid_out(table).select(*table.columns or "*")
+
+    def read_laid_out(self, table: Table, files: Sequence[str] = ()) -> DataFrame:
+        """Read a table, or some of its files, with any further columns that its subfolders are named by."""
+        if files:
+            return table.load(self.spark, files, basePath=self.path(table))
         return table.load(self.spark, [self.path(table)])

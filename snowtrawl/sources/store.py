@@ -34,6 +34,8 @@ from snowtrawl.sources.table import Table
 logger = logging.getLogger(__name__)
 
 _MARKERS = "_runs"
+# A run enters its number here before it commits. Unlike its marker, that name can be foreseen.
+_NUMBERS = "_run_numbers"
 _RUN_COLUMN = "run_id"
 _WHOLE, _ADDED, _DOCUMENT = "all", "add", "json"
 _RUN_NAME = re.compile(r"[A-Za-z0-9_-]+")
@@ -64,10 +66,13 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
+        self._listed_runs: tuple[str, ...] | None = None
 
-    def runs(self) -> list[str]:
-        """Ids of the finished runs, oldest first."""
-        return [name for name in self.folder.names(_MARKERS) if not name.startswith(".")]
+    def runs(self) -> tuple[str, ...]:
+        """Ids of the finished runs, oldest first. They are listed once, and again only if another writer came."""
+        if self._listed_runs is None or self.folder.exists(f"{_NUMBERS}/{len(self._listed_runs) + 1}"):
+            self._listed_runs = tuple(name for name in self.folder.names(_MARKERS) if not name.startswith("."))
+        return self._listed_runs
 
     def has_run(self, name: str) -> bool:
         """Whether a run of that name has finished."""
@@ -98,15 +103,7 @@ class Store:
 
         In a table with a key, a row from a later run replaces the earlier row with that key.
         """
-        parts = self.parts(table)
-        if parts and parts[0].endswith(_WHOLE):
-            base, parts = self.load(table, parts[:1]), parts[1:]
-        if not parts:
-            return table.empty(self.spark) if base is None else base
-        added = self.load(table, parts)
-        if base is None:
-            return added
-        return overlay(base, added, table.key) if table.key else base.unionByName(added)
+        return self._stacked(table, self.parts(table), base)
 
     def read_run(self, table: Table, name: str) -> DataFrame:
         """The rows that the named run wrote to a table."""
@@ -145,6 +142,25 @@ class Store:
             rows = latest(rows, table.key, [_RUN_COLUMN])
         return rows.drop(_RUN_COLUMN)
 
+    def _stacked(self, table: Table, parts: list[str], base: DataFrame | None) -> DataFrame:
+        if parts and parts[0].endswith(_WHOLE):
+            base, parts = self.load(table, parts[:1]), parts[1:]
+        if not parts:
+            return table.empty(self.spark) if base is None else base
+        added = self.load(table, parts)
+        if base is None:
+            return added
+        return overlay(base, added, table.key) if table.key else base.unionByName(added)
+
+    def _commit(self, run_id: str, number: int) -> None:
+        earlier = self.runs()
+        if len(earlier) != number - 1:
+            raise ConcurrentRunError(f"{self.folder.path} changed during run {run_id}")
+        if not self.folder.exists(f"{_NUMBERS}/{number}"):
+            self.folder.create(f"{_NUMBERS}/{number}")
+        self.folder.create(f"{_MARKERS}/{run_id}")
+        self._listed_runs = (*earlier, run_id)
+
     def _finished(self, table_name: str, run_name: str | None = None) -> list[str]:
         names = self.folder.names(table_name)
         finished = {run_id for run_id in self.runs() if run_name in (None, _run_name(run_id))} if names else set()
@@ -212,6 +228,12 @@ class Run:
         entry = self._wait_for(table.name)
         return self.store.load(self._writes[table.name].table, [entry])
 
+    def current(self, table: Table) -> DataFrame:
+        """Wait for this run's write to a table, if there is one, and read the table as the commit will leave it."""
+        own = [self._wait_for(table.name)] if table.name in self._writes else []
+        is_whole = own and own[0].endswith(_WHOLE)
+        return self.store._stacked(table, own if is_whole else self.store.parts(table) + own, None)
+
     def usage(self, table: Table) -> Usage:
         """Wait for this run's write to a table and measure its files."""
         return self.store.folder.usage(self._wait_for(table.name))
@@ -230,9 +252,7 @@ class Run:
         if error is not None:
             return
         self.wait()
-        if len(self.store.runs()) != self.number - 1:
-            raise ConcurrentRunError(f"{self.store.folder.path} changed during run {self._id}")
-        self.store.folder.create(f"{_MARKERS}/{self._id}")
+        self.store._commit(self._id, self.number)
         logger.info("committed run %s with %s", self._id, ", ".join(self._writes) or "no tables")
 
     def _start_write(self, table: Table, rows: DataFrame, kind: str) -> None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import heapq
 import hmac
 import json
+import os
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
@@ -151,6 +154,21 @@ def duck(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def dijkstra(distances: dict[int, int | None], edges: list[tuple]) -> dict[int, int | None]:
+    """The shortest distances from given ones along (source, target, length) edges between these vertices."""
+    leaving, found = defaultdict(list), {}
+    for source, target, length in edges:
+        leaving[source].append((target, length))
+    waiting = sorted((distance, id) for id, distance in distances.items() if distance is not None)
+    while waiting:
+        distance, id = heapq.heappop(waiting)
+        if id in distances and id not in found:
+            found[id] = distance
+            for target, length in leaving[id]:
+                heapq.heappush(waiting, (distance + length, target))
+    return {id: found.get(id) for id in distances}
+
+
 @contextmanager
 def stopped_before_commit(run_name: str) -> Iterator[None]:
     """Expects the block to fail, because a run is stopped once all its output has been written."""
@@ -166,6 +184,52 @@ def stopped_before_commit(run_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block, the files are corrupted on purpose but keep their size and time, so opening one fails."""
+    originals = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+    assert originals
+
+    def write(blank: bool) -> None:
+        for path, (content, time) in originals.items():
+            path.write_bytes(bytes(len(content)) if blank else content)
+            os.utime(path, ns=(time, time))
+
+    write(blank=True)
+    try:
+        yield
+    finally:
+        write(blank=False)
+
+
+@contextmanager
+def count_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def largest_shuffle_read(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """The most rows that any task of some finished jobs read from a shuffle."""
+    tracker, statistics = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = (statistics.taskList(stage, 0, 1000) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    tasks = (listed.apply(number) for listed in stages for number in range(listed.size()))
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
+def scan_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """Run a plan without shuffles, and give a metric of each of its file scans."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return [leaves.apply(number).metrics().apply(metric).value() for number in range(leaves.size())]
+
+
 class Feed:
     """Delivers rows to a streaming job, which is started anew for every delivery."""
 
