@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 LAKE_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 EVENT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
+# Spark builds variants by recursion, and near a thousand levels that ends the executor.
+MAX_DEPTH = 512
+# What Spark's streaming JSON reader, which does not recurse, accepts.
+_READER_DEPTH = 1000
+
 # For each column type, the test on a value's own JSON type that lets it in.
 _FITS = {
     "string": "= 'STRING'",
@@ -15,20 +20,31 @@ _FITS = {
     "int": "= 'BIGINT'",
     "bigint": "= 'BIGINT'",
     "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-    "array": "LIKE 'ARRAY%'",
-    "map": "LIKE 'OBJECT%'",
-    "struct": "LIKE 'OBJECT%'",
+    "array": "= 'ARRAY'",
+    "map": "= 'OBJECT'",
+    "struct": "= 'OBJECT'",
 }
 
 
+def depth_bound(text: str) -> str:
+    """SQL for the number of opening brackets in a text, which its JSON cannot be deeper than."""
+    return f"(octet_length({text}) - octet_length(replace(replace({text}, '{{'), '[')))"
+
+
 def with_document(rows: DataFrame, text: str = "payload", name: str = "document") -> DataFrame:
     """Add a variant column that is null unless the text is exactly one well-formed JSON object.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of a list whose second element, the text's own hash, is reached only if nothing does.
     Exploding a one-element list keeps later filters from each parsing the text again.
+
+    A text that nests deeper than ``MAX_DEPTH`` counts as malformed, as RFC 8259 allows. To find that out
+    safely, one with many brackets is first padded up to the limit of the streaming reader, and skimmed.
     """
-    wrapped = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    padded = f"concat(repeat('[', {_READER_DEPTH - MAX_DEPTH}), {text}, repeat(']', {_READER_DEPTH - MAX_DEPTH}))"
+    is_shallow = f"""octet_length({text}) <= {MAX_DEPTH} OR {depth_bound(text)} <= {MAX_DEPTH}
+                     OR json_array_length({padded}) IS NOT NULL"""
+    wrapped = f"if({is_shallow}, try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']')), NULL)"
     ends_cleanly = f"try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({text})"
     document = rf"if({ends_cleanly} AND {text} RLIKE r'^\s*\{{', variant_get(_wrapped, '$[0]'), NULL)"
     return (
@@ -38,6 +54,16 @@ def with_document(rows: DataFrame, text: str = "payload", name: str = "document"
     )
 
 
+def json_type(document: str, path: str = "$") -> str:
+    """SQL for the type of the value at a JSON path: OBJECT, ARRAY, or Spark's name for that of a scalar.
+
+    Containers are not looked into, as deriving their whole schema would take time and stack.
+    """
+    return f"""CASE WHEN try_variant_get({document}, '{path}', 'struct<>') IS NOT NULL THEN 'OBJECT'
+                    WHEN try_variant_get({document}, '{path}', 'array<variant>') IS NOT NULL THEN 'ARRAY'
+                    ELSE schema_of_variant(try_variant_get({document}, '{path}')) END"""
+
+
 def json_field(path: str, kind: str, document: str = "document") -> Column:
     """The value at a dotted path, or null if it is missing or its JSON type does not fit ``kind``.
 
@@ -45,11 +71,12 @@ def json_field(path: str, kind: str, document: str = "document") -> Column:
     from ISO text, and the contents of an array, map or struct are cast. An empty path stands for the
     document itself.
     """
-    at = f"{document}, '$.{path}'" if path else f"{document}, '$'"
+    location = f"$.{path}" if path else "$"
+    at = f"{document}, '{location}'"
     if kind == "timestamp":
         fits = rf"try_variant_get({at}, 'string') RLIKE r'^\d{{4}}-\d\d-\d\d'"
     else:
-        fits = f"schema_of_variant(try_variant_get({at})) {_FITS[kind.partition('<')[0]]}"
+        fits = f"{json_type(document, location)} {_FITS[kind.partition('<')[0]]}"
     return F.expr(f"if({fits}, try_variant_get({at}, '{kind}'), NULL)")
 
 

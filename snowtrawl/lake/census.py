@@ -7,53 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import exprs, union_all
+from snowtrawl.functions.columns import exprs
+from snowtrawl.functions.json import MAX_DEPTH, depth_bound, json_type
 from snowtrawl.plans.scratch import Scratch
 
-# Levels of nesting that are opened in one plan. Deeper records take further passes.
-LEVELS_PER_PASS = 4
+# Spark derives a shape by recursion, so a record that may be deeper than this is taken as a shape of its own.
+_MAX_SHAPE_DEPTH = 256
 
-_KIND = "replace(lower(regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)), 'decimal', 'double')"
+_NODES = "array<struct<path: array<string>, kind: string, value: variant>>"
+_LEVELS = "array<array<struct<path: array<string>, kind: string>>>"
 
-# A node that still has its value becomes a finished node without one, followed by its children.
-_OPEN_NODE = """inline(
-    array(struct(path, kind, CAST(NULL AS variant) AS value)) ||
-    CASE WHEN value IS NULL THEN array()
-         WHEN kind = 'object' THEN transform(
-             map_entries(CAST(value AS map<string, variant>)),
-             entry -> struct(array_append(path, entry.key) AS path, 'void' AS kind, entry.value AS value))
-         WHEN kind = 'array' THEN transform(
-             CAST(value AS array<variant>),
-             element -> struct(array_append(path, NULL) AS path, 'void' AS kind, element AS value))
-         ELSE array() END)"""
+
+def _child(name: str, value: str) -> str:
+    kind = f"replace(lower(substring_index({json_type(value)}, '(', 1)), 'decimal', 'double')"
+    return f"named_struct('path', array_append(node.path, {name}), 'kind', {kind}, 'value', {value})"
+
+
+_CHILDREN = f"""CASE node.kind
+    WHEN 'object' THEN transform(
+        map_entries(CAST(node.value AS map<string, variant>)), entry -> {_child("entry.key", "entry.value")})
+    WHEN 'array' THEN transform(CAST(node.value AS array<variant>), element -> {_child("NULL", "element")})
+    ELSE array() END"""
+
+# A breadth-first walk within one expression. Each step lists the open nodes and replaces them by their children.
+_WALK = f"""flatten(aggregate(
+    sequence(0, depth_bound),
+    named_struct('open', CAST(array(struct(array(), 'object', document)) AS {_NODES}),
+                 'levels', CAST(array() AS {_LEVELS})),
+    (walk, step) -> if(size(walk.open) = 0, walk, named_struct(
+        'open', flatten(transform(walk.open, node -> {_CHILDREN})),
+        'levels', walk.levels || array(transform(walk.open, node -> struct(node.path, node.kind)))))).levels)"""
 
 
 def field_census(records: DataFrame, by: Sequence[str], scratch: Scratch) -> DataFrame:
-    """``nr_values`` by group, ``path`` and ``kind``, for records whose ``document`` is an object.
+    """``nr_values`` by group, ``path`` and ``kind``, for records whose ``payload`` is the object ``document``.
 
     A path is a list of names, in which null stands for the elements of an array. The kinds are
     bigint, double, boolean, string, object, array and void (JSON null). Records of the same shape
-    are counted together first, so only one of each is taken apart.
+    are counted together first, so only one of each is taken apart. The plan is the same at any depth.
     """
-    shapes = records.groupBy(*by, F.expr("xxhash64(schema_of_variant(document))")).agg(
-        *exprs("count(*) AS nr_values", "first(document) AS value")
-    )
-    nodes = shapes.selectExpr(
-        *by, "nr_values", "CAST(array() AS array<string>) AS path", "'void' AS kind", "value"
+    shape = f"xxhash64(if(depth_bound <= {_MAX_SHAPE_DEPTH}, schema_of_variant(document), payload))"
+    shapes = (
+        records.withColumn("depth_bound", F.expr(f"least({depth_bound('payload')}, {MAX_DEPTH})"))
+        .groupBy(*by, F.expr(shape))
+        .agg(*exprs("count(*) AS nr_values", "first(document) AS document", "max(depth_bound) AS depth_bound"))
     )
-    passes = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = nodes.withColumn("kind", F.expr(f"coalesce({_KIND}, kind)"))
-            nodes = nodes.selectExpr(*by, "nr_values", _OPEN_NODE)
-        counts = nodes.groupBy(*by, "path", "kind", F.expr("schema_of_variant(value) AS shape")).agg(
-            *exprs("sum(nr_values) AS nr_values", "first(value) AS value")
-        )
-        counted, found = scratch.measure(counts, "count(shape) AS nr_unopened")
-        passes.append(counted.where("shape IS NULL AND size(path) > 0"))
-        if not found["nr_unopened"]:
-            return union_all(*passes).select(*by, "path", "kind", "nr_values")
-        nodes = counted.where("shape IS NOT NULL")
+    nodes = shapes.selectExpr(*by, "nr_values", f"inline({_WALK})").where("size(path) > 0")
+    return scratch.keep(nodes.groupBy(*by, "path", "kind").agg(F.sum("nr_values").alias("nr_values")))
 
 
 def describe_fields(census: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from snowtrawl.functions.time import calendar_month
 from snowtrawl.lake.census import field_census
 from snowtrawl.lake.routing import ROUTE_FIELD, route_records
 from snowtrawl.lake.schema import RECORD_COLUMN
-from snowtrawl.lake.tables import Lake, filled_fields
+from snowtrawl.lake.tables import Lake
 from snowtrawl.operators.records import RECORD_KEY
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.sources.store import Run, Store
@@ -74,8 +74,6 @@ def landed_records(store: Store) -> DataFrame:
         )
     ]
     for name in lake.table_names():
-        rows = lake.read(name)
-        origin = (f"{RECORD_COLUMN}.{column}" for column in RECORD_KEY)
-        table_name = F.lit(name).alias("table_name")
-        parts.append(rows.select(*origin, table_name, filled_fields(rows).alias("nr_fields")))
+        rows = lake.select(name, F.lit(name).alias("table_name"), lake.filled_fields(name).alias("nr_fields"))
+        parts.append(rows.select(*(f"{RECORD_COLUMN}.{column}" for column in RECORD_KEY), "table_name", "nr_fields"))
     return union_all(*parts)

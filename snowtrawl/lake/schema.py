@@ -1,14 +1,16 @@
-"""A lake table's schema as a tree of fields, and how old rows are read under a newer one."""
+"""A lake table's schema as a tree of fields, and how old rows are read under a newer one.
+
+Records choose how deep the tree is, so nothing here recurses, and no expression grows with the depth.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snowtrawl.functions.columns import quoted
 
@@ -17,20 +19,13 @@ RECORD_COLUMN = "_record"
 # A path, in which None stands for an array's elements, and a kind of value seen there.
 Finding = tuple[Sequence[str | None], str]
 
-_SCALAR_TYPES = {
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    "string": T.StringType(),
-    "void": T.StringType(),
-    "number": T.VariantType(),
-    "mixed": T.VariantType(),
-}
+# The stored types of the kinds that are not named like one.
+_STORED_TYPES = {"void": "string", "number": "variant", "mixed": "variant"}
 # What readers are given in place of those variants.
-PLAIN_TYPES = {"number": T.DoubleType(), "mixed": T.StringType()}
+PLAIN_TYPES = {"number": "double", "mixed": "string"}
 
 
-@dataclass
+@dataclass(repr=False, eq=False)
 class Field:
     """The kinds of value seen at one path, with the fields and array elements below it."""
 
@@ -66,54 +61,61 @@ class Field:
         lacks_contents = (kind == "object" and not self.fields) or (kind == "array" and not self.element)
         return "mixed" if others or lacks_contents else kind
 
-    @property
-    def ddl(self) -> str:
-        """The stored type as SQL text."""
-        if self.kind == "array":
-            return f"array<{self.element.ddl}>"
-        if self.kind == "object":
-            children = (f"{quoted(child.column)}: {child.ddl}" for child in self.fields.values())
-            return f"struct<{', '.join(children)}>"
-        return self.data_type().simpleString()
-
-    def data_type(self, json_names: bool = False, plain: bool = False) -> T.DataType:
-        """The Spark type, with struct fields under their column names or their names in JSON."""
-        if self.kind == "array":
-            return T.ArrayType(self.element.data_type(json_names, plain))
-        if self.kind == "object":
-            struct = T.StructType()
-            for name, child in self.fields.items():
-                struct.add(name if json_names else child.column, child.data_type(json_names, plain))
-            return struct
-        return PLAIN_TYPES[self.kind] if plain and self.kind in PLAIN_TYPES else _SCALAR_TYPES[self.kind]
+    def ddl(self, json_names: bool = False, plain: bool = False) -> str:
+        """The type as SQL text, with struct fields under their column names or their names in JSON."""
+        scalars = _STORED_TYPES | PLAIN_TYPES if plain else _STORED_TYPES
+        pieces, pending = [], [self]
+        while pending:
+            node = pending.pop()
+            if isinstance(node, str):
+                pieces.append(node)
+            elif node.kind == "array":
+                pending += [">", node.element, "array<"]
+            elif node.kind == "object":
+                pending.append(">")
+                for name, child in reversed(node.fields.items()):
+                    pending += [child, f"{quoted(name if json_names else child.column)}: ", ", "]
+                pending[-1] = "struct<"
+            else:
+                pieces.append(scalars.get(node.kind, node.kind))
+        return "".join(pieces)
+
+    def walk(self) -> Iterator[Field]:
+        """This field and all below it."""
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            pending += filter(None, [node.element, *node.fields.values()])
 
     def has_kind(self, *kinds: str) -> bool:
         """Whether this field or any below it is of one of the kinds."""
-        below = [*self.fields.values(), *filter(None, [self.element])]
-        return self.kind in kinds or any(child.has_kind(*kinds) for child in below)
+        return any(node.kind in kinds for node in self.walk())
 
     def convert(self, value: Column) -> Column:
         """Convert a variant or a scalar to this field's type."""
-        return value.cast(self.data_type(json_names=True)).cast(self.data_type())
+        return value.cast(self.ddl(json_names=True)).cast(self.ddl())
 
     def upgrade(self, value: Column, earlier: Field | None) -> Column:
-        """Convert a value that was stored under an earlier state of this field."""
+        """Convert a value that was stored under an earlier state of this field, by way of a variant."""
         if earlier is None or earlier.kind == "void":
-            return F.lit(None).cast(self.data_type())
-        if earlier.ddl == self.ddl:
-            return value
-        if earlier.kind == self.kind == "array":
-            return F.transform(value, lambda each: self.element.upgrade(each, earlier.element))
-        if earlier.kind == self.kind == "object":
-            children = (
-                child.upgrade(value[child.column], earlier.fields.get(name)).alias(child.column)
-                for name, child in self.fields.items()
-            )
-            return F.when(value.isNotNull(), F.struct(*children))
+            return F.lit(None).cast(self.ddl())
         if earlier.kind in ("object", "array"):
-            return F.to_variant_object(value.cast(earlier.data_type(json_names=True)))
+            value = F.to_variant_object(value.cast(earlier.ddl(json_names=True)))
         return self.convert(value)
 
+    def only_adds_to(self, earlier: Field) -> bool:
+        """Whether all that changed since an earlier state is new struct fields, which Parquet reads as null."""
+        pending = [(self, earlier)]
+        while pending:
+            now, before = pending.pop()
+            if _STORED_TYPES.get(now.kind, now.kind) != _STORED_TYPES.get(before.kind, before.kind):
+                return False
+            if now.kind == "array":
+                pending.append((now.element, before.element))
+            elif now.kind == "object":
+                pending += ((now.fields[name], child) for name, child in before.fields.items())
+        return True
+
     def _child(self, name: str | None) -> Field:
         if name is None:
             self.element = self.element or Field()

@@ -1,24 +1,28 @@
 """Appending to lake tables and reading them.
 
-Whenever a table's schema changes, later batches go to a new *generation* of Parquet files. Old
-files are never rewritten; a read converts each generation to the current schema and stacks them.
+Whenever a table's schema changes, later batches go to a new *generation* of Parquet files. An append
+never touches old files; a read converts each generation to the current schema and stacks them, until
+``lake.rewriting`` merges them into one.
 
-Next to its fields, every row has the struct ``_record`` that says which record it came from. If
-a number in it may have more digits than a double, ``_record.payload`` keeps the original text.
+Next to its fields, every row has the struct ``_record`` that says which record it came from.
+``_record.payload`` keeps the original text where the columns may not hold all of it: if a number may
+have more digits than a double, or if its batch had more paths than could be typed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
-from itertools import groupby
-from operator import attrgetter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cache, reduce
+from itertools import starmap
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snowtrawl.functions.columns import quoted, sql_type, union_all
+from snowtrawl.functions.columns import quoted
 from snowtrawl.functions.json import json_field
+from snowtrawl.lake.findings import findings_by_table
 from snowtrawl.lake.schema import PLAIN_TYPES, RECORD_COLUMN, Field, Finding
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
@@ -29,30 +33,45 @@ CATALOG = "lake_catalog"
 _LONG_NUMBER = "[0-9.]{16}"
 _RECORD_TYPE = """struct<topic: string, partition_nr: int, record_offset: bigint,
     record_ts: timestamp, record_key: string, payload: string>"""
+_KEPT_PAYLOAD = f"parse_json({RECORD_COLUMN}.payload)"
 
 
-class Lake:
-    """The lake tables of a store. Each is seen as it was when this object first looked at it.
+@dataclass(frozen=True)
+class CatalogEntry:
+    """What the catalog knows of a table.
 
-    The catalog has one document per table. It lists the (path, kind) findings in order of discovery,
-    and for each generation how many of them were known when it began.
+    Attributes:
+        findings: The (path, kind) pairs in order of discovery.
+        generations: For each generation, how many findings were known when it began.
+        first_live: The generations before this one have been merged into it.
+        is_partial: Whether some rows have paths that only their payload holds.
+        rewritten_with: The settings of the last rewrite.
     """
 
+    findings: Sequence[Finding] = ()
+    generations: Sequence[int] = ()
+    first_live: int = 0
+    is_partial: bool = False
+    rewritten_with: dict[str, Any] | None = None
+
+
+class Lake:
+    """The lake tables of a store. Each is seen as it was when this object first looked at it."""
+
     def __init__(self, store: Store):
         self.store = store
-        self._entry = cache(lambda name: store.read_document(f"{CATALOG}/{name}"))
+        self.entry = cache(self._read_entry)
 
     def table_names(self) -> list[str]:
-        return [name for name in self.store.folder.names(CATALOG) if self._entry(name)]
+        return [name for name in self.store.folder.names(CATALOG) if self.entry(name).generations]
 
-    def schemas(self, name: str) -> list[Field]:
-        """The schema of each of a table's generations, oldest first."""
-        entry = self._entry(name)
-        return [Field.tree(entry["findings"][:known]) for known in entry["generations"]]
+    def schema(self, name: str) -> Field:
+        """A table's current schema; one without fields if there is no such table."""
+        return Field.tree(self.entry(name).findings)
 
     def generations(self, name: str) -> list[Table]:
-        """A table's generations as tables of the store, which is how they are compacted."""
-        return [_generation(name, number, schema) for number, schema in enumerate(self.schemas(name))]
+        """The generations that hold a table's rows, as tables of the store, oldest first."""
+        return [table for table, _ in self._live_generations(name)]
 
     def append(self, run: Run, records: DataFrame, census: DataFrame) -> None:
         """Append routed records to their tables, creating and extending these as needed.
@@ -60,94 +79,119 @@ class Lake:
         Args:
             census: The ``field_census`` of the same records, by ``table_name``.
         """
-        for name, findings in _findings_by_table(census):
-            entry = self._entry(name) or {"findings": [], "generations": []}
-            known = [(tuple(path), kind) for path, kind in entry["findings"]]
-            merged = list(dict.fromkeys(known + findings))
-            generations = sorted({*entry["generations"], len(merged)})
-            if merged != known:
-                run.put_document(f"{CATALOG}/{name}", {"findings": merged, "generations": generations})
-            schema = Field.tree(merged)
-            rows = _typed_rows(records.where(F.col("table_name") == name), schema)
-            run.append(_generation(name, len(generations) - 1, schema), rows)
+        for name, findings, is_complete in findings_by_table(census, lambda name: self.entry(name).findings):
+            before, schema = self.entry(name), Field.tree(findings)
+            entry = replace(
+                before,
+                findings=findings,
+                generations=sorted({*before.generations, len(findings)}),
+                is_partial=before.is_partial or not is_complete,
+            )
+            if entry != before:
+                self.put_entry(run, name, entry)
+            rows = _typed_rows(records.where(F.col("table_name") == name), schema, is_complete)
+            run.append(_generation(name, len(entry.generations) - 1, schema), rows)
+
+    def put_entry(self, run: Run, name: str, entry: CatalogEntry) -> None:
+        run.put_document(f"{CATALOG}/{name}", vars(entry))
 
     def read(self, name: str, plain: bool = True) -> DataFrame:
-        """All rows of a table under its current schema.
+        """All rows of a table under its current schema; none if there is no such table.
 
         A field with both integers and fractions is given as a double, and one with any other mix of
-        JSON types as text. Without ``plain``, both are variants.
+        JSON types as text. Without ``plain``, both are variants. Generations that differ only by added
+        fields are read in one scan.
         """
-        schemas = self.schemas(name)
-        fields = schemas[-1].fields
-        parts = []
-        for table, schema in zip(self.generations(name), schemas):
-            changed = {
-                field.column: field.upgrade(F.col(quoted(field.column)), schema.fields.get(json_name))
-                for json_name, field in fields.items()
-                if table.columns.get(field.column) != field.ddl
-            }
-            parts.append(self.store.read(table).withColumns(changed))
+        current, scans = self.schema(name), []
+        for table, schema in reversed(self._live_generations(name)):
+            if not scans or not scans[-1][1].only_adds_to(schema):
+                scans.append((table, schema, []))
+            scans[-1][2].extend(self.store.parts(table))
+        parts = [_upgraded(self.store.load(table, folders), schema, current) for table, schema, folders in scans]
+        rows = reduce(DataFrame.union, parts) if parts else _generation(name, 0, current).empty(self.store.spark)
         shown = {
-            field.column: F.col(quoted(field.column)).cast(field.data_type(plain=plain))
-            for field in fields.values()
-            if field.has_kind(*PLAIN_TYPES)
+            field.column: F.col(quoted(field.column)).cast(field.ddl(plain=True))
+            for field in current.fields.values()
+            if plain and field.has_kind(*PLAIN_TYPES)
         }
-        return union_all(*parts).withColumns(shown)
+        return rows.withColumns(shown)
 
-    def select(self, name: str, /, **fields: tuple[str, str]) -> DataFrame:
-        """``_record`` and chosen fields as fixed types, whatever the schema has grown into.
+    def select(self, name: str, /, *columns: Column, **fields: tuple[str, str]) -> DataFrame:
+        """``_record``, some ``columns``, and chosen fields as fixed types, whatever the schema has grown into.
 
         Args:
             fields: Column name to (dotted JSON path, type). The column is null where the field is
                 missing or its value does not fit the type, as in ``json_field``.
         """
-        if self._entry(name):
-            rows, schema = self.read(name, plain=False), self.schemas(name)[-1]
-        else:
-            rows, schema = _generation(name, 0, Field()).empty(self.store.spark), Field()
-        columns = (_typed_field(schema, *wanted).alias(alias) for alias, wanted in fields.items())
-        return rows.select(RECORD_COLUMN, *columns)
+        schema, is_partial = self.schema(name), self.entry(name).is_partial
 
+        def value(path: str, kind: str) -> Column:
+            typed = _typed_field(schema, path, kind)
+            return F.coalesce(json_field(path, kind, _KEPT_PAYLOAD), typed) if is_partial else typed
 
-def filled_fields(rows: DataFrame) -> Column:
-    """For rows of a lake table, how many of their top-level fields hold a value."""
-    filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in rows.columns if name != RECORD_COLUMN)
-    values = f"map_values(CAST(parse_json({RECORD_COLUMN}.payload) AS map<string, string>))"
-    in_payload = f"array_size(array_compact({values}))"
-    return F.expr(f"coalesce({in_payload}, size(array_remove(array({filled}), false)))")
+        chosen = (value(*wanted).alias(alias) for alias, wanted in fields.items())
+        return self.read(name, plain=False).select(RECORD_COLUMN, *columns, *chosen)
 
+    def filled_fields(self, name: str) -> Column:
+        """For ``select``: how many of a row's top-level fields hold a value."""
+        filled = ", ".join(
+            f"{column} IS NOT NULL" + (f" AND NOT is_variant_null({column})" if kind in PLAIN_TYPES else "")
+            for column, kind in ((quoted(each.column), each.kind) for each in self.schema(name).fields.values())
+        )
+        values = f"map_values(CAST({_KEPT_PAYLOAD} AS map<string, variant>))"
+        in_payload = f"array_size(filter({values}, each -> NOT is_variant_null(each)))"
+        return F.expr(f"coalesce({in_payload}, size(array_remove(array({filled or 'false'}), false)))")
 
-def _findings_by_table(census: DataFrame) -> Iterator[tuple[str, list[Finding]]]:
-    """Fetch the findings of one table after the other, shallow and common ones first."""
-    rows = census.orderBy("table_name", F.size("path"), F.desc("nr_values"), "path", "kind").toLocalIterator()
-    for name, found in groupby(rows, attrgetter("table_name")):
-        yield name, [(tuple(row.path), row.kind) for row in found]
+    def _read_entry(self, name: str) -> CatalogEntry:
+        entry = CatalogEntry(**self.store.read_document(f"{CATALOG}/{name}") or {})
+        return replace(entry, findings=[(tuple(path), kind) for path, kind in entry.findings])
+
+    def _live_generations(self, name: str) -> list[tuple[Table, Field]]:
+        entry = self.entry(name)
+        schemas = (Field.tree(entry.findings[:known]) for known in entry.generations[entry.first_live :])
+        return [(_generation(name, number, schema), schema) for number, schema in enumerate(schemas, entry.first_live)]
+
+
+def stored_field(schema: Field, path: str) -> tuple[Field, str, str]:
+    """Follow a dotted JSON path as far as it is typed: the field there, its column as SQL, and the rest of the path."""
+    names, field, columns = path.split("."), schema, []
+    while names and field.kind == "object" and names[0] in field.fields:
+        field = field.fields[names.pop(0)]
+        columns.append(quoted(field.column))
+    return field, ".".join(columns), ".".join(names)
 
 
 def _generation(name: str, number: int, schema: Field) -> Table:
-    columns = {field.column: field.ddl for field in schema.fields.values()}
+    columns = {field.column: field.ddl() for field in schema.fields.values()}
     return Table(f"lake/{name}/v{number}", {RECORD_COLUMN: _RECORD_TYPE, **columns})
 
 
-def _typed_rows(records: DataFrame, schema: Field) -> DataFrame:
+def _upgraded(rows: DataFrame, earlier: Field, current: Field) -> DataFrame:
+    def column(name: str, field: Field) -> Column | str:
+        before = earlier.fields.get(name)
+        if before and before.ddl() == field.ddl():
+            return quoted(field.column)
+        return field.upgrade(F.col(quoted(field.column)), before).alias(field.column)
+
+    if earlier.ddl() == current.ddl():
+        return rows
+    return rows.select(RECORD_COLUMN, *starmap(column, current.fields.items()))
+
+
+def _typed_rows(records: DataFrame, schema: Field, is_complete: bool) -> DataFrame:
     may_round = f"payload RLIKE '{_LONG_NUMBER}'" if schema.has_kind("double", "number") else "false"
-    original = f"if({may_round}, payload, NULL)"
+    original = f"if({may_round}, payload, NULL)" if is_complete else "payload"
     origin = f"struct(topic, partition_nr, record_offset, record_ts, record_key, {original})"
     row = schema.convert(F.col("document"))
     return records.select(F.expr(f"{origin} AS {RECORD_COLUMN}"), F.inline(F.array(row)))
 
 
 def _typed_field(schema: Field, path: str, kind: str) -> Column:
-    names, field, columns = path.split("."), schema, []
-    while names and field.kind == "object" and names[0] in field.fields:
-        field = field.fields[names.pop(0)]
-        columns.append(quoted(field.column))
-    value = ".".join(columns)
-    if field.kind in PLAIN_TYPES:
-        return json_field(".".join(names), kind, value)
-    if not names and field.kind in ("object", "array") and "<" in kind:
-        as_written = f"CAST({value} AS {sql_type(field.data_type(json_names=True))})"
-        return json_field("", kind, f"to_variant_object({as_written})")
-    if not names and (field.kind == kind or (field.kind, kind) == ("bigint", "double")):
+    field, value, rest = stored_field(schema, path)
+    if value and field.kind in PLAIN_TYPES:
+        return json_field(rest, kind, value)
+    if not rest and field.kind in ("object", "array") and "<" in kind:
+        return json_field("", kind, f"to_variant_object(CAST({value} AS {field.ddl(json_names=True)}))")
+    if not rest and (field.kind == kind or (field.kind, kind) == ("bigint", "double")):
         return F.expr(f"CAST({value} AS {kind})")
     return F.lit(None).cast(kind)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import union_all, with_exprs
 from snowtrawl.jobs.channel_profile import ChannelProfiler
@@ -12,6 +13,7 @@ from snowtrawl.jobs.message_collection import MessageCollector
 from snowtrawl.jobs.publishing import land_collected
 from snowtrawl.lake import loading
 from snowtrawl.lake.census import describe_fields
+from snowtrawl.lake.rewriting import count_file_schemas, rewrite_lake
 from snowtrawl.lake.routing import route_records
 from snowtrawl.lake.schema import RECORD_COLUMN
 from snowtrawl.lake.sql import preview_statement, run_sql
@@ -128,6 +130,48 @@ SELECT topic, partition_nr, record_offset, {sql.field("uuid")} AS uuid, {sql.fie
 FROM routed WHERE table_name = '{COMMENTS_TABLE}'"""
 
 
+def lake_rewrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land records month by month, then rewrite each table under one schema, clustered by video; return the rows."""
+    workspace = Workspace.trial(spark, data_dir)
+    loading.load_by_month(workspace.store, route_records(_lake_records(workspace)))
+    rewrite_lake(workspace.store, cluster_by=["video_id"])
+    lake = Lake(workspace.store)
+
+    def rewritten(name: str) -> DataFrame:
+        return lake.select(
+            name,
+            F.lit(name).alias("table_name"),
+            lake.filled_fields(name).alias("nr_fields"),
+            F.lit(count_file_schemas(lake, name)).alias("nr_schemas"),
+            video_id=("video_id", "string"),
+            duration=("duration", "string"),
+            seconds=("duration", "bigint"),
+            relevance=("relevance", "double"),
+            rating_mean=("statistics.rating.mean", "double"),
+        )
+
+    return union_all(*map(rewritten, lake.table_names() or [COMMENTS_TABLE])).selectExpr(
+        *(f"{RECORD_COLUMN}.{name}" for name in RECORD_KEY),
+        "table_name",
+        "nr_fields",
+        "video_id",
+        "coalesce(duration, string(seconds)) AS duration",
+        "relevance",
+        "rating_mean",
+        "nr_schemas",
+    )
+
+
+LAKE_REWRITE_JOB_SQL = f"""
+WITH {_ROUTED}
+SELECT topic, partition_nr, record_offset, table_name,
+       len([t FOR t IN json_type(doc, '$.*') IF t <> 'NULL'])::INT AS nr_fields, {sql.field("video_id")} AS video_id,
+       coalesce({sql.field("duration")}, {sql.field("duration", "BIGINT")}::VARCHAR) AS duration,
+       {sql.field("relevance", "DOUBLE")} AS relevance, {sql.field("statistics.rating.mean", "DOUBLE")} AS rating_mean,
+       1 AS nr_schemas
+FROM routed WHERE table_name IS NOT NULL"""
+
+
 def messages_to_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect due messages, publish them pseudonymised and land the topics; return the lake's messages."""
     workspace = Workspace.trial(spark, data_dir)

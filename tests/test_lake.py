@@ -8,10 +8,14 @@ import pytest
 
 from snowtrawl.jobs import compaction
 from snowtrawl.jobs.message_collection import MessageCollector
-from snowtrawl.lake.loading import LAKE_REJECTS, landed_records, load_records
+from snowtrawl.lake import findings
+from snowtrawl.lake.census import field_census
+from snowtrawl.lake.loading import LAKE_REJECTS, landed_records, load_by_month, load_records
+from snowtrawl.lake.rewriting import count_file_schemas, rewrite_lake, rewrite_table
+from snowtrawl.lake.routing import route_records
 from snowtrawl.lake.tables import Lake
 from snowtrawl.outputs import compact_by_name
-from snowtrawl.queries.lake import lake_sql_preview
+from snowtrawl.queries.lake import lake_evolve_table, lake_infer_schemas, lake_sink_job, lake_sql_preview
 from snowtrawl.streaming.comments import ROUTED
 from snowtrawl.streaming.messages import fan_out
 from snowtrawl.streaming.records import lake_sink
@@ -21,12 +25,14 @@ from tests.support import (
     Feed,
     channel,
     comment,
+    count_jobs,
     dicts,
     fetch,
     frame,
     message,
     peer,
     record,
+    scan_metrics,
     stopped_before_commit,
     tuples,
     values,
@@ -113,6 +119,121 @@ def test_fields_after_a_very_wide_record_and_very_deep_ones_are_typed(store):
     assert values(landed_records(store), "nr_fields") == [2, 3]
 
 
+def nested(depth: int, leaf: str, opening: str = '{"d":', closing: str = "}") -> str:
+    return opening * depth + leaf + closing * depth
+
+
+def with_fields(offset: int, fields: str, date: str = "2024-06-01", table: str = "t") -> dict:
+    return record("sync", offset, f'{{"table":"{table}",{fields}}}', date)
+
+
+def load_texts(store, *batches: list[dict]) -> Lake:
+    for rows in batches:
+        with store.begin("load") as run:
+            load_records(run, frame(store.spark, RECORDS, rows))
+    return Lake(store)
+
+
+def test_records_deeper_than_spark_can_type_keep_every_value_through_changes_and_a_rewrite(store):
+    first = [with_fields(1, f'"d":{nested(349, "7")},"a":{nested(350, "1", "[", "]")}'), with_fields(2, '"n":1')]
+    later = [with_fields(3, f'"d":{nested(150, '{"d":"text","e":true}')}'), with_fields(4, f'"z":{nested(511, "8")}')]
+    fields = {
+        "deepest": (".".join("d" * 350), "bigint"),
+        "midway": (".".join("d" * 152), "string"),
+        "abyss": (".".join("z" + "d" * 511), "bigint"),
+        "n": ("n", "bigint"),
+    }
+    expected = [(1, 7, None, None, None), (2, None, None, None, 1)]
+    assert tuples(load_texts(store, first).select("t", **fields), "_record.record_offset", *fields) == expected
+
+    load_texts(store, later)
+    rewrite_table(store, "t")
+    expected += [(3, None, "text", None, None), (4, None, None, 8, None)]
+    assert tuples(Lake(store).select("t", **fields), "_record.record_offset", *fields) == expected
+    assert values(Lake(store).read("t").where("a IS NOT NULL"), "string(a)") == [nested(350, "1", "[", "]")]
+
+
+def test_the_census_takes_as_many_jobs_at_any_depth(spark, scratch):
+    def census(depth: int) -> tuple[int, int]:
+        routed = route_records(frame(spark, RECORDS, [with_fields(1, f'"d":{nested(depth - 1, "7")}')]))
+        with count_jobs(spark) as jobs:
+            found = field_census(routed, ["table_name"], scratch)
+        return len(jobs), max(values(found, "size(path)"))
+
+    assert census(500) == (census(2)[0], 500)
+
+
+def test_a_very_deep_and_a_very_wide_record_land_beside_ordinary_ones_in_all_lake_queries(spark, workspace_with):
+    wide = ",".join(f'"k{number}":{number}' for number in range(20_000))
+    texts = ['"uuid":"a"', f'"uuid":"b","d":{nested(349, "7")}', f'{wide},"uuid":"c","likes":3', '"text":"later"']
+    months = ["2024-01-01", "2024-02-01", "2024-02-02", "2024-03-01"]
+    rows = [with_fields(nr, text, month, "video-comments") for nr, (text, month) in enumerate(zip(texts, months))]
+    rows += [with_fields(offset, f'"d":{nested(depth, "1")}') for offset, depth in ((4, 997), (5, 100_000))]
+    folder = workspace_with(topic_records=rows).landed.root
+
+    landed = tuples(lake_sink_job(spark, folder), "record_offset", "nr_fields", "reject_reason")
+    assert landed[:4] == [(0, 2, None), (1, 3, None), (2, 20_003, None), (3, 2, None)]
+    assert landed[4:] == [(4, None, "malformed"), (5, None, "malformed")]
+    assert lake_infer_schemas(spark, folder).count() == 4 + 350 + 20_000
+    evolved = tuples(lake_evolve_table(spark, folder), "record_offset", "uuid", "likes", "text")
+    assert evolved == [(0, "a", None, None), (1, "b", None, None), (2, "c", 3, None), (3, None, None, "later")]
+
+
+def test_paths_beyond_the_width_limit_stay_readable_and_leave_room_for_later_ones(store, monkeypatch):
+    monkeypatch.setattr(findings, "MAX_TYPED_PATHS", 12)
+    wide = {f"k{number:02}": number for number in range(30)}
+    rows = load(store, [{"z": 1}, {"z": 2}, {"z": "three", "a": {"x": "text"}} | wide], [{"a": {"x": 5}, "new": 6}])
+    assert rows.columns == ["z", "a", "k00", "k01", "k02", "new"]
+    chosen = Lake(store).select("t", z=("z", "string"), k=("k29", "bigint"), x=("a.x", "string"), y=("a.x", "bigint"))
+    assert tuples(chosen.drop("_record"))[2:] == [(None, None, None, 5), ("three", 29, "text", None)]
+    assert values(landed_records(store), "nr_fields") == [2, 2, 3, 33]
+
+
+def test_fifty_generations_become_one_scan_in_which_an_id_filter_skips_files(spark, store):
+    def payload(month: int, number: int) -> dict:
+        drifting = [number, number + 0.5, str(number)][month // 20]
+        return {"table": "t", "id": number * 50 + month, "drifting": drifting, "more": {f"since_{month}": number}}
+
+    history = [
+        record("sync", month * 200 + number, payload(month, number), f"{2020 + month // 12}-{month % 12 + 1:02}-01")
+        for month in range(50)
+        for number in range(200)
+    ]
+    load_by_month(store, route_records(frame(spark, RECORDS, history)))
+    before = tuples(Lake(store).read("t"), "id", "to_json(struct(*))")
+    assert scan_metrics(Lake(store).read("t").where("id = 5000"), "numOutputRows") == [6000, 4000]
+
+    (report,) = rewrite_lake(store, target_bytes=50_000, cluster_by={"t": ["id", "absent"]})
+    assert (report.before.nr_generations, report.after.nr_generations) == (50, 1)
+    assert 3 < report.after.nr_files < 20 and count_file_schemas(Lake(store), "t") == 1
+    assert tuples(Lake(store).read("t"), "id", "to_json(struct(*))") == before
+    (nr_read,) = scan_metrics(Lake(store).read("t").where("id = 5000"), "numOutputRows")
+    assert nr_read < 2 * len(history) / report.after.nr_files
+
+
+def test_a_rewrite_can_be_stopped_repeated_and_appended_to(store, monkeypatch):
+    before = dicts(load(store, [{"v": "b", "n": 1}], [{"v": "a", "n": "x", "tags": [1]}]))
+    with stopped_before_commit("rewrite"):
+        rewrite_table(store, "t", cluster_by=["v"])
+    with monkeypatch.context() as patch, pytest.raises(compaction.CompactionError):
+        save = type(COMMENTS).save
+        patch.setattr(type(COMMENTS), "save", lambda table, rows, path: save(table, rows.limit(1), path))
+        rewrite_table(store, "t")
+    assert dicts(load(store)) == before and count_file_schemas(Lake(store), "t") == 2
+
+    report = rewrite_table(store, "t", cluster_by=["v", "n"])
+    finished = store.runs()
+    assert rewrite_table(store, "t", cluster_by=["v", "n"]).before == report.after and store.runs() == finished
+    assert [row.v for row in Lake(store).read("t").collect()] == ["a", "b"]
+    assert tuples(load(store, [{"v": "c"}], [{"v": "d", "tags": ["y"]}]), "v", "tags") == [
+        ("a", ["1"]),
+        ("b", None),
+        ("c", None),
+        ("d", ["y"]),
+    ]
+    assert rewrite_table(store, "t", cluster_by=["v", "n"]).before.nr_generations == 2
+
+
 def test_objects_that_use_data_as_names_can_be_stored_whole(spark, store):
     payload = {"table": "t", "stats": {"by_user": {"a": 1, "b": {"c": 2}}, "total": 3}}
     with store.begin("load") as run:
