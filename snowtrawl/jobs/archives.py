@@ -17,7 +17,6 @@ from snowtrawl.tables import ARCHIVE, ARCHIVED_MESSAGES, FETCHES, FLAT_CHANNELS,
 ARCHIVED_SNAPSHOTS = Table(NESTED_CHANNELS.name, {**FETCHES.columns, "query_id": "string"}).under(ARCHIVE)
 ARCHIVED_METADATA = FLAT_CHANNELS.under(ARCHIVE)
 SNAPSHOTS_WITH_MEMBERS = Table("snapshots_with_members").under(ARCHIVE)
-FURTHER_MEMBERS = Table("further_members").under(ARCHIVE)
 SNAPSHOT_DOCUMENTS = Table("snapshot_documents", FETCHES.columns, file_format="json").under(ARCHIVE)
 FAILED_FETCHES = Table(
     "failed_fetches",
@@ -43,13 +42,11 @@ def archive_service_messages(store: Store, raw: DataFrame) -> DataFrame:
     return store.write(ARCHIVED_MESSAGES.service, service)
 
 
-def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> snapshots.NestedSnapshots:
+def archive_members(store: Store, fetches: DataFrame, members: DataFrame) -> DataFrame:
     """Write all snapshots with their visible members nested, and return them."""
     with store.begin("archive-members") as run:
-        nested = snapshots.attach_participants(fetches, members, run.scratch)
-        run.replace(SNAPSHOTS_WITH_MEMBERS, nested.rows)
-        run.replace(FURTHER_MEMBERS, nested.further)
-        return snapshots.NestedSnapshots(run.written(SNAPSHOTS_WITH_MEMBERS), run.written(FURTHER_MEMBERS))
+        run.replace(SNAPSHOTS_WITH_MEMBERS, snapshots.attach_participants(fetches, members, run.scratch).whole())
+        return run.written(SNAPSHOTS_WITH_MEMBERS)
 
 
 def archive_channels(store: Store, fetches: DataFrame, frontier: DataFrame) -> DataFrame:

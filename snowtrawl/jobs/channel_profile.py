@@ -51,6 +51,7 @@ class ChannelProfiler:
     priority: Column | None = None
     exhaustive: bool = False
     content_types: Sequence[str] = CONTENT_TYPES
+    split_member_lists: bool = False
 
     def run(self, step: str = "profile") -> DataFrame:
         """Profile what is waiting, and return those channels' frontier rows with their outcome."""
@@ -103,7 +104,9 @@ class ChannelProfiler:
         return channels.join(attempts.withColumnRenamed("id", "attempted_id"), F.expr(covered), "left_anti")
 
     def _profile(self, run: Run, waiting: DataFrame) -> None:
-        writer = ProfileWriter(self.workspace, self.vault, self.owner, self.priority, self.content_types)
+        writer = ProfileWriter(
+            self.workspace, self.vault, self.owner, self.priority, self.content_types, self.split_member_lists
+        )
         expand = work_list.with_all_they_lead_to if self.exhaustive else work_list.with_linked_chats
         fetches, now = self.workspace.landed.read(FETCHES), instant(self.as_of)
         work = expand(waiting, self.workspace.state(FRONTIER), fetches, run.scratch)

@@ -14,6 +14,7 @@ from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.plans.skew import hot_keys, skew_join
 from snowtrawl.plans.versions import latest
+from snowtrawl.session import shuffle_partitions
 
 FETCH_KEY = ("channel_id", "fetched_at")
 
@@ -22,7 +23,8 @@ OWN_CHAT = "get(filter(chats, chat -> chat.id = channel_id), 0)"
 IS_USABLE = f"status = 'ok' AND {OWN_CHAT} IS NOT NULL"
 RECOMMENDED_IDS = "coalesce(array_distinct(array_compact(recommended.id)), array())"
 
-PARTICIPANTS_PER_ROW = 10_000
+# A member list is sorted and pseudonymised in parts of this length, each in any task.
+PARTICIPANTS_PER_PART = 10_000
 
 
 def distinct_fetches(fetches: DataFrame, *columns: str | Column) -> DataFrame:
@@ -67,14 +69,21 @@ class NestedSnapshots(NamedTuple):
     """Snapshots with their visible members, by ascending user id.
 
     Attributes:
-        rows: One row per snapshot, with ``nr_participants`` and the list ``participants``.
-        further: The rest of the lists that are too long for one row, in parts that have only the
-            snapshot's key. ``participants_offset`` is the position of a part's first member.
+        rows: One row per snapshot, with ``nr_participants`` and the first part of the list ``participants``.
+        further: The other parts of long lists, with only the snapshot's key. ``participants_offset`` is the
+            position of a part's first member.
     """
 
     rows: DataFrame
     further: DataFrame
 
+    def whole(self) -> DataFrame:
+        """The rows with their complete lists. Finished parts are only strung together, so do this last."""
+        in_order = "array_sort(collect_list(struct(participants_offset, participants))).participants"
+        rests = self.further.groupBy(*FETCH_KEY).agg(F.expr(f"flatten({in_order}) AS rest"))
+        joined = self.rows.join(rests, list(FETCH_KEY), "left")
+        return with_exprs(joined, participants="nvl(participants || rest, participants)").select(*self.rows.columns)
+
     def parts(self) -> DataFrame:
         """All parts of all lists, in the shape of ``further``."""
         first = self.rows.withColumn("participants_offset", F.lit(0))
@@ -88,15 +97,16 @@ class NestedSnapshots(NamedTuple):
 
 
 def attach_participants(
-    fetches: DataFrame, members: DataFrame, scratch: Scratch, per_row: int = PARTICIPANTS_PER_ROW
+    fetches: DataFrame, members: DataFrame, scratch: Scratch, per_row: int = PARTICIPANTS_PER_PART
 ) -> NestedSnapshots:
     """Give every snapshot its members; the list is empty where they are hidden. The result reads from ``scratch``."""
     details = [name for name in members.columns if name not in (*FETCH_KEY, "user_id")]
     people = visible_members(fetches, members).dropDuplicates([*FETCH_KEY, "user_id"])
-    parts = scratch.keep(
+    parts, found = scratch.measure(
         number_within(people, FETCH_KEY, ["user_id"], "position", hot_keys(members, FETCH_KEY), scratch)
         .groupBy(*FETCH_KEY, F.expr(f"position div {per_row} * {per_row} AS participants_offset"))
-        .agg(F.expr(f"sort_array(collect_list(struct(user_id, {', '.join(details)}))) AS participants"))
+        .agg(F.expr(f"sort_array(collect_list(struct(user_id, {', '.join(details)}))) AS participants")),
+        "count_if(participants_offset > 0) AS nr_further",
     )
     lists = parts.groupBy(*FETCH_KEY).agg(
         *exprs("sum(size(participants)) AS length", "min_by(participants, participants_offset) AS first_part")
@@ -106,18 +116,20 @@ def attach_participants(
         .join(lists, list(FETCH_KEY), "left")
         .selectExpr(*fetches.columns, "nvl(length, 0) AS nr_participants", "nvl(first_part, array()) AS participants")
     )
-    return NestedSnapshots(rows, parts.where("participants_offset > 0"))
-
-
-def participant_counts(nested: NestedSnapshots) -> DataFrame:
-    """Size, bots and user id range of each snapshot's participant list."""
-    return nested.parts().groupBy(*FETCH_KEY).agg(
-        *exprs(
-            "sum(size(participants)) AS nr_participants",
-            "sum(size(filter(participants, person -> person.is_bot))) AS nr_bots",
-            "min(array_min(participants.user_id)) AS min_user_id",
-            "max(array_max(participants.user_id)) AS max_user_id",
-        )
+    if not found["nr_further"]:
+        return NestedSnapshots(rows, parts.limit(0))
+    further = parts.where("participants_offset > 0")
+    return NestedSnapshots(rows, further.repartition(min(found["nr_further"], shuffle_partitions(scratch.spark))))
+
+
+def participant_counts(nested: DataFrame) -> DataFrame:
+    """Size, bots and user id range of each snapshot's list of ``participants``."""
+    return nested.selectExpr(
+        *FETCH_KEY,
+        "bigint(size(participants)) AS nr_participants",
+        "bigint(size(filter(participants.is_bot, is_bot -> is_bot))) AS nr_bots",
+        "array_min(participants.user_id) AS min_user_id",
+        "array_max(participants.user_id) AS max_user_id",
     )
 
 

@@ -8,13 +8,13 @@ from snowtrawl.functions.columns import union_all
 from snowtrawl.functions.pseudonyms import Pseudonymiser
 from snowtrawl.operators import privacy
 from snowtrawl.operators.messages import MESSAGE_KEY, latest_messages, latest_where, ordinary_messages, split_messages
-from snowtrawl.operators.snapshots import FETCH_KEY, NestedSnapshots, attach_participants
+from snowtrawl.operators.snapshots import FETCH_KEY, attach_participants
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.inputs import example_vault
 from snowtrawl.queries.settings import EXAMPLE_KEY
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
-from snowtrawl.tables import FETCHES, FURTHER_PARTICIPANTS, MEMBERS, MESSAGE_TABLES, MESSAGES, NESTED_CHANNELS
+from snowtrawl.tables import FETCHES, MEMBERS, MESSAGE_TABLES, MESSAGES, NESTED_CHANNELS
 
 
 def pseudonymise_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def pseudonymise_service_actions(spark: SparkSession, data_dir: str) -> DataFram
     """Write service messages with the user ids in their actions replaced; return the stored actions."""
     workspace, vault = Workspace.trial(spark, data_dir), example_vault(spark)
     with workspace.store.begin("service-actions") as run:
-        messages = run.scratch.keep(latest_where(workspace.landed.read(MESSAGES), "is_service"))
-        _, service = split_messages(privacy.pseudonymise_messages(messages, vault.key))
-        run.append(MESSAGE_TABLES.service, service)
+        messages = run.scratch.keep(privacy.scan_actions(latest_where(workspace.landed.read(MESSAGES), "is_service")))
+        masked = privacy.pseudonymise_messages(privacy.with_action_pseudonyms(messages, vault.key), vault.key)
+        run.append(MESSAGE_TABLES.service.extended(replaced="array<string>"), split_messages(masked)[1])
         vault.extend(privacy.message_originals(messages))
         stored = run.written(MESSAGE_TABLES.service)
-    return stored.withColumn("replaced", privacy.ACTION_USERS.find("action_json")).selectExpr(
+    return stored.selectExpr(
         *MESSAGE_KEY,
         "from_id",
         "action_json IS NOT NULL AS is_readable",
@@ -108,17 +108,15 @@ def pseudonymise_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     with workspace.store.begin("snapshots") as run:
         nested = attach_participants(fetches, members, run.scratch)
         masked = privacy.pseudonymise_snapshots(nested, Pseudonymiser(spark, EXAMPLE_KEY))
-        run.append(NESTED_CHANNELS, masked.rows)
-        run.append(FURTHER_PARTICIPANTS, masked.further)
-        return _list_elements(NestedSnapshots(run.written(NESTED_CHANNELS), run.written(FURTHER_PARTICIPANTS)))
-
-
-def _list_elements(stored: NestedSnapshots) -> DataFrame:
-    chats = stored.rows.selectExpr(*FETCH_KEY, "'chats' AS list_name", "posexplode(chats) AS (position, chat)")
-    chats = chats.selectExpr("* EXCEPT (chat)", "string(chat.id) AS element_id", "chat.username", "chat.title")
-    people = stored.participants().selectExpr(
-        *FETCH_KEY, "'participants' AS list_name", "position", "user_id AS element_id", *privacy.MEMBER_FIELDS[1:]
+        run.append(NESTED_CHANNELS, masked.whole())
+        stored = run.written(NESTED_CHANNELS)
+    chats, people = (
+        stored.selectExpr(*FETCH_KEY, f"'{name}' AS list_name", f"posexplode({name}) AS (position, each)")
+        for name in ("chats", "participants")
     )
+    chats = chats.selectExpr("* EXCEPT (each)", "string(each.id) AS element_id", "each.username", "each.title")
+    details = (f"each.{name}" for name in privacy.MEMBER_FIELDS[1:])
+    people = people.selectExpr("* EXCEPT (each)", "each.user_id AS element_id", *details)
     return union_all(chats, people)
 
 

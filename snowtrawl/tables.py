@@ -270,7 +270,7 @@ ARCHIVED_MESSAGES = _message_tables("bigint").under(ARCHIVE)
 _PARTICIPANTS = """array<struct<user_id: string, username: string, first_name: string, last_name: string,
     phone: string, is_bot: boolean>>"""
 
-# One row per pseudonymised snapshot. The rest of a very long member list is in FURTHER_PARTICIPANTS.
+# One row per pseudonymised snapshot.
 NESTED_CHANNELS = Table(
     "nested_channel_metadata",
     {
@@ -283,6 +283,7 @@ NESTED_CHANNELS = Table(
     },
 )
 
+# The rest of long member lists, written only by jobs that are told to split them.
 FURTHER_PARTICIPANTS = Table(
     "further_participants",
     {

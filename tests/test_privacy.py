@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,17 @@ def test_user_ids_in_actions_are_found_at_any_depth_and_in_any_spelling(spark, v
     assert values(privacy.message_originals(rows, JsonIdentifiers(["id", "User_id"])), "original") == ["1", "5"]
 
 
+def test_the_time_to_scan_an_action_is_linear_in_its_ids(spark):
+    def seconds(nr_ids: int) -> float:
+        action = json.dumps({"sizes": [1] * 70_000, "users": [[2], *range(nr_ids)], "count": 3})
+        originals = privacy.message_originals(frame(spark, MESSAGES, [message(1, 1, action_json=action)]))
+        start = time.perf_counter()
+        assert tuples(originals, "count(*)", "sum(bigint(original))") == [(nr_ids, sum(range(nr_ids)))]
+        return time.perf_counter() - start
+
+    assert seconds(25_000) * 8 > min(seconds(200_000), seconds(200_000))
+
+
 def test_the_map_keeps_each_original_once_with_its_first_run(spark, vault):
     for names in (["a", "a"], ["a", "A"], ["a", "A"]):
         vault.extend(frame(spark, "original string", [(name,) for name in names]))
@@ -101,11 +113,12 @@ def test_members_are_listed_only_where_the_channel_allows_it(spark, scratch):
     assert tuples(nested.rows, "channel_id", "participants.user_id") == [(1, [7, 8]), (2, []), (3, [])]
 
 
-def test_a_long_member_list_continues_in_further_rows(spark, large_scale, scratch):
+def test_a_long_member_list_is_sorted_in_parts_and_then_strung_together(spark, large_scale, scratch):
     fetches = [fetch(id, full_chat={"can_view_participants": True}) for id in (1, 2)]
     members = members_of(1, range(99, -1, -1)) + members_of(2, range(4))
     nested = attach_participants(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members), scratch, per_row=4)
     assert tuples(nested.rows, "channel_id", "nr_participants") == [(1, 100), (2, 4)]
     rows = tuples(nested.parts(), "channel_id", "participants_offset", "participants.user_id")
     assert rows == [*((1, first, list(range(first, first + 4))) for first in range(0, 100, 4)), (2, 0, [0, 1, 2, 3])]
-    assert values(participant_counts(nested), "nr_participants") == [4, 100]
+    assert values(nested.whole(), "participants.user_id") == [list(range(4)), list(range(100))]
+    assert values(participant_counts(nested.whole()), "nr_participants") == [4, 100]
