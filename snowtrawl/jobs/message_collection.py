@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from snowtrawl.functions.columns import exprs, flatten, with_exprs
 from snowtrawl.functions.pseudonyms import JsonIdentifiers
 from snowtrawl.functions.text import LINK_HOST
-from snowtrawl.functions.time import run_name
+from snowtrawl.functions.time import instant, run_name
 from snowtrawl.jobs import graph_updates
+from snowtrawl.jobs.message_backlog import unsettled_messages
 from snowtrawl.operators import incremental, privacy
 from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.frontier import apply_offers, forward_sightings, link_sightings
@@ -30,7 +31,6 @@ from snowtrawl.tables import (
     FETCHES,
     FRONTIER,
     MESSAGE_TABLES,
-    MESSAGES,
     PAGE_SIGHTINGS,
     QUERY_LOG,
     QUEUE,
@@ -50,6 +50,7 @@ OUTCOMES = Table(
         "nr_service": "bigint",
         "nr_forward_targets": "bigint",
         "last_id": "bigint",
+        "until": "timestamp",
     },
 )
 
@@ -89,7 +90,7 @@ class MessageCollector:
         store, name = self.workspace.store, run_name(step, self.as_of)
         store.run_once(name, lambda run: self._collect(run, run.scratch.keep(self.plan(run.scratch))))
         cursors = self.workspace.state(FRONTIER).select("id", "last_queried_message_id", "messages_last_queried_at")
-        return store.read_run(OUTCOMES, name).drop("last_id").join(cursors, "id")
+        return store.read_run(OUTCOMES, name).drop("last_id", "until").join(cursors, "id")
 
     def run_if_due(self, step: str) -> bool:
         """Like ``run``, but commit nothing unless a due channel can be read, and say whether one could."""
@@ -120,14 +121,25 @@ class MessageCollector:
             )
         )
 
-    def _collect(self, run: Run, plan: DataFrame) -> None:
-        if self.budget is not None:
-            taken = within_budget(plan.where("reject_reason IS NULL"), self.budget, run.scratch)
-            plan = taken.unionByName(plan.where("reject_reason IS NOT NULL"))
-        points = incremental.resume_points(plan.where("reject_reason IS NULL"))
-        raw = incremental.without_settled_history(self.workspace.landed.read(MESSAGES), points)
-        due = run.scratch.keep(incremental.due_messages(raw, points, self.as_of))
-
+    def within_budget(self, plan: DataFrame, scratch: Scratch) -> DataFrame:
+        """A plan without the readable channels that the budget does not reach."""
+        if self.budget is None:
+            return plan
+        taken = within_budget(plan.where("reject_reason IS NULL"), self.budget, scratch)
+        return taken.unionByName(plan.where("reject_reason IS NOT NULL"))
+
+    def due_messages(self, run: Run, points: DataFrame) -> DataFrame:
+        """The landed messages that are due from some resume points, with their months and query ids."""
+        due = incremental.due_messages(unsettled_messages(run, self.workspace.landed, points), points, self.as_of)
+        return privacy.scan_actions(due, self.action_users)
+
+    def write(self, run: Run, plan: DataFrame, due: DataFrame, queries: DataFrame) -> None:
+        """Write some stored due messages, the log of their queries, and all that follows from them.
+
+        Args:
+            plan: The channels that are dealt with, each with the time ``until`` which it has been collected.
+                Those that have reached ``as_of`` leave the queue.
+        """
         # Links are read before pseudonymisation, because resolving them needs the real names.
         targets = message_targets(due, self.link_host)
         run.append(OUTCOMES, _outcomes(plan, targets))
@@ -136,20 +148,26 @@ class MessageCollector:
 
         with self.vault.extending(privacy.message_originals(due, self.action_users)):
             write_messages(run, privacy.pseudonymise_messages(due, self.vault.key, self.action_users))
-            run.append(QUERY_LOG, incremental.monthly_queries(points, due, self.as_of, self.owner))
+            run.append(QUERY_LOG, queries)
             graph_updates.write_url_edges(run, self.workspace, targets)
             _update_web_pages(run)
             self._save_progress(run)
 
+    def _collect(self, run: Run, plan: DataFrame) -> None:
+        plan = with_exprs(self.within_budget(plan, run.scratch), until=instant(self.as_of))
+        points = incremental.resume_points(plan.where("reject_reason IS NULL"))
+        due = run.scratch.keep(self.due_messages(run, points))
+        self.write(run, plan, due, incremental.monthly_queries(points, due, self.as_of, self.owner))
+
     def _save_progress(self, run: Run) -> None:
         collected = run.written(OUTCOMES).where("outcome = 'collected'")
-        run.replace(QUEUE, dequeue(self.workspace.state(QUEUE), collected))
+        run.replace(QUEUE, dequeue(self.workspace.state(QUEUE), collected.where(f"until = {instant(self.as_of)}")))
 
         forwards = forward_sightings(run.written(UPDATED_FORWARD_EDGES))
         links = link_sightings(run.written(UPDATED_URL_EDGES))
         offers = run.scratch.keep(graph_updates.message_offers(self.workspace, forwards.union(links)))
         touched = graph_updates.touched_channels(self.workspace, collected, offers)
-        advanced = incremental.advance_cursors(touched, collected, self.as_of)
+        advanced = incremental.advance_cursors(touched, collected)
         graph_updates.write_frontier(run, self.workspace, apply_offers(advanced, offers, self.owner, self.priority))
 
 

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.functions.identifiers import stable_uuid
-from snowtrawl.functions.time import instant, plus_months, run_name, whole_months
+from snowtrawl.functions.time import calendar_month, instant, plus_months, run_name, whole_months
 from snowtrawl.operators.messages import latest_messages
-from snowtrawl.plans.pruning import prune_to_keys
-from snowtrawl.plans.skew import is_small, skew_join
+from snowtrawl.plans.pruning import on_days, prune_to_keys
+from snowtrawl.plans.skew import skew_join
+
+# The column by whose values the subfolders of landed messages may be named.
+FETCH_MONTH = "fetch_month"
 
 _CURSOR = "coalesce(last_queried_message_id, 0) AS cursor_id"
 
@@ -46,29 +49,39 @@ def unread_messages(raw: DataFrame, frontier: DataFrame) -> DataFrame:
     return _past_cursor(raw, cursors, "left").drop("cursor_id")
 
 
-def without_settled_history(raw: DataFrame, points: DataFrame) -> DataFrame:
-    """Leave out what was fetched before the first day on which a due message may have been fetched.
+def fetch_days(raw: DataFrame) -> DataFrame:
+    """For each channel, ``month`` folder and ``day`` of fetching, the highest message id and the latest date."""
+    month = F.to_date(FETCH_MONTH) if FETCH_MONTH in raw.columns else calendar_month("fetched_at")
+    days = raw.groupBy("channel_id", month.alias("month"), F.expr("date(fetched_at) AS day"))
+    return days.agg(*exprs("max(id) AS last_id", "max(message_date) AS last_date"))
+
+
+def without_settled_history(raw: DataFrame, points: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Leave out the days on which neither a due message nor a later version of one can have been fetched.
+
+    The other days become filters that Parquet checks against its statistics, and where messages are laid
+    out by ``FETCH_MONTH``, the files of settled months are not even opened. Channels that were never read
+    have days of their own, so their old messages do not make those of all others be read.
 
-    That day comes from an aggregate over four narrow columns, and becomes a filter that Parquet
-    checks against its statistics. A daily run thus reads whole rows of recent files only. Dropping
-    older fetches never changes which version of a message is the latest. Channels that were never
-    read have a day of their own, so their old messages do not hold the others' day back.
+    Args:
+        days: The ``fetch_days`` above the cursors, or more. By default they are taken from ``raw``.
     """
-    if is_small(raw):
-        return raw
-    days = prune_to_keys(raw, "channel_id", points).groupBy("channel_id", F.expr("date(fetched_at) AS day"))
-    first_day, first_day_of_new = (
-        days.agg(*exprs("max(id) AS last_id", "max(message_date) AS last_date"))
-        .join(points, "channel_id")
-        .where("last_id > cursor_id AND last_date >= resume_at")
-        .selectExpr("min(day) FILTER (WHERE cursor_id > 0)", "min(day) FILTER (WHERE cursor_id <= 0)")
-        .first()
-    )
-    is_recent = f"fetched_at >= TIMESTAMP '{first_day}'" if first_day else "false"
-    if not first_day_of_new or (first_day and first_day <= first_day_of_new):
-        return raw.where(is_recent)
-    older = raw.where(f"fetched_at >= TIMESTAMP '{first_day_of_new}' AND NOT ({is_recent})")
-    return raw.where(is_recent).union(prune_to_keys(older, "channel_id", points.where("cursor_id <= 0")))
+    days = fetch_days(prune_to_keys(raw, "channel_id", points)) if days is None else days
+    unread = days.join(points, "channel_id").where("last_id > cursor_id")
+    first_due = "min(if(last_date >= resume_at, day, NULL)) OVER (PARTITION BY channel_id)"
+    needed = unread.selectExpr("*", f"{first_due} AS first_due").where("day >= first_due")
+    found = needed.selectExpr("cursor_id > 0 AS was_read", "month", "unix_date(day) AS day").distinct().collect()
+
+    def covering(rows: list[Row]) -> Column:
+        in_folders = F.col(FETCH_MONTH).cast("date").isin({row.month for row in rows})
+        in_time = F.expr(on_days("fetched_at", {row.day for row in rows}))
+        return in_time & in_folders if FETCH_MONTH in raw.columns else in_time
+
+    of_read, of_new = ([row for row in found if row.was_read == was_read] for was_read in (True, False))
+    if not of_new:
+        return raw.where(covering(of_read))
+    older = raw.where(covering(of_new) & ~covering(of_read))
+    return raw.where(covering(of_read)).union(prune_to_keys(older, "channel_id", points.where("cursor_id <= 0")))
 
 
 def _query_id(as_of: datetime) -> Column:
@@ -104,7 +117,7 @@ def month_bins(points: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def monthly_queries(points: DataFrame, due: DataFrame, as_of: datetime, owner: str) -> DataFrame:
-    """One query per channel and month, starting from the last message id read before it."""
+    """One query per channel and month, from the last message id read before it to the ``saved_cursor`` after it."""
     found = due.groupBy("channel_id", "bin_nr").agg(
         *exprs("count(*) AS nr_messages", "max(id) AS last_id")
     )
@@ -114,26 +127,24 @@ def monthly_queries(points: DataFrame, due: DataFrame, as_of: datetime, owner: s
         month_bins(points, as_of).join(found, ["channel_id", "bin_nr"], "left"),
         nr_messages="coalesce(nr_messages, 0)",
         message_offset_id=f"greatest(cursor_id, {read_before})",
+        saved_cursor=f"greatest(cursor_id, {read_before}, last_id)",
         query_id=_query_id(as_of),
         query_date=instant(as_of),
         data_owner=F.lit(owner),
     ).drop("resume_at", "cursor_id", "last_id")
 
 
-def advance_cursors(frontier: DataFrame, collected: DataFrame, as_of: datetime) -> DataFrame:
-    """Record that channels were collected up to ``as_of``. Neither cursor ever moves back.
+def advance_cursors(frontier: DataFrame, collected: DataFrame) -> DataFrame:
+    """Record how far channels were collected. Neither cursor ever moves back.
 
     Args:
-        collected: One row per channel: ``id`` and the greatest message id read, ``last_id``.
+        collected: One row per channel: ``id``, the greatest message id read, ``last_id``, and the time ``until``.
     """
-    progress = collected.selectExpr("id", "last_id", "true AS is_collected")
     return with_exprs(
-        frontier.join(progress, "id", "left"),
-        last_queried_message_id="""if(is_collected,
-            greatest(coalesce(last_queried_message_id, 0), last_id), last_queried_message_id)""",
-        messages_last_queried_at=f"""if(is_collected,
-            greatest(messages_last_queried_at, {instant(as_of)}), messages_last_queried_at)""",
-    ).drop("last_id", "is_collected")
+        frontier.join(collected.select("id", "last_id", "until"), "id", "left"),
+        last_queried_message_id="greatest(nvl(last_queried_message_id, nvl2(until, 0, NULL)), last_id)",
+        messages_last_queried_at="greatest(messages_last_queried_at, until)",
+    ).drop("last_id", "until")
 
 
 def missed_messages(raw: DataFrame, frontier: DataFrame) -> DataFrame:

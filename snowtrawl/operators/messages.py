@@ -15,6 +15,7 @@ MESSAGE_KEY = ("channel_id", "id")
 MESSAGE_HEADER = (*MESSAGE_KEY, "fetched_at", "message_date", "is_service")
 
 CONTENT_TYPES = ("photo", "video", "webpage", "document", "voice", "gif", "music")
+CONTENT_KIND = "if(is_service, NULL, media.kind)"
 
 TOTAL_REACTIONS = "coalesce(aggregate(reactions.total, 0L, (sum, each) -> sum + nvl(each, 0)), 0)"
 
@@ -105,7 +106,7 @@ def web_pages(sightings: DataFrame) -> DataFrame:
 
 def content_type_counts(raw: DataFrame, types: Sequence[str] = CONTENT_TYPES) -> DataFrame:
     """Each channel's number of messages, and of ordinary messages of each content type."""
-    messages = latest_messages(raw, "if(is_service, NULL, media.kind) AS kind")
+    messages = latest_messages(raw, f"{CONTENT_KIND} AS kind")
     return messages.groupBy("channel_id").agg(
         F.expr("count(*) AS message_count"),
         *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in types),
