@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snowtrawl.functions.text import LINK_HOST
 from snowtrawl.jobs.channel_profile import ATTEMPTS, ChannelProfiler
+from snowtrawl.jobs.distances import settle_distances
 from snowtrawl.jobs.keyword_search import search_keywords
 from snowtrawl.jobs.message_collection import OUTCOMES, MessageCollector
 from snowtrawl.jobs.requery import schedule_requeries
@@ -28,7 +29,8 @@ def crawl(
     """Run the four jobs over shared state until no channel is waiting or can be collected.
 
     The next step is chosen from the stored state alone, so after a stop the same call carries on.
-    The loop ends because each channel is profiled and collected at most once per ``as_of``.
+    The loop ends because each channel is profiled and collected at most once per ``as_of``. Distances
+    are then settled, so that they and the priorities do not depend on the order of discovery.
     """
     search_keywords(workspace, owner, as_of)
     schedule_requeries(workspace, as_of)
@@ -40,7 +42,8 @@ def crawl(
         profiler.run_if_waiting(f"profile-{number}")
         # Profiling has left nothing waiting, so only collection can still find channels.
         if not collector.run_if_due(f"collect-{number}"):
-            return
+            break
+    settle_distances(workspace, priority)
 
 
 def crawl_status(workspace: Workspace) -> DataFrame:
