@@ -88,17 +88,20 @@ STREAM_FRONTIER_UPDATES_SQL = f"""
 WITH {sql.RECORDS}, {sql.FETCHES},
 announced AS (
     SELECT {sql.field("id", "BIGINT")} AS id, max(record_ts) AS last_event,
-           min(coalesce({sql.field("distance_from_core", "INT")}, 0)) AS distance
+           min(coalesce({sql.field("distance_from_core", "INT")}, 0)) AS distance,
+           min({sql.field("access_hash", "BIGINT")}) AS event_hash
     FROM records WHERE topic = 'chans_to_query' AND id IS NOT NULL GROUP BY 1),
 offers AS (
-    SELECT r.id, count(DISTINCT channel_id) AS nr_sources, min(distance + 1) AS offered
+    SELECT r.id, count(DISTINCT channel_id) AS nr_sources, min(distance + 1) AS offered,
+           min(r.access_hash) AS listed_hash
     FROM last_recommendations r JOIN announced a ON a.id = channel_id GROUP BY 1)
 SELECT id, c.id IS NULL AS is_new, greatest(channel_last_queried_at, last_event) AS channel_last_queried_at,
        if(s.channel_id IS NULL, nr_messages, message_count) AS nr_messages,
        (coalesce(nr_recommending_channels, 0) + coalesce(nr_sources, 0))::INT AS nr_recommending_channels,
        least(distance_from_core, distance, offered) AS distance_from_core
 FROM channels_to_query c FULL JOIN announced a USING (id) FULL JOIN offers USING (id)
-LEFT JOIN last_snapshots s ON s.channel_id = a.id"""
+LEFT JOIN last_snapshots s ON s.channel_id = a.id
+WHERE coalesce(c.id, event_hash, listed_hash) IS NOT NULL"""
 
 
 def stream_profile_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import IMAGES_TOPIC, LABELS_TOPIC, UNIFIED_TOPIC, as_records
 from snowtrawl.sources.workspace import Workspace
+from snowtrawl.streaming.fetches import first_fetches
 from snowtrawl.streaming.job import StreamJob
 from snowtrawl.tables import COMMENTS, KEYWORDS, OUTBOX, PAIRED_COMMENTS, VIDEOS
 
@@ -37,10 +38,10 @@ def route(workspace: Workspace, fetched: DataFrame) -> StreamJob:
 
     def write(run: Run, batch: DataFrame) -> None:
         keywords = workspace.landed.read(KEYWORDS)
-        flagged = comments.flag_comments(run.scratch.keep(batch), keywords, VERSION_KEY)
+        flagged = comments.flag_comments(first_fetches(run, batch, VERSION_KEY, "route"), keywords, VERSION_KEY)
         run.append(ROUTED, comments.route_comments(flagged))
 
-    return StreamJob("route-comments", workspace.store, fetched.dropDuplicates([*VERSION_KEY]), write)
+    return StreamJob("route-comments", workspace.store, fetched, write)
 
 
 def label(workspace: Workspace, fetched: DataFrame) -> StreamJob:
@@ -49,21 +50,21 @@ def label(workspace: Workspace, fetched: DataFrame) -> StreamJob:
 
     def write(run: Run, batch: DataFrame) -> None:
         keywords = workspace.landed.read(KEYWORDS)
-        flagged = comments.flag_comments(run.scratch.keep(batch), keywords, VERSION_KEY)
+        flagged = comments.flag_comments(first_fetches(run, batch, VERSION_KEY, "label"), keywords, VERSION_KEY)
         routed = run.scratch.keep(flagged.where("has_keyword OR is_liked"))
         labels = model.label(routed.select(*VERSION_KEY, "text"))
         run.append(LABELLED, routed.join(labels, [*VERSION_KEY]))
         halves = comments.with_uuid(run.written(LABELLED)).withColumnRenamed("comment_date", "date")
         run.append(OUTBOX, as_records(halves.drop("hate_label"), LABELS_TOPIC))
 
-    return StreamJob("label-comments", workspace.store, fetched.dropDuplicates([*VERSION_KEY]), write)
+    return StreamJob("label-comments", workspace.store, fetched, write)
 
 
 def illustrate(workspace: Workspace, fetched: DataFrame) -> StreamJob:
     """Store a video's thumbnail when its first comment arrives, and publish each comment's image half."""
 
     def write(run: Run, batch: DataFrame) -> None:
-        arrived, known = run.scratch.keep(batch), run.store.read(IMAGES)
+        arrived, known = first_fetches(run, batch, VERSION_KEY, "illustrate"), run.store.read(IMAGES)
         thumbnails = comments.commented_thumbnails(workspace.landed.read(VIDEOS), arrived)
         run.append(STREAMED_THUMBNAILS, thumbnails.join(known, "video_id", "left_anti"))
         run.append(IMAGES, comments.image_details(run.written(STREAMED_THUMBNAILS)))
@@ -71,8 +72,7 @@ def illustrate(workspace: Workspace, fetched: DataFrame) -> StreamJob:
         halves = comments.with_uuid(attached.where("has_image").drop("has_image"))
         run.append(OUTBOX, as_records(halves, IMAGES_TOPIC))
 
-    distinct = fetched.select(*VERSION_KEY, "video_id").dropDuplicates([*VERSION_KEY])
-    return StreamJob("illustrate-comments", workspace.store, distinct, write)
+    return StreamJob("illustrate-comments", workspace.store, fetched.select(*VERSION_KEY, "video_id"), write)
 
 
 def unify(

@@ -17,7 +17,9 @@ from snowtrawl.operators.frontier import admit_announced, apply_offers, rescore
 from snowtrawl.operators.records import announcements, read_events
 from snowtrawl.operators.snapshots import OWN_CHAT, fetches_of, latest_snapshots
 from snowtrawl.operators.work_list import with_linked_chats
+from snowtrawl.plans.pruning import rows_of
 from snowtrawl.plans.skew import skew_join
+from snowtrawl.plans.versions import overlay
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import DISCOVERY_TOPIC, on_topics
@@ -44,6 +46,9 @@ STREAMED_PROFILES = Table(
     },
 )
 
+# Frontier rows of channels that cannot be fetched yet. One that has an access hash here has been let in.
+AWAITING_HASH = Table("channels_awaiting_hash", FRONTIER.columns, key=FRONTIER.key)
+
 
 def profile_channels(writer: ProfileWriter, records: DataFrame) -> StreamJob:
     """Profile the channel of every event and its linked chats in full, as the profiling job does.
@@ -90,6 +95,9 @@ def frontier_updates(
     Unlike ``profile_channels`` it writes no metadata, and so needs no pseudonym key. Every update is a
     minimum, a maximum or a count of distinct pairs, so redelivery, order and batch boundaries do not
     affect the result. Without a saved language model, the first batch learns one from all labels.
+
+    An unknown channel enters the frontier once an event or a recommendation gives its access hash. Until
+    then its row is kept current in ``channels_awaiting_hash``.
     """
 
     def write(run: Run, batch: DataFrame) -> None:
@@ -97,18 +105,38 @@ def frontier_updates(
         quarantine(run, events)
         announced = run.scratch.keep(_with_snapshots(events, fetches))
         sources = announced.selectExpr("id", "event.distance AS distance_from_core", "recommended")
-        offers = recommendation_offers(run, sources, require_hash=False)
+        offers = run.scratch.keep(recommendation_offers(run, sources, require_hash=False))
 
         model = LanguageModel.saved_or_trained(run, fetches, before=datetime.max)
         languages = model.detect(announced.where("own IS NOT NULL").select("id", "text")).toDF("id", "detected")
         described = announced.drop("recommended", "text").join(languages, "id", "left")
-        profiled = _apply_events(admit_announced(touched_channels(workspace, announced, offers), described, owner))
+        profiled = _apply_events(admit_announced(_stored_or_awaited(workspace, announced, offers), described, owner))
         offered = apply_offers(profiled, offers, owner, priority, require_hash=False)
-        write_frontier(run, workspace, rescore(offered, "own IS NOT NULL", priority))
+        _let_in(run, workspace, rescore(offered, "own IS NOT NULL", priority))
 
     return StreamJob("frontier", workspace.store, read_events(records), write)
 
 
+def _stored_or_awaited(workspace: Workspace, announced: DataFrame, offers: DataFrame) -> DataFrame:
+    stored = touched_channels(workspace, announced, offers)
+    awaited = rows_of(workspace.store.read(AWAITING_HASH), "id", announced.select("id").union(offers.select("id")))
+    return overlay(awaited.selectExpr("*", "false AS is_stored"), stored.selectExpr("*", "true AS is_stored"), ["id"])
+
+
+def _let_in(run: Run, workspace: Workspace, channels: DataFrame) -> None:
+    """Write the channels that are stored or have a hash. Those that no event has let in are announced."""
+    is_awaited = "coalesce(NOT is_stored, access_hash IS NULL)"
+    channels, found = run.scratch.measure(channels, f"count_if({is_awaited}) AS nr_awaited")
+    if found["nr_awaited"]:
+        run.upsert(AWAITING_HASH, channels.where(is_awaited))
+    admitted = with_exprs(
+        channels.where("is_stored OR access_hash IS NOT NULL"),
+        access_hash="coalesce(access_hash, own.access_hash)",
+        is_new="is_stored IS NOT TRUE AND event.access_hash IS NULL",
+    )
+    write_frontier(run, workspace, admitted)
+
+
 def _with_snapshots(events: DataFrame, fetches: DataFrame) -> DataFrame:
     announced = announcements(events)
     snapshots = latest_snapshots(
@@ -123,7 +151,6 @@ def _apply_events(channels: DataFrame) -> DataFrame:
         channel_last_queried_at="greatest(channel_last_queried_at, event.announced_at)",
         distance_from_core="least(distance_from_core, event.distance)",
         nr_messages="nvl2(fetched_at, message_count, nr_messages)",
-        access_hash="coalesce(access_hash, own.access_hash)",
         username="nvl2(own, own.username, username)",
         created_at="nvl2(own, own.created_at, created_at)",
         nr_participants="nvl2(own, own.participants_count, nr_participants)",

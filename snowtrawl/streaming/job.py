@@ -17,7 +17,7 @@ from snowtrawl.sources.table import Table
 COMMIT_INTERVAL_SECONDS = 300
 BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
-# Repeats may come arbitrarily late, so keys are remembered for good. That state outgrows the heap.
+# What a stream holds while it waits for a lagging one may outgrow the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

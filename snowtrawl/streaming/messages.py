@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs, union_all, with_exprs
+from snowtrawl.functions.intervals import INTERVALS, as_intervals, members_of
 from snowtrawl.functions.text import LINK_HOST
 from snowtrawl.jobs.message_collection import write_messages
 from snowtrawl.operators import privacy
@@ -19,6 +20,7 @@ from snowtrawl.sources.table import Table
 from snowtrawl.sources.topics import DISCOVERY_TOPIC, as_records
 from snowtrawl.sources.vault import Vault
 from snowtrawl.sources.workspace import Workspace
+from snowtrawl.streaming.fetches import first_fetches
 from snowtrawl.streaming.job import StreamJob
 from snowtrawl.tables import CLEAR_MESSAGE_TABLES, DIRECTORY, EDGE_STATISTICS, FRONTIER, OUTBOX, MessageTables
 
@@ -27,6 +29,13 @@ LIVE_EDGES = Table(
     {"linking_channel_id": "bigint", "kind": "string", "target": "string", **EDGE_STATISTICS},
     key=("linking_channel_id", "kind", "target"),
 )
+# The ids of the messages that an edge has counted, as intervals within each block of 4,096 ids.
+COUNTED_IDS = Table(
+    "live_edge_messages",
+    {"linking_channel_id": "bigint", "kind": "string", "target": "string", "block": "bigint", "ids": INTERVALS},
+    key=(*LIVE_EDGES.key, "block"),
+)
+_BLOCK_BITS = 12
 FIRST_SEEN = Table(
     "first_seen_channels",
     {
@@ -50,31 +59,35 @@ def link_stats(store: Store, messages: DataFrame, link_host: str = LINK_HOST) ->
     """Keep forward and link edges current in ``live_edges``.
 
     A message counts once per edge however often it is fetched, and an edit can add an edge but
-    not remove one.
+    not remove one. A batch is reduced to one row per edge and block of ids before any shuffle, so neither
+    copies nor a busy edge crowd a task. Only the state of the batch's own channels and blocks is used.
     """
     shown = (
         message_targets(messages.where("NOT is_service"), link_host)
         .selectExpr("channel_id AS linking_channel_id", "id", "message_date", _SHOWN_EDGES)
         .where("target IS NOT NULL")
     )
-    # Only first sightings are counted, but a message that comes again may bring another date.
-    counted = shown.dropDuplicates([*LIVE_EDGES.key, "id"])
-    edges = (
-        union_all(counted, shown.drop("id"))
-        .groupBy(*LIVE_EDGES.key)
-        .agg(
-            *exprs(
-                "count(id) AS nr_messages",
-                "min(message_date) AS first_message_date",
-                "max(message_date) AS last_message_date",
-            )
-        )
-    )
+    edge = list(LIVE_EDGES.key)
 
-    def write(run: Run, changed: DataFrame) -> None:
-        run.upsert(LIVE_EDGES, changed)
+    def write(run: Run, batch: DataFrame) -> None:
+        blocks = batch.groupBy(*edge, F.expr(f"shiftright(id, {_BLOCK_BITS}) AS block")).agg(
+            F.expr(f"collect_set(int(id & {2**_BLOCK_BITS - 1})) AS arrived"),
+            *exprs("min(message_date) AS first_message_date", "max(message_date) AS last_message_date"),
+        )
+        blocks = run.scratch.keep(blocks)
+        channels = blocks.select("linking_channel_id").distinct()
+        counted, edges = (prune_to_keys(store.read(each), edge[0], channels) for each in (COUNTED_IDS, LIVE_EDGES))
+        merged = with_exprs(blocks.join(counted, list(COUNTED_IDS.key), "left"), known=members_of("ids"))
+        merged = with_exprs(
+            merged, ids=as_intervals("array_union(known, arrived)"), nr_messages="size(array_except(arrived, known))"
+        )
+        run.upsert(COUNTED_IDS, merged.where("nr_messages > 0"))
+        # A message that comes again is not counted, but it may bring another date.
+        parts = edges.join(blocks, edge, "left_semi").unionByName(merged.select(*LIVE_EDGES.columns))
+        totals = (F.expr(f"{how}({name}) AS {name}") for how, name in zip(("sum", "min", "max"), EDGE_STATISTICS))
+        run.upsert(LIVE_EDGES, parts.groupBy(*edge).agg(*totals))
 
-    return StreamJob("link-stats", store, edges, write, "update")
+    return StreamJob("link-stats", store, shown, write)
 
 
 def first_seen_channels(workspace: Workspace, messages: DataFrame, owner: str) -> StreamJob:
@@ -117,7 +130,7 @@ def fan_out(workspace: Workspace, messages: DataFrame, vault: Vault | None = Non
     """
 
     def write(run: Run, batch: DataFrame) -> None:
-        arrived = run.scratch.keep(batch)
+        arrived = first_fetches(run, batch, [*MESSAGE_KEY, "fetched_at"], "fan-out")
         if vault is None:
             write_messages(run, arrived, CLEAR_MESSAGE_TABLES)
         else:
@@ -126,8 +139,7 @@ def fan_out(workspace: Workspace, messages: DataFrame, vault: Vault | None = Non
         last_read = arrived.groupBy("channel_id").agg(F.expr("max(id) AS last_id"))
         run.upsert(CURSORS, _advanced_cursors(workspace, last_read))
 
-    distinct = messages.dropDuplicates([*MESSAGE_KEY, "fetched_at"])
-    return StreamJob("fan-out", workspace.store, distinct, write)
+    return StreamJob("fan-out", workspace.store, messages, write)
 
 
 def _advanced_cursors(workspace: Workspace, last_read: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from functools import partial
 from pathlib import Path
 
@@ -10,8 +11,10 @@ import pytest
 from snowtrawl.jobs.comment_flow import unify_records
 from snowtrawl.jobs.training import train_hate_speech
 from snowtrawl.plans.skew import input_bytes
+from snowtrawl.sources import store as stores
 from snowtrawl.streaming import comments, messages, records, replay
-from snowtrawl.streaming.frontier import frontier_updates
+from snowtrawl.streaming.fetches import first_fetches
+from snowtrawl.streaming.frontier import AWAITING_HASH, frontier_updates
 from snowtrawl.streaming.job import StreamJob, file_stream
 from snowtrawl.streaming.offsets import SEEN_OFFSETS, first_deliveries
 from snowtrawl.tables import (
@@ -31,8 +34,10 @@ from tests.support import (
     at,
     channel,
     comment,
+    count_jobs,
     fetch,
     frame,
+    largest_shuffle_read,
     masked,
     message,
     peer,
@@ -62,6 +67,56 @@ def test_a_batch_that_spark_repeats_is_not_written_again_but_still_counts(store,
     assert edges == [("2", 2, at("2024-01-01")), ("added", 1, at("2024-06-01"))]
 
 
+def test_edges_remember_their_messages_as_a_few_rows_of_intervals(store, feed):
+    ids = [*range(-5, 9000), *range(9000, 10_000, 2), 2**40]
+    random.Random(0).shuffle(ids)
+    stream = feed(MESSAGES, partial(messages.link_stats, store))
+    for arriving in (ids[:6000], ids[3000:]):
+        stream.deliver(*(message(1, id, origin=2) for id in arriving))
+    assert values(store.read(messages.LIVE_EDGES), "nr_messages") == [len(ids)]
+    state = tuples(store.read(messages.COUNTED_IDS), "block", "size(ids)")
+    assert state == [(-1, 1), (0, 1), (1, 1), (2, 500), (2**28, 1)]
+
+
+def test_a_batch_of_which_a_third_is_one_row_crowds_no_task(spark, store, scratch):
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    details = "id DIV 3 AS channel_id", "timestamp_seconds(id) AS fetched_at", "false AS is_service"
+    batch = scratch.keep(MESSAGES.conform(rows.selectExpr("id", *details, "'msg.example/name' AS text")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with count_jobs(spark) as jobs, store.begin("batch") as run:
+            assert first_fetches(run, batch, ["channel_id", "id", "fetched_at"], "test").count() == 20_001
+            edges = messages.link_stats(store, batch)
+            edges.write_batch(run, edges.rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert 2000 < largest_shuffle_read(spark, jobs) < 3000
+
+
+def test_repeated_fetches_are_dropped_across_days_and_rewrites_of_their_ledger(spark, store, monkeypatch):
+    def deliver(*days: int) -> list[str]:
+        batch = frame(spark, COMMENTS, [comment(str(day), None, f"2024-06-{day:02}") for day in days])
+        with store.begin("batch") as run:
+            return values(first_fetches(run, batch, ["comment_id", "fetched_at"], "test"), "comment_id")
+
+    monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", 2)
+    delivered = [deliver(*days) for days in ((1, 1, 5), (), (9, 5), (1, 2, 5, 9))]
+    assert delivered == [["1", "5"], [], ["9"], ["2"]]
+
+
+def test_a_channel_without_a_hash_waits_with_its_figures_until_one_arrives(workspace_with, feed):
+    workspace = workspace_with(channel_fetches=[fetch(1, recommended=[{"id": 3}]), fetch(2, recommends=(3,))])
+    stream = feed(RECORDS, partial(frontier_updates, workspace, owner="me"))
+    stream.deliver(record("chans_to_query", 1, {"id": 1}))
+    assert workspace.state(FRONTIER).isEmpty() and values(workspace.store.read(AWAITING_HASH), "id") == [1, 3]
+
+    stream.deliver(record("chans_to_query", 2, {"id": 2, "access_hash": 20, "distance_from_core": 5}))
+    columns = ("id", "access_hash", "nr_recommending_channels", "distance_from_core")
+    assert tuples(workspace.state(FRONTIER), *columns) == [(2, 20, 0, 5), (3, 30, 2, 1)]
+    assert values(workspace.store.read(AWAITING_HASH).where("access_hash IS NULL"), "id") == [1]
+    assert [event["id"] for event in published(workspace.store, "chans_to_query")] == [3]
+
+
 def test_a_channel_is_announced_on_its_first_sighting_only(workspace_with, feed):
     workspace = workspace_with(
         channels_to_query=[channel(1, distance_from_core=2), channel(2)],
@@ -94,7 +149,7 @@ def test_repeated_events_shorten_distances_but_do_not_count_again(workspace_with
     workspace = workspace_with(channel_fetches=[fetch(1, recommends=(2,), message_count=8)])
     stream = feed(RECORDS, partial(frontier_updates, workspace, owner="me"))
     unusable = record("chans_to_query", 1, {"id": "text"})
-    stream.deliver(unusable, record("chans_to_query", 2, {"id": 1, "distance_from_core": 4}))
+    stream.deliver(unusable, record("chans_to_query", 2, {"id": 1, "access_hash": 10, "distance_from_core": 4}))
     stream.deliver(unusable, record("chans_to_query", 3, {"id": 1, "distance_from_core": 1}, "2024-03-01"))
 
     columns = ("id", "channel_last_queried_at", "nr_messages", "nr_recommending_channels", "distance_from_core")
