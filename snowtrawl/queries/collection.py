@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowtrawl.jobs.backfill import Backfill
 from snowtrawl.jobs.message_collection import MessageCollector
+from snowtrawl.jobs.monthly_collection import MonthlyCollection
 from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.operators import edges, incremental, scheduling
 from snowtrawl.plans.scratch import scratch_path
@@ -15,6 +16,7 @@ from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.inputs import current_targets, example_vault
 from snowtrawl.queries.settings import AS_OF, OWNER
 from snowtrawl.sources.landed import Landed
+from snowtrawl.sources.store import Run
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import FRONTIER, MESSAGES, QUERY_LOG, QUEUE
 
@@ -178,3 +180,35 @@ SELECT channel_id, count(*) AS nr_written, max(id) AS last_queried_message_id,
        count(DISTINCT fwd_from.channel_id) FILTER (NOT is_service) AS nr_edges,
        count(fwd_from.channel_id) FILTER (NOT is_service) AS nr_forwards
 FROM due GROUP BY channel_id"""
+
+
+def monthly_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: collect with a commit per month, fail in the fourth, resume, and return every month.
+
+    The second attempt starts from the stored state alone, and catches up on the remaining months in one commit.
+    """
+    store_root, vault = scratch_path(spark, "store"), example_vault(spark)
+    first, second = (MessageCollector(Workspace(spark, data_dir, store_root), vault, OWNER, AS_OF) for _ in range(2))
+
+    def fail_in_fourth_month(run: Run, months: range) -> None:
+        if 3 in months:
+            raise InterruptedError("stopped with the month partly written")
+
+    with suppress(InterruptedError):
+        MonthlyCollection(first, before_commit=fail_in_fourth_month).run()
+    resumed = MonthlyCollection(second)
+    resumed.run(months_per_step=None)
+    return resumed.summary()
+
+
+MONTHLY_COLLECTION_JOB_SQL = f"""
+WITH {sql.COLLECTED},
+months AS (
+    SELECT id, cursor_id, n::INT AS bin_nr, start + to_months(n::INT) AS since, start + to_months(n::INT + 1) AS until
+    FROM (SELECT *, unnest(range(date_diff('month', start, {sql.NOW}) + 2)) AS n FROM chosen WHERE is_readable)
+    WHERE since < {sql.NOW})
+SELECT b.id AS channel_id, bin_nr, if(bin_nr < 3, 1, 2) AS attempt, count(m.id) AS nr_messages,
+       greatest(coalesce(cursor_id, 0), max(max(m.id)) OVER (PARTITION BY b.id ORDER BY bin_nr)) AS saved_cursor,
+       min({sql.hmac("from_id")}) AS min_sender
+FROM months b LEFT JOIN collected m ON m.channel_id = b.id AND message_date >= since AND message_date < until
+GROUP BY b.id, bin_nr, cursor_id"""

@@ -10,11 +10,14 @@ from snowtrawl import tables
 from snowtrawl.jobs.backfill import HISTORY, Backfill
 from snowtrawl.jobs.crawl_cycle import crawl, crawl_status
 from snowtrawl.jobs.message_collection import MessageCollector
+from snowtrawl.jobs.monthly_collection import MonthlyCollection
 from snowtrawl.jobs.publishing import land_collected
 from snowtrawl.jobs.requery import schedule_requeries
 from snowtrawl.lake.tables import Lake
 from snowtrawl.operators import incremental, scheduling
 from snowtrawl.operators.messages import message_records
+from snowtrawl.sources.store import ConcurrentRunError
+from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import FRONTIER, MESSAGE_TABLES, MESSAGES, QUEUE
 from tests.support import (
     NOW,
@@ -66,12 +69,12 @@ def test_monthly_queries_carry_the_offset_across_empty_months(spark):
     assert tuples(due, "id", "query_id") == [(1, query_ids[0]), (2, query_ids[0]), (7, query_ids[2])]
 
 
-def test_fetches_before_the_first_due_one_are_not_read(spark, large_scale):
+def test_days_without_a_due_fetch_are_not_read(spark, large_scale):
     frontier = [channel(1, messages_last_queried_at=at("2024-06-01"), last_queried_message_id=2)]
     points = incremental.resume_points(frame(spark, FRONTIER, frontier))
     settled = [message(1, 1, "2024-06-02"), message(1, 3, "2024-05-01"), message(7, 9, "2024-06-02")]
     recent = [message(1, 4, "2024-07-01 12:00"), message(1, 2, "2024-08-01")]
-    assert values(incremental.without_settled_history(frame(spark, MESSAGES, settled + recent), points), "id") == [2, 4]
+    assert values(incremental.without_settled_history(frame(spark, MESSAGES, settled + recent), points), "id") == [4]
     assert incremental.without_settled_history(frame(spark, MESSAGES, settled), points).isEmpty()
 
 
@@ -195,6 +198,57 @@ def test_a_backfill_resumes_and_keeps_late_messages_with_low_ids(workspace_with)
         Backfill(workspace, at("2025-02-01")).run()
 
 
+@pytest.fixture
+def three_months(workspace_with):
+    """Channel 1 has three outstanding months with a late low id, 2 has one, 3 has none, and 4 is closed."""
+    cursors = {1: "2024-10-01", 2: "2024-12-15", 3: "2025-02-01", 4: "2024-10-01"}
+    page = {"webpage": {"id": 5, "url": "https://news.example/a"}}
+    return workspace_with(
+        channels_to_query=[channel(id, messages_last_queried_at=at(time)) for id, time in cursors.items()],
+        channels_to_requery=[{"id": id} for id in cursors],
+        peer_directory=[peer(1), peer(2), peer(3), peer(9, username="linked")],
+        raw_messages=[
+            message(1, 5, "2024-10-10", origin=9, from_id=77, text="msg.example/linked", media=page),
+            message(1, 2, "2024-11-10", origin=9, text="msg.example/linked", media=page),
+            message(1, 6, "2024-12-10", is_service=True, from_id=78),
+            message(2, 1, "2024-12-20", origin=9),
+        ],
+    )
+
+
+def test_a_monthly_collection_keeps_finished_months_and_ends_like_a_single_run(spark, three_months, vault, tmp_path):
+    monthly = MonthlyCollection(MessageCollector(three_months, vault, "me", NOW))
+    with stopped_before_commit("monthly-20250101T000000-month-1"):
+        monthly.run()
+    assert tuples(three_months.store.read(MESSAGE_TABLES.flat), "channel_id", "id") == [(1, 5), (2, 1)]
+    assert values(three_months.state(QUEUE), "id") == [1, 4]
+    cursors = tuples(three_months.state(FRONTIER), "id", "last_queried_message_id", "messages_last_queried_at")
+    assert cursors[:2] == [(1, 5, at("2024-11-01")), (2, 1, NOW)]
+
+    monthly.run()
+    finished = three_months.store.runs()
+    monthly.run()
+    assert three_months.store.runs() == finished
+    months = [(1, 0, 1, 1, 5, masked(77)), (1, 1, 2, 1, 5, None), (1, 2, 2, 1, 6, masked(78)), (2, 0, 1, 1, 1, None)]
+    assert tuples(monthly.summary()) == months
+
+    at_once = Workspace(spark, three_months.landed.root, str(tmp_path / "other"))
+    MessageCollector(at_once, vault, "me", NOW).run()
+    outputs = MESSAGE_TABLES.flat, tables.QUERY_LOG, tables.WEB_PAGES
+    for table in (FRONTIER, QUEUE, tables.FORWARD_EDGES, tables.URL_EDGES, *outputs):
+        assert tuples(three_months.state(table)) == tuples(at_once.state(table)), table.name
+    assert [event["id"] for event in published(three_months.store, "chans_to_query")] == [9]
+
+
+def test_a_stopped_monthly_collection_is_not_resumed_once_another_has_taken_over(three_months, vault):
+    collector = MessageCollector(three_months, vault, "me", NOW)
+    with stopped_before_commit("monthly-20250101T000000-month-0"):
+        MonthlyCollection(collector).run()
+    collector.run()
+    with pytest.raises(ConcurrentRunError, match="taken over"):
+        MonthlyCollection(collector).run()
+
+
 def test_the_crawl_snowballs_over_all_edge_kinds_and_survives_a_stop(workspace_with, vault):
     workspace = workspace_with(
         search_keywords=[{"keyword": "seed", "lang": "English"}],
