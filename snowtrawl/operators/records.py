@@ -70,12 +70,22 @@ def read_events(records: DataFrame) -> DataFrame:
 
 def announcements(events: DataFrame) -> DataFrame:
     """One row per announced ``id``, with its events summed up in the struct ``event``."""
+    # A broker's event without a distance stands for a core channel. The crawl's own events, which have no
+    # time, lack one only if their finder has none.
     summary = """struct(max(record_ts) AS announced_at,
-                        min(coalesce(distance_from_core, 0)) AS distance,
+                        min(coalesce(distance_from_core, nvl2(record_ts, 0, NULL))) AS distance,
                         min(access_hash) AS access_hash) AS event"""
     return events.where("reject_reason IS NULL").groupBy("id").agg(F.expr(summary))
 
 
+def announced_names(records: DataFrame) -> DataFrame:
+    """One row per lower-cased username of the events without any id, with their last time and least distance."""
+    nameless = _parse_events(records).where(F.col("username").isNotNull() & ~has_json_value("id"))
+    return nameless.groupBy(F.expr("lower(username) AS announced_name")).agg(
+        *exprs("max(record_ts) AS announced_at", "min(coalesce(distance_from_core, 0)) AS distance")
+    )
+
+
 Transform = Callable[[Column], Column]
 
 

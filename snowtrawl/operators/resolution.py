@@ -40,6 +40,19 @@ def username_index(frontier: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def look_up_names(names: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add to distinct lower-case ``announced_name`` values the ``id``, ``status`` and ``access_hash`` of their channel.
+
+    An open channel wins over a private one, and then the lowest id. Without either, all three are null.
+    """
+    channels = directory.where("peer_type = 'channel' AND status IN ('ok', 'private') AND username IS NOT NULL")
+    holders = channels.groupBy(F.expr("lower(username) AS announced_name")).agg(
+        F.expr("min(struct(status = 'private', id, status, access_hash)) AS holder")
+    )
+    details = holders.select("announced_name", "holder.id", "holder.status", "holder.access_hash")
+    return names.join(details, "announced_name", "left")
+
+
 def with_link_targets(edges: DataFrame, index: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Fill in ``linked_channel_id`` of edges with lower-case names; null if a name is unknown."""
     return skew_join(

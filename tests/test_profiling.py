@@ -10,8 +10,11 @@ import pytest
 from snowtrawl import tables
 from snowtrawl.jobs import archives
 from snowtrawl.jobs.channel_profile import ChannelProfiler
+from snowtrawl.jobs.name_profile import UNUSABLE_NAMES, NameProfiler
 from snowtrawl.jobs.profile_writer import ProfileWriter
+from snowtrawl.jobs.publishing import land_collected
 from snowtrawl.jobs.training import detect_languages
+from snowtrawl.lake.tables import Lake
 from snowtrawl.operators.snapshots import chat_queries
 from snowtrawl.outputs import query_store
 from snowtrawl.sources.workspace import Workspace
@@ -25,6 +28,7 @@ from tests.support import (
     frame,
     masked,
     message,
+    peer,
     published,
     record,
     stopped_before_commit,
@@ -134,12 +138,13 @@ def test_archived_snapshots_share_their_query_ids_with_the_log(spark, store, lan
     assert values(store.read(archives.FAILED_FETCHES), "channel_id") == [7]
 
 
-def test_a_snapshot_with_a_huge_member_list_counts_once_and_is_complete(workspace_with, landed, vault):
+@pytest.mark.parametrize("split", [False, True])
+def test_a_snapshot_with_a_huge_member_list_counts_once_and_is_complete(workspace_with, landed, vault, split):
     members = [{"channel_id": 1, "fetched_at": at("2024-06-01"), "user_id": 25_000 - nr} for nr in range(25_000)]
     other_owner = fetch(1, "2024-02-01", data_owner="other", chats=[{"id": 1, "access_hash": -5}])
     landed |= {"chat_members": members, "channel_fetches": [*landed["channel_fetches"], other_owner]}
     workspace = workspace_with(raw_messages=[message(1, 1, media={"kind": "gif"})] * 2, **landed)
-    ChannelProfiler(workspace, vault, "me", NOW, content_types=["gif", "music"]).run()
+    ChannelProfiler(workspace, vault, "me", NOW, content_types=["gif", "music"], split_member_lists=split).run()
 
     snapshots = query_store(workspace.store, "SELECT * FROM nested_channel_metadata WHERE channel_id = 1")
     details = tuples(snapshots, "nr_participants", "content_counts", "access_hashes")
@@ -147,6 +152,48 @@ def test_a_snapshot_with_a_huge_member_list_counts_once_and_is_complete(workspac
     people = query_store(workspace.store, "SELECT position, user_id FROM channel_participants")
     assert tuples(people) == [(position, masked(position + 1)) for position in range(25_000)]
 
+    in_row = [masked(user_id) for user_id in range(1, 10_001 if split else 25_001)]
+    assert values(snapshots, "participants.user_id") == [in_row]
+    if not split:
+        land_collected(workspace.store)
+        people = ("participants", "array<struct<user_id: string>>")
+        landed_lists = Lake(workspace.store).select("raw_channel_metadata", people=people)
+        assert values(landed_lists, "people.user_id") == [[], in_row]
+
+
+def test_channels_announced_by_name_are_resolved_and_profiled_once(workspace_with, landed, vault):
+    names = ["Real_Name", "real_name", "closed", "nobody", "silent"]
+    events = [*({"username": name, "id": None} for name in names), {"username": "ignored", "id": "1"}]
+    workspace = workspace_with(
+        topic_records=[record("chans_to_query", offset, each) for offset, each in enumerate(events)],
+        peer_directory=[
+            peer(0, username="real_name", status="private"),
+            peer(1, username="REAL_NAME"),
+            peer(7, username="closed", status="private"),
+            peer(8, username="silent"),
+            peer(9, username="nobody", peer_type="user"),
+        ],
+        channel_fetches=[*landed["channel_fetches"], fetch(7)],
+        chat_members=landed["chat_members"],
+    )
+    store, writer = workspace.store, ProfileWriter(workspace, vault, "me")
+    with stopped_before_commit("names"):
+        NameProfiler(writer, NOW).run()
+    assert tuples(NameProfiler(writer, NOW).run(), "announced_name", "id", "outcome", "is_new", "access_hash") == [
+        ("closed", 7, "private", False, None),
+        ("nobody", None, "unresolved", False, None),
+        ("real_name", 1, "profiled", True, 10),
+        ("silent", 8, "failed", False, None),
+    ]
+    assert NameProfiler(writer, at("2025-01-02")).run().isEmpty()
+
+    frontier = tuples(workspace.state(tables.FRONTIER), "id", "channel_last_queried_at", "language_code")
+    assert frontier == [(1, NOW, "FR"), (2, NOW, None), (3, None, None), (5, None, None)]
+    assert [event["id"] for event in published(store, "chans_to_query")] == [3, 5]
+    assert tuples(store.read(tables.FLAT_CHANNELS), "id", "is_private") == [(1, False), (2, False), (7, True)]
+    assert values(store.read(tables.QUERY_LOG), "channel_id") == [1, 2]
+    assert values(store.read(UNUSABLE_NAMES), "announced_name") == ["nobody", "silent"]
+
 
 def test_streams_give_the_language_and_priority_of_the_batch_job(spark, workspace_with, landed, vault, tmp_path):
     landed["channels_to_query"][0]["distance_from_core"] = 0
