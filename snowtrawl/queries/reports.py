@@ -9,7 +9,7 @@ from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.queries import sql_parts as sql
 from snowtrawl.queries.inputs import current_targets
 from snowtrawl.queries.settings import AS_OF
-from snowtrawl.reports import content, crawl, estimates, history, threads
+from snowtrawl.reports import content, coordination, crawl, estimates, history, threads
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import FORWARD_EDGES, FRONTIER, KEYWORDS, MESSAGES, QUEUE
@@ -166,6 +166,25 @@ SELECT channel_id, root_id, max(message_date) FILTER (steps = 0) AS started_at,
 FROM placed GROUP BY ALL HAVING nr_replies > 0"""
 
 
+def coordinated_page_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of channels that post the same web pages within a week without forwarding, and which one leads."""
+    return coordination.coordinated_sharing(Landed(spark, data_dir).read(MESSAGES))
+
+
+COORDINATED_PAGE_SHARING_SQL = f"""
+WITH {sql.MESSAGES},
+shares AS (
+    SELECT channel_id, media.webpage.id AS page_id, min(message_date) AS shared_at,
+           count(*) OVER (PARTITION BY channel_id) AS total
+    FROM ordinary WHERE fwd_from IS NULL AND page_id IS NOT NULL GROUP BY 1, 2)
+SELECT a.channel_id AS channel_a, b.channel_id AS channel_b, count(*) AS nr_pages,
+       count(*) FILTER (a.shared_at < b.shared_at) AS nr_a_first,
+       count(*) FILTER (b.shared_at < a.shared_at) AS nr_b_first, a.total AS nr_pages_a, b.total AS nr_pages_b
+FROM shares a JOIN shares b USING (page_id)
+WHERE a.channel_id < b.channel_id AND abs(epoch_us(a.shared_at) - epoch_us(b.shared_at)) <= 168 * 3600e6
+GROUP BY ALL"""
+
+
 def shared_web_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside web sites that channels share, and how widely."""
     return content.shared_sites(Landed(spark, data_dir).read(MESSAGES))

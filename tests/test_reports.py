@@ -1,6 +1,12 @@
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import combinations
+
 from snowtrawl.reports.content import shared_sites
+from snowtrawl.reports.coordination import coordinated_sharing
 from snowtrawl.reports.history import member_turnover
 from snowtrawl.reports.threads import reply_threads
 from snowtrawl.tables import FETCHES, MEMBERS, MESSAGES
@@ -32,3 +38,21 @@ def test_turnover_skips_hidden_lists_and_counts_empty_ones(spark):
     turnover = member_turnover(frame(spark, FETCHES, fetches), frame(spark, MEMBERS, members))
     found = tuples(turnover, "month(fetched_at)", "nr_members", "nr_joined", "nr_left")
     assert found == [(1, 2, None, None), (3, 3, 2, 1), (4, 0, 0, 3)]
+
+
+def test_a_page_that_goes_viral_gives_the_pairs_of_a_comparison_of_all_shares(spark, large_scale):
+    chance, start = random.Random(0), at("1969-12-31")
+    hours = {(page, id): chance.randrange(48) for page, size in enumerate((120, 9, 9)) for id in range(size)}
+    rows = [
+        message(id, page, message_date=start + timedelta(hours=hour), media={"webpage": {"id": page}})
+        for (page, id), hour in hours.items()
+    ]
+    leads, totals = defaultdict(list), Counter(id for _, id in hours)
+    for (page, a), (other, b) in combinations(sorted(hours), 2):
+        if page == other and abs(lead := hours[page, b] - hours[page, a]) <= 5:
+            leads[a, b].append(lead)
+    expected = [
+        (a, b, len(each), sum(lead > 0 for lead in each), sum(lead < 0 for lead in each), totals[a], totals[b])
+        for (a, b), each in sorted(leads.items())
+    ]
+    assert tuples(coordinated_sharing(frame(spark, MESSAGES, rows * 2), timedelta(hours=5), tile_rows=4)) == expected
