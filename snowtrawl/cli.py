@@ -22,13 +22,18 @@ from snowtrawl.jobs.backfill import Backfill
 from snowtrawl.jobs.channel_profile import ChannelProfiler
 from snowtrawl.jobs.compaction import TARGET_FILE_BYTES
 from snowtrawl.jobs.discovery_loop import discover_by_recommendation
+from snowtrawl.jobs.distances import settle_distances
 from snowtrawl.jobs.graph_updates import rescore_frontier
 from snowtrawl.jobs.keyword_search import search_keywords
+from snowtrawl.jobs.message_backlog import land_by_fetch_month
 from snowtrawl.jobs.message_collection import MessageCollector
+from snowtrawl.jobs.monthly_collection import MonthlyCollection
+from snowtrawl.jobs.name_profile import NameProfiler
 from snowtrawl.jobs.profile_writer import ProfileWriter
 from snowtrawl.jobs.publishing import land_collected, publish_collected
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.jobs.requery import schedule_requeries
+from snowtrawl.lake.rewriting import rewrite_lake
 from snowtrawl.outputs import compact_by_name, query_store
 from snowtrawl.queries.catalog import all_queries, describe_queries
 from snowtrawl.session import build_session
@@ -70,10 +75,13 @@ OPTIONS = {
     "nr_videos": {"type": int, "default": 50, "help": "how many videos to take (default: %(default)s)"},
     "table": {"required": True, "help": "a lake table, or a table that a job has written"},
     "target_bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size (default: %(default)s)"},
+    "cluster_by": {"nargs": "*", "default": [], "help": "dotted paths to order rows by, where a table has them"},
     "statement": {"required": True, "help": "SQL text; table names with a hyphen go in backticks"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
     "url": {"required": True, "help": f"JDBC URL; any password is read from ${PASSWORD_VARIABLE}"},
     "into": {"required": True, "help": "folder of landed tables that does not hold these tables yet"},
+    "fetched": {"required": True, "help": "Parquet files of newly fetched messages"},
+    "destination": {"required": True, "help": "folder of landed tables whose messages, if any, are laid out by month"},
     "servers": {"required": True, "help": "Kafka bootstrap servers"},
     "inbox": {"required": True, "help": "folder in which Parquet files of new rows arrive"},
     "source": {"required": True, "help": "kafka://HOST:PORT, or a folder in which topic records arrive"},
@@ -109,6 +117,13 @@ def profile(spark: SparkSession, landed: str, store: str, vault: str, owner: str
     profiler.run().groupBy("outcome").count().show()
 
 
+@command
+def profile_names(spark: SparkSession, landed: str, store: str, vault: str, owner: str, as_of: datetime) -> None:
+    """Look up and profile the channels that were announced by username only."""
+    writer = ProfileWriter(Workspace(spark, landed, store), _open_vault(spark, vault), owner)
+    NameProfiler(writer, as_of).run().groupBy("outcome").count().show()
+
+
 @command
 def schedule(spark: SparkSession, landed: str, store: str, as_of: datetime) -> None:
     """Queue the channels whose messages were last collected more than a day ago."""
@@ -132,6 +147,28 @@ def collect(
     collector.run().groupBy("outcome", "reject_reason").count().show()
 
 
+@command
+def collect_monthly(
+    spark: SparkSession,
+    landed: str,
+    store: str,
+    vault: str,
+    owner: str,
+    as_of: datetime,
+    link_host: str,
+    months_per_step: int,
+) -> None:
+    """Like collect, with a commit every few months, so that a failure keeps the finished ones."""
+    workspace, pseudonyms = Workspace(spark, landed, store), _open_vault(spark, vault)
+    MonthlyCollection(MessageCollector(workspace, pseudonyms, owner, as_of, link_host=link_host)).run(months_per_step)
+
+
+@command
+def file_messages(spark: SparkSession, fetched: str, destination: str) -> None:
+    """Append fetched messages to a landed folder, laid out by month so that collections skip settled ones."""
+    land_by_fetch_month(tables.MESSAGES.load(spark, [fetched]), Landed(spark, destination))
+
+
 @command
 def crawl(
     spark: SparkSession, landed: str, store: str, vault: str, owner: str, as_of: datetime, link_host: str
@@ -161,6 +198,12 @@ def rescore(spark: SparkSession, landed: str, store: str) -> None:
     rescore_frontier(Workspace(spark, landed, store))
 
 
+@command
+def settle(spark: SparkSession, landed: str, store: str) -> None:
+    """Pass shortened distances on along all stored edges, and re-score the channels that come closer."""
+    print(f"shortened {settle_distances(Workspace(spark, landed, store)).count()} distances")
+
+
 @command
 def import_state(spark: SparkSession, url: str, into: str) -> None:
     """Copy keywords, frontier, queue and edges from a relational database into a landed folder."""
@@ -225,6 +268,13 @@ def compact(spark: SparkSession, store: str, table: str, target_bytes: int) -> N
         print(report)
 
 
+@command
+def rewrite(spark: SparkSession, store: str, target_bytes: int, cluster_by: list[str]) -> None:
+    """Merge all schema generations of every lake table into few large, clustered files."""
+    for report in rewrite_lake(Store(spark, store), target_bytes, cluster_by):
+        print(report)
+
+
 @command
 def sql(spark: SparkSession, store: str, statement: str, output: str | None) -> None:
     """Run SQL text on the lake tables and on what jobs have written."""

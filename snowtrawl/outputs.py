@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from snowtrawl import tables
-from snowtrawl.jobs import channel_profile, comment_flow, discovery_loop, keyword_search, message_collection, training
+from snowtrawl.jobs import (
+    channel_profile,
+    comment_flow,
+    content_counts,
+    discovery_loop,
+    distances,
+    keyword_search,
+    message_collection,
+    monthly_collection,
+    name_profile,
+    training,
+)
 from snowtrawl.jobs.compaction import TARGET_FILE_BYTES, CompactionReport, compact
 from snowtrawl.lake import loading
+from snowtrawl.lake.rewriting import rewrite_table
 from snowtrawl.lake.sql import run_sql
 from snowtrawl.lake.tables import Lake
 from snowtrawl.operators.snapshots import NestedSnapshots
@@ -37,13 +49,19 @@ OUTPUT_TABLES = {
         keyword_search.REJECTED_KEYWORDS,
         channel_profile.ATTEMPTS,
         discovery_loop.UNREACHABLE,
+        name_profile.NAME_LOOKUPS,
+        name_profile.UNUSABLE_NAMES,
+        content_counts.CONTENT_COUNTS,
+        distances.SHORTENED,
         message_collection.OUTCOMES,
+        monthly_collection.COLLECTED_MONTHS,
         comment_flow.LABELLED_CSV,
         training.CHANNEL_LANGUAGES,
         training.COMMENT_SCORES,
         loading.FIELD_CENSUS,
         loading.LAKE_REJECTS,
         frontier.STREAMED_PROFILES,
+        frontier.AWAITING_HASH,
         messages.LIVE_EDGES,
         messages.FIRST_SEEN,
         records.THROUGHPUT,
@@ -69,11 +87,14 @@ def query_store(store: Store, statement: str) -> DataFrame:
 
 
 def compact_by_name(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[CompactionReport]:
-    """Compact a job output, or every generation of a lake table."""
-    lake = Lake(store)
-    chosen = lake.generations(name) if name in lake.table_names() else []
+    """Compact a job output, or rewrite a lake table as a whole in the order that it was last given."""
+    lake, reports = Lake(store), []
+    if name in lake.table_names():
+        report = rewrite_table(store, name, target_bytes, (lake.entry(name).rewritten_with or {}).get("cluster_by", ()))
+        before, after = report.before, report.after
+        reports.append(CompactionReport(before.nr_files, before.nr_bytes, after.nr_files, after.nr_bytes))
     if name in OUTPUT_TABLES:
-        chosen.append(OUTPUT_TABLES[name])
-    if not chosen:
+        reports.append(compact(store, OUTPUT_TABLES[name], target_bytes))
+    if not reports:
         raise ValueError(f"{store.folder.path} has no table {name!r}")
-    return [compact(store, table, target_bytes) for table in chosen]
+    return reports

@@ -14,6 +14,7 @@ from snowtrawl.tables import FORWARD_EDGES, FRONTIER
 from tests.support import KEY, channel, comment, fetch, frame, message, peer, record, values
 
 NEEDS_A_SERVICE_OR_A_LAKE = ("relay", "import-state", "export-frontier", "compact", "sql")
+COMMITS_NOTHING_HERE = ("run", "backfill", "rewrite", "file-messages")
 NEEDS_AN_EARLIER_RUN = ("stream-labels", "stream-profiles", "land")
 COMMENT_STREAMS = ("stream-routes", "stream-labels", "stream-thumbnails")
 
@@ -59,7 +60,7 @@ def call(workspace_with, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "command", sorted(set(cli.COMMANDS) - {*NEEDS_A_SERVICE_OR_A_LAKE, *NEEDS_AN_EARLIER_RUN, "run", "backfill"})
+    "command", sorted(set(cli.COMMANDS) - {*NEEDS_A_SERVICE_OR_A_LAKE, *NEEDS_AN_EARLIER_RUN, *COMMITS_NOTHING_HERE})
 )
 def test_a_job_command_commits_a_run(call, command):
     assert call(command).runs()
@@ -80,6 +81,11 @@ def test_streamed_messages_can_be_landed(call):
     assert call("land").has_run("land-collected-0")
 
 
+def test_fetched_messages_are_filed_by_month(call, tmp_path):
+    call("file-messages", fetched=tmp_path / "raw_messages", destination=tmp_path / "filed")
+    assert (tmp_path / "filed/raw_messages.parquet/fetch_month=2024-06-01").is_dir()
+
+
 def test_a_backfill_with_nothing_outstanding_does_nothing(call):
     assert not call("backfill").runs()
 
@@ -87,6 +93,7 @@ def test_a_backfill_with_nothing_outstanding_does_nothing(call):
 def test_streamed_records_can_be_compacted_and_queried(call, capsys):
     call("stream-lake")
     call("compact", table="search-runs")
+    assert call("rewrite", cluster_by="results").read_document("lake_rewrites/search-runs")["after"]["nr_files"] == 1
     call("sql", statement="SELECT results + 1 FROM `search-runs`")
     printed = capsys.readouterr().out
     assert "files_after=1" in printed
