@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from snowtrawl.llm.arrays import portions
 from snowtrawl.plans.scratch import scratch_path
-from snowtrawl.plans.skew import input_bytes
+from snowtrawl.plans.sizes import input_bytes
 from snowtrawl.sources.files import Folder
 
 Columns = Mapping[str, Any]
