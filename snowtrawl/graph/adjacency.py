@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from snowtrawl.plans.skew import Salting, hot_keys, is_small
+from snowtrawl.plans.sizes import is_small
+from snowtrawl.plans.skew import Salting, hot_keys
 from snowtrawl.session import shuffle_partitions
 
 

@@ -28,7 +28,8 @@ from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.graph.adjacency import Adjacency, both_directions
 from snowtrawl.graph.components import component_labels
 from snowtrawl.graph.contraction import at_both_ends, final_labels, with_group_totals
-from snowtrawl.plans.scratch import Scratch, materialise
+from snowtrawl.plans.scratch import Scratch, loop_scratch, materialise
+from snowtrawl.plans.sizes import is_tiny
 from snowtrawl.plans.skew import skew_join
 
 # A rise in modularity below this does not count.
@@ -39,7 +40,7 @@ MOVING_PERCENT = 70
 
 def communities(edges: DataFrame) -> DataFrame:
     """Every vertex that has a neighbour, with the lowest id and the size of its community."""
-    with Scratch(edges.sparkSession, "communities") as scratch:
+    with loop_scratch(edges.sparkSession, "communities") as scratch:
         graph, total = scratch.count(both_directions(edges).selectExpr("*", "1L AS weight"))
         degrees = graph.groupBy("source").count()
         labels = scratch.keep(degrees.selectExpr("source AS id", "source AS label", "count AS volume"))
@@ -105,14 +106,14 @@ class _Mover:
     def _sweep(self, graph: Adjacency, labels: DataFrame) -> DataFrame:
         """New labels, and how well each vertex ``fit`` its old one. Up to a constant, fits add up to modularity."""
         seed = next(self._seeds)
-        volumes = labels.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
-        own = skew_join(labels, volumes, "label", spread_by=["id"])
+        own = _with_label_volume(labels)
         offered = graph.follow(own.drop("volume")).selectExpr(
             "id", "target_volume AS volume", "label", "label_volume", "weight", "false AS is_own"
         )
         fit = f"double(weight) * {self._total} - double(volume) * (label_volume - if(is_own, volume, 0))"
+        candidates = offered.unionByName(with_exprs(own, weight="0L", is_own="true"))
         options = (
-            offered.unionByName(with_exprs(own, weight="0L", is_own="true"))
+            (candidates.coalesce(1) if is_tiny(candidates) else candidates)
             .groupBy("id", "volume", "label", "label_volume")
             .agg(*exprs("sum(weight) AS weight", "any(is_own) AS is_own"))
             .withColumn("fit", F.expr(fit))
@@ -128,6 +129,13 @@ class _Mover:
         return with_exprs(choices, label=f"if({has_turn}, wanted, label)", would_move="wanted <> label")
 
 
+def _with_label_volume(labels: DataFrame) -> DataFrame:
+    if is_tiny(labels):
+        return labels.selectExpr("*", "sum(volume) OVER (PARTITION BY label) AS label_volume")
+    volumes = labels.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
+    return skew_join(labels, volumes, "label", spread_by=["id"])
+
+
 def _inner_edges(graph: DataFrame, labels: DataFrame) -> DataFrame:
     return at_both_ends(graph, labels).where("at_source.label = at_target.label").select(*graph.columns)
 
@@ -149,8 +157,7 @@ def _merge_neighbours(graph: DataFrame, labels: DataFrame, total: int, scratch:
 
 def _contract(graph: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """The edges between labels, with their weight, the volumes at both ends and the gain."""
-    volumes = labels.groupBy("label").agg(F.expr("sum(volume) AS volume"))
-    merged = skew_join(labels.drop("volume"), volumes, "label", spread_by=["id"])
+    merged = _with_label_volume(labels).selectExpr("id", "label", "label_volume AS volume")
     return (
         at_both_ends(graph, merged)
         .where("at_source.label <> at_target.label")

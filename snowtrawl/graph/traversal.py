@@ -10,7 +10,7 @@ from snowtrawl.functions.columns import exprs
 from snowtrawl.graph.adjacency import Adjacency, simple_edges
 from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.plans.scratch import Scratch
-from snowtrawl.plans.skew import is_small
+from snowtrawl.plans.sizes import is_small
 
 
 def breadth_first(seeds: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from snowtrawl.functions.time import calendar_month
 from snowtrawl.operators import incremental
 from snowtrawl.operators.incremental import FETCH_MONTH
-from snowtrawl.plans.skew import is_small
+from snowtrawl.plans.sizes import is_small
 from snowtrawl.sources.arrivals import take_arrivals
 from snowtrawl.sources.landed import Landed
 from snowtrawl.sources.store import Run

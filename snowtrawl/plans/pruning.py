@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from snowtrawl.plans.skew import is_small, will_be_broadcast
+from snowtrawl.plans.sizes import is_small, will_be_broadcast
 
 MAX_LISTED_KEYS = 1000
 MAX_TIME_RANGES = 32

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from snowtrawl.functions.columns import exprs
+from snowtrawl.plans.sizes import TINY_BYTES, is_tiny
+from snowtrawl.session import temporary_settings
 from snowtrawl.sources.files import Folder
 from snowtrawl.sources.table import Table
 
@@ -81,6 +84,25 @@ class Scratch:
         self.remove()
 
 
+class _LoopScratch(Scratch):
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        kept = super().keep(rows, partition_by)
+        return kept.coalesce(1).hint("merge") if is_tiny(kept) else kept
+
+
+@contextmanager
+def loop_scratch(spark: SparkSession, label: str) -> Iterator[Scratch]:
+    """A scratch folder for loops of many steps, from which a tiny table comes back as one partition.
+
+    Steps over such tables need no exchange. Otherwise each shuffle and broadcast of a few hundred rows
+    would be a Spark job of its own.
+    """
+    # Spark takes a join to be as large as the product of its sides, and would spread it out again.
+    settings = {"spark.sql.maxSinglePartitionBytes": str(TINY_BYTES**3)}
+    with temporary_settings(spark, settings), _LoopScratch(spark, label) as scratch:
+        yield scratch
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as the process, for results read later."""
     return Scratch(rows.sparkSession, label).keep(rows)

@@ -10,33 +10,13 @@ from pyspark.sql import functions as F
 
 from snowtrawl.plans.frequent import frequent_items
 from snowtrawl.plans.scratch import Scratch
+from snowtrawl.plans.sizes import is_small, will_be_broadcast
 from snowtrawl.session import shuffle_partitions
 
 SALTS_PER_PARTITION = 4
 TILE_ROWS = 1024
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Size of everything that a plan reads. Sources of unknown size count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all input of a plan is within the session's broadcast limit."""
-    return input_bytes(rows) <= _broadcast_limit(rows)
-
-
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimiser expects a plan's result to be within that limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_limit(rows)
-
-
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill more than half a shuffle partition on their own.
 

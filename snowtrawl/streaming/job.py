@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snowtrawl.session import shuffle_partitions
+from snowtrawl.session import shuffle_partitions, temporary_settings
 from snowtrawl.sources.store import Run, Store
 from snowtrawl.sources.table import Table
 
@@ -73,7 +72,8 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.commit_batch)
         )
-        with _STARTING, _temporary_settings(self.store.spark, {**STATE_SETTINGS, **(settings or {})}):
+        # A stream copies the session's settings when it starts, so they can be put back at once.
+        with _STARTING, temporary_settings(self.store.spark, {**STATE_SETTINGS, **(settings or {})}):
             return writer.start()
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,19 +85,3 @@ class StreamJob:
         else:
             with self.store.begin(name) as run:
                 self.write_batch(run, batch)
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

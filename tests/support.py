@@ -158,11 +158,12 @@ def dijkstra(distances: dict[int, int | None], edges: list[tuple]) -> dict[int,
     """The shortest distances from given ones along (source, target, length) edges between these vertices."""
     leaving, found = defaultdict(list), {}
     for source, target, length in edges:
-        leaving[source].append((target, length))
+        if target in distances:
+            leaving[source].append((target, length))
     waiting = sorted((distance, id) for id, distance in distances.items() if distance is not None)
     while waiting:
         distance, id = heapq.heappop(waiting)
-        if id in distances and id not in found:
+        if id not in found:
             found[id] = distance
             for target, length in leaving[id]:
                 heapq.heappush(waiting, (distance + length, target))

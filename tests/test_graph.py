@@ -10,14 +10,15 @@ from itertools import combinations
 import pytest
 
 from snowtrawl.graph.adjacency import Adjacency
-from snowtrawl.graph.communities import communities
+from snowtrawl.graph.communities import _Mover, communities
 from snowtrawl.graph.components import channel_components
 from snowtrawl.graph.overlap import candidate_pairs, ranked_members, similar_audiences
 from snowtrawl.graph.pagerank import pagerank
 from snowtrawl.graph.traversal import breadth_first
+from snowtrawl.plans.scratch import loop_scratch
 from snowtrawl.queries.graph import channel_communities
 from snowtrawl.tables import FRONTIER
-from tests.support import channel, duck, frame, tuples
+from tests.support import channel, count_jobs, duck, frame, tuples
 
 EDGES = "source bigint, target bigint"
 MEMBERSHIPS = "channel_id bigint, user_id bigint"
@@ -115,16 +116,25 @@ def grouped(spark, sample_dir):
     as_if_large = spark.newSession()
     as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     graphs = {
-        "cliques": frame(spark, EDGES, [*CLIQUES, (9, 9)]),
-        "reordered": frame(spark, EDGES, [(b, a) for a, b in reversed(CLIQUES)] + CLIQUES[:5]),
+        "cliques": frame(spark.newSession(), EDGES, [*CLIQUES, (9, 9)]),
+        "reordered": frame(spark.newSession(), EDGES, [(b, a) for a, b in reversed(CLIQUES)] + CLIQUES[:5]),
         "star": frame(as_if_large, EDGES, STAR),
-        **{shape: frame(spark, EDGES, planted_graph(*shape)) for shape in PLANTED},
+        **{shape: frame(spark.newSession(), EDGES, planted_graph(*shape)) for shape in PLANTED},
     }
     with ThreadPoolExecutor(len(graphs) + 1) as pool:
-        sample = pool.submit(channel_communities, spark, sample_dir)
+        sample = pool.submit(channel_communities, spark.newSession(), sample_dir)
         return dict(zip(graphs, pool.map(communities, graphs.values()))) | {"sample": sample.result()}
 
 
+def test_a_sweep_over_a_tiny_graph_is_one_job(spark):
+    with loop_scratch(spark, "test") as scratch:
+        graph = scratch.keep(frame(spark, EDGES, CLIQUES).selectExpr("*", "1L AS weight", "5L AS target_volume"))
+        labels = scratch.keep(spark.range(52).selectExpr("id", "id AS label", "5L AS volume"))
+        with count_jobs(spark) as jobs:
+            scratch.keep(_Mover(260, scratch)._sweep(Adjacency(graph), labels))
+    assert len(jobs) == 1
+
+
 def test_loosely_joined_cliques_become_communities_whatever_the_row_order(grouped):
     found = checked_communities(grouped["cliques"], CLIQUES)
     assert found == {id: id // 10 * 10 for id in found}
