@@ -78,8 +78,7 @@ def _linked_sets(rows: DataFrame, similarity: Similarity, blocking: Blocking, sc
     multiply = partial(_multiply, similarity.percent)
     links = scratch.keep(per_group(tiles, ["home", "strip"], multiply, "source bigint, target bigint, n_met bigint"))
 
-    degrees = links.groupBy(F.col("source").alias("id")).agg(F.sum("n_met").alias("n_met"))
-    reached = degrees.join(component_labels(links, scratch), "id").withColumnRenamed("id", "pattern")
+    reached = _labelled(links, scratch)
     is_clique = f"100 * n_shared >= {similarity.percent} * (2 * n_shingles - n_shared)"
     labelled = (
         patterns.selectExpr("pattern", "first_id", "n_docs AS n_alike", f"{is_clique} AS is_clique")
@@ -94,6 +93,20 @@ def _linked_sets(rows: DataFrame, similarity: Similarity, blocking: Blocking, sc
     )
 
 
+def _labelled(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked ``pattern`` with the documents that it met in all tiles, and the ``label`` of its group.
+
+    Most groups lie within one tile, and its lowest pattern labels them. Only the few such patterns of groups
+    that span several tiles go through the search for components.
+    """
+    patterns = links.groupBy(F.col("source").alias("pattern")).agg(
+        *exprs("sum(n_met) AS n_met", "min(target) AS id", "collect_set(target) AS targets")
+    )
+    labels = component_labels(patterns.selectExpr("id AS source", "explode(targets) AS target"), scratch)
+    joined = skew_join(patterns.drop("targets"), labels, "id", "left", spread_by=["pattern"])
+    return joined.selectExpr("pattern", "n_met", "coalesce(label, id) AS label")
+
+
 def _with_prefix(patterns: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
     """Add the ``prefix`` columns, the row's ``load`` on a block, and the ``leader`` that chooses its block.
 
