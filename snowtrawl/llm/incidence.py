@@ -80,7 +80,7 @@ class Blocking:
         rows: About so many rows do at most, however short they are.
     """
 
-    entries: int = 1 << 21
+    entries: int = 1_500_000
     crowded_rows: int = 1 << 10
     cells: int = 1 << 19
     rows: int = 1 << 9
@@ -113,7 +113,8 @@ def build_incidence(documents: DataFrame, similarity: Similarity, blocking: Bloc
         nr_blocks = max(math.ceil((nr_entries or 0) / blocking.entries), 2 * spark.sparkContext.defaultParallelism)
         deal = partial(_deal_entries, similarity.shingle_words, share, crowded, nr_blocks)
         entries = per_task(texts.select("text"), deal, "block int, grams binary, set_ids binary")
-        return per_group(entries, ["block"], partial(_merge_columns, crowded), _CELLS)
+        dealt = entries.repartitionById(nr_blocks, "block")
+        return per_group(dealt, ["block"], partial(_merge_columns, crowded), _CELLS)
 
     sets, in_sets = scratch.measure(
         members.where("n_shingles > 0")
