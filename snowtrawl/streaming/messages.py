@@ -35,7 +35,6 @@ COUNTED_IDS = Table(
     {"linking_channel_id": "bigint", "kind": "string", "target": "string", "block": "bigint", "ids": INTERVALS},
     key=(*LIVE_EDGES.key, "block"),
 )
-_BLOCK_BITS = 12
 FIRST_SEEN = Table(
     "first_seen_channels",
     {
@@ -50,6 +49,8 @@ CURSORS = Table(
     "message_cursors", {"channel_id": "bigint", "last_queried_message_id": "bigint"}, key=("channel_id",)
 )
 
+_BLOCK_BITS = 12
+_SPAN = "xxhash64(linking_channel_id, block) AS span"
 _SHOWN_EDGES = """inline(
     array(struct('forward' AS kind, string(linked_channel_id) AS target)) ||
     transform(coalesce(linked_usernames, array()), name -> struct('link' AS kind, name AS target)))"""
@@ -75,8 +76,9 @@ def link_stats(store: Store, messages: DataFrame, link_host: str = LINK_HOST) ->
             *exprs("min(message_date) AS first_message_date", "max(message_date) AS last_message_date"),
         )
         blocks = run.scratch.keep(blocks)
-        channels = blocks.select("linking_channel_id").distinct()
+        channels, spans = blocks.select("linking_channel_id").distinct(), blocks.selectExpr(_SPAN).distinct()
         counted, edges = (prune_to_keys(store.read(each), edge[0], channels) for each in (COUNTED_IDS, LIVE_EDGES))
+        counted = prune_to_keys(counted.selectExpr("*", _SPAN), "span", spans)
         merged = with_exprs(blocks.join(counted, list(COUNTED_IDS.key), "left"), known=members_of("ids"))
         merged = with_exprs(
             merged, ids=as_intervals("array_union(known, arrived)"), nr_messages="size(array_except(arrived, known))"
