@@ -64,7 +64,7 @@ def test_vocabularies_count_its_last_word(spark, folder):
     documents = queries.read_table(spark, folder, "documents")
     assert values(group_spellings(count_words(documents)).where("word = 'strangeword'"), "n") == [2]
     audit = source_divergence(documents, Audit(min_documents=2, nr_terms=99))
-    assert values(audit.where("item = 'strangeword'"), "source") == ["short"]
+    assert values(audit.where("item = 'strangeword'"), "source") == ["long", "short"]
 
 
 def test_all_stages_pass_it_on_without_its_two_last_lines(spark, folder):
