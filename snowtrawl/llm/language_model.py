@@ -35,6 +35,7 @@ from snowtrawl.llm.words import split_words
 # With one phase, a shard has at most so many tokens. Each further phase doubles that, up to the second bound.
 SHARD_TOKENS = (1 << 19, 1 << 23)
 MAX_WINDOWS_PER_BATCH = 512
+_WORKING_BYTES = 28 << 20
 
 
 @dataclass(frozen=True)
@@ -74,13 +75,15 @@ class LanguageModel:
         return with_fields(encoded, score("subwords"))
 
     def score_batch(self, subwords: pa.Array) -> Columns:
+        _keep_working_memory()
         ids, bounds = _decode(subwords, len(self.symbols))
         windows = self.windows(ids, bounds)
         by_window = np.zeros(len(windows.symbols))
+        evaluate = partial(IdEvaluation, self.shape, self.parameters, self.trees, self.vectors)
         for first in range(0, len(by_window), MAX_WINDOWS_PER_BATCH):
             rows = slice(first, first + MAX_WINDOWS_PER_BATCH)
-            evaluation = IdEvaluation(self.shape, self.parameters, self.trees, self.vectors, windows.symbols[rows])
-            by_window[rows] = (evaluation.log_probabilities() * windows.is_target[rows]).sum(axis=1, dtype=np.float64)
+            logs = evaluate(windows.symbols[rows]).log_probabilities()
+            by_window[rows] = (logs * windows.is_target[rows]).sum(axis=1, dtype=np.float64)
         total = row_sums(by_window, windows.bounds)
         return {"n_subwords": np.diff(bounds), "score": total / math.log(10)}
 
@@ -150,6 +153,14 @@ def train_language_model(
     return model
 
 
+def _keep_working_memory() -> None:
+    """Stop the C library from returning a batch's arrays to the system, only to fault them in for the next.
+
+    It holds on to twice the largest block that it has seen freed.
+    """
+    np.empty(_WORKING_BYTES // 2, np.uint8)
+
+
 def _decode(subwords: pa.Array, nr_ids: int) -> tuple[np.ndarray, np.ndarray]:
     kind = id_type(nr_ids - 1)
     data, bounds = flat_bytes(subwords)
@@ -176,6 +187,7 @@ def _train_shard(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.
     Vectors that its documents do not use change by zero, which is not sent.
     The first steps are small and bold. Later ones take more windows and move less.
     """
+    _keep_working_memory()
     model: LanguageModel = shared.value
     parameters, nr_steps, nr_tokens = model.parameters.copy(), model.nr_steps, 0
     optimiser, rates, random = Adam(parameters), model.shape.relative_rates(), np.random.default_rng(seed)
@@ -192,6 +204,8 @@ def _train_shard(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.
             optimiser.step(evaluation.gradient(windows.is_target[rows]), rate * rates)
             for numbers, slopes in evaluation.vector_slopes:
                 vector_optimiser.step(numbers, slopes, rate)
+            # Freed before the next batch, its arrays are reused while they are still in the processor's cache.
+            del evaluation
             nr_steps += 1
         nr_tokens += len(ids)
     yield np.concatenate([(vectors - model.vectors).ravel(), parameters, [nr_steps, 1]], dtype=np.float64) * nr_tokens
