@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snowtrawl.lake.schema import Finding
+from snowtrawl.plans.sizes import is_small
+from snowtrawl.session import shuffle_partitions
 
-# An array counts as two levels. Spark overflows the default stack at about 300 structs or 150 arrays.
+# An array counts as two levels. Spark overflows the default stack on a type of 320 structs or of 200 arrays.
 MAX_TYPED_DEPTH = 160
 # Of one table. A batch may take only half of what is left, so that one wide record does not crowd out later fields.
 MAX_TYPED_PATHS = 1 << 13
@@ -35,8 +37,9 @@ class Findings(NamedTuple):
 def findings_by_table(census: DataFrame, known_findings: Callable[[str], list[Finding]]) -> Iterator[Findings]:
     """Extend the findings of one table after the other. Common paths come first, and among those shallow ones."""
     typed = census.where(f"2 * size(path) - size(array_compact(path)) <= {MAX_TYPED_DEPTH}")
-    rank = "row_number() OVER (PARTITION BY table_name ORDER BY nr_values DESC, size(path), path, kind)"
-    leading = typed.withColumn("rank", F.expr(rank)).where(F.col("rank") <= MAX_TYPED_PATHS + 1)
+    # A large census is thinned in parts first, so that no task sorts all paths of a table.
+    part = f"pmod(xxhash64(path), {shuffle_partitions(census.sparkSession)})"
+    leading = _leading(typed if is_small(typed) else _leading(typed, f"table_name, {part}"), "table_name")
     in_order = leading.sortWithinPartitions("table_name", "rank").toLocalIterator()
     for name, group in groupby(in_order, attrgetter("table_name")):
         rows, known = list(group), known_findings(name)
@@ -56,6 +59,11 @@ def findings_by_table(census: DataFrame, known_findings: Callable[[str], list[Fi
         yield Findings(name, list(merged), is_complete)
 
 
+def _leading(census: DataFrame, group: str) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY nr_values DESC, size(path), path, kind)"
+    return census.withColumn("rank", F.expr(rank)).where(F.col("rank") <= MAX_TYPED_PATHS + 1)
+
+
 def _admitted_paths(known: list[Finding], rows: list[Row]) -> set[tuple]:
     paths = {path for path, _ in known}
     new = [path for path in dict.fromkeys(tuple(row.path) for row in rows) if path not in paths]

@@ -50,6 +50,7 @@ def call(workspace_with, tmp_path, monkeypatch):
             "as_of": "2025-01-01",
             "train_before": "2024-09-01T02:00+02:00",
             "interval": 0,
+            "months_per_step": 6,
             **extra,
         }
         wanted = inspect.signature(cli.COMMANDS[command]).parameters

@@ -179,7 +179,7 @@ def test_a_very_deep_and_a_very_wide_record_land_beside_ordinary_ones_in_all_lak
     assert evolved == [(0, "a", None, None), (1, "b", None, None), (2, "c", 3, None), (3, None, None, "later")]
 
 
-def test_paths_beyond_the_width_limit_stay_readable_and_leave_room_for_later_ones(store, monkeypatch):
+def test_paths_beyond_the_width_limit_stay_readable_and_leave_room_for_later_ones(large_scale, store, monkeypatch):
     monkeypatch.setattr(findings, "MAX_TYPED_PATHS", 12)
     wide = {f"k{number:02}": number for number in range(30)}
     rows = load(store, [{"z": 1}, {"z": 2}, {"z": "three", "a": {"x": "text"}} | wide], [{"a": {"x": 5}, "new": 6}])
