@@ -122,7 +122,11 @@ class CompressionBands:
 
 
 def fit_bands(
-    documents: DataFrame, bands: CompressionBands = CompressionBands(), spreads: float = 2.5, min_margin: float = 0.06
+    documents: DataFrame,
+    bands: CompressionBands = CompressionBands(),
+    spreads: float = 2.5,
+    floor_margin: float = 0.06,
+    ceiling_margin: float = 0.08,
 ) -> CompressionBands:
     """Add floors and ceilings, for whole texts and for chunks, as one curve over all lengths per kind of text.
 
@@ -133,7 +137,8 @@ def fit_bands(
 
     Args:
         spreads: How many interquartile ranges a limit lies from the median.
-        min_margin: The least share of the median by which it does, however alike the texts are.
+        floor_margin: The least share of the median by which a floor does, however alike the texts are.
+        ceiling_margin: The same for a ceiling. It is wider, because good texts that mix languages compress worse.
     """
     lengths, curves = 2 ** (_KNOTS / 2), defaultdict(tuple)
     for (is_chunk, script, language), cells in groupby(_quartiles(documents, bands), lambda row: row[:3]):
@@ -145,12 +150,12 @@ def fit_bands(
         if language is None:
             # The quartiles of a few texts lie too close together, and longer texts would inherit that.
             own = median + median / np.maximum(counts, 1)
-            own += np.maximum(spread + LITERAL_BYTES / lengths, min_margin * median)
+            own += np.maximum(spread + LITERAL_BYTES / lengths, ceiling_margin * median)
             name, kind, limits = "ceilings", script, []
             for weight, fitted, default in zip(trust, own, highest):
                 limits.append(weight * fitted + (1 - weight) * min([default, *limits[-1:]]))
         else:
-            own = median - np.maximum(spread, min_margin * median)
+            own = median - np.maximum(spread, floor_margin * median)
             name, kind, limits = "floors", language, trust * own + (1 - trust) * lowest
         curves["chunk_" * is_chunk + name] += ((kind, tuple(map(float, limits))),)
     return replace(bands, **curves)

@@ -71,7 +71,7 @@ class PlainBands:
         lower, median, upper = self.quartiles.get(key, (0, 0, 0))
         if letters is None:
             own = median + median / max(len(self.seen[key]), 1)
-            own += max(2.5 * (upper - lower) + 32 / length, 0.06 * median)
+            own += max(2.5 * (upper - lower) + 32 / length, 0.08 * median)
             fallback = min(self.default(length, 2), self.limit(is_chunk, script, None, knot - 1) if knot else 1)
         else:
             own, fallback = median - max(2.5 * (upper - lower), 0.06 * median), self.default(length, 1) * 4 / script
