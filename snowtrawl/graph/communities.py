@@ -18,6 +18,7 @@ merging two communities gains in proportion to ``total * edges between them - vo
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
@@ -26,16 +27,23 @@ from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.graph.adjacency import Adjacency, both_directions
+from snowtrawl.graph.blocks import Blocks
 from snowtrawl.graph.components import component_labels
 from snowtrawl.graph.contraction import at_both_ends, final_labels, with_group_totals
 from snowtrawl.plans.scratch import Scratch, loop_scratch, materialise
 from snowtrawl.plans.sizes import is_tiny
 from snowtrawl.plans.skew import skew_join
+from snowtrawl.session import temporary_settings
 
 # A rise in modularity below this does not count.
 MIN_GAIN = 1e-3
 # If all vertices moved at once, neighbours would keep trading places.
 MOVING_PERCENT = 70
+# A further core is used for every so many edges, and beyond that a block holds about the maximum.
+MIN_BLOCK_EDGES = 250_000
+MAX_BLOCK_EDGES = 1_000_000
+
+_LABELS = ("id", "label", "volume")
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -66,39 +74,55 @@ class _Mover:
 
     def optimise(self, graph: DataFrame, singles: DataFrame) -> DataFrame:
         """The best labels found, starting from ``singles``, in which every vertex is alone."""
-        with Adjacency(graph) as edges:
+        with _prepared(graph, singles) as edges:
             best = self._take_turns(graph, edges, self._move(edges, singles))
             while True:
-                with Adjacency(self._scratch.keep(_inner_edges(graph, best.labels))) as inner:
+                with _prepared(self._scratch.keep(_inner_edges(graph, best.labels)), singles) as inner:
                     regrown = self._take_turns(graph, edges, self._move(inner, singles))
                 if regrown.score <= best.score + MIN_GAIN:
                     return max(best, regrown, key=lambda each: each.score).labels
                 best = regrown
 
-    def _take_turns(self, graph: DataFrame, edges: Adjacency, vertices: _Grouping) -> _Grouping:
+    def _take_turns(self, graph: DataFrame, edges: Adjacency | Blocks, vertices: _Grouping) -> _Grouping:
         while True:
             labels = vertices.labels
             groups = labels.groupBy("label").agg(F.expr("sum(volume) AS volume")).withColumn("id", F.col("label"))
-            with Adjacency(self._scratch.keep(_contract(graph, labels, self._total))) as between_groups:
-                merged = self._move(between_groups, self._scratch.keep(groups))
+            groups = self._scratch.keep(groups)
+            with _prepared(self._scratch.keep(_contract(graph, labels, self._total)), groups) as between_groups:
+                merged = self._move(between_groups, groups)
             hosts = merged.labels.selectExpr("id AS label", "label AS host")
             moved = skew_join(labels, hosts, "label", spread_by=["id"]).selectExpr("id", "host AS label", "volume")
             vertices = self._move(edges, self._scratch.keep(moved))
             if merged.gain + vertices.gain <= MIN_GAIN:
                 return vertices
 
-    def _move(self, graph: Adjacency, labels: DataFrame) -> _Grouping:
+    def _move(self, graph: Adjacency | Blocks, labels: DataFrame) -> _Grouping:
+        """The best labels that sweeps lead to. They are the same for both forms of a graph."""
+        if isinstance(graph, Adjacency):
+            best = self._climb(labels, lambda moved: self._sweep(graph, moved.select(*_LABELS)), self._scratch)
+            return best._replace(labels=best.labels.select(*_LABELS))
+        spark = labels.sparkSession
+        # Blocks fix the partitions, so adapting the plan would only cut each sweep into several jobs.
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}), Scratch(spark, "letters") as scratch:
+            best = self._climb(
+                scratch.keep(graph.announce(labels)),
+                lambda letters: graph.sweep(letters, self._total, next(self._seeds), MOVING_PERCENT),
+                scratch,
+            )
+            return best._replace(labels=self._scratch.keep(graph.labels(best.labels)) if best.gain else labels)
+
+    def _climb(self, labels: DataFrame, sweep: Callable[[DataFrame], DataFrame], scratch: Scratch) -> _Grouping:
         """Sweep until modularity has twice in a row failed to rise, and return the best labels seen."""
         best, scores, nr_failures = labels, [], 0
         while nr_failures < 2:
-            moved, found = self._scratch.measure(
-                self._sweep(graph, labels), "sum(CAST(fit AS decimal(38, 0))) AS fit", "any(would_move) AS would_move"
+            moved, found = scratch.measure(
+                sweep(labels), "sum(CAST(fit AS decimal(38, 0))) AS fit", "any(would_move) AS would_move"
             )
             score, record = float(found["fit"] or 0) / max(self._total, 1) ** 2, max(scores, default=-math.inf)
             scores.append(score)
             best = labels if score > record else best
             nr_failures = 0 if score > record + MIN_GAIN else nr_failures + 1
-            labels = moved.select("id", "label", "volume")
+            labels = moved
             if not found["would_move"]:
                 break
         return _Grouping(best, max(scores), max(scores) - scores[0])
@@ -129,6 +153,21 @@ class _Mover:
         return with_exprs(choices, label=f"if({has_turn}, wanted, label)", would_move="wanted <> label")
 
 
+def _prepared(graph: DataFrame, vertices: DataFrame) -> Adjacency | Blocks:
+    """A stored graph in the form in which it is swept best.
+
+    That is in blocks, unless it needs no exchange at all, or has a hub whose edges must be spread over tasks.
+    """
+    if (is_tiny(graph) and is_tiny(vertices)) or dict(vertices.dtypes)["id"] != "bigint":
+        return Adjacency(graph)
+    degrees = vertices.select("id").union(graph.select("target")).groupBy("id").count()
+    nr_edges, most = degrees.selectExpr("sum(count)", "max(count)").first()
+    if not nr_edges or most > MAX_BLOCK_EDGES:
+        return Adjacency(graph)
+    for_cores = min(nr_edges / MIN_BLOCK_EDGES, graph.sparkSession.sparkContext.defaultParallelism)
+    return Blocks(graph, vertices, math.ceil(max(for_cores, nr_edges / MAX_BLOCK_EDGES)))
+
+
 def _with_label_volume(labels: DataFrame) -> DataFrame:
     if is_tiny(labels):
         return labels.selectExpr("*", "sum(volume) OVER (PARTITION BY label) AS label_volume")

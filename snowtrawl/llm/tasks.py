@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -19,9 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snowtrawl.llm.arrays import portions
-from snowtrawl.plans.scratch import scratch_path
+from snowtrawl.plans.shipping import ship_library
 from snowtrawl.plans.sizes import input_bytes
-from snowtrawl.sources.files import Folder
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
@@ -126,20 +121,4 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    _ship_library(spark)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, unless it came in an archive, which Spark ships itself."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    parent, _, name = f"{scratch_path(spark, package.name)}.zip".rpartition("/")
-    folder = Folder(spark, parent)
-    folder.create(name, archive.getvalue())
-    spark.sparkContext.addPyFile(folder.uri(name))
+    ship_library(spark)
