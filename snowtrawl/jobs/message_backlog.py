@@ -2,7 +2,8 @@
 
 The backlog has a row per channel and day of fetching, with the highest message id and date of that day.
 It is extended from the landed files that are new, and a row leaves it once the channel's cursor has
-passed it. Its size thus follows what is outstanding, and not the history.
+passed it. Its size thus follows what is outstanding, and not the history. A run that would neither add
+nor remove a row does not write it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from snowtrawl.functions.time import calendar_month
 from snowtrawl.operators import incremental
 from snowtrawl.operators.incremental import FETCH_MONTH
+from snowtrawl.plans.pruning import prune_to_keys
 from snowtrawl.plans.sizes import is_small
 from snowtrawl.sources.arrivals import take_arrivals
 from snowtrawl.sources.landed import Landed
@@ -49,5 +51,7 @@ def _updated_backlog(run: Run, landed: Landed, points: DataFrame) -> DataFrame:
     days = BACKLOG.empty(landed.spark) if is_whole else run.store.read(BACKLOG)
     if arrived is not None:
         days = days.unionByName(incremental.fetch_days(arrived))
+    elif prune_to_keys(days, "channel_id", points).join(points, "channel_id").where("last_id <= cursor_id").isEmpty():
+        return days
     run.replace(BACKLOG, days.join(points, "channel_id", "left").where("cursor_id IS NULL OR last_id > cursor_id"))
     return run.written(BACKLOG)

@@ -16,7 +16,7 @@ from snowtrawl.functions.columns import exprs, with_exprs
 from snowtrawl.functions.identifiers import stable_uuid
 from snowtrawl.functions.time import calendar_month, instant, plus_months, run_name, whole_months
 from snowtrawl.operators.messages import latest_messages
-from snowtrawl.plans.pruning import on_days, prune_to_keys
+from snowtrawl.plans.pruning import MAX_LISTED_KEYS, on_days, prune_to_keys
 from snowtrawl.plans.skew import skew_join
 
 # The column by whose values the subfolders of landed messages may be named.
@@ -80,8 +80,12 @@ def without_settled_history(raw: DataFrame, points: DataFrame, days: DataFrame |
     of_read, of_new = ([row for row in found if row.was_read == was_read] for was_read in (True, False))
     if not of_new:
         return raw.where(covering(of_read))
+    never_read = points.where("cursor_id <= 0")
+    if never_read.limit(MAX_LISTED_KEYS + 1).count() > MAX_LISTED_KEYS:
+        # So many ids make no filter for Parquet, and a scan of their own would decode the same rows again.
+        return raw.where(covering(of_read) | covering(of_new))
     older = raw.where(covering(of_new) & ~covering(of_read))
-    return raw.where(covering(of_read)).union(prune_to_keys(older, "channel_id", points.where("cursor_id <= 0")))
+    return raw.where(covering(of_read)).union(prune_to_keys(older, "channel_id", never_read))
 
 
 def _query_id(as_of: datetime) -> Column:

@@ -17,10 +17,13 @@ from snowtrawl.jobs.message_backlog import BACKLOG, land_by_fetch_month, unsettl
 from snowtrawl.operators import incremental
 from snowtrawl.operators.edges import message_targets
 from snowtrawl.operators.messages import content_type_counts
-from snowtrawl.plans.pruning import MAX_TIME_RANGES, on_days
+from snowtrawl.plans.pruning import MAX_LISTED_KEYS, MAX_TIME_RANGES, on_days
+from snowtrawl.session import temporary_settings
+from snowtrawl.sources import store as stores
 from snowtrawl.sources import vault as vaults
 from snowtrawl.sources.files import Folder
 from snowtrawl.sources.store import Store
+from snowtrawl.sources.table import Table
 from snowtrawl.sources.workspace import Workspace
 from snowtrawl.tables import FRONTIER, MESSAGES
 from tests.support import (
@@ -183,3 +186,43 @@ def test_a_shortcut_found_later_brings_the_channels_behind_it_closer(spark, work
     assert values(workspace.state(FRONTIER).where("id = 4"), "double(collection_priority)") == [0.75]
     finished = workspace.store.runs()
     assert tuples(settle_distances(workspace)) == [] and workspace.store.runs() == finished
+
+
+def test_a_backlog_that_would_not_change_is_not_written_again(spark, large_scale, workspace):
+    land(workspace, [message(1, 1), message(2, 1)])
+    for id in (1, 2):
+        points = incremental.resume_points(frame(spark, FRONTIER, [channel(id, created_at=at("2024-01-01"))]))
+        with workspace.store.begin(f"collect-{id}") as run:
+            due = incremental.due_messages(unsettled_messages(run, workspace.landed, points), points, NOW)
+            assert tuples(due, "channel_id", "id") == [(id, 1)]
+    assert ["collect-1" in part for part in workspace.store.parts(BACKLOG)] == [True]
+
+
+def test_many_new_channels_share_one_scan_with_those_read_before(spark, large_scale, workspace, capsys):
+    land(workspace, [message(0, 1, "2024-01-10"), message(0, 2, "2024-05-10"), message(7, 1, "2024-01-10")])
+    ids = range(MAX_LISTED_KEYS + 2)
+    frontier = [channel(id, created_at=at("2024-01-01"), last_queried_message_id=int(id == 0)) for id in ids]
+    points = incremental.resume_points(frame(spark, FRONTIER, frontier))
+    raw = incremental.without_settled_history(workspace.landed.read(MESSAGES), points)
+    raw.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert tuples(incremental.due_messages(raw, points, NOW), "channel_id", "id") == [(0, 2), (7, 1)]
+
+
+def test_changes_that_outgrow_a_table_are_merged_once_and_not_at_every_read(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MIN_OUTGROWN_BYTES", 1000)
+    table, nr_parts = Table("versions", {"id": "bigint", "version": "int"}, key=("id",)), []
+    for version, size in enumerate((5000, 4000, 2, 1)):
+        with store.begin("upsert") as run:
+            run.upsert(table, spark.range(0, size, 1, 1).selectExpr("id", f"{version} AS version"))
+        nr_parts.append(len(store.parts(table)))
+    assert nr_parts == [1, 2, 1, 2]
+    assert tuples(store.read(table).groupBy("version").count()) == [(0, 1000), (1, 3998), (2, 1), (3, 1)]
+
+
+def test_one_large_batch_does_not_scatter_a_small_pseudonym_map(spark, vault, tmp_path, monkeypatch):
+    monkeypatch.setattr(vaults, "BATCH_BYTES_PER_BUCKET", 1)
+    nr_cores = spark.sparkContext.defaultParallelism
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(25 * nr_cores)}):
+        vault.extend(spark.range(5000).selectExpr("string(id) AS original"))
+    assert vault.read().count() == 5000 and len(list((tmp_path / "vault").rglob("part-*"))) < 4 * nr_cores
