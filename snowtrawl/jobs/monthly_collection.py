@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,10 @@ COLLECTED_MONTHS = Table(
     {**QUERY_LOG.columns, "bin_nr": "int", "attempt": "int", "saved_cursor": "bigint"},
 )
 
+# Messages are first prepared for so many steps, and each further time for so many times more. What is
+# prepared holds personal data and does not outlive an attempt, so an early stop should waste little of it.
+STEPS_AHEAD = 8
+
 
 @dataclass(frozen=True)
 class MonthlyCollection:
@@ -64,25 +68,27 @@ class MonthlyCollection:
             return
         if progress["attempt"] and self._is_overtaken(progress["last_outcomes"]):
             raise ConcurrentRunError(f"another collection has taken over from {self._name}")
-        with Scratch(store.spark, "months") as scratch:
-            with store.begin(f"{self._name}-attempt-{progress['attempt'] + 1}") as run:
-                if not progress["attempt"]:
-                    run.append(PLANS, self.collector.within_budget(self.collector.plan(run.scratch), run.scratch))
-                plan = store.read_run(PLANS, f"{self._name}-attempt-1") if progress["attempt"] else run.written(PLANS)
-                points = incremental.resume_points(plan.where("reject_reason IS NULL"))
-                # Sorted into months once, so that a step does not go through all history again.
-                due = self.collector.due_messages(run, points).where(F.col("bin_nr") >= progress["next_month"])
-                due = scratch.keep(due, partition_by=["bin_nr"] if months_per_step else [])
-                last_month = points.select(F.max(incremental.last_bin(as_of))).first()[0] or 0
-                progress |= {"attempt": progress["attempt"] + 1, "nr_months": max(last_month, 0) + 1}
-                run.put_document(self._name, progress)
-
-            remaining = range(progress["next_month"], progress["nr_months"])
-            step = months_per_step or len(remaining)
-            for first in remaining[::step]:
-                with store.begin(f"{self._name}-month-{first}") as run:
-                    self._write_months(run, plan, due, range(first, first + step), progress["attempt"])
-                    run.put_document(self._name, progress | {"next_month": first + step})
+        with store.begin(f"{self._name}-attempt-{progress['attempt'] + 1}") as run:
+            if not progress["attempt"]:
+                run.append(PLANS, self.collector.within_budget(self.collector.plan(run.scratch), run.scratch))
+            plan = store.read_run(PLANS, f"{self._name}-attempt-1") if progress["attempt"] else run.written(PLANS)
+            points = incremental.resume_points(plan.where("reject_reason IS NULL"))
+            outstanding = self.collector.due_messages(run, points)
+            last_month = points.select(F.max(incremental.last_bin(as_of))).first()[0] or 0
+            progress |= {"attempt": progress["attempt"] + 1, "nr_months": max(last_month, 0) + 1}
+            run.put_document(self._name, progress)
+
+        remaining = range(progress["next_month"], progress["nr_months"])
+        step = months_per_step or len(remaining)
+        for stretch in _stretches(remaining, step):
+            with Scratch(store.spark, "months") as scratch:
+                # Sorted into months ahead of the steps, so that a step does not go through all history again.
+                due = outstanding.where(F.col("bin_nr").between(stretch[0], stretch[-1]))
+                due = scratch.keep(due, partition_by=["bin_nr"] if len(stretch) > step else [])
+                for first in stretch[::step]:
+                    with store.begin(f"{self._name}-month-{first}") as run:
+                        self._write_months(run, plan, due, range(first, first + step), progress["attempt"])
+                        run.put_document(self._name, progress | {"next_month": first + step})
 
     def summary(self) -> DataFrame:
         """Each committed month of each channel: the attempt, the cursor, and what is stored of its messages."""
@@ -120,9 +126,18 @@ class MonthlyCollection:
         saved = self._committed_months().where(F.col("bin_nr") == months.start - 1).select("channel_id", "saved_cursor")
         points = incremental.resume_points(planned.where("reject_reason IS NULL")).join(saved, "channel_id", "left")
         points = with_exprs(points, cursor_id="coalesce(saved_cursor, cursor_id)").drop("saved_cursor")
-        queries = incremental.monthly_queries(points, due.where(in_step), as_of, self.collector.owner)
-        run.append(COLLECTED_MONTHS, queries.where(in_step).withColumn("attempt", F.lit(attempt)))
+        queries = incremental.monthly_queries(points, due.where(in_step), as_of, self.collector.owner, months)
+        run.append(COLLECTED_MONTHS, queries.withColumn("attempt", F.lit(attempt)))
 
         self.collector.write(run, planned.withColumn("until", until), due.where(in_step), run.written(COLLECTED_MONTHS))
         if self.before_commit:
             self.before_commit(run, months)
+
+
+def _stretches(months: range, step: int) -> Iterator[range]:
+    """Cut some months into ever longer runs of whole steps."""
+    length = step
+    while months:
+        length *= STEPS_AHEAD
+        yield months[:length]
+        months = months[length:]

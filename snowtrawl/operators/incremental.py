@@ -109,10 +109,13 @@ def last_bin(as_of: datetime) -> Column:
     return whole_months("resume_at", f"({instant(as_of)} - INTERVAL 1 MICROSECOND)")
 
 
-def month_bins(points: DataFrame, as_of: datetime) -> DataFrame:
-    """Cut every outstanding period into months that cover it exactly once."""
-    outstanding = points.where(f"resume_at < {instant(as_of)}")
-    bins = outstanding.withColumn("bin_nr", F.explode(F.sequence(F.lit(0), last_bin(as_of))))
+def month_bins(points: DataFrame, as_of: datetime, months: range | None = None) -> DataFrame:
+    """Cut every outstanding period into months that cover it exactly once, or cut out only the given ``months``."""
+    first, last = F.lit(0), last_bin(as_of)
+    if months is not None:
+        first, last = F.lit(months.start), F.least(last, F.lit(months.stop - 1))
+    outstanding = points.where(f"resume_at < {instant(as_of)}").where(first <= last)
+    bins = outstanding.withColumn("bin_nr", F.explode(F.sequence(first, last)))
     return with_exprs(
         bins,
         bin_start=plus_months("resume_at", "bin_nr"),
@@ -120,22 +123,35 @@ def month_bins(points: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def monthly_queries(points: DataFrame, due: DataFrame, as_of: datetime, owner: str) -> DataFrame:
-    """One query per channel and month, from the last message id read before it to the ``saved_cursor`` after it."""
-    found = due.groupBy("channel_id", "bin_nr").agg(
-        *exprs("count(*) AS nr_messages", "max(id) AS last_id")
+def monthly_queries(
+    points: DataFrame, due: DataFrame, as_of: datetime, owner: str, months: range | None = None
+) -> DataFrame:
+    """One query per channel and month, from the last message id read before it to the ``saved_cursor`` after it.
+
+    Most months are empty. So each channel is joined to a list of its other months, and only then cut into months.
+
+    Args:
+        months: If given, only the queries of these consecutive months are made.
+    """
+    found = (
+        due.groupBy("channel_id", "bin_nr")
+        .agg(*exprs("count(*) AS nr_messages", "max(id) AS last_id"))
+        .groupBy("channel_id")
+        .agg(F.expr("collect_list(struct(bin_nr, nr_messages, last_id)) AS found"))
     )
-    read_before = """max(last_id) OVER (PARTITION BY channel_id ORDER BY bin_nr
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+    def cursor_before(month: str) -> str:
+        return f"greatest(cursor_id, array_max(filter(found, each -> each.bin_nr < {month}).last_id))"
+
     return with_exprs(
-        month_bins(points, as_of).join(found, ["channel_id", "bin_nr"], "left"),
-        nr_messages="coalesce(nr_messages, 0)",
-        message_offset_id=f"greatest(cursor_id, {read_before})",
-        saved_cursor=f"greatest(cursor_id, {read_before}, last_id)",
+        month_bins(points.join(found, "channel_id", "left"), as_of, months),
+        nr_messages="coalesce(get(found.nr_messages, int(array_position(found.bin_nr, bin_nr)) - 1), 0)",
+        message_offset_id=cursor_before("bin_nr"),
+        saved_cursor=cursor_before("bin_nr + 1"),
         query_id=_query_id(as_of),
         query_date=instant(as_of),
         data_owner=F.lit(owner),
-    ).drop("resume_at", "cursor_id", "last_id")
+    ).drop("resume_at", "cursor_id", "found")
 
 
 def advance_cursors(frontier: DataFrame, collected: DataFrame) -> DataFrame:
