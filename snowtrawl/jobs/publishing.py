@@ -13,6 +13,7 @@ from snowtrawl.functions.json import lake_json
 from snowtrawl.jobs.relay import relay_outbox
 from snowtrawl.lake.routing import ROUTE_FIELD
 from snowtrawl.sources.store import Store
+from snowtrawl.sources.table import DOCUMENT_CODEC
 from snowtrawl.sources.topics import as_records, on_topics
 from snowtrawl.streaming.job import file_stream
 from snowtrawl.streaming.records import lake_sink
@@ -63,7 +64,11 @@ def land_collected(store: Store) -> None:
     """
     publish_collected(store)
     topics, folder = list(PUBLISHED_TABLES), f"{store.folder.path}/{_TOPICS_FOLDER}"
-    relay_outbox(store, lambda records: on_topics(records, *topics).write.parquet(folder, mode="append"), "deliver")
+
+    def deliver(records: DataFrame) -> None:
+        on_topics(records, *topics).write.parquet(folder, mode="append", compression=DOCUMENT_CODEC)
+
+    relay_outbox(store, deliver, "deliver")
     if store.folder.exists(_TOPICS_FOLDER):
         arriving = file_stream(store.spark, RECORDS, folder)
         sink = lake_sink(store, arriving, topics, variant_paths=VARIANT_PATHS, name="land-collected")

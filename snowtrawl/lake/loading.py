@@ -16,7 +16,7 @@ from snowtrawl.lake.tables import Lake
 from snowtrawl.operators.records import RECORD_KEY
 from snowtrawl.plans.scratch import Scratch
 from snowtrawl.sources.store import Run, Store
-from snowtrawl.sources.table import Table
+from snowtrawl.sources.table import DOCUMENT_CODEC, Table
 from snowtrawl.tables import REJECTED_RECORDS
 
 FIELD_CENSUS = Table(
@@ -37,7 +37,7 @@ def load_records(
         variant_paths: Dotted paths of objects that use data as field names. Each is stored whole in
             one variant column, and its fields do not become columns.
     """
-    routed = run.scratch.keep(route_records(records, route_field), partition_by=["table_name"])
+    routed = run.scratch.keep(route_records(records, route_field), ["table_name"], DOCUMENT_CODEC)
     run.append(LAKE_REJECTS, routed.where("table_name IS NULL"))
     accepted = routed.where("table_name IS NOT NULL")
     census = field_census(accepted, ["table_name"], run.scratch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snowtrawl.functions.columns import exprs
 from snowtrawl.operators.records import distinct_records
 from snowtrawl.sources.store import Run
 from snowtrawl.sources.table import Table
@@ -22,12 +23,18 @@ _IS_SEEN = f"getbit(int(conv(hex(substring(seen, {_BIT} DIV 8 + 1, 1)), 16, 10))
 
 
 def first_deliveries(run: Run, batch: DataFrame, consumer: str) -> DataFrame:
-    """The distinct records of a batch that the consumer has not had. They count as seen once the run commits."""
+    """The distinct records of a batch that the consumer has not had. They count as seen once the run commits.
+
+    The offsets alone tell whether a batch holds a record twice. Only then are its payloads shuffled.
+    """
     ledger, key = SEEN_OFFSETS.under(f"consumers/{consumer}"), list(SEEN_OFFSETS.key)
     records = batch.withColumn("block", F.expr(_BLOCK))
-    arrived = records.groupBy(*key).agg(F.expr(f"bitmap_construct_agg({_BIT}) AS seen"))
+    counted = run.scratch.keep(
+        records.groupBy(*key).agg(*exprs(f"bitmap_construct_agg({_BIT}) AS seen", "count(*) AS nr_records"))
+    )
+    arrived, is_distinct = counted.drop("nr_records"), counted.where("nr_records > bitmap_count(seen)").isEmpty()
     known = run.store.read(ledger)
     merged = arrived.union(known.join(arrived, key, "left_semi")).groupBy(*key)
     run.upsert(ledger, merged.agg(F.expr("bitmap_or_agg(seen) AS seen")))
-    unseen = records.join(known, key, "left").where(f"seen IS NULL OR NOT {_IS_SEEN}")
-    return distinct_records(unseen.select(*batch.columns))
+    unseen = records.join(known, key, "left").where(f"seen IS NULL OR NOT {_IS_SEEN}").select(*batch.columns)
+    return unseen if is_distinct else distinct_records(unseen)
