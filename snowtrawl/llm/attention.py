@@ -17,22 +17,7 @@ from typing import NamedTuple
 import numpy as np
 
 from snowtrawl.llm.arrays import bounds_of, ranges
-
-# Logits are clipped to this size, which is cheaper than subtracting each row's maximum.
-_MAX_LOGIT = 30
-# BLAS multiplies about this many narrow rows in place. Fewer cost more calls, and more are copied first.
-_BLOCK_ROWS = 1024
-_BLOCK_WINDOWS = 32
-
-
-class Weights(NamedTuple):
-    embeddings: np.ndarray
-    query: np.ndarray
-    distance_bias: np.ndarray
-    from_token: np.ndarray
-    from_context: np.ndarray
-    to_group: np.ndarray
-    to_member: np.ndarray
+from snowtrawl.llm.layers import AttentionLayer, OutputLayers, Weights
 
 
 class Windows(NamedTuple):
@@ -130,152 +115,36 @@ class Architecture:
 
 
 class Evaluation:
-    """The forward pass over a batch of windows, which keeps what the backward pass needs."""
+    """A batch of windows under some parameters."""
 
     def __init__(self, shape: Architecture, parameters: np.ndarray, symbols: np.ndarray):
-        self._shape, self._parameters, self._inputs = shape, parameters, symbols[:, :-1].astype(np.intp)
-        weights = shape.unpack(parameters)
-
-        self._distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
-        self._values = self._embed(weights)
-        self._keys = self._values.mT.copy()
-        self._tokens = self._values[:, -shape.stride :].copy()
-        self._queries = _layer(self._tokens, weights.query)
-        scores = _clip(self._queries @ self._keys)
-        scores += np.where(self._distances >= 0, weights.distance_bias[self._distances], -np.inf)
-        # The softmax's division is applied to the mixture, which is narrower than the attention weights.
-        self._attention = np.exp(scores, out=scores)
-        self._attention_scale = _sums_spread(self._attention, shape.width)
-        np.divide(1, self._attention_scale, out=self._attention_scale)
-        self._context = self._attention @ self._values
-        self._context *= self._attention_scale
-        self._hidden = _layer(self._tokens, weights.from_token)
-        self._hidden += _layer(self._context, weights.from_context)
-        np.tanh(self._hidden, out=self._hidden)
-        # A constant unit gives the output layers their biases.
-        self._hidden[..., -1] = 1
-
-        groups, members = np.divmod(symbols[:, -shape.stride :].ravel(), shape.fan_out)
-        self._group = _Choice(_layer(self._hidden, weights.to_group), groups, weights.to_group)
-        # Sorted by their target's group, the positions of each group share their products.
-        self._order = np.argsort(groups.astype(np.uint8), kind="stable")
-        self._by_group = [
-            (group, slice(first, min(first + _BLOCK_ROWS, end)))
-            for group, (start, end) in enumerate(pairwise(bounds_of(np.bincount(groups)).tolist()))
-            for first in range(start, end, _BLOCK_ROWS)
-        ]
-        self._sorted = self._hidden.reshape(-1, shape.width).take(self._order, axis=0)
-        logits = np.empty((len(groups), shape.fan_out), parameters.dtype)
-        for group, rows in self._by_group:
-            np.matmul(self._sorted[rows], weights.to_member[group], out=logits[rows])
-        self._member = _Choice(logits, members.take(self._order), weights.to_member)
+        self._shape, self._parameters, self._weights = shape, parameters, shape.unpack(parameters)
+        self._inputs, self._targets = symbols[:, :-1].astype(np.intp), symbols[:, -shape.stride :].ravel()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window and position."""
-        result = self._group.log_probabilities()
-        result[self._order] += self._member.log_probabilities()
-        return result.reshape(-1, self._shape.stride)
+        layer = AttentionLayer(self._weights, self._embeddings(), self._inputs, self._shape.stride, learns=False)
+        return self._output_logs(layer.forward()).reshape(-1, self._shape.stride)
 
     def gradient(self, is_target: np.ndarray) -> np.ndarray:
-        """The gradient of the targets' mean negative log probability. This uses up the evaluation."""
+        """The gradient of the targets' mean negative log probability."""
         gradient = np.zeros_like(self._parameters)
-        weights, slopes = self._shape.unpack(self._parameters), self._shape.unpack(gradient)
-        d_hidden = self._through_outputs(is_target.ravel(), weights, slopes)
-        d_hidden *= np.subtract(1, np.square(self._hidden, out=self._hidden), out=self._hidden)
-        self._through_attention(d_hidden, weights, slopes)
-        return gradient / max(int(is_target.sum()), 1)
-
-    def _embed(self, weights: Weights) -> np.ndarray:
-        return weights.embeddings.take(self._inputs, axis=0)
-
-    def _through_outputs(self, is_target: np.ndarray, weights: Weights, slopes: Weights) -> np.ndarray:
-        # Each block of sorted units is overwritten by its gradient once it has been read.
-        d_member, d_sorted = self._member.errors(is_target[self._order]), self._sorted
-        from_member = weights.to_member.mT.copy()
-        for group, rows in self._by_group:
-            slopes.to_member[group] += self._sorted[rows].T @ d_member[rows]
-            np.matmul(d_member[rows], from_member[group], out=d_sorted[rows])
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-
-        d_hidden = _through_layer(self._hidden, self._group.errors(is_target), weights.to_group, slopes.to_group)
-        d_hidden += d_sorted.take(places, axis=0).reshape(d_hidden.shape)
-        return d_hidden
-
-    def _through_attention(self, d_hidden: np.ndarray, weights: Weights, slopes: Weights) -> None:
-        shape = self._shape
-        d_mixture = _through_layer(self._context, d_hidden, weights.from_context, slopes.from_context)
-        d_mixture *= self._attention_scale
-        d_scores = d_mixture @ self._keys
-        d_scores -= _sums_spread(np.multiply(d_mixture, self._context, out=self._context), shape.window)
-        d_scores *= self._attention
-        slopes.distance_bias[:] = np.bincount(self._distances.ravel() % shape.window, d_scores.sum(axis=0).ravel())
-
-        d_tokens = _through_layer(self._tokens, d_hidden, weights.from_token, slopes.from_token)
-        d_tokens += _through_layer(self._tokens, d_scores @ self._values, weights.query, slopes.query)
-        d_values = np.matmul(self._attention.mT, d_mixture, out=self._values)
-        d_values += d_scores.mT @ self._queries
-        d_values[:, -shape.stride :] += d_tokens
-        self._through_embeddings(d_values, slopes)
-
-    def _through_embeddings(self, d_values: np.ndarray, slopes: Weights) -> None:
-        _add_rows(slopes.embeddings, self._inputs.ravel(), d_values.reshape(-1, self._shape.width))
-
-
-class _Choice:
-    """A softmax over the last axis of some logits, which it overwrites, and the true option of each row."""
-
-    def __init__(self, logits: np.ndarray, truths: np.ndarray, layer: np.ndarray):
-        # Hidden units lie between -1 and 1, so small weights prove that there is nothing to clip.
-        is_bounded = np.abs(layer).sum(axis=-2).max() <= _MAX_LOGIT
-        self._odds = np.exp(logits if is_bounded else _clip(logits), out=logits)
-        self._totals = _last_axis_sums(self._odds)
-        self._truths = np.arange(0, logits.size, logits.shape[-1]) + truths
-
-    def log_probabilities(self) -> np.ndarray:
-        return np.log(self._odds.take(self._truths) / self._totals.ravel())
-
-    def errors(self, counts: np.ndarray) -> np.ndarray:
-        """The gradient by the logits of the rows' negative log probability; 0 in rows that do not count."""
-        self._odds *= counts.reshape(self._totals.shape) / self._totals
-        np.subtract.at(self._odds.ravel(), self._truths, counts.astype(self._odds.dtype))
-        return self._odds
-
-
-def _through_layer(inputs: np.ndarray, d_outputs: np.ndarray, matrix: np.ndarray, slope: np.ndarray) -> np.ndarray:
-    """For ``inputs @ matrix``, write the gradient by the matrix into ``slope`` and return that by the inputs."""
-    (_in_blocks(inputs).mT @ _in_blocks(d_outputs)).sum(axis=0, out=slope)
-    return _layer(d_outputs, matrix.T.copy())
-
-
-def _layer(inputs: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``inputs @ matrix`` for every window and position."""
-    return (_in_blocks(inputs) @ matrix).reshape(*inputs.shape[:-1], -1)
-
-
-def _in_blocks(by_window: np.ndarray) -> np.ndarray:
-    return by_window.reshape(len(by_window) // math.gcd(len(by_window), _BLOCK_WINDOWS), -1, by_window.shape[-1])
-
-
-def _sums_spread(values: np.ndarray, size: int) -> np.ndarray:
-    """Each sum over the last axis, ``size`` times. That is faster than broadcasting along a short axis."""
-    return _layer(values, np.ones((values.shape[-1], size), values.dtype))
-
-
-def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the row of ``totals`` at its place. Read as complex numbers, two columns take one pass."""
-    if rows.shape[1] % 2 == 0:
-        pair = np.result_type(rows.dtype, np.complex64)
-        totals, rows = totals.view(pair), rows.view(pair)
-    for total, column in zip(totals.T, rows.T):
-        np.add.at(total, places, column)
+        slopes = self._shape.unpack(gradient)
+        layer = AttentionLayer(self._weights, self._embeddings(), self._inputs, self._shape.stride, learns=True)
+        d_hidden = self._through_outputs(layer.forward(), is_target.ravel(), slopes)
+        self._through_embeddings(layer.backward(d_hidden, slopes), slopes)
+        gradient /= max(int(np.count_nonzero(is_target)), 1)
+        return gradient
 
+    def _embeddings(self) -> np.ndarray:
+        """The rows that the inputs refer to."""
+        return self._weights.embeddings
 
-def _clip(logits: np.ndarray) -> np.ndarray:
-    return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    def _output_logs(self, hidden: np.ndarray) -> np.ndarray:
+        return OutputLayers(self._weights, self._targets).log_probabilities(hidden)
 
+    def _through_outputs(self, hidden: np.ndarray, is_target: np.ndarray, slopes: Weights) -> np.ndarray:
+        return OutputLayers(self._weights, self._targets, is_target).backward(hidden, slopes)
 
-def _last_axis_sums(values: np.ndarray) -> np.ndarray:
-    """A matrix product, which is many times faster than ``sum`` over a short axis."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
+    def _through_embeddings(self, d_embeddings: np.ndarray, slopes: Weights) -> None:
+        slopes.embeddings[:] = d_embeddings

@@ -30,11 +30,13 @@ from snowtrawl.llm.columns import with_fields
 from snowtrawl.llm.rare_ids import IdEvaluation, RowAdagrad, Trees
 from snowtrawl.llm.subwords import byte_level_pieces, encoder_for, id_type, read_tokenizer
 from snowtrawl.llm.tasks import Batches, Columns, gathered, per_row, sum_vectors
-from snowtrawl.llm.words import split_words
+from snowtrawl.llm.words import spaced_lower
 
 # With one phase, a shard has at most so many tokens. Each further phase doubles that, up to the second bound.
 SHARD_TOKENS = (1 << 19, 1 << 23)
 MAX_WINDOWS_PER_BATCH = 512
+# Scoring keeps nothing for a backward pass, so it takes more windows at once in the same memory.
+_SCORED_WINDOWS = 2048
 _WORKING_BYTES = 28 << 20
 
 
@@ -80,8 +82,8 @@ class LanguageModel:
         windows = self.windows(ids, bounds)
         by_window = np.zeros(len(windows.symbols))
         evaluate = partial(IdEvaluation, self.shape, self.parameters, self.trees, self.vectors)
-        for first in range(0, len(by_window), MAX_WINDOWS_PER_BATCH):
-            rows = slice(first, first + MAX_WINDOWS_PER_BATCH)
+        for first in range(0, len(by_window), _SCORED_WINDOWS):
+            rows = slice(first, first + _SCORED_WINDOWS)
             logs = evaluate(windows.symbols[rows]).log_probabilities()
             by_window[rows] = (logs * windows.is_target[rows]).sum(axis=1, dtype=np.float64)
         total = row_sums(by_window, windows.bounds)
@@ -101,9 +103,7 @@ def with_subwords(documents: DataFrame, tokenizer_path: str | None = None) -> Da
     shared, end_id = spark.sparkContext.broadcast(definition), len(byte_level_pieces(definition))
 
     def encode(texts: pa.Array) -> Columns:
-        words = split_words(texts, lower=True)
-        spaced, word_bounds = words.spaced()
-        return {"subwords": as_binary(*encoder_for(shared.value).encode(spaced, word_bounds[words.bounds], end_id))}
+        return {"subwords": as_binary(*encoder_for(shared.value).encode(*spaced_lower(texts), end_id))}
 
     return with_fields(documents, per_row(spark, encode, "subwords binary")(F.make_valid_utf8("text")))
 
@@ -202,10 +202,7 @@ def _train_shard(shared: Broadcast, seed: int, batches: Batches) -> Iterator[np.
             rate = 0.05 / math.sqrt(1 + nr_steps / 100)
             evaluation = IdEvaluation(model.shape, parameters, model.trees, vectors, windows.symbols[rows])
             optimiser.step(evaluation.gradient(windows.is_target[rows]), rate * rates)
-            for numbers, slopes in evaluation.vector_slopes:
-                vector_optimiser.step(numbers, slopes, rate)
-            # Freed before the next batch, its arrays are reused while they are still in the processor's cache.
-            del evaluation
+            vector_optimiser.step(*map(np.concatenate, zip(*evaluation.vector_slopes)), rate)
             nr_steps += 1
         nr_tokens += len(ids)
     yield np.concatenate([(vectors - model.vectors).ravel(), parameters, [nr_steps, 1]], dtype=np.float64) * nr_tokens

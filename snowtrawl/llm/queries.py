@@ -86,7 +86,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _documents(spark, folder).selectExpr("*", _held_out(7))
     baseline = unigram_scores(documents, documents.where("NOT held_out"))
     with Scratch(spark, "subwords") as scratch:
-        encoded = scratch.keep(with_subwords(documents).selectExpr(*KEY_SQL, "doc_id", "held_out", "subwords"))
+        subwords = with_subwords(documents).selectExpr(*KEY_SQL, "doc_id", "held_out", "subwords")
+        # Ids hardly shrink, and every phase of the training reads them.
+        encoded = scratch.keep(subwords, compression="uncompressed")
         model = train_language_model(encoded.where("NOT held_out"))
         scores = materialise(model.score(encoded).drop("subwords"), "model-scores")
     return scores.join(baseline, KEY).select(

@@ -11,7 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 from snowtrawl.llm.arrays import bounds_of, ranges
-from snowtrawl.llm.attention import Architecture, Evaluation, Weights
+from snowtrawl.llm.attention import Architecture, Evaluation
+from snowtrawl.llm.layers import Weights, add_rows
 
 
 class Trees:
@@ -47,37 +48,47 @@ class IdEvaluation(Evaluation):
     """
 
     def __init__(self, shape: Architecture, parameters: np.ndarray, trees: Trees, vectors: np.ndarray, ids: np.ndarray):
-        is_shared = trees.is_shared.take(ids)
-        self._read, self._scored = np.nonzero(is_shared[:, :-1]), np.nonzero(is_shared[:, -shape.stride :])
-        self._vectors, self._read_ids, self.vector_slopes = vectors, ids[self._read], []
+        ids = ids.astype(np.intp)
         super().__init__(shape, parameters, trees.symbols.take(ids))
-        self._nodes, self._turns = trees.paths(ids[:, -shape.stride :][self._scored])
-        self._units, self._node_vectors = self._hidden[self._scored], vectors.take(self._nodes, axis=0)
-        log_odds = (self._node_vectors @ self._units[..., None])[..., 0] + trees.log_odds[self._nodes]
-        self._turn_logs = -np.logaddexp(0, -self._turns * log_odds) * np.abs(self._turns)
-
-    def log_probabilities(self) -> np.ndarray:
-        result = super().log_probabilities()
-        result[self._scored] += self._turn_logs.sum(axis=1)
+        is_shared = trees.is_shared.take(ids)
+        read, self._scored = np.flatnonzero(is_shared[:, :-1]), np.flatnonzero(is_shared[:, -shape.stride :])
+        self._vectors, self._read_ids, self.vector_slopes = vectors, ids[np.divmod(read, shape.window)], []
+        # Each input with a vector of its own gets an embedding after those of the symbols.
+        self._read_symbols = self._inputs.take(read)
+        self._inputs.put(read, shape.nr_symbols + np.arange(len(read)))
+        self._nodes, turns = trees.paths(ids[:, -shape.stride :][np.divmod(self._scored, shape.stride)])
+        self._node_vectors, self._log_odds = vectors.take(self._nodes, axis=0), trees.log_odds.take(self._nodes)
+        self._turns = turns.astype(vectors.dtype)
+
+    def _embeddings(self) -> np.ndarray:
+        shared = super()._embeddings()
+        own = shared.take(self._read_symbols, axis=0) + self._vectors.take(self._read_ids, axis=0)
+        return np.concatenate([shared, own])
+
+    def _turn_logs(self, units: np.ndarray) -> np.ndarray:
+        """The log probability of each turn: the logarithm of a sigmoid, in a form that cannot overflow."""
+        margins = self._turns * ((self._node_vectors @ units[..., None])[..., 0] + self._log_odds)
+        return (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))) * np.abs(self._turns)
+
+    def _output_logs(self, hidden: np.ndarray) -> np.ndarray:
+        result = super()._output_logs(hidden)
+        result[self._scored] += self._turn_logs(hidden.take(self._scored, axis=0)).sum(axis=1)
         return result
 
-    def _embed(self, weights: Weights) -> np.ndarray:
-        values = super()._embed(weights)
-        values[self._read] += self._vectors[self._read_ids]
-        return values
-
-    def _through_outputs(self, is_target: np.ndarray, weights: Weights, slopes: Weights) -> np.ndarray:
-        d_hidden = super()._through_outputs(is_target, weights, slopes)
-        counts = is_target.reshape(-1, self._shape.stride)[self._scored]
-        errors = self._turns * np.expm1(self._turn_logs) * counts[:, None]
+    def _through_outputs(self, hidden: np.ndarray, is_target: np.ndarray, slopes: Weights) -> np.ndarray:
+        units = hidden.take(self._scored, axis=0)
+        d_hidden = super()._through_outputs(hidden, is_target, slopes)
+        errors = self._turns * np.expm1(self._turn_logs(units)) * is_target[self._scored, None]
         d_hidden[self._scored] += (errors[:, None] @ self._node_vectors)[:, 0]
-        d_nodes = errors[..., None] * self._units[:, None]
-        self.vector_slopes.append((self._nodes.ravel(), d_nodes.reshape(-1, self._shape.width)))
+        d_nodes = errors[..., None] * units[:, None]
+        self.vector_slopes = [(self._nodes.ravel(), d_nodes.reshape(-1, self._shape.width))]
         return d_hidden
 
-    def _through_embeddings(self, d_values: np.ndarray, slopes: Weights) -> None:
-        super()._through_embeddings(d_values, slopes)
-        self.vector_slopes.append((self._read_ids, d_values[self._read]))
+    def _through_embeddings(self, d_embeddings: np.ndarray, slopes: Weights) -> None:
+        super()._through_embeddings(d_embeddings[: self._shape.nr_symbols], slopes)
+        d_own = d_embeddings[self._shape.nr_symbols :]
+        add_rows(slopes.embeddings, self._read_symbols, d_own)
+        self.vector_slopes.append((self._read_ids, d_own))
 
 
 class RowAdagrad:
@@ -85,10 +96,15 @@ class RowAdagrad:
 
     def __init__(self, vectors: np.ndarray):
         self._vectors, self._squares = vectors, np.ones(len(vectors), vectors.dtype)
+        self._places = np.zeros(len(vectors), np.intp)
 
     def step(self, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-        (rows, places), width = np.unique(rows, return_inverse=True), slopes.shape[1]
-        cells = places[:, None] * width + np.arange(width)
-        totals = np.bincount(cells.ravel(), slopes.ravel()).reshape(-1, width)
-        self._squares[rows] += np.square(totals).mean(axis=1)
-        self._vectors[rows] -= rate * totals / np.sqrt(self._squares[rows, None])
+        # Only one place of a repeated row stays stored, which finds the distinct rows without a sort.
+        self._places[rows] = numbers = np.arange(len(rows))
+        distinct = rows.compress(self._places.take(rows) == numbers)
+        self._places[distinct] = numbers[: len(distinct)]
+        totals = np.zeros((len(distinct), slopes.shape[1]), slopes.dtype)
+        add_rows(totals, self._places.take(rows), slopes)
+        squares = self._squares.take(distinct) + np.einsum("ij,ij->i", totals, totals) / totals.shape[1]
+        self._squares[distinct] = squares
+        self._vectors[distinct] = self._vectors.take(distinct, axis=0) - totals * (rate / np.sqrt(squares))[:, None]

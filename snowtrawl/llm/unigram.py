@@ -9,24 +9,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowtrawl.functions.columns import exprs
-from snowtrawl.llm.arrays import as_lists, row_sums
+from snowtrawl.llm.arrays import as_binary, as_lists, bounds_of, row_sums, run_bounds
 from snowtrawl.llm.columns import KEY, KEY_SQL, with_fields
-from snowtrawl.llm.tasks import BATCH_BYTES, Batches, Columns, per_row, per_task
-from snowtrawl.llm.words import split_words
+from snowtrawl.llm.tasks import BATCH_BYTES, Batches, Columns, per_row, per_task, slices
+from snowtrawl.llm.words import SPACE, spaced_lower
 from snowtrawl.plans.scratch import Scratch, materialise
 from snowtrawl.plans.skew import skew_join
 
 # The broadcast holds at most this many words of at most this many bytes.
 BROADCAST_WORDS = 1 << 18
 _BROADCAST_WORD_BYTES = 32
+# A task counts about this many bytes of words together, and sends one row for each distinct word among them.
+_COUNTED_BYTES = 32 << 20
+
+_SPACES = np.frombuffer(b" " * 8, "<u8")[0]
+_MASKS = np.array([256**length - 1 for length in range(9)], "<u8")
 
 
 def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -59,12 +67,71 @@ def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: i
         return materialise(scores.dropDuplicates(KEY), "unigram-scores")
 
 
+class _Words(NamedTuple):
+    """The words of some texts. Those of up to 8 bytes are numbers, which are much faster to count and to find.
+
+    Attributes:
+        spaced: Every word, after one space.
+        bounds: Which words belong to which text.
+        short: The bytes of each word that ``is_short``, each XOR a space. So none is zero, and zeros fill the number.
+        long: The other words.
+    """
+
+    spaced: pa.Array
+    bounds: np.ndarray
+    is_short: np.ndarray
+    short: np.ndarray
+    long: pa.Array
+
+
+def _split(texts: pa.Array) -> _Words:
+    data, text_bounds = spaced_lower(texts)
+    padded = np.pad(data, (0, 8), constant_values=SPACE)
+    cuts = np.flatnonzero(padded[: len(data) + 1] == SPACE)
+    lengths, spaced = np.diff(cuts) - 1, as_binary(data, cuts)
+    numbers = sliding_window_view(padded, 8).view("<u8")[1:, 0][cuts[:-1]]
+    numbers ^= _SPACES
+    numbers &= _MASKS.take(lengths, mode="clip")
+    is_short = lengths <= 8
+    long = _pick(spaced, np.flatnonzero(~is_short))
+    return _Words(spaced, np.searchsorted(cuts, text_bounds), is_short, numbers[is_short], long)
+
+
+def _pick(spaced: pa.Array, places: np.ndarray) -> pa.Array:
+    """Some words, without the space before them."""
+    return pc.binary_replace_slice(spaced.take(places), 0, 1, b"")
+
+
+def _spell(numbers: np.ndarray) -> pa.Array:
+    """The short words that some numbers stand for."""
+    data = numbers.view(np.uint8)
+    return as_binary(data[data != 0] ^ SPACE, bounds_of(np.searchsorted(_MASKS, numbers)))
+
+
 def _count_words(batches: Batches) -> Iterator[Columns]:
     """The end of a text is counted as the empty word."""
+    short, long, nr_bytes = [], [], 0
     for batch in batches:
-        counted = pc.value_counts(split_words(batch["text"], lower=True).values)
-        yield {"word": counted.field("values"), "count": counted.field("counts")}
         yield {"word": [b""], "count": [len(batch)]}
+        for rows in slices(batch["text"]):
+            words = _split(batch["text"][rows])
+            short.append(words.short)
+            long.append(words.long)
+            nr_bytes += words.short.nbytes + words.long.nbytes
+        if nr_bytes >= _COUNTED_BYTES:
+            yield from _counts(short, long)
+            short, long, nr_bytes = [], [], 0
+    if short:
+        yield from _counts(short, long)
+
+
+def _counts(short: list[np.ndarray], long: list[pa.Array]) -> Iterator[Columns]:
+    numbers = np.concatenate(short)
+    numbers.sort()
+    bounds = run_bounds(numbers)
+    yield {"word": _spell(numbers[bounds[:-1]]), "count": np.diff(bounds)}
+    counted = pc.value_counts(pa.chunked_array(long))
+    yield {"word": counted.field("values"), "count": counted.field("counts")}
 
 
 def _most_frequent(vocabulary: DataFrame, max_words: int) -> pa.Table:
@@ -78,22 +145,39 @@ def _most_frequent(vocabulary: DataFrame, max_words: int) -> pa.Table:
 
 def _score_frequent_words(documents: DataFrame, frequent: pa.Table) -> DataFrame:
     """Each row's sum of logarithms over its frequent words, and a list of its ``rare`` ones."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast(_FrequentWords(frequent))
     fields = "n_words bigint, n_frequent bigint, log_sum double, rare array<binary>"
     look_up = per_row(documents.sparkSession, lambda texts: _look_up(shared.value, texts), fields, BATCH_BYTES)
     rows = documents.selectExpr(*KEY_SQL, "monotonically_increasing_id() AS row_id", "text")
     return with_fields(rows, look_up("text")).drop("text")
 
 
-def _look_up(frequent: pa.Table, texts: pa.Array) -> Columns:
-    words = split_words(texts, lower=True)
-    places = pc.index_in(words.values, frequent["word"].cast(pa.large_binary())).fill_null(-1).to_numpy()
-    logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
-    rare = np.flatnonzero(places < 0)
+class _FrequentWords:
+    """Some words with their counts. The index of the short ones is built once per process, not once per batch."""
+
+    def __init__(self, frequent: pa.Table):
+        words = _split(frequent["word"].combine_chunks())
+        # The empty word, which stands for the ends, drops out.
+        logs = np.log10(frequent["count"].to_numpy() + 1).repeat(np.diff(words.bounds))
+        self._short, self._long = pd.Index(words.short), words.long
+        self._short_logs, self._long_logs = np.append(logs[words.is_short], 0), np.append(logs[~words.is_short], 0)
+
+    def logs(self, words: _Words) -> np.ndarray:
+        """Each word's ``log10(count + 1)``, which is 0 only for words that are not among these."""
+        logs, places = np.empty(len(words.is_short)), pc.index_in(words.long, self._long).fill_null(-1).to_numpy()
+        logs[words.is_short] = self._short_logs[self._short.get_indexer(words.short)]
+        logs[~words.is_short] = self._long_logs[places]
+        return logs
+
+
+def _look_up(frequent: _FrequentWords, texts: pa.Array) -> Columns:
+    words = _split(texts)
+    logs, counts = frequent.logs(words), np.diff(words.bounds)
+    rare = np.flatnonzero(logs == 0)
     rare_bounds = np.searchsorted(rare, words.bounds)
     return {
-        "n_words": words.counts,
-        "n_frequent": words.counts - np.diff(rare_bounds),
-        "log_sum": row_sums(logs[places], words.bounds),
-        "rare": as_lists(words.values.take(rare), rare_bounds),
+        "n_words": counts,
+        "n_frequent": counts - np.diff(rare_bounds),
+        "log_sum": row_sums(logs, words.bounds),
+        "rare": as_lists(_pick(words.spaced, rare), rare_bounds),
     }

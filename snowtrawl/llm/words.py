@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from snowtrawl.llm.arrays import as_binary, bounds_of, flat_bytes, runs
 
@@ -25,6 +26,9 @@ NOT_SPACE = ByteClass(rb"[^\x20\x09-\x0D]")
 NOT_SPACE_OR_PUNCTUATION = ByteClass(rb"[0-9A-Za-z\x80-\xFF]")
 STARTS_CHARACTER = ByteClass(rb"[^\x80-\xBF]")
 
+SPACE = ord(" ")
+_LOWER_OR_SPACE = re.sub(rb"[\x09-\x0D]", b" ", bytes(range(256)).lower())
+
 
 @dataclass(frozen=True)
 class Words:
@@ -67,3 +71,12 @@ def split_words(texts: pa.Array, word_bytes: ByteClass = NOT_SPACE, *, lower: bo
     starts, ends = runs(inside, text_bounds)
     values = as_binary(data.compress(inside), bounds_of(ends - starts))
     return Words(values, np.searchsorted(starts, text_bounds), starts, text_bounds)
+
+
+def spaced_lower(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``split_words(texts, lower=True).spaced()`` and the bounds of the texts, without splitting them."""
+    data, bounds = flat_bytes(pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, b" "))
+    data = np.frombuffer(data.tobytes().translate(_LOWER_OR_SPACE), np.uint8)
+    is_surplus = data == SPACE
+    is_surplus[:-1] &= data[1:] == SPACE
+    return data[~is_surplus], bounds - np.searchsorted(np.flatnonzero(is_surplus), bounds)

@@ -2,16 +2,18 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from snowtrawl.llm import language_model, queries
+from snowtrawl.llm import language_model, layers, queries, unigram
 from snowtrawl.llm.attention import Architecture, Evaluation
 from snowtrawl.llm.language_model import train_language_model, with_subwords
-from snowtrawl.llm.rare_ids import IdEvaluation, Trees
+from snowtrawl.llm.rare_ids import IdEvaluation, RowAdagrad, Trees
 from snowtrawl.llm.unigram import unigram_scores
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, in_order, library_ids, sample_rows, with_clashes, words
 from tests.support import tuples, values
@@ -93,6 +95,53 @@ def test_a_batch_of_several_blocks_gives_what_its_windows_give_alone(width):
     assert together.gradient(is_target) == pytest.approx(sum(each.gradient(is_target[:1]) for each in alone) / 512)
 
 
+@pytest.mark.parametrize("power, to_exponent", [(np.exp, 1.0), (np.exp2, 1 / math.log(2))])
+def test_uneven_blocks_and_either_power_give_what_the_windows_give_alone(monkeypatch, power, to_exponent):
+    shape, random = Architecture(), np.random.default_rng(0)
+    parameters = random.normal(0, 0.5, shape.nr_parameters)
+    symbols, is_target = random.integers(0, shape.nr_symbols, (67, 33)), random.random((67, 24)) < 0.8
+    alone = [Evaluation(shape, parameters, row[None]) for row in symbols]
+    logs = np.vstack([each.log_probabilities() for each in alone])
+    gradient = sum(each.gradient(row) * row.sum() for each, row in zip(alone, is_target))
+
+    monkeypatch.setattr(layers, "_POWER", power)
+    monkeypatch.setattr(layers, "_TO_EXPONENT", to_exponent)
+    together = Evaluation(shape, parameters, symbols)
+    assert together.log_probabilities() == pytest.approx(logs)
+    assert together.gradient(is_target) * is_target.sum() == pytest.approx(gradient)
+    step = random.normal(0, 1e-7, shape.nr_parameters)
+    before, after = (Evaluation(shape, parameters + each, symbols).log_probabilities() for each in (-step, step))
+    assert (before - after)[is_target].sum() == pytest.approx(2 * gradient @ step, rel=1e-5)
+
+
+@pytest.mark.parametrize("learns, max_bytes", [(False, 300), (True, 700)])
+def test_a_batch_takes_little_memory_per_position(learns, max_bytes):
+    shape, is_target = Architecture(), np.ones((512, 24), np.bool_)
+    parameters = shape.initial_parameters(np.ones(shape.nr_symbols), seed=0)
+    symbols = np.random.default_rng(0).integers(0, shape.nr_symbols, (512, 33), np.uint16)
+    tracemalloc.start()
+    try:
+        evaluation = Evaluation(shape, parameters, symbols)
+        result = evaluation.gradient(is_target) if learns else evaluation.log_probabilities()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(result).all() and peak / is_target.size < max_bytes
+
+
+def test_the_slopes_of_a_repeated_row_are_summed_before_its_step():
+    random = np.random.default_rng(0)
+    vectors, expected, squares = np.zeros((9, 6)), np.zeros((9, 6)), np.ones((9, 1))
+    optimiser = RowAdagrad(vectors)
+    for size in (20, 0, 3, 12):
+        rows, slopes, totals = random.integers(0, 9, size), random.normal(size=(size, 6)), np.zeros((9, 6))
+        optimiser.step(rows, slopes, 0.1)
+        np.add.at(totals, rows, slopes)
+        squares += np.square(totals).mean(axis=1, keepdims=True)
+        expected -= 0.1 * totals / np.sqrt(squares)
+    assert vectors == pytest.approx(expected)
+
+
 def test_huge_weights_give_finite_scores():
     parameters = np.random.default_rng(0).normal(0, 100, TINY.nr_parameters).astype(np.float32)
     TINY.unpack(parameters).distance_bias[:] = 0
@@ -213,6 +262,33 @@ def test_words_beyond_the_broadcast_are_joined_with_the_same_result(spark, large
     assert tuples(scores.drop("doc_hash")) == [pytest.approx(row) for row in baseline(rows, rows[:2])]
 
 
+# Made up for the test: words that differ only in their length, their ninth byte or a control character.
+SIMILAR_WORDS = "a a\x00 \x00 \x00\x00 ! abcdefg abcdefgh ABCDEFGH abcdefghi abcdefghj abcdefgh\x00 éééé ééééé 😀😀"
+
+
+def counted_words(texts: list[str | None]) -> list[tuple[bytes, int]]:
+    """The rows that a task sends if each text arrives in a batch of its own."""
+    parts = unigram._count_words(pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts)
+    return [(row["word"], row["count"]) for part in parts for row in pa.table(part).to_pylist()]
+
+
+def test_a_task_sends_a_word_once_however_many_batches_hold_it():
+    expected = Counter(word.encode() for word in words(ascii_lower(SIMILAR_WORDS)) * 5)
+    assert sorted(row for row in counted_words([SIMILAR_WORDS, None, " "] * 5) if row[0]) == sorted(expected.items())
+
+
+def test_a_full_task_sends_its_counts_and_loses_none(monkeypatch):
+    monkeypatch.setattr(unigram, "_COUNTED_BYTES", 1)
+    assert sorted(counted_words([SIMILAR_WORDS] * 3)) == sorted(counted_words([SIMILAR_WORDS]) * 3)
+
+
+def test_similar_words_are_looked_up_apart(spark):
+    rows = list(enumerate(SIMILAR_WORDS.split(" ")))
+    training = [(nr, f"{word}\t" * nr) for nr, word in rows if nr % 3]
+    scores = unigram_scores(documents(spark, rows), documents(spark, training))
+    assert tuples(scores.drop("doc_hash")) == [pytest.approx(row) for row in baseline(rows, training)]
+
+
 def test_without_training_rows_all_ids_are_equally_likely(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "the")])
     model = train_language_model(with_subwords(nothing))

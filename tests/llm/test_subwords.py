@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from snowtrawl.llm.arrays import flat_bytes
 from snowtrawl.llm.subwords import SubwordEncoder, byte_level_pieces, read_tokenizer
 from snowtrawl.llm.tasks import slices
-from snowtrawl.llm.words import split_words
+from snowtrawl.llm.words import spaced_lower, split_words
 from tests.llm.support import ODD_ROWS, ascii_lower, library_ids, words
 
 FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1c\x00\x85\xa0 　aB1.'é。😀", " ", "'s", "the", "x" * 23])
@@ -61,5 +61,13 @@ def test_words_end_with_their_text(texts):
     assert found.values.to_pylist() == [word.encode() for each in expected for word in each]
 
 
+@settings(deadline=None)
+@given(texts=TEXTS)
+def test_every_word_gets_one_space_before_it(texts):
+    data, bounds = spaced_lower(pa.array(["skipped", *texts], pa.string())[1:])
+    expected = ["".join(f" {word}" for word in words(ascii_lower(text))).encode() for text in texts]
+    assert [part.tobytes() for part in np.split(data, bounds)] == [b"", *expected, b""]
+
+
 def test_slices_cover_all_rows_and_close_after_a_long_one():
     assert slices(pa.array(["ab", None, "c" * 50, "d", "e"]), 10) == [slice(0, 3), slice(3, 5)]
